@@ -33,6 +33,8 @@ def sample_vectors(
     and each vector emits the draws in its range. `ordinal` tells which of the vector's `n` rows
     was drawn. `seed_offset` is a SQL expression over `keys` that is added to the seed.
     """
+    if "n" in features:
+        raise ValueError("no feature can be named n, which holds the counts")
     ranges = with_running_count(counts, keys, features).selectExpr(
         *keys, *features, f"{settings.seed}L + {seed_offset} AS seed", "n", "n_before", "n_total"
     )

@@ -1,5 +1,6 @@
 """Folders of CSV files: raw records in, and tables with a header out."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,9 @@ class CsvTable(Table):
         rows.selectExpr(*self.columns).write.mode("overwrite").options(**_EXACT_CSV).csv(self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**_EXACT_CSV).csv(folders)
+        # By default Spark also reads a quoted empty cell as null, as that equals its null marker.
+        marker = uuid.uuid4().hex
+        return self.spark.read.options(**_EXACT_CSV).csv(folders, self.schema, nullValue=marker)
 
 
 def read_csv_records(

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from strayhit.queries.detection import forest_fit
 from strayhit.session import build_session
 from strayhit.storage import SMALL_TABLE_SETTING
-from tests.support import made_up
-
-pytest.register_assert_rewrite("tests.support.compare")
+from tests.support import brute_force, made_up
+from tests.support.compare import Row, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -88,3 +88,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return made_up.write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def history(awkward_dir: str) -> list[Row]:
+    """The entries of the awkward lines, parsed without Spark."""
+    return brute_force.entries_of(awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def walker(spark: SparkSession, awkward_dir: str) -> brute_force.TreeWalker:
+    """Scores by the published nodes of the awkward lines' forest."""
+    return brute_force.TreeWalker(rows_of(forest_fit(spark, awkward_dir)))
+
+
+@pytest.fixture(scope="session")
+def labelled(history: list[Row], walker: brute_force.TreeWalker) -> list[Row]:
+    """Those entries with their score and verdict at the default sensitivity."""
+    return walker.label(history, history)
