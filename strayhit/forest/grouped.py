@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
+from strayhit.filesystem import is_complete
 from strayhit.forest.cutoffs import ANOMALY, score_cutoffs
 from strayhit.forest.growing import grow_trees
 from strayhit.forest.sampling import sample_vectors
@@ -20,7 +21,6 @@ from strayhit.forest.trees import PackedForest, as_matrix
 from strayhit.operators.frames import double_literal
 from strayhit.operators.joins import SALT, lookup_join, split_hot_keys
 from strayhit.operators.parsing import FEATURES
-from strayhit.sources.tables import is_complete
 from strayhit.storage import Measured, checkpoint, measure
 
 VECTORS_PER_TASK = 250_000

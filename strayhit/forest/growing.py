@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from strayhit.forest.trees import LEAF, TREE_SCHEMA, as_matrix, grow_block
 
-TREES_PER_BLOCK = 25
-
 
 def grow_trees(samples: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Turn the result of `sample_vectors` into one row per group and tree, its nodes as arrays.
@@ -22,16 +20,15 @@ def grow_trees(samples: DataFrame, features: Sequence[str], keys: Sequence[str]
     schema = StructType(StructType.fromDDL(TREE_SCHEMA).fields + key_fields)
 
     def grow(block: pa.Table) -> pa.Table:
-        rows = as_matrix([block[name] for name in features])
-        trees = grow_block(np.asarray(block["tree_id"]), rows, block["seed"][0].as_py())
+        tree_ids = block["tree_ids"].combine_chunks()
+        vectors = as_matrix([block[name] for name in features])
+        rows = np.repeat(vectors, tree_ids.value_lengths(), axis=0)
+        trees = grow_block(np.asarray(tree_ids.flatten()), rows, block["seed"][0].as_py())
         for key in keys:
             trees = trees.append_column(key, pa.repeat(block[key][0], len(trees)))
         return trees
 
-    blocks = samples.selectExpr(
-        *keys, *features, "seed", "tree_id", f"tree_id DIV {TREES_PER_BLOCK} AS _block"
-    )
-    return blocks.groupBy(*keys, "_block").applyInArrow(grow, schema)
+    return samples.drop("ordinals").groupBy(*keys, "block").applyInArrow(grow, schema)
 
 
 def node_table(trees: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

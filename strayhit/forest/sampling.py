@@ -1,12 +1,12 @@
 """Each tree's uniform sample without replacement, drawn from a count table."""
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from strayhit.forest.settings import DEFAULT_FOREST, ForestSettings
 from strayhit.operators.frames import aggregate, count_by, over
@@ -14,6 +14,10 @@ from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import with_running_count
 from strayhit.storage import Measured, measure
 
+TREES_PER_BLOCK = 25
+
+_DRAWS = "block INT, tree_ids ARRAY<INT>, ordinals ARRAY<BIGINT>"
+# Keeps these random numbers apart from those that grow the trees.
 _SAMPLING_STREAM = 2
 _TICKETS = 2**52
 _SPARE_TICKETS = 16
@@ -26,12 +30,13 @@ def sample_vectors(
     keys: Sequence[str] = (),
     seed_offset: str = "0",
 ) -> DataFrame:
-    """Return one row per group of `keys`, `tree_id` and sampled row, with that row's features.
+    """Return one row per group of `keys`, `block` of trees, and vector that the block has drawn.
 
     Lining up a group's rows by their features gives each vector a range of positions. Each tree
     draws distinct positions, which any task can repeat from the seed and the group's size alone,
-    and each vector emits the draws in its range. `ordinal` tells which of the vector's `n` rows
-    was drawn. `seed_offset` is a SQL expression over `keys` that is added to the seed.
+    and each vector lists the draws in its range: `tree_ids` tells which trees drew it, and
+    `ordinals` which of its `n` rows. `seed_offset` is a SQL expression over `keys` that is added
+    to the seed.
     """
     if "n" in features:
         raise ValueError("no feature can be named n, which holds the counts")
@@ -39,41 +44,48 @@ def sample_vectors(
         *keys, *features, f"{settings.seed}L + {seed_offset} AS seed", "n", "n_before", "n_total"
     )
     copied = [*keys, *features, "seed"]
-    schema = StructType([ranges.schema[name] for name in copied])
-    schema = schema.add("tree_id", IntegerType()).add("ordinal", LongType())
+    schema = StructType([*(ranges.schema[name] for name in copied), *StructType.fromDDL(_DRAWS)])
 
-    def emit_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = lru_cache(maxsize=1)(_draw_positions)
+    def list_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds, n, before, totals = (
-                np.asarray(batch[name]) for name in ("seed", "n", "n_before", "n_total")
-            )
-            for seed, total in np.unique(np.column_stack([seeds, totals]), axis=0).tolist():
-                positions, tree_ids = draw(settings.trees, settings.sample_size, seed, total)
-                rows = np.flatnonzero((seeds == seed) & (totals == total))
-                first = np.searchsorted(positions, before[rows])
-                hits = np.searchsorted(positions, before[rows] + n[rows]) - first
-                row = np.repeat(rows, hits)
-                drawn = np.arange(len(row)) + np.repeat(first - (hits.cumsum() - hits), hits)
-                yield (
-                    batch.select(copied)
-                    .take(row)
-                    .append_column("tree_id", pa.array(tree_ids[drawn]))
-                    .append_column("ordinal", pa.array(positions[drawn] - before[row]))
-                )
-
-    return ranges.mapInArrow(emit_draws, schema)
-
-
-def _draw_positions(
-    trees: int, sample_size: int, seed: int, total: int
+            seeds, totals = np.asarray(batch["seed"]), np.asarray(batch["n_total"])
+            for seed, total in sorted(set(zip(seeds.tolist(), totals.tolist(), strict=True))):
+                vectors = batch.filter((seeds == seed) & (totals == total))
+                for block in range(math.ceil(settings.trees / TREES_PER_BLOCK)):
+                    draws = _draw_block(settings, seed, total, block)
+                    yield _with_draws(vectors, block, *draws).select(schema.names)
+
+    return ranges.mapInArrow(list_draws, schema)
+
+
+def _draw_block(
+    settings: ForestSettings, seed: int, total: int, block: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return the positions that all trees draw, in rising order, and the tree of each."""
-    generator = np.random.default_rng([seed, _SAMPLING_STREAM])
-    size = min(sample_size, total)
-    positions = np.concatenate([generator.choice(total, size, replace=False) for _ in range(trees)])
+    """Return the positions that a block of trees draws, in rising order, and the tree of each."""
+    generator = np.random.default_rng([seed, _SAMPLING_STREAM, block])
+    trees = np.arange(settings.trees, dtype=np.int32)[block * TREES_PER_BLOCK :][:TREES_PER_BLOCK]
+    size = min(settings.sample_size, total)
+    positions = np.concatenate([generator.choice(total, size, replace=False) for _ in trees])
     order = np.argsort(positions, kind="stable")
-    return positions[order], (order // size).astype(np.int32)
+    return positions[order], trees[order // size]
+
+
+def _with_draws(
+    vectors: pa.RecordBatch, block: int, positions: np.ndarray, tree_ids: np.ndarray
+) -> pa.RecordBatch:
+    """Keep the vectors whose range holds any of the positions, and add those draws."""
+    before = np.asarray(vectors["n_before"])
+    first = np.searchsorted(positions, before)
+    hits = np.searchsorted(positions, before + np.asarray(vectors["n"])) - first
+    bounds = np.concatenate([[0], hits.cumsum()]).astype(np.int32)
+    drawn = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], hits)
+    ordinals = positions[drawn] - np.repeat(before, hits)
+    return (
+        vectors.append_column("block", pa.array(np.full(len(vectors), block, np.int32)))
+        .append_column("tree_ids", pa.ListArray.from_arrays(bounds, tree_ids[drawn]))
+        .append_column("ordinals", pa.ListArray.from_arrays(bounds, ordinals))
+        .filter(hits > 0)
+    )
 
 
 def sample_rows(
@@ -86,9 +98,11 @@ def sample_rows(
     read more than once, so pass a stored table.
     """
     counts = measure(count_by(rows, features))
-    place = f"dense_rank() {over(features, ['ordinal'])} AS place"
-    draws = sample_vectors(counts, features, settings).selectExpr("tree_id", *features, place)
-    draws = measure(draws)
+    draws = measure(
+        sample_vectors(counts, features, settings)
+        .selectExpr(*features, "inline(arrays_zip(tree_ids, ordinals)) AS (tree_id, ordinal)")
+        .selectExpr("tree_id", *features, f"dense_rank() {over(features, ['ordinal'])} AS place")
+    )
     wanted = aggregate(draws.frame, features, "max(place) AS k")
     wanted = measure(lookup_join(wanted, counts, features), "coalesce(sum(k), 0) AS total")
 

@@ -10,6 +10,11 @@ def whole_number(text: str) -> str:
     return f"if(trim(LEADING '0123456789' FROM {text}) = '', try_cast({text} AS BIGINT), NULL)"
 
 
+def byte_range(text: str, start: int | str, length: int | str) -> str:
+    """Like `substr`, but counting bytes, which spares the walk through the text before `start`."""
+    return f"string(substr(binary({text}), {start}, {length}))"
+
+
 def utf8_text(payload: str) -> str:
     """The bytes read as UTF-8, or null if they are invalid anywhere."""
     return f"try_validate_utf8(CAST({payload} AS STRING))"
@@ -33,5 +38,5 @@ def line_shape(line: str) -> str:
 
 
 def without_quotes(quoted: str) -> str:
-    """The text between the first and the last character."""
-    return f"substr({quoted}, 2, length({quoted}) - 2)"
+    """The text between its opening and its closing quote."""
+    return byte_range(quoted, 2, f"octet_length({quoted}) - 2")

@@ -1,5 +1,7 @@
 """Log times of the form `D/Mon/YYYY:H:M:S OFFSET`, and UTC calendar arithmetic."""
 
+from strayhit.functions.text import byte_range
+
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 OFFSET_PATTERN = r"[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)|Z"
@@ -16,46 +18,54 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def well_shaped_time(text: str) -> str:
-    """The text itself if it fits `TIME_PATTERN`, else null. The readers below expect this."""
+    """The text itself if it fits `TIME_PATTERN`, else null."""
     return rf"if({text} RLIKE r'^{TIME_PATTERN}\z', {text}, NULL)"
 
 
-def written_date(time: str) -> str:
-    """The date as written, or null if there is no such month or day."""
-    slash = f"instr({time}, '/')"
-    day = f"substr({time}, 1, {slash} - 1)"
-    month = f"find_in_set(lower(substr({time}, {slash} + 1, 3)), '{','.join(MONTHS).lower()}')"
-    year = f"substr({time}, {slash} + 5, 4)"
-    return f"try_cast(concat_ws('-', {year}, string({month}), {day}) AS DATE)"
+def padded_time(text: str) -> str:
+    """Give each field two digits, in a text that starts with a well-shaped time.
 
+    The readers below take the result, in which every field has a fixed place:
 
-def _clock_and_offset(time: str) -> str:
-    return f"substr({time}, instr({time}, '/') + 10)"
+        DD/Mon/YYYY:HH:MM:SS +HHMM
+        1  4   8    13 16 19 22
+    """
+    is_padded = f"{byte_range(text, 18, 1)} = ':' AND {byte_range(text, 20, 1)} BETWEEN '0' AND '9'"
+    return rf"if({is_padded}, {text}, regexp_replace({text}, r'(?<!\d)\d(?!\d)', '0$0'))"
+
+
+def written_date(time: str) -> str:
+    """The date as written, or null if there is no such month or day."""
+    day, month, year = byte_range(time, 1, 2), byte_range(time, 4, 3), byte_range(time, 8, 4)
+    month_number = f"string(find_in_set(lower({month}), '{','.join(MONTHS).lower()}'))"
+    return f"nvl2({time}, try_cast(concat({year}, '-', {month_number}, '-', {day}) AS DATE), NULL)"
 
 
 def written_hour(time: str) -> str:
     """The hour as written."""
-    return f"int(substring_index({_clock_and_offset(time)}, ':', 1))"
+    return _two_digits(time, 13)
 
 
 def written_second_of_day(time: str) -> str:
     """Seconds since midnight on the clock as written."""
-    clock = f"substring_index({_clock_and_offset(time)}, ' ', 1)"
-    minute = f"int(substring_index(substring_index({clock}, ':', 2), ':', -1))"
-    second = f"int(substring_index({clock}, ':', -1))"
+    minute, second = _two_digits(time, 16), _two_digits(time, 19)
     return f"({written_hour(time)} * {SECONDS_PER_HOUR} + {minute} * 60 + {second})"
 
 
 def written_offset_minutes(time: str, default: int) -> str:
     """Minutes east of UTC; `default` stands in for a missing offset."""
-    offset = f"substring_index({time}, ' ', -1)"
-    minutes = f"(int(substr({offset}, 2, 2)) * 60 + int(substr({offset}, -2)))"
+    minutes_place = f"if({byte_range(time, 25, 1)} = ':', 26, 25)"
+    size = f"({_two_digits(time, 23)} * 60 + {_two_digits(time, minutes_place)})"
     return (
-        f"CASE substr({offset}, 1, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -{minutes} "
+        f"CASE {byte_range(time, 22, 1)} WHEN '+' THEN {size} WHEN '-' THEN -{size} "
         f"WHEN 'Z' THEN 0 ELSE {default:d} END"
     )
 
 
+def _two_digits(time: str, place: int | str) -> str:
+    return f"int({byte_range(time, place, 2)})"
+
+
 def floor_to(number: str, step: int) -> str:
     """The greatest multiple of `step` up to an integer, negative ones included."""
     return f"({number} - pmod({number}, {step}))"

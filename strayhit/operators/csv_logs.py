@@ -4,14 +4,14 @@ The record with a file's lowest id is its header, and each file is read by its o
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strayhit.functions import csv_cells
 from strayhit.functions.text import whole_number
-from strayhit.operators.frames import aggregate, evaluate_once
+from strayhit.functions.times import well_shaped_time
+from strayhit.operators.frames import aggregate, evaluate_once, with_columns
 from strayhit.operators.grammars import DEFAULT_GRAMMAR, REQUIRED_FIELDS
 from strayhit.operators.joins import lookup_join
-from strayhit.operators.parsing import FEATURES, type_fields
+from strayhit.operators.parsing import FEATURES, type_checked_fields
 from strayhit.storage import checkpoint, measure
 
 # A file has the first layout whose columns are all in its header.
@@ -45,13 +45,12 @@ def classify_records(records: DataFrame) -> DataFrame:
         value = csv_cells.cell_value(f"get(cells, {name}_at)")
         return f"if(layout IN ({users}) AND {_IS_WELL_FORMED}, {value}, NULL)"
 
-    def replace_columns(frame: DataFrame, values: dict[str, str]) -> DataFrame:
-        return frame.withColumns({name: F.expr(value) for name, value in values.items()})
-
     # Each layout joins the path from line to fields to features at its own stage.
-    rows = DEFAULT_GRAMMAR.split(replace_columns(rows, {"line": cell("line")}))
-    rows = replace_columns(rows, {f: f"coalesce({f}, {cell(f)})" for f in REQUIRED_FIELDS})
-    rows = type_fields(rows)
+    rows = DEFAULT_GRAMMAR.split_for_typing(with_columns(rows, line=cell("line")))
+    fields = {name: cell(name) for name in REQUIRED_FIELDS}
+    fields["datetime"] = well_shaped_time(fields["datetime"])
+    fields = {name: f"if(layout = 'lines', {name}, {value})" for name, value in fields.items()}
+    rows = type_checked_fields(with_columns(rows, **fields))
     for name in ("hour", "day_of_week"):
         rows = evaluate_once(rows, name, f"coalesce({name}, {whole_number(cell(name))})")
 

@@ -1,6 +1,7 @@
 """Shorthands for writing DataFrame steps with SQL expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def count_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, "count(*) AS n")
 
 
+def with_columns(rows: DataFrame, /, **values: str) -> DataFrame:
+    """Add or replace columns, given as SQL expressions over the existing ones."""
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
 def evaluate_once(rows: DataFrame, name: str, value: str | Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 
@@ -26,6 +32,11 @@ def evaluate_once(rows: DataFrame, name: str, value: str | Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(column)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over(keys: Sequence[str], order_by: Sequence[str] = (), frame: str = "") -> str:
     """The `OVER` clause of a window."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -43,6 +54,11 @@ def double_literal(number: float | None) -> str:
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
+def date_list(dates: Iterable[date]) -> str:
+    """Dates as SQL text, separated by commas."""
+    return ", ".join(f"DATE '{day}'" for day in dates)
+
+
 def feature_values(features: Sequence[str]) -> str:
     """A generator of one `(feature, value)` row for each of the named integer columns."""
     pairs = (f"named_struct('feature', '{name}', 'value', bigint({name}))" for name in features)

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayhit.operators.frames import evaluate_once
+from strayhit.functions.text import byte_range
+from strayhit.functions.times import TIME_PATTERN, well_shaped_time
+from strayhit.operators.frames import evaluate_once, with_columns
 
 REQUIRED_FIELDS = ("ip", "datetime", "request", "status")
 
@@ -25,50 +27,70 @@ class LineGrammar:
         if missing:
             raise ValueError(f"the grammar lacks the fields {missing}")
 
+    def matches(self) -> Column:
+        """Whether `line` fits the grammar; a null line does not."""
+        return F.coalesce(F.regexp_like("line", F.lit(self._anchored)), F.lit(False))
+
     def split(self, lines: DataFrame) -> DataFrame:
         """Add one text column per field; all are null where `line` does not match."""
-        anchored = f"^(?:{self.pattern})"
         groups = range(1, len(self.fields) + 1)
         # One match yields every group, joined by line feeds. Only a line with a line feed inside
         # a field needs a match per group.
         template = "\n".join(f"${group}" for group in groups)
-        joined = F.regexp_replace("line", f"{anchored}(?s:.*)", template)
-        pieces = F.expr("if(_joined <> line, split(_joined, char(10)), NULL)")
-        by_group = F.array(*(F.regexp_extract("line", anchored, group) for group in groups))
-        fields = F.when(F.expr(f"size(_pieces) > {len(groups)}"), by_group)
+        joined = F.regexp_replace("line", f"{self._anchored}(?s:.*)", template)
+        pieces = "if(_joined <> line, split(_joined, char(10)), NULL)"
+        by_group = F.array(*(F.regexp_extract("line", self._anchored, group) for group in groups))
+        fields = F.coalesce(F.when(F.size("_pieces") > len(groups), by_group), "_pieces")
 
         lines = evaluate_once(lines, "_joined", joined)
         lines = evaluate_once(lines, "_pieces", pieces)
-        lines = evaluate_once(lines, "_fields", F.coalesce(fields, "_pieces"))
-        columns = {name: F.expr(f"_fields[{index}]") for index, name in enumerate(self.fields)}
-        return lines.withColumns(columns).drop("_joined", "_pieces", "_fields")
+        lines = evaluate_once(lines, "_fields", fields)
+        columns = {name: f"_fields[{index}]" for index, name in enumerate(self.fields)}
+        return with_columns(lines, **columns).drop("_joined", "_pieces", "_fields")
 
+    def split_for_typing(self, lines: DataFrame) -> DataFrame:
+        """Like `split`, but `datetime` is null unless it starts with a well-shaped time.
 
-class _DelimitedGrammar(LineGrammar):
-    """Cuts the matched text at its fixed delimiters, which is cheaper than reading groups."""
+        Where it is null, the other fields may be null as well.
+        """
+        return with_columns(self.split(lines), datetime=well_shaped_time("datetime"))
 
-    def split(self, lines: DataFrame) -> DataFrame:
-        ip = "substring_index(_head, ' ', 1)"
-        up_to_time = """substring_index(_head, '] "', 1)"""
-        status = "substring_index(substring_index(_head, ' ', -2), ' ', 1)"
-        around_request = f"""length({up_to_time}) + length({status}) + length('] ""  -')"""
-        cuts = {
-            "ip": ip,
-            "datetime": f"substr({up_to_time}, instr(_head, '[') + 1)",
-            "request": f"substr(_head, length({up_to_time}) + 4, length(_head) - ({around_request}))",
+    @property
+    def _anchored(self) -> str:
+        return f"^(?:{self.pattern})"
+
+
+# TIME and REQUEST are as short as possible. The atomic groups skip ahead to the next bracket or
+# quote and forbid retrying a longer TIME, which cannot help, so matching takes linear time.
+_IP = r"\d+\.\d+\.\d+\.\d+"
+_REQUEST = r'(?>[^"\n]*)[^\n]*?'
+_TIME_AND_REQUEST = rf'\[(?>((?>[^\]\n]*)[^\n]*?)\] ")({_REQUEST})"'
+
+
+class _DefaultGrammar(LineGrammar):
+    """Nearly every job starts here, so one match checks both the line and its time.
+
+    The fields are then cut at their fixed delimiters, which is far cheaper than reading groups.
+    """
+
+    def split_for_typing(self, lines: DataFrame) -> DataFrame:
+        time_to_status = rf'^{_IP} - - \[({TIME_PATTERN}\] "{_REQUEST}" \d+) -'
+        status = "substring_index(_cut, ' ', -1)"
+        opening_quote = """instr(_cut, '"')"""
+        request_length = f"octet_length(_cut) - {opening_quote} - octet_length({status}) - 2"
+        fields = {
+            "ip": "substring_index(line, ' ', 1)",
+            "datetime": "_cut",
+            "request": byte_range("_cut", f"{opening_quote} + 1", request_length),
             "status": status,
         }
-        columns = {name: F.expr(f"if(_head <> '', {cut}, NULL)") for name, cut in cuts.items()}
-        head = F.regexp_extract("line", f"^{self.pattern}", 0)
-        return evaluate_once(lines, "_head", head).withColumns(columns).drop("_head")
-
+        lines = evaluate_once(lines, "_cut", f"regexp_extract(line, r'{time_to_status}', 1)")
+        if_matched = {name: f"if(_cut <> '', {value}, NULL)" for name, value in fields.items()}
+        return with_columns(lines, **if_matched).drop("_cut")
 
-# `[TIME] "REQUEST"`, each as short as possible. The atomic groups skip ahead to the next bracket
-# or quote and forbid retrying a longer TIME, which cannot help, so matching takes linear time.
-_TIME_AND_REQUEST = r'\[(?>((?>[^\]\n]*)[^\n]*?)\] ")((?>[^"\n]*)[^\n]*?)"'
 
 # IP - - [TIME] "REQUEST" STATUS -
-DEFAULT_GRAMMAR = _DelimitedGrammar(rf"(\d+\.\d+\.\d+\.\d+) - - {_TIME_AND_REQUEST} (\d+) -")
+DEFAULT_GRAMMAR = _DefaultGrammar(rf"({_IP}) - - {_TIME_AND_REQUEST} (\d+) -")
 
 # CLIENT IDENT USER [TIME] "REQUEST" STATUS SIZE, optionally followed by "REFERRER" "AGENT"
 WIDE_GRAMMAR = LineGrammar(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayhit.operators.frames import count_by
+from strayhit.operators.frames import count_by, shuffle_partitions
 from strayhit.storage import Measured, measure
 
 SALT = "_salt"
@@ -22,8 +22,7 @@ def lookup_join(
     """
     if table.is_small:
         return _join(rows, table.frame, on, how, "broadcast")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shares=tasks)
+    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shuffle_partitions(rows))
     return _join(salted_rows, salted_table, [*on, SALT], how, "merge").drop(SALT)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayhit.functions.times import floor_to
-from strayhit.operators.frames import aggregate, over, over_earlier
+from strayhit.operators.frames import aggregate, over, over_earlier, shuffle_partitions
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint, measure
 
@@ -33,6 +33,7 @@ def look_back(
     local = checkpoint(
         rows.repartitionByRange(*map(F.expr, order_by))
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_range")
         .selectExpr(
             "*",
             *(f"coalesce(sum({value}) {in_range}, 0) AS {name}" for name, value in sums.items()),

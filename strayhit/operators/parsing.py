@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strayhit.functions import times
 from strayhit.functions.text import utf8_text, whole_number, without_quotes
-from strayhit.operators.frames import evaluate_once
+from strayhit.operators.frames import evaluate_once, with_columns
 from strayhit.operators.grammars import DEFAULT_GRAMMAR, WIDE_GRAMMAR, LineGrammar
 
 FEATURES = ("hour", "day_of_week", "status")
@@ -54,26 +54,32 @@ def type_fields(fields: DataFrame, default_offset_minutes: int = 0) -> DataFrame
     Spark's timestamps drop the offset, so the clock as written is added as `local_time`, along
     with its `offset_minutes`, `log_date`, `hour` and `day_of_week` (Monday is 0).
     """
-    fields = evaluate_once(fields, "_time", times.well_shaped_time("datetime"))
-    fields = evaluate_once(fields, "log_date", f"nvl2(_time, {times.written_date('_time')}, NULL)")
+    checked = with_columns(fields, datetime=times.well_shaped_time("datetime"))
+    return type_checked_fields(checked, default_offset_minutes)
+
+
+def type_checked_fields(fields: DataFrame, default_offset_minutes: int = 0) -> DataFrame:
+    """Like `type_fields`, where `datetime` is known to be null or to start well-shaped."""
+    fields = with_columns(fields, _time=times.padded_time("datetime"))
+    fields = evaluate_once(fields, "log_date", times.written_date("_time"))
     fields = evaluate_once(fields, "status", whole_number("status"))
 
     second = times.written_second_of_day("_time")
     offset = times.written_offset_minutes("_time", default_offset_minutes)
     midnight = f"bigint(unix_date(log_date)) * {times.SECONDS_PER_DAY}"
-    typed = {
-        "datetime": f"timestamp_seconds({midnight} + {second} - 60 * {offset})",
-        "local_time": f"CAST(log_date AS TIMESTAMP_NTZ) + {second} * INTERVAL '1' SECOND",
-        "offset_minutes": f"nvl2(log_date, {offset}, NULL)",
-        "hour": f"nvl2(log_date, {times.written_hour('_time')}, NULL)",
-        "day_of_week": "weekday(log_date)",
-    }
-    return fields.withColumns({name: F.expr(value) for name, value in typed.items()}).drop("_time")
+    return with_columns(
+        fields,
+        datetime=f"timestamp_seconds({midnight} + {second} - 60 * {offset})",
+        local_time=f"CAST(log_date AS TIMESTAMP_NTZ) + {second} * INTERVAL '1' SECOND",
+        offset_minutes=f"nvl2(log_date, {offset}, NULL)",
+        hour=f"nvl2(log_date, {times.written_hour('_time')}, NULL)",
+        day_of_week="weekday(log_date)",
+    ).drop("_time")
 
 
 def classify_fields(fields: DataFrame) -> DataFrame:
     """Type the fields and add `outcome`: `bad_time`, `bad_status` or `entry`."""
-    return type_fields(fields).withColumn("outcome", F.expr(_VALUE_OUTCOME))
+    return with_columns(type_fields(fields), outcome=_VALUE_OUTCOME)
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:
@@ -82,24 +88,35 @@ def parse_fields(fields: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, options: ParseOptions = DEFAULT_PARSING) -> DataFrame:
-    """Add typed fields and `outcome`: `unmatched`, `bad_time`, `bad_status` or `entry`."""
-    typed = type_fields(options.grammar.split(lines), options.default_offset_minutes)
-    outcome = f"if(ip IS NULL, 'unmatched', {_VALUE_OUTCOME})"
+    """Add `outcome` (`unmatched`, `bad_time`, `bad_status` or `entry`) and each entry's values."""
+    typed = _type_lines(lines, options)
+    matches = F.expr("log_date IS NOT NULL") | options.grammar.matches()
+    rows = evaluate_once(
+        typed, "outcome", F.when(matches, F.expr(_VALUE_OUTCOME)).otherwise("unmatched")
+    )
     if not options.strict:
-        return typed.withColumn("outcome", F.expr(outcome))
+        return rows
     place = "concat('in line ', line_id, ':')" if "line_id" in lines.columns else "'in line:'"
-    failure = f"raise_error(concat_ws(' ', {outcome}, {place}, line))"
-    return evaluate_once(typed, "outcome", f"if({_IS_VALID} OR ip IS NULL, {outcome}, {failure})")
+    complaint = f"concat_ws(' ', outcome, {place}, line)"
+    checked = f"if(outcome IN ('entry', 'unmatched'), outcome, raise_error({complaint}))"
+    return evaluate_once(rows, "outcome", checked)
 
 
 def parse_lines(lines: DataFrame, options: ParseOptions = DEFAULT_PARSING) -> DataFrame:
     """Keep the entries among `lines`, with their typed fields and features."""
-    return classify_lines(lines, options).where("outcome = 'entry'").drop("outcome")
+    if options.strict:
+        return classify_lines(lines, options).where("outcome = 'entry'").drop("outcome")
+    return _type_lines(lines, options).where(_IS_VALID)
+
+
+def _type_lines(lines: DataFrame, options: ParseOptions) -> DataFrame:
+    fields = options.grammar.split_for_typing(lines)
+    return type_checked_fields(fields, options.default_offset_minutes)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each `payload` as a `line`, which is null unless all of it is valid UTF-8."""
-    return messages.withColumn("line", F.expr(utf8_text("payload")))
+    return with_columns(messages, line=utf8_text("payload"))
 
 
 def parse_messages(messages: DataFrame, options: ParseOptions = DEFAULT_PARSING) -> DataFrame:
@@ -109,11 +126,10 @@ def parse_messages(messages: DataFrame, options: ParseOptions = DEFAULT_PARSING)
 
 def parse_wide_lines(lines: DataFrame, grammar: LineGrammar = WIDE_GRAMMAR) -> DataFrame:
     """Parse by a grammar with the fields of `WIDE_GRAMMAR`, where a lone dash means null."""
-    values = {
-        "user_name": "nullif(user_name, '-')",
-        "size_bytes": whole_number("size"),
-        "referrer": f"if(referrer = '', NULL, nullif({without_quotes('referrer')}, '-'))",
-        "agent": f"if(agent = '', NULL, nullif({without_quotes('agent')}, '-'))",
-    }
-    entries = parse_lines(lines, ParseOptions(grammar))
-    return entries.withColumns({name: F.expr(value) for name, value in values.items()}).drop("size")
+    return with_columns(
+        parse_lines(lines, ParseOptions(grammar)),
+        user_name="nullif(user_name, '-')",
+        size_bytes=whole_number("size"),
+        referrer=f"if(referrer = '', NULL, nullif({without_quotes('referrer')}, '-'))",
+        agent=f"if(agent = '', NULL, nullif({without_quotes('agent')}, '-'))",
+    ).drop("size")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from strayhit.functions.text import line_shape
-from strayhit.operators.frames import aggregate
+from strayhit.operators.frames import aggregate, evaluate_once
 from strayhit.operators.grammars import DEFAULT_GRAMMAR, LineGrammar
 from strayhit.operators.parsing import DEFAULT_PARSING, ParseOptions, classify_lines
 
 # The rank of an estimated quantile is off by at most 1 / accuracy of the rows.
-LAG_ACCURACY = 10_000
+LAG_ACCURACY = 2_000
 
 
 def validate_deliveries(lines: DataFrame, options: ParseOptions = DEFAULT_PARSING) -> DataFrame:
@@ -28,7 +28,7 @@ def validate_deliveries(lines: DataFrame, options: ParseOptions = DEFAULT_PARSIN
 
 def unmatched_shapes(lines: DataFrame, grammar: LineGrammar = DEFAULT_GRAMMAR) -> DataFrame:
     """Group the lines that the grammar drops by their shape, to show how to widen it."""
-    unmatched = grammar.split(lines).where("ip IS NULL")
+    unmatched = evaluate_once(lines, "matches", grammar.matches()).where("NOT matches")
     return aggregate(
         unmatched.selectExpr("line_id", "server_id", f"{line_shape('line')} AS shape"),
         ["shape"],

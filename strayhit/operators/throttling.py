@@ -1,15 +1,19 @@
 """Turning alerts into notifications, at most one per address and quiet period."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from strayhit.functions.times import MICROS_PER_SECOND, floor_to
 from strayhit.operators.frames import aggregate
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back
-from strayhit.storage import Measured, checkpoint, measure
+from strayhit.storage import Measured, checkpoint, checkpoint_as_table, measure
 
 QUIET_SECONDS = 900
 
+_IS_SETTLED = "opens AND link IS NULL"
+
 
 def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
     """Return the alerts that open a notification, with the `n_alerts` and `max_score` it covers.
@@ -45,10 +49,10 @@ def _openings(instants: DataFrame, quiet: int) -> DataFrame:
     doubles both the known stretch of a chain and the length of every link.
     """
     unfinished = "count_if(opens AND link IS NOT NULL) AS unfinished"
-    chain = measure(_first_links(instants, quiet), unfinished)
-    while chain.metrics["unfinished"]:
-        chain = measure(_double_links(chain), unfinished)
-    return chain.frame.where("opens")
+    steps = [measure(_first_links(instants, quiet), unfinished)]
+    while steps[-1].metrics["unfinished"]:
+        steps.append(measure(_double_links(steps[-1]), unfinished, store=checkpoint_as_table))
+    return reduce(DataFrame.union, (step.frame.where(_IS_SETTLED) for step in steps))
 
 
 def _first_links(instants: DataFrame, quiet: int) -> DataFrame:
@@ -76,9 +80,12 @@ def _first_links(instants: DataFrame, quiet: int) -> DataFrame:
 
 
 def _double_links(chain: Measured) -> DataFrame:
-    """Mark where the links of known openings lead, and replace each link by its link's link."""
-    reached = chain.frame.where("opens").selectExpr("ip", "link AS at", "true AS reached")
-    rows = lookup_join(chain.frame, chain.derive(reached.distinct()), ["ip", "at"], "left")
+    """Mark where the links of known openings lead, and replace each link by its link's link.
+
+    Settled openings leave the table, and so do the instants that no link leads to any more.
+    """
+    targets = aggregate(chain.frame, ["ip", "link AS at"], "bool_or(opens) AS reached")
+    rows = chain.frame.where(f"NOT ({_IS_SETTLED})").join(targets, ["ip", "at"], "left")
     onward = chain.select("ip", "link AS onward", "at AS link")
-    rows = lookup_join(rows, onward, ["ip", "link"], "left")
-    return rows.selectExpr("ip", "at", "onward AS link", "opens OR reached IS NOT NULL AS opens")
+    rows = lookup_join(rows.where("opens OR reached IS NOT NULL"), onward, ["ip", "link"], "left")
+    return rows.selectExpr("ip", "at", "onward AS link", "opens OR reached AS opens")

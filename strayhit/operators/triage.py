@@ -65,30 +65,33 @@ def daily_score_quantiles(
 
 
 def daily_review_list(
-    detection: Detection,
-    daily_counts: DataFrame,
-    entries: DataFrame,
-    length: int = REVIEW_LIST_LENGTH,
+    detection: Detection, entries: DataFrame, length: int = REVIEW_LIST_LENGTH
 ) -> DataFrame:
-    """Keep each date's highest-scoring entries, with their `place`; lower line ids win ties.
+    """List each date's highest-scoring entries by `place`; lower line ids win ties.
 
-    They all lie in the date's `length` highest-scoring vectors, so the join drops nearly every
-    entry, and each task then passes on at most `length` per date.
+    They all lie in the date's `length` highest-scoring vectors, so the join drops nearly
+    every entry, and each task then passes on at most `length` per date.
     """
     key = ["log_date", *detection.features]
     leading_vectors = (
-        detection.score(daily_counts)
+        detection.score(count_by(entries, key))
         .selectExpr(*key, "score", f"rank() {over(['log_date'], ['score DESC'])} AS place")
         .where(f"place <= {length}")
         .drop("place")
     )
+    place = f"row_number() {over(['log_date'], ['score DESC', 'line_id'])} AS place"
     return (
         lookup_join(entries, measure(leading_vectors), key)
-        .selectExpr("*", f"row_number() {over(['log_date'], ['score DESC', 'line_id'])} AS place")
+        .selectExpr("log_date", place, "line_id", "score")
         .where(f"place <= {length}")
     )
 
 
+def with_raw_lines(picked: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch the `line` of a few rows by `line_id`, so that no text is carried through a job."""
+    return lookup_join(lines.select("line_id", "line"), measure(picked), ["line_id"])
+
+
 def rank_clients(labelled: DataFrame) -> DataFrame:
     """Rank the addresses with flagged entries by how many they have; ties share a `place`."""
     clients = checkpoint(

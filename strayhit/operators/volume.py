@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strayhit.functions.times import SECONDS_PER_HOUR, utc_hour
-from strayhit.operators.frames import aggregate, count_by, over
+from strayhit.operators.frames import aggregate, count_by, over, with_columns
 from strayhit.operators.scaling import OUTLIER_DEVIATIONS, Moments
 
 BASELINE_HOURS = 168
@@ -25,18 +25,21 @@ def mark_spikes(
     hourly: DataFrame, hours: int = BASELINE_HOURS, deviations: int = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """Compare each hourly count with the `hours` before it, in which idle hours count as 0."""
-    before = over(
-        ["server_id"],
-        ["unix_seconds(hour_start)"],
-        f"RANGE BETWEEN {hours * SECONDS_PER_HOUR} PRECEDING AND 1 PRECEDING",
-    )
+
+    def baseline_sum(value: str) -> str:
+        # Two running sums cost one step per row, while a sliding frame is added up afresh.
+        frames = (f"RANGE BETWEEN UNBOUNDED PRECEDING AND {k} PRECEDING" for k in (1, hours + 1))
+        windows = (over(["server_id"], ["hour_number"], frame) for frame in frames)
+        return " - ".join(f"coalesce(sum({value}) {window}, 0)" for window in windows)
+
     # Scaled by `hours`, the excess over the mean and the variance are exact integers.
     n = "CAST(n AS DECIMAL(15, 0))"
-    sums = hourly.selectExpr(
+    numbered = with_columns(hourly, hour_number=f"unix_seconds(hour_start) DIV {SECONDS_PER_HOUR}")
+    sums = numbered.selectExpr(
         "*",
-        f"int(count(*) {before}) AS active_hours",
-        f"coalesce(sum({n}) {before}, 0) AS total",
-        f"coalesce(sum({n} * {n}) {before}, 0) AS squares",
+        f"int({baseline_sum('1')}) AS active_hours",
+        f"{baseline_sum(n)} AS total",
+        f"{baseline_sum(f'{n} * {n}')} AS squares",
     ).selectExpr(
         "*", f"{hours} * {n} - total AS excess", f"{hours} * squares - total * total AS spread"
     )

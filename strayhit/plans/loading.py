@@ -41,18 +41,14 @@ class Load(NamedTuple):
 
 def load_lines(lines: DataFrame, folder: str, options: ParseOptions = DEFAULT_PARSING) -> Load:
     """Parse `lines` once into both outputs below `folder`, replacing an earlier load."""
-    rows = classify_lines(lines, options).selectExpr(
-        "*", "if(outcome = 'entry', NULL, line) AS raw_line"
-    )
+    rows = classify_lines(lines, options).withColumnRenamed("line", "raw_line")
     route = "if(outcome = 'entry', 'requests', 'quarantine')"
-    return Load(*write_routed(rows, f"{folder}/access_logs", route, LINE_TABLES))
+    return Load(**write_routed(rows, f"{folder}/access_logs", route, LINE_TABLES))
 
 
 def load_csv(spark: SparkSession, source: DataFrame | str, folder: str) -> Load:
     """Load a table of raw CSV records, or a folder of CSV files, in the same way."""
     records = source if isinstance(source, DataFrame) else read_csv_records(spark, source)
-    rows = classify_records(records).selectExpr(
-        "*", "if(outcome = 'loaded', NULL, csv_text) AS raw_record"
-    )
+    rows = classify_records(records).withColumnRenamed("csv_text", "raw_record")
     route = "if(outcome = 'loaded', 'requests', 'quarantine')"
-    return Load(*write_routed(rows, f"{folder}/csv_logs", route, CSV_TABLES))
+    return Load(**write_routed(rows, f"{folder}/csv_logs", route, CSV_TABLES))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayhit.operators.exports import latest_versions
 from strayhit.operators.parsing import classify_fields
-from strayhit.sources.tables import MergedTable, PartitionedTable
-from strayhit.storage import checkpoint
+from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
 
 # Neighbouring ids share a bucket, so a run of recent requests rewrites few buckets, while the
 # number of buckets stays fixed however the ids are spread.
@@ -18,7 +17,7 @@ _REQUEST_SCHEMA = (
 )
 _QUARANTINE_SCHEMA = (
     "request_id BIGINT, exported_at TIMESTAMP, ip STRING, raw_datetime STRING, "
-    "request STRING, raw_status STRING, outcome STRING, run_id BIGINT"
+    "request STRING, raw_status STRING, outcome STRING"
 )
 
 
@@ -26,15 +25,11 @@ class RequestTable:
     """Inserts new requests and updates known ones, rewriting only the buckets that they touch."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.quarantine = PartitionedTable(
-            spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ("run_id",)
-        )
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
         self._requests = MergedTable(
-            journal=PartitionedTable(
-                spark, f"{folder}/journal", f"{_REQUEST_SCHEMA}, run_id BIGINT", ("bucket", "run_id")
-            ),
+            journal=PartitionedTable(spark, f"{folder}/journal", _REQUEST_SCHEMA, ("bucket",)),
             current=PartitionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, ("bucket",)),
-            combine=lambda journal: latest_versions(journal, "bucket"),
+            combine=_current_rows,
         )
 
     def upsert(self, records: DataFrame, run_id: int) -> None:
@@ -43,11 +38,16 @@ class RequestTable:
         Give each run its own `run_id`, and the same one when repeating it after a stop.
         """
         records = records.selectExpr("*", "datetime AS raw_datetime", "status AS raw_status")
-        rows = checkpoint(classify_fields(records)).selectExpr("*", f"{run_id:d}L AS run_id")
-        self.quarantine.replace(rows.where("outcome <> 'entry'"))
+        rows = classify_fields(records)
+        self.quarantine.batch(run_id).overwrite(rows.where("outcome <> 'entry'"))
         bucket = f"int(pmod(request_id DIV {IDS_PER_RANGE}, {BUCKETS})) AS bucket"
         self._requests.merge(rows.where("outcome = 'entry'").selectExpr("*", bucket))
 
     def read(self) -> DataFrame:
         """Read the current row of every request."""
         return self._requests.current.read().drop("bucket")
+
+
+def _current_rows(journal: DataFrame) -> DataFrame:
+    """The winning versions, in ranges that give each task one or two buckets to write."""
+    return latest_versions(journal, "bucket").repartitionByRange("bucket", "request_id")

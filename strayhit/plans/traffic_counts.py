@@ -7,9 +7,9 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strayhit.operators.frames import aggregate, count_by
+from strayhit.operators.frames import aggregate, count_by, date_list
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions, parse_lines
-from strayhit.sources.tables import MergedTable, PartitionedTable, Table
+from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
 
 _CELL = ("log_month", "log_date", "hour", "status", "day_of_week")
 _CELL_SCHEMA = "log_month DATE, log_date DATE, hour INT, status BIGINT, day_of_week INT, n BIGINT"
@@ -18,9 +18,9 @@ _CELL_SCHEMA = "log_month DATE, log_date DATE, hour INT, status BIGINT, day_of_w
 class TrafficCounts:
     """Stored counts per date, hour and status, from which charts and forests can be made.
 
-    A *delivery* is all lines with one `collected_on`. Its counts have their own place in the
-    journal, so merging it twice cannot count it twice. It enters the ledger last, and is never
-    parsed again after that.
+    A *delivery* is all lines with one `collected_on`. The journal keeps its counts apart, so
+    merging it twice cannot count it twice. It enters the ledger last, and is never parsed again
+    after that.
     """
 
     def __init__(
@@ -28,13 +28,10 @@ class TrafficCounts:
     ) -> None:
         self._spark = spark
         self._options = options
-        self._ledger = Table(spark, f"{folder}/ledger", "collected_on DATE")
+        self._ledger = BatchTable(spark, f"{folder}/ledger", "collected_on DATE")
         self._counts = MergedTable(
             journal=PartitionedTable(
-                spark,
-                f"{folder}/journal",
-                f"{_CELL_SCHEMA}, collected_on DATE",
-                ("log_month", "collected_on"),
+                spark, f"{folder}/journal", f"{_CELL_SCHEMA}, collected_on DATE", ("log_month",)
             ),
             current=PartitionedTable(
                 spark,
@@ -47,14 +44,14 @@ class TrafficCounts:
 
     def merge(self, lines: DataFrame) -> list[date]:
         """Merge those whole deliveries in `lines` that are new, and return their dates."""
-        new = sorted(set(deliveries(lines)) - set(deliveries(self._ledger.read())))
+        merged = deliveries(self._ledger.read())
+        new = sorted(set(deliveries(lines)) - set(merged))
         if new:
-            is_new = f"""collected_on IN ({', '.join(f"DATE '{day}'" for day in new)})"""
-            entries = parse_lines(lines.where(is_new), self._options)
+            entries = parse_lines(lines.where(f"collected_on IN ({date_list(new)})"), self._options)
             entries = entries.selectExpr("*", "trunc(log_date, 'month') AS log_month")
             self._counts.merge(count_by(entries, [*_CELL, "collected_on"]))
-            merged = self._spark.createDataFrame(pa.table({"collected_on": new}))
-            self._ledger.append(merged.hint("rebalance"))
+            dates = self._spark.createDataFrame(pa.table({"collected_on": new}))
+            self._ledger.batch(len(merged)).overwrite(dates)
         return new
 
     def read(self) -> DataFrame:
@@ -69,7 +66,7 @@ def deliveries(lines: DataFrame) -> list[date]:
 
 def _add_up_deliveries(journal: DataFrame) -> DataFrame:
     return aggregate(
-        journal,
+        journal.distinct(),
         _CELL,
         "sum(n) AS n",
         "count(*) AS n_deliveries",

@@ -10,8 +10,13 @@ _DEFINITIONS = "parsed_logs"
 
 
 def statement(name: str) -> str:
-    """The complete statement in `NAME.sql`, with the common definitions in front."""
-    return f"{_read(_DEFINITIONS)}\nSELECT * FROM (\n{_read(name)})"
+    """The statement in `NAME.sql`, ready to run."""
+    return with_definitions(_read(name))
+
+
+def with_definitions(select: str) -> str:
+    """Put the common definitions in front of a statement that uses them."""
+    return f"{_read(_DEFINITIONS)}\nSELECT * FROM (\n{select})"
 
 
 def statement_names() -> list[str]:

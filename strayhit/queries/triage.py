@@ -6,7 +6,8 @@ from strayhit.forest import Detection
 from strayhit.operators import triage
 from strayhit.operators.frames import aggregate
 from strayhit.operators.parsing import FEATURES
-from strayhit.queries.inputs import history, history_counts, history_detection, history_report
+from strayhit.queries.inputs import history_counts, history_detection, history_report
+from strayhit.sources.datasets import read_table
 from strayhit.storage import checkpoint
 
 
@@ -18,14 +19,17 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's median, 95% and 99% score, to watch where the threshold would lie."""
-    return triage.daily_score_quantiles(*_daily_detection(spark, data_dir))
+    daily_counts = checkpoint(history_counts(spark, data_dir, "log_date"))
+    detection = Detection(aggregate(daily_counts, FEATURES, "sum(n) AS n"))
+    return triage.daily_score_quantiles(detection, daily_counts)
 
 
 def top_anomalies_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's 20 most unusual requests, with their raw lines."""
-    entries = history(spark, data_dir, "log_date", "line_id", "line")
-    top = triage.daily_review_list(*_daily_detection(spark, data_dir), entries)
-    return top.select("log_date", "place", "line_id", "line", "score")
+    report = history_report(spark, data_dir, "line_id", "log_date")
+    top = triage.daily_review_list(report.detection, report.entries)
+    listed = triage.with_raw_lines(top, read_table(spark, data_dir, "access_lines"))
+    return listed.select("log_date", "place", "line_id", "line", "score")
 
 
 def anomalous_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +64,3 @@ def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether hour, weekday or status makes each kind of flagged request unusual."""
     explained = triage.explain_anomalies(history_detection(spark, data_dir))
     return explained.withColumnRenamed("day_of_week_effect", "weekday_effect")
-
-
-def _daily_detection(spark: SparkSession, data_dir: str) -> tuple[Detection, DataFrame]:
-    """The default detection and the count table by date, from one scan."""
-    daily_counts = checkpoint(history_counts(spark, data_dir, "log_date"))
-    return Detection(aggregate(daily_counts, FEATURES, "sum(n) AS n")), daily_counts

@@ -6,16 +6,18 @@ The streaming jobs take any stream with these columns, so another source only ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from strayhit.filesystem import is_file
 from strayhit.sources.datasets import SCHEMAS
 from strayhit.sources.text_files import SERVER_OF_FILE, TEXT_OPTIONS
 
 
 def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Follow a Parquet table of messages, taking at most `max_files` new files per batch."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # A plain path must be a folder, while a pattern may also match a single file.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return _reader(spark, max_files).schema(SCHEMAS["log_messages"]).parquet(pattern)
+    if is_file(spark, path):
+        # Spark follows only folders and patterns, so name the file by a pattern.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return _reader(spark, max_files).schema(SCHEMAS["log_messages"]).parquet(path)
 
 
 def stream_log_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -3,41 +3,17 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strayhit.filesystem import exists, list_folder
 from strayhit.storage import observed
 
 Partition = date | int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path objects, so that every scheme that Spark reads works."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to the folder `path` has been committed."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema. It reads as empty until it is written."""
@@ -46,7 +22,7 @@ class Table:
     path: str
     schema: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in the declared order."""
         return StructType.fromDDL(self.schema).names
@@ -59,10 +35,6 @@ class Table:
         """Replace all rows."""
         rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Unlike the other writes, this adds them again when it is repeated."""
-        rows.selectExpr(*self.columns).write.mode("append").parquet(self.path)
-
     def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if folders:
@@ -76,50 +48,57 @@ class BatchTable(Table):
 
     def batch(self, batch_id: int) -> Table:
         """The rows of one batch."""
-        return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
+        return Table(self.spark, f"{self.path}/batch_id={batch_id:d}", self.schema)
 
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A table whose partitions are replaced one by one.
+    """A table that is read and written partition by partition.
 
-    A *partition* is a value of the first column of `partition_by`, and is never null.
+    A *partition* is a value of the first column of `partition_by`, and is never null. Writes do
+    not shuffle, so a large partition is written by as many tasks as hold its rows.
     """
 
     partition_by: tuple[str, ...]
 
     def days(self) -> list[date]:
         """The partitions that have been written, for a table that is partitioned by a date."""
-        prefix = self._folder_name("")
-        names = (name for name in list_folder(self.spark, self.path) if name.startswith(prefix))
-        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
+        return sorted(map(date.fromisoformat, self._folders()))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """Read the given partitions, without listing the files of any other."""
-        wanted = {self._folder_name(partition) for partition in partitions}
-        present = wanted.intersection(list_folder(self.spark, self.path))
-        return self._read([f"{self.path}/{name}" for name in sorted(present)])
+        return self._read(self._folders_of(partitions))
+
+    def append(self, rows: DataFrame) -> list[Partition]:
+        """Add `rows`, and return their partitions."""
+        return self._write(rows, "append")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> list[Partition]:
-        """Replace the innermost folders that `rows` falls into, and return its partitions.
+        """Replace the innermost folders that `rows` fall into, and return their partitions.
 
-        Those of `partitions` that get no rows are emptied. Rebalancing gives few files per
-        partition while it splits a large one over many tasks.
+        Those of `partitions` that get no rows are emptied.
         """
-        rows = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
-        rows, observation = observed(rows, f"collect_set({self.partition_by[0]}) AS written")
-        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
+        written = self._write(rows, "overwrite")
+        for folder in self._folders_of(set(partitions) - set(written)):
+            self._read([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        return written
+
+    def _write(self, rows: DataFrame, mode: str) -> list[Partition]:
+        partitions = f"collect_set({self.partition_by[0]}) AS partitions"
+        rows, observation = observed(rows.selectExpr(*self.columns), partitions)
+        writer = rows.write.partitionBy(*self.partition_by).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        written = sorted(observation.get["written"])
+        return sorted(observation.get["partitions"])
 
-        emptied = {self._folder_name(p) for p in partitions if p not in written}
-        for name in emptied and emptied.intersection(list_folder(self.spark, self.path)):
-            nothing = self._read([]).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        return written
+    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        folders = self._folders() if partitions else {}
+        return [folders[value] for value in map(str, partitions) if value in folders]
 
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_by[0]}={partition}"
+    def _folders(self) -> dict[str, str]:
+        """The folder of each stored partition, by its value as text."""
+        prefix = f"{self.partition_by[0]}="
+        names = (name for name in list_folder(self.spark, self.path) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{self.path}/{name}" for name in names}
 
 
 @dataclass(frozen=True)
@@ -137,25 +116,42 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def merge(self, rows: DataFrame) -> list[Partition]:
-        """Merge `rows` in, and return the partitions that were rebuilt."""
-        touched = self.journal.replace(rows)
-        if touched:
-            self.current.replace(self.combine(self.journal.read_partitions(touched)), touched)
-        return touched
+        """Merge `rows` in and return their partitions. `combine` must ignore exact copies."""
+        return self._rebuild(self.journal.append(rows))
+
+    def merge_batch(self, rows: DataFrame, batch_id: int) -> list[Partition]:
+        """Like `merge`, for a journal in which a batch replaces the rows of its `batch_id`."""
+        return self._rebuild(self.journal.replace(with_batch_id(rows, batch_id)))
 
+    def _rebuild(self, partitions: list[Partition]) -> list[Partition]:
+        if partitions:
+            self.current.replace(self.combine(self.journal.read_partitions(partitions)), partitions)
+        return partitions
 
-def write_routed(rows: DataFrame, folder: str, route: str, schemas: Mapping[str, str]) -> list[Table]:
-    """Replace several tables in one pass and one commit, and return them in the given order.
 
-    `route` is a SQL expression that names each row's table, which lies in `folder/table=NAME`.
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with their batch, which gives them their own place in a journal."""
+    return rows.selectExpr("*", f"{batch_id:d}L AS batch_id")
+
+
+def write_routed(
+    rows: DataFrame, folder: str, route: str, schemas: Mapping[str, str]
+) -> dict[str, Table]:
+    """Replace several tables, each in `folder/destination=NAME`, in one pass and one commit.
+
+    `route` is a SQL expression that names each row's table. Columns of other tables stay null.
     """
-    tables = routed_tables(rows.sparkSession, folder, schemas)
-    columns = dict.fromkeys(name for table in tables for name in table.columns)
-    writer = rows.selectExpr(*columns, f"{route} AS `table`").write.partitionBy("table")
+    tables = {
+        name: Table(rows.sparkSession, f"{folder}/destination={name}", schema)
+        for name, schema in schemas.items()
+    }
+
+    def value(column: str) -> str:
+        owners = ", ".join(repr(name) for name in tables if column in tables[name].columns)
+        return f"if(destination IN ({owners}), {column}, NULL) AS {column}"
+
+    columns = dict.fromkeys(column for table in tables.values() for column in table.columns)
+    routed = rows.selectExpr("*", f"{route} AS destination")
+    writer = routed.selectExpr(*map(value, columns), "destination").write.partitionBy("destination")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return tables
-
-
-def routed_tables(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> list[Table]:
-    """The tables that `write_routed` keeps in `folder`."""
-    return [Table(spark, f"{folder}/table={name}", schema) for name, schema in schemas.items()]

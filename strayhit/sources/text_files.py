@@ -8,9 +8,11 @@ from strayhit.operators.frames import over
 from strayhit.storage import observed
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+_SERVER_NAME = "substring_index(substring_index(_metadata.file_path, '/server_id=', -1), '/', 1)"
+# A cast that fails is slow, and here it would fail for every line of a file.
 SERVER_OF_FILE = (
-    r"try_cast(nullif(regexp_extract(_metadata.file_path, r'.*/server_id=(-?\d+)/', 1), '')"
-    " AS BIGINT)"
+    f"if(btrim({_SERVER_NAME}, '-0123456789') = '', try_cast({_SERVER_NAME} AS BIGINT), NULL)"
 )
 
 

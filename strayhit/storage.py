@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -44,6 +45,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet files, for loops of joins.
+
+    A checkpoint inherits Spark's size estimate, which each join multiplies, until the arithmetic
+    on it stalls the planner. Files start again from their real size.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that the next action on the result computes in passing."""
     observation = Observation()
@@ -84,7 +97,9 @@ class Measured:
         return self.derive(self.frame.selectExpr(*expressions))
 
 
-def measure(frame: DataFrame, *aggregates: str) -> Measured:
+def measure(
+    frame: DataFrame, *aggregates: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> Measured:
     """Checkpoint `frame`, taking its size and any further named aggregates in the same pass."""
     text_lengths = [
         f"coalesce(octet_length(`{name}`), 0)"
@@ -97,6 +112,6 @@ def measure(frame: DataFrame, *aggregates: str) -> Measured:
         f"coalesce(sum({' + '.join(['0L', *text_lengths])}), 0) AS text_bytes",
         *aggregates,
     )
-    stored = checkpoint(watched)
+    stored = store(watched)
     metrics = dict(observation.get)
     return Measured(stored, metrics.pop("n_rows"), metrics.pop("text_bytes"), metrics)

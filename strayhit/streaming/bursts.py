@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.functions.text import IS_ERROR
 from strayhit.functions.times import utc_date
-from strayhit.operators.frames import aggregate, count_by, over_earlier
+from strayhit.operators.frames import aggregate, count_by, date_list, over_earlier
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import with_session_start
-from strayhit.sources.tables import BatchTable, PartitionedTable
+from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
 from strayhit.storage import measure
-from strayhit.streaming.job import StreamJob, with_batch_id
+from strayhit.streaming.job import StreamJob
 
 BURST_GAP_SECONDS = 60
 BURST_MIN_ERRORS = 5
@@ -90,10 +90,9 @@ class ErrorBursts(StreamJob):
             for step in (-reach, reach)
         )
         close = _days_between(new, start, end)
-        dates = ", ".join(f"DATE '{day}'" for day in close)
         touching = self._published.read().where(
             f"last_day >= '{min(close)}'"
-            f" AND exists(array({dates}), day -> day BETWEEN first_day AND last_day)"
+            f" AND exists(array({date_list(close)}), day -> day BETWEEN first_day AND last_day)"
         )
         return close | _days_between(touching, "first_day", "last_day")
 

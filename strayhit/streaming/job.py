@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strayhit.filesystem import is_complete
 from strayhit.forest import (
     DEFAULT_CONTAMINATION,
     DEFAULT_FOREST,
@@ -16,7 +17,7 @@ from strayhit.forest import (
     ForestSettings,
 )
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions, parse_messages
-from strayhit.sources.tables import Partition, PartitionedTable, is_complete
+from strayhit.sources.tables import Partition, PartitionedTable
 
 FEATURE_SCHEMA = "hour INT, day_of_week INT, status BIGINT"
 VERDICT_SCHEMA = "score DOUBLE, cutoff DOUBLE, anomaly INT"
@@ -94,11 +95,6 @@ class DetectingJob(StreamJob):
         return self.detector.label(self._entries(messages))
 
 
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Mark rows with their batch, which gives them their own place in a journal."""
-    return rows.selectExpr("*", f"{batch_id}L AS batch_id")
-
-
 def announce(hook: AlertHook, alerts: DataFrame, key: Partition) -> None:
     """Call the hook unless there is nothing to tell."""
     if not alerts.isEmpty():

@@ -10,9 +10,9 @@ from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.times import SECONDS_PER_DAY, utc_date
 from strayhit.operators.frames import aggregate
 from strayhit.operators.throttling import QUIET_SECONDS, throttle
-from strayhit.sources.tables import PartitionedTable
+from strayhit.sources.tables import PartitionedTable, with_batch_id
 from strayhit.storage import checkpoint
-from strayhit.streaming.job import AlertHook, DetectingJob, announce, with_batch_id
+from strayhit.streaming.job import AlertHook, DetectingJob, announce
 
 _OPENING_SCHEMA = "message_id BIGINT, ip STRING, received_at TIMESTAMP"
 

@@ -14,14 +14,7 @@ from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
 from strayhit.sources.tables import MergedTable
 from strayhit.storage import measure
-from strayhit.streaming.job import (
-    FEATURE_SCHEMA,
-    VERDICT_SCHEMA,
-    AlertHook,
-    StreamJob,
-    announce,
-    with_batch_id,
-)
+from strayhit.streaming.job import FEATURE_SCHEMA, VERDICT_SCHEMA, AlertHook, StreamJob, announce
 
 _ENTRY_SCHEMA = f"message_id BIGINT, ip STRING, {FEATURE_SCHEMA}"
 
@@ -61,7 +54,7 @@ class DailyRefitMonitor(StreamJob):
         return entries.writeStream.foreachBatch(self._refit)
 
     def _refit(self, entries: DataFrame, batch_id: int) -> None:
-        days = self._alerts.merge(with_batch_id(entries, batch_id))
+        days = self._alerts.merge_batch(entries, batch_id)
         if self.on_alert:
             for day in days:
                 announce(self.on_alert, self._alerts.current.read_partitions([day]), day)

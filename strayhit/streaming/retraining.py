@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from strayhit.filesystem import is_complete, list_folder
 from strayhit.forest import (
     DEFAULT_CONTAMINATION,
     DEFAULT_FOREST,
@@ -21,8 +22,8 @@ from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.times import utc_date
 from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.parsing import FEATURES
-from strayhit.sources.tables import BatchTable, PartitionedTable, Table, is_complete, list_folder
-from strayhit.streaming.job import FEATURE_SCHEMA, AlertHook, StreamJob, announce, with_batch_id
+from strayhit.sources.tables import BatchTable, PartitionedTable, Table, with_batch_id
+from strayhit.streaming.job import FEATURE_SCHEMA, AlertHook, StreamJob, announce
 from strayhit.streaming.monitors import ALERT_SCHEMA
 
 # Whole weeks keep every weekday equally familiar.

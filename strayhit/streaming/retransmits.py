@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from strayhit.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_to, utc_date
 from strayhit.operators.frames import aggregate, over_earlier
 from strayhit.sources.datasets import SCHEMAS
-from strayhit.sources.tables import BatchTable, PartitionedTable
+from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
 from strayhit.storage import measure
-from strayhit.streaming.job import StreamJob, with_batch_id
+from strayhit.streaming.job import StreamJob
 
 RETRANSMIT_SECONDS = 60
 

@@ -13,7 +13,7 @@ from strayhit.operators.frames import aggregate, feature_values
 from strayhit.operators.parsing import FEATURES
 from strayhit.operators.scaling import exact_sums, with_mean_and_std
 from strayhit.sources.tables import MergedTable, Table
-from strayhit.streaming.job import DetectingJob, StreamJob, with_batch_id
+from strayhit.streaming.job import DetectingJob, StreamJob
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -120,7 +120,7 @@ class StatusWindows(StreamJob):
             self._KEY,
             *(f"count_if({condition}) AS {name}" for name, condition in self._COUNTS.items()),
         )
-        self._windows.merge(with_batch_id(counts, batch_id))
+        self._windows.merge_batch(counts, batch_id)
 
 
 class AlertRate(DetectingJob):
@@ -161,4 +161,4 @@ class AlertRate(DetectingJob):
             # Decimals add up to the same sum in any order.
             "sum(CAST(score AS DECIMAL(18, 17))) AS score_sum",
         )
-        self._hours.merge(with_batch_id(sums, batch_id))
+        self._hours.merge_batch(sums, batch_id)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from strayhit.queries import detection, ingest, traffic, triage
+from strayhit.operators.triage import daily_review_list
+from strayhit.queries import detection, ingest, inputs, traffic
 
 SLOW_OPERATORS = ("Python", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -44,5 +45,9 @@ def test_rows_get_their_scores_by_a_broadcast_join(plan_of):
 
 
 def test_the_review_list_is_cut_before_the_shuffle(plan_of):
-    plan = plan_of(triage.top_anomalies_per_day)
+    def review_list(spark, data_dir):
+        report = inputs.history_report(spark, data_dir, "line_id", "log_date")
+        return daily_review_list(report.detection, report.entries)
+
+    plan = plan_of(review_list)
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 20, Partial")

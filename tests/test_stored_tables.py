@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -24,7 +25,7 @@ def stopped_before(monkeypatch, table_class, method, folder_name):
     original = getattr(table_class, method)
 
     def fail(table, *args):
-        if table.path.endswith(folder_name):
+        if folder_name in Path(table.path).parts:
             raise InterruptedError
         return original(table, *args)
 
@@ -62,7 +63,7 @@ def test_counts_survive_any_order_of_deliveries_and_stops(spark, tmp_path, monke
     assert counts.merge(lines.where("day(collected_on) = 27")) == [date(2024, 3, 27)]
     with stopped_before(monkeypatch, PartitionedTable, "replace", "counts"):
         counts.merge(lines.where("day(collected_on) IN (26, 28)"))
-    with stopped_before(monkeypatch, Table, "append", "ledger"):
+    with stopped_before(monkeypatch, Table, "overwrite", "ledger"):
         counts.merge(lines.where("day(collected_on) < 27"))
     assert [day.day for day in counts.merge(lines)] == [25, 26, 28]
     assert counts.merge(lines) == []
