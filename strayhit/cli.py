@@ -16,8 +16,10 @@ from strayhit.sources.streams import stream_log_files
 from strayhit.sources.synthetic import DEFAULT_LINE_COUNT
 from strayhit.sources.tables import Partition
 from strayhit.sources.text_files import read_log_files
+from strayhit.streaming.job import StreamJob
 from strayhit.streaming.monitors import AlertMonitor
 from strayhit.streaming.refit import DailyRefitMonitor
+from strayhit.streaming.retraining import ModelShelf, Retrainer, SwappingMonitor
 
 GRAMMARS = {"default": DEFAULT_GRAMMAR, "wide": WIDE_GRAMMAR}
 
@@ -51,24 +53,29 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = ParseOptions(args.grammar)
-    settings = {
-        "options": options,
-        "contamination": args.contamination,
-        "settings": args.settings,
-        "on_alert": _show_alerts,
-    }
-    if args.history:
-        history = parse_lines(read_log_files(spark, args.history), options)
-        monitor = AlertMonitor(spark, args.output, history, **settings)
-    else:
-        monitor = DailyRefitMonitor(spark, args.output, **settings)
-
     messages = stream_log_files(spark, args.logs)
-    if args.once:
-        monitor.catch_up(messages)
-    else:
-        monitor.start(messages, args.interval).awaitTermination()
+    for job in _monitor_jobs(spark, args):
+        if args.once:
+            job.catch_up(messages)
+        else:
+            job.start(messages, args.retrain if isinstance(job, Retrainer) else args.interval)
+    if not args.once:
+        spark.streams.awaitAnyTermination()
+
+
+def _monitor_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJob]:
+    options = ParseOptions(args.grammar)
+    fitting = {"options": options, "contamination": args.contamination, "settings": args.settings}
+    if not args.history:
+        return [DailyRefitMonitor(spark, args.output, on_alert=_show_alerts, **fitting)]
+    history = parse_lines(read_log_files(spark, args.history), options)
+    if not args.retrain:
+        return [AlertMonitor(spark, args.output, history, on_alert=_show_alerts, **fitting)]
+    shelf = ModelShelf(spark, f"{args.output}/models")
+    return [
+        Retrainer(spark, f"{args.output}/retrainer", shelf, history, **fitting),
+        SwappingMonitor(spark, args.output, shelf, options=options, on_alert=_show_alerts),
+    ]
 
 
 def _publish(report: Report, args: argparse.Namespace) -> None:
@@ -131,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         "monitor", parents=[logs, common, lines], help="alert on log files as they arrive"
     )
     monitor.add_argument("--history", help="log files to fit on (default: refit on each day)")
+    monitor.add_argument("--retrain", help="with --history: time between refits, e.g. '1 hour'")
     monitor.add_argument("--interval", default="10 seconds", help="time between batches")
     monitor.add_argument("--once", action="store_true", help="stop after catching up")
     monitor.set_defaults(run=_monitor)

@@ -115,13 +115,13 @@ class PackedForest(NamedTuple):
         sample_size = int(size.max())
         limit = depth_limit(sample_size)
         shape = (len(trees), 2 ** (limit + 1))
-        packed = cls(sample_size, np.zeros(shape, np.int16), np.full(shape, np.inf), np.zeros(shape))
-        packed.feature[tree, node] = np.maximum(feature, 0)
-        packed.split[tree, node] = split
+        features, splits, paths = np.zeros(shape, np.int16), np.full(shape, np.inf), np.zeros(shape)
+        features[tree, node] = np.maximum(feature, 0)
+        splits[tree, node] = split
         leaf = feature == LEAF
         depth = np.frexp(node[leaf])[1] - 1
-        packed.path[tree[leaf], node[leaf] << (limit - depth)] = depth + average_path(size[leaf])
-        return packed
+        paths[tree[leaf], node[leaf] << (limit - depth)] = depth + average_path(size[leaf])
+        return cls(sample_size, features, splits, paths)
 
     def score(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each vector's mean path length and its score in (0, 1]."""

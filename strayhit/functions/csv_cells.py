@@ -6,7 +6,7 @@ instead, so these expressions accept only cells that are bare or correctly quote
 
 from strayhit.functions.text import without_quotes
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive loops keep matching linear and off the stack, however long a record is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'

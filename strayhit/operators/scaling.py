@@ -121,7 +121,9 @@ def with_mean_and_std(groups: DataFrame, sums: str) -> DataFrame:
     return finished.select("*", f"{sums}.*").drop(sums)
 
 
-def measure_drift(history: DataFrame, live: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def measure_drift(
+    history: DataFrame, live: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Compare two count tables feature by feature; there are no rows if either is empty.
 
     `mean_shift` is in deviations of history, `total_variation` is the share of rows that would

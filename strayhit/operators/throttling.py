@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from strayhit.functions.times import MICROS_PER_SECOND, floor_to
-from strayhit.operators.frames import aggregate
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back
 from strayhit.storage import Measured, checkpoint, checkpoint_as_table, measure
@@ -31,7 +31,7 @@ def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame
     periods = openings.selectExpr(
         "ip", "at AS opened_at", f"explode(array({slot}, {slot} + {quiet})) AS slot"
     )
-    covered = lookup_join(timed.selectExpr("*", f"{slot} AS slot"), measure(periods), ["ip", "slot"])
+    covered = lookup_join(with_columns(timed, slot=slot), measure(periods), ["ip", "slot"])
     return aggregate(
         covered.where(f"at >= opened_at AND at - opened_at < {quiet}"),
         ["ip", "timestamp_micros(opened_at) AS received_at"],

@@ -69,8 +69,9 @@ def stream_unseen_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_server_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live request, labelled by the detector and sensitivity of its own server."""
+    past = history(spark, data_dir, "server_id")
     servers = read_table(spark, data_dir, "web_servers")
-    return _catch_up(spark, data_dir, ServerLabeller, history(spark, data_dir, "server_id"), servers)
+    return _catch_up(spark, data_dir, ServerLabeller, past, servers)
 
 
 def stream_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:

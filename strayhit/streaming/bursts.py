@@ -59,7 +59,7 @@ class ErrorBursts(StreamJob):
         return failures.writeStream.foreachBatch(self._update)
 
     def _update(self, failures: DataFrame, batch_id: int) -> None:
-        counted = count_by(failures, ["ip", "datetime", "request", f"{utc_date('datetime')} AS day"])
+        counted = count_by(failures, [*failures.columns, f"{utc_date('datetime')} AS day"])
         days = self._failures.replace(with_batch_id(counted, batch_id))
         if not days:
             return

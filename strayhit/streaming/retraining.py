@@ -57,8 +57,8 @@ class ModelShelf:
     def newest_before(self, arrival: int) -> int | None:
         """The newest version that has seen no message from `arrival` on."""
         names = set(list_folder(self.spark, self.folder)) - {"initial"}
-        earlier = sorted((version for version in map(int, names) if version < arrival), reverse=True)
-        return next(filter(self.has, earlier), None)
+        earlier = (version for version in map(int, names) if version < arrival)
+        return next(filter(self.has, sorted(earlier, reverse=True)), None)
 
     def _path(self, version: int | None) -> str:
         return f"{self.folder}/{'initial' if version is None else version}"

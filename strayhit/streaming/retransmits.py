@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_to, utc_date
-from strayhit.operators.frames import aggregate, over_earlier
+from strayhit.operators.frames import aggregate, over_earlier, with_columns
 from strayhit.sources.datasets import SCHEMAS
 from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
 from strayhit.storage import measure
@@ -57,10 +57,11 @@ class RetransmitFilter(StreamJob):
         return messages.where("payload IS NOT NULL").writeStream.foreachBatch(self._filter)
 
     def _filter(self, messages: DataFrame, batch_id: int) -> None:
-        arrival = "unix_micros(received_at)"
-        days, first, last = aggregate(
-            messages, [], f"collect_set({utc_date('received_at')})", f"min({arrival})", f"max({arrival})"
-        ).first()
+        messages = with_columns(
+            messages, arrival="unix_micros(received_at)", day=utc_date("received_at")
+        )
+        span = aggregate(messages, [], "collect_set(day)", "min(arrival)", "max(arrival)")
+        days, first, last = span.first()
         if not days:
             return
         reach = self.seconds * MICROS_PER_SECOND
@@ -70,7 +71,8 @@ class RetransmitFilter(StreamJob):
         )
         new = with_batch_id(_slots_of(messages, reach), batch_id)
 
-        copy_before = f"max(last_at) {over_earlier(['server_id', 'digest'], ['first_at', 'message_id'])}"
+        earlier_copies = over_earlier(["server_id", "digest"], ["first_at", "message_id"])
+        copy_before = f"max(last_at) {earlier_copies}"
         judged = measure(
             new.unionByName(stored.withColumnRenamed("kept", "was_kept"), allowMissingColumns=True)
             .selectExpr("*", f"coalesce(first_at - {copy_before} > {reach}, true) AS kept")
@@ -87,9 +89,8 @@ class RetransmitFilter(StreamJob):
 
 def _slots_of(messages: DataFrame, width: int) -> DataFrame:
     """One row per server, payload and slot: its first message, and its first and last arrival."""
-    timed = messages.selectExpr("*", "unix_micros(received_at) AS arrival")
     slots = aggregate(
-        timed,
+        messages,
         ["server_id", "payload", f"{floor_to('arrival', width)} AS slot"],
         "min(struct(arrival, message_id)) AS first",
         "max(arrival) AS last_at",

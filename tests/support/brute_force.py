@@ -87,7 +87,9 @@ def grouped(rows: Iterable[Row], *keys: str) -> dict[tuple, list[Row]]:
 
 def average_path(size: int) -> float:
     """The expected path length of an unsuccessful search among `size` keys."""
-    return size - 1 if size <= 2 else 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
+    if size <= 2:
+        return size - 1
+    return 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
 
 
 class TreeWalker:
@@ -95,7 +97,8 @@ class TreeWalker:
 
     def __init__(self, nodes: list[Row], features: tuple[str, ...] = FEATURES) -> None:
         self.features = features
-        self.trees = [{n["node_id"]: n for n in tree} for tree in grouped(nodes, "tree_id").values()]
+        trees = grouped(nodes, "tree_id").values()
+        self.trees = [{node["node_id"]: node for node in tree} for tree in trees]
         self._known: dict[tuple, float] = {}
 
     def mean_path(self, row: Row) -> float:

@@ -67,13 +67,13 @@ ODD_TIMES = [
     "01/Jan/2024:00:00:00 +0000\n",
     " 01/Jan/2024:00:00:00 +0000",
     "01/Mär/2024:00:00:00 +0000",
-    "01/ſep/2024:00:00:00 +0000",
+    "01/\u017fep/2024:00:00:00 +0000",
     "01/anf/2024:00:00:00 +0000",
-    "١/Jan/2024:00:00:00 +0000",
+    "\u0661/Jan/2024:00:00:00 +0000",
     "",
 ]
 ODD_STATUSES = ["007", "0", "0" * 30 + "200", str(2**63 - 1), str(2**63), "9" * 40, "+200"]
-ODD_STATUSES += ["-1", " 200", "200\n", "2e2", "200.0", "٢00", ""]
+ODD_STATUSES += ["-1", " 200", "200\n", "2e2", "200.0", "\u066200", ""]
 ODD_REQUESTS = ["", " ", "GET", "GET  /x", 'GET /"q"', 'a" 12 x', 'x] "y', "a\rb", "a\nb"]
 ODD_REQUESTS += ["GET /?a?b", "GET /é \U0001f600 x", "\x00", "GET /" + 'ab",' * 8_000]
 
@@ -95,7 +95,7 @@ ODD_LINES = [
     *(line(status=status) for status in ODD_STATUSES),
     *(line(request=request, status=599) for request in ODD_REQUESTS),
     *(line(ip=ip) for ip in ("999.1.1.1000", "010.0.0.1", "1.2.3", "::1", "")),
-    *(prefix + line() for prefix in (" ", "<134>", "﻿", "\n")),
+    *(prefix + line() for prefix in (" ", "<134>", "\ufeff", "\n")),
     *(line() + tail for tail in ("x", "\r\n", "\n" + line(), line(), ' "-" ""', ' "a\nb" "c"')),
     line("bad", "9" * 40),
     line()[:-1] + "512",
@@ -131,8 +131,8 @@ def _random_line(rng: random.Random, time: datetime, error_weight: int = 6) -> s
 def access_lines() -> list[tuple]:
     """Three weeks of skewed traffic with a night-time attack, a flood of copies and odd lines."""
     rng = random.Random(1)
-    times = [HISTORY_START + timedelta(rng.randrange(21), rng.gauss(13, 3) * 3600) for _ in range(3000)]
-    texts = [_random_line(rng, time) for time in times]
+    ages = [timedelta(rng.randrange(21), rng.gauss(13, 3) * 3600) for _ in range(3000)]
+    texts = [_random_line(rng, HISTORY_START + age) for age in ages]
     attack = HISTORY_START + timedelta(days=6, hours=23)
     for second in (0, 0, 1, 300, 301, 601, 2401, 4202, 4203):
         texts += [line(attack + timedelta(seconds=second), status) for status in (599, 200)]
@@ -176,8 +176,9 @@ def csv_records() -> list[tuple]:
     """Files of every layout, with odd headers, cells and values, their ids interleaved."""
     rng = random.Random(3)
     broken = [None, "", '"', 'a"b,1,2,3', '"a"b,1,2,3', "a\r,1,2,3", "a,1,2", "a,1,2,3,4", ",,,"]
+    odd_ips = ["", ' a,"b" ', "a\r\nb\r", "\\"]
     files = {
-        "lines.csv": ["﻿line", *(quoted(text) for text in ODD_LINES if text is not None)],
+        "lines.csv": ["\ufeffline", *(quoted(text) for text in ODD_LINES if text is not None)],
         "both.csv": ["ip,datetime,request,status,line", f"a,{TIME},b,404,{quoted(line())}"],
         "parsed.csv": [
             '"status",extra,ip,request,datetime,status',
@@ -190,7 +191,7 @@ def csv_records() -> list[tuple]:
             "ip,hour,day_of_week,status",
             *broken,
             *("a,023,06,200", "a,24,0,200", "a,0,7,200", "a,-1,0,200", f"a,{2**32},0,200"),
-            *(f"{quoted(ip)},0,6,{900 + i}" for i, ip in enumerate(["", ' a,"b" ', "a\r\nb\r", "\\"])),
+            *(f"{quoted(ip)},0,6,{900 + i}" for i, ip in enumerate(odd_ips)),
             *(f"a,{int(rng.gauss(13, 2))},{rng.randrange(5)},200" for _ in range(900)),
         ],
         "numbers.csv": [",n,wide,empty,text", f",{-(2**63)},{2**63},,1.", ',007,1,"",.5'],
@@ -212,10 +213,11 @@ def request_records() -> list[tuple]:
 
     def version(request_id: int, time: str | None, status: str | None) -> tuple:
         exported_at = LIVE_START + timedelta(hours=6 * rng.randrange(2))
-        ip, request = rng.choices([None, "", "a", "￿", "\U0001f600"], k=2)
+        ip, request = rng.choices([None, "", "a", "\uffff", "\U0001f600"], k=2)
         return request_id, exported_at, ip, time, request, status
 
-    rows = [version(rng.randrange(40), rng.choice(times), rng.choice(["99", "200"])) for _ in range(900)]
+    statuses = ["99", "200"]
+    rows = [version(rng.randrange(40), rng.choice(times), rng.choice(statuses)) for _ in range(900)]
     rows += [version(-(10**9) * i, time, "200") for i, time in enumerate([*ODD_TIMES, None])]
     return rows + [version(i, TIME, status) for i, status in enumerate([*ODD_STATUSES, None], 35)]
 

@@ -40,9 +40,10 @@ def test_the_demo_analyses_a_thousand_lines(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("with_history", [True, False])
-def test_the_monitor_prints_its_alerts(tmp_path, capsys, folder_of, with_history):
-    flags = ["--history", folder_of("history", LINES)] if with_history else []
+@pytest.mark.parametrize("mode", ["daily refit", "history", "retraining"])
+def test_the_monitor_prints_its_alerts(tmp_path, capsys, folder_of, mode):
+    flags = [] if mode == "daily refit" else ["--history", folder_of("history", LINES)]
+    flags += ["--retrain", "1 hour"] if mode == "retraining" else []
     main(["monitor", folder_of("logs", LINES), str(tmp_path / "out"), "--once", *flags])
     printed = capsys.readouterr().out
     assert "10.6.6.6" in printed and "10.0.0.1" not in printed

@@ -13,7 +13,8 @@ from strayhit.sources.text_files import append_log_files, read_log_files
 from tests.support import brute_force
 from tests.support.made_up import ODD_LINES, TIME, line, quoted
 
-ODD_TEXTS = [" a ", "a,b", '"', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "#", "\x00", "é\t"]
+ODD_TEXTS = [" a ", "a,b", '"', 'a"b', "\\", '\\"', "#", "\x00", "é\t"]
+ODD_TEXTS += ["a\nb", "a\r\nb", "a\r", "\n"]
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def tiny_splits(configure):
 
 def test_lines_come_back_exactly_from_plain_and_gzip_files(spark, tmp_path):
     rows = [(server, text) for server in (7, -1, None) for text in ODD_LINES]
-    rows += [(8, "﻿"), (8, "﻿﻿x")]
+    rows += [(8, "\ufeff"), (8, "\ufeff\ufeffx")]
     lines = spark.createDataFrame(rows, "server_id BIGINT, line STRING")
     append_log_files(lines, str(tmp_path))
     append_log_files(lines, str(tmp_path), compression="gzip")
@@ -61,7 +62,7 @@ def test_an_open_quote_reaches_neither_the_next_file_nor_a_distant_line(spark, t
 
 def test_each_file_of_a_folder_is_loaded_by_its_own_header(spark, tmp_path):
     files = {
-        "lines.csv": f"﻿line\n{quoted(line(status=201))}\nnonsense\n",
+        "lines.csv": f"\ufeffline\n{quoted(line(status=201))}\nnonsense\n",
         "parsed.csv": f"status,request,datetime,ip\n202,GET /,{TIME},b\n1,2\n",
         "features.csv": "ip,hour,day_of_week,status\nc,23,6,203\n",
         "other.csv": "x\n1\n",
@@ -72,7 +73,7 @@ def test_each_file_of_a_folder_is_loaded_by_its_own_header(spark, tmp_path):
 
     load = load_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     loaded = load.requests.read().select("layout", "hour", "status").collect()
-    assert sorted(map(tuple, loaded)) == [("features", 23, 203), ("lines", 0, 201), ("parsed", 0, 202)]
+    assert sorted(loaded) == [("features", 23, 203), ("lines", 0, 201), ("parsed", 0, 202)]
     rejected = dict(load.quarantine.read().select("outcome", "raw_record").collect())
     assert rejected == {"bad_value": "nonsense", "malformed": "1,2", "no_layout": "1"}
 

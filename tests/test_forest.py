@@ -2,13 +2,20 @@
 
 import random
 from collections import Counter
-from statistics import fmean
 
 import numpy as np
 import pytest
-
-from strayhit.forest import Detection, Detector, Forest, ForestSettings, GroupedDetector, grouped
-from strayhit.forest import sampling
+from pyspark.sql import functions as F
+
+from strayhit.forest import (
+    Detection,
+    Detector,
+    Forest,
+    ForestSettings,
+    GroupedDetector,
+    grouped,
+    sampling,
+)
 from strayhit.forest.cutoffs import score_cutoffs
 from strayhit.forest.trees import PackedForest, average_path, grow_block
 from strayhit.queries.detection import forest_fit, forest_scores, forest_subsamples
@@ -23,8 +30,9 @@ USUAL, UNUSUAL = (12, 2, 200), (3, 6, 500)
 
 def random_counts(seed: int, vectors: int = 300) -> dict[tuple, int]:
     rng = random.Random(seed)
+    statuses = [200, 301, 404, 500]
     return {
-        (rng.randrange(24), rng.randrange(7), rng.choice([200, 301, 404, 500])): rng.randrange(1, 50)
+        (rng.randrange(24), rng.randrange(7), rng.choice(statuses)): rng.randrange(1, 50)
         for _ in range(vectors)
     }
 
@@ -180,8 +188,11 @@ def test_a_loaded_detector_labels_like_the_fitted_one(spark, tmp_path):
 @pytest.mark.usefixtures("any_size")
 def test_each_group_gets_the_detector_that_it_would_get_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(grouped, "VECTORS_PER_TASK", 50)
-    groups = {"'a'": random_counts(5), "'b'": {USUAL: 3, UNUSUAL: 1}, "NULL": {USUAL: 1, UNUSUAL: 3}}
-    tables = [count_table(spark, c).selectExpr("*", f"string({k}) AS site") for k, c in groups.items()]
+    groups = {"a": random_counts(5), "b": {USUAL: 3, UNUSUAL: 1}, None: {USUAL: 1, UNUSUAL: 3}}
+    tables = [
+        count_table(spark, counts).withColumn("site", F.lit(site).cast("string"))
+        for site, counts in groups.items()
+    ]
     counts = tables[0].union(tables[1]).union(tables[2])
     expected = Counter(row for table in tables for row in Detection(table).label(table).collect())
 

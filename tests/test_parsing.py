@@ -61,7 +61,7 @@ def test_fields_are_the_shortest_that_let_a_line_match(spark, grammar, texts):
 @given(texts=st.lists(NEARLY_VALID_TIMES, min_size=200, max_size=200))
 def test_times_are_read_as_the_calendar_says(spark, texts):
     values = [brute_force.time_of(text) for text in texts]
-    fields = spark.createDataFrame([(text, "200") for text in texts], "datetime STRING, status STRING")
+    fields = lines_of(spark, *texts).selectExpr("line AS datetime", "'200' AS status")
     typed = type_fields(fields).select(*TIME_COLUMNS)
     assert_same_rows(typed, [value or dict.fromkeys(TIME_COLUMNS) for value in values])
     entries = parse_lines(lines_of(spark, *map(line, texts))).select(*TIME_COLUMNS)
@@ -92,7 +92,8 @@ def test_the_default_offset_applies_only_where_none_is_written(spark):
 
 
 @pytest.mark.parametrize(
-    ("bad_line", "reason"), [(line("31/Feb/2024:0:0:0"), "bad_time"), (line(status=2**63), "bad_status")]
+    ("bad_line", "reason"),
+    [(line("31/Feb/2024:0:0:0"), "bad_time"), (line(status=2**63), "bad_status")],
 )
 def test_a_strict_run_fails_and_names_the_bad_line(spark, bad_line, reason):
     strict = ParseOptions(strict=True)
@@ -106,8 +107,9 @@ def test_a_grammar_may_reorder_and_add_fields(spark):
         r"(\d+)\|([^|]*)\|([^|]*)\|([^|]*)\|(\w+)", ("status", "datetime", "request", "ip", "site")
     )
     lines = lines_of(spark, "404|2/Jan/2024:5:0:0|it's $1 \\|::1|shop and more", line())
-    entries = parse_lines(lines, ParseOptions(grammar)).select("ip", "request", "hour", "status", "site")
-    assert [tuple(row) for row in entries.collect()] == [("::1", "it's $1 \\", 5, 404, "shop")]
+    entries = parse_lines(lines, ParseOptions(grammar))
+    values = entries.select("ip", "request", "hour", "status", "site").collect()
+    assert values == [("::1", "it's $1 \\", 5, 404, "shop")]
 
 
 @pytest.mark.parametrize("grammar", [DEFAULT_GRAMMAR, WIDE_GRAMMAR])

@@ -11,7 +11,9 @@ SLOW_OPERATORS = ("Python", "InArrow", "CartesianProduct", "BroadcastNestedLoopJ
 @pytest.fixture
 def plan_of(spark, fleet_dir, configure, capsys):
     """The plan of a query whose scan has more splits than there are cores."""
-    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.maxMetadataStringLength": "999"})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
     def explain(query):
         query(spark, fleet_dir).explain()

@@ -92,7 +92,8 @@ def test_drift_of_a_constant_feature_and_against_nothing(spark):
 def crowd(spark):
     """Far more addresses than any sketch has counters, and a few around the heavy share."""
     return spark.range(0, 200_000, numPartitions=5).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'proxy' WHEN id % 10 = 1 THEN concat('near ', int(sqrt(id % 391)))"
+        "CASE WHEN id % 3 = 0 THEN 'proxy'"
+        " WHEN id % 10 = 1 THEN concat('near ', int(sqrt(id % 391)))"
         " ELSE string(id) END AS ip",
         "int(id % 2) AS hour",
         "int(id % 7) AS day_of_week",

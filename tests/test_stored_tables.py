@@ -39,7 +39,9 @@ def lines(spark, awkward_dir):
     return read_table(spark, awkward_dir, "access_lines")
 
 
-def test_a_report_replaces_its_own_outputs_and_nothing_else(spark, tmp_path, awkward_dir, lines, labelled):
+def test_a_report_replaces_its_own_outputs_and_nothing_else(
+    spark, tmp_path, awkward_dir, lines, labelled
+):
     (tmp_path / "notes.txt").write_text("keep")
     analyze_lines(spark, lines.where("server_id = 1"), contamination=0.3).write(str(tmp_path))
     tables = analyze_lines(spark, lines).write(str(tmp_path))
@@ -58,7 +60,9 @@ def test_a_reload_replaces_both_outputs(tmp_path, lines, history):
     assert (load.requests.read().count(), load.quarantine.read().count()) == (1, 0)
 
 
-def test_counts_survive_any_order_of_deliveries_and_stops(spark, tmp_path, monkeypatch, awkward_dir, lines):
+def test_counts_survive_any_order_of_deliveries_and_stops(
+    spark, tmp_path, monkeypatch, awkward_dir, lines
+):
     counts = TrafficCounts(spark, str(tmp_path))
     assert counts.merge(lines.where("day(collected_on) = 27")) == [date(2024, 3, 27)]
     with stopped_before(monkeypatch, PartitionedTable, "replace", "counts"):
@@ -76,7 +80,8 @@ def test_a_merged_delivery_is_not_parsed_again(spark, tmp_path):
 
     counts = TrafficCounts(spark, str(tmp_path), ParseOptions(strict=True))
     counts.merge(delivery(1, line()))
-    counts.merge(delivery(1, line("a time that a strict parse fails on")).union(delivery(2, line())))
+    fails_if_parsed = delivery(1, line("no time"))
+    counts.merge(fails_if_parsed.union(delivery(2, line())))
     assert [(row.n, row.n_deliveries) for row in counts.read().collect()] == [(2, 2)]
 
 

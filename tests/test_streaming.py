@@ -231,14 +231,16 @@ def test_quiet_periods_carry_over_restarts_and_midnight(spark, feed, past):
     hook = Hook()
     messages = [feed.message(ALARMING, seconds) for seconds in (-10, 889, 1700, 1800, 2600)]
     for message in messages:
-        result = feed.run(AlertThrottle(spark, feed.job_folder, past, on_notification=hook), message)
-    assert sorted((row.message_id, row.n_alerts) for row in result.collect()) == [(0, 2), (2, 2), (4, 1)]
+        job = AlertThrottle(spark, feed.job_folder, past, on_notification=hook)
+        result = feed.run(job, message)
+    assert sorted(result.select("message_id", "n_alerts").collect()) == [(0, 2), (2, 2), (4, 1)]
     assert hook.calls == [(0, [0]), (2, [2]), (4, [4])]
 
 
 def test_a_late_failure_joins_runs_that_span_several_days(spark, feed):
     def failures(*hours):
-        return [feed.message(line(LIVE_START + timedelta(hours=h), 404, request=f"/{h % 5}")) for h in hours]
+        texts = (line(LIVE_START + timedelta(hours=h), 404, request=f"/{h % 5}") for h in hours)
+        return map(feed.message, texts)
 
     job = ErrorBursts(spark, feed.job_folder, gap=3_600)
     assert feed.run(job, *failures(*range(60), *range(61, 120))).count() == 2
@@ -271,7 +273,8 @@ def test_ingest_watches_a_folder_of_text_files(spark, tmp_path):
     folder.mkdir(parents=True)
     for status in (200, 404):
         # The first line is corrupted on purpose.
-        (folder / f"{status}.log").write_bytes(f"{line()}\xff\n{line(status=status)}\n".encode("latin-1"))
+        text = f"{line()}\xff\n{line(status=status)}\n"
+        (folder / f"{status}.log").write_bytes(text.encode("latin-1"))
         stream = stream_log_files(spark, str(tmp_path / "logs"))
         requests = RequestIngest(spark, str(tmp_path / "job")).catch_up(stream)
     assert sorted((row.server_id, row.status) for row in requests.collect()) == [(3, 200), (3, 404)]
