@@ -18,7 +18,7 @@ from strayhit.sources.tables import Partition
 from strayhit.sources.text_files import read_log_files
 from strayhit.streaming.job import StreamJob
 from strayhit.streaming.monitors import AlertMonitor
-from strayhit.streaming.refit import DailyRefitMonitor
+from strayhit.streaming.refit import BatchRefitMonitor
 from strayhit.streaming.retraining import ModelShelf, Retrainer, SwappingMonitor
 
 GRAMMARS = {"default": DEFAULT_GRAMMAR, "wide": WIDE_GRAMMAR}
@@ -67,7 +67,7 @@ def _monitor_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJ
     options = ParseOptions(args.grammar)
     fitting = {"options": options, "contamination": args.contamination, "settings": args.settings}
     if not args.history:
-        return [DailyRefitMonitor(spark, args.output, on_alert=_show_alerts, **fitting)]
+        return [BatchRefitMonitor(spark, args.output, on_alert=_show_alerts, **fitting)]
     history = parse_lines(read_log_files(spark, args.history), options)
     if not args.retrain:
         return [AlertMonitor(spark, args.output, history, on_alert=_show_alerts, **fitting)]
@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser(
         "monitor", parents=[logs, common, lines], help="alert on log files as they arrive"
     )
-    monitor.add_argument("--history", help="log files to fit on (default: refit on each day)")
+    monitor.add_argument("--history", help="log files to fit on (default: refit on each batch)")
     monitor.add_argument("--retrain", help="with --history: time between refits, e.g. '1 hour'")
     monitor.add_argument("--interval", default="10 seconds", help="time between batches")
     monitor.add_argument("--once", action="store_true", help="stop after catching up")

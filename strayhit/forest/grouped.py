@@ -73,25 +73,25 @@ class GroupedDetector:
         joined = lookup_join(scores.frame, cutoffs, self.keys, "left")
         return scores.derive(joined.selectExpr("*", ANOMALY))
 
-    def save(self, path: str) -> None:
+    def save(self, folder: str) -> None:
         """Write the trees, the cutoffs and, last of all, the names of keys and features."""
-        self.trees.write.mode("overwrite").parquet(f"{path}/trees")
-        self.cutoffs.frame.write.mode("overwrite").parquet(f"{path}/cutoffs")
+        self.trees.write.mode("overwrite").parquet(f"{folder}/trees")
+        self.cutoffs.frame.write.mode("overwrite").parquet(f"{folder}/cutoffs")
         names = pa.table({"key_names": [list(self.keys)], "features": [list(self.features)]})
         spark = self.trees.sparkSession
-        spark.createDataFrame(names).write.mode("overwrite").parquet(f"{path}/names")
+        spark.createDataFrame(names).write.mode("overwrite").parquet(f"{folder}/names")
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether `save` has run to its end at `path`."""
-        return is_complete(spark, f"{path}/names")
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether `save` has run to its end in `folder`."""
+        return is_complete(spark, f"{folder}/names")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "GroupedDetector":
+    def load(cls, spark: SparkSession, folder: str) -> "GroupedDetector":
         """Read detectors that `save` wrote."""
-        names = spark.read.parquet(f"{path}/names").first()
-        trees = spark.read.parquet(f"{path}/trees")
-        cutoffs = measure(spark.read.parquet(f"{path}/cutoffs"))
+        names = spark.read.parquet(f"{folder}/names").first()
+        trees = spark.read.parquet(f"{folder}/trees")
+        cutoffs = measure(spark.read.parquet(f"{folder}/cutoffs"))
         return cls(tuple(names.key_names), tuple(names.features), trees, cutoffs)
 
 

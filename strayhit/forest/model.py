@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayhit.filesystem import is_complete
 from strayhit.forest.cutoffs import ANOMALY
 from strayhit.forest.growing import grow_trees
 from strayhit.forest.sampling import sample_vectors
@@ -81,7 +82,7 @@ class Detector:
         with_cutoff = scored.selectExpr("*", f"{double_literal(self.cutoff)} AS cutoff")
         return with_cutoff.selectExpr("*", ANOMALY)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything as one Parquet row, so that a reader never finds half a model."""
         forest = self.forest
         nodes = [column.combine_chunks() for column in forest.trees.columns]
@@ -93,12 +94,18 @@ class Detector:
             "cutoff": pa.array([self.cutoff], pa.float64()),
             "trees": pa.ListArray.from_arrays([0, len(trees)], trees),
         }
-        spark.createDataFrame(pa.table(row), _MODEL_SCHEMA).write.mode("overwrite").parquet(path)
+        model = spark.createDataFrame(pa.table(row), _MODEL_SCHEMA)
+        model.write.mode("overwrite").parquet(f"{folder}/model")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether `save` has run to its end in `folder`."""
+        return is_complete(spark, f"{folder}/model")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Detector":
+    def load(cls, spark: SparkSession, folder: str) -> "Detector":
         """Read a detector that `save` wrote."""
-        row = spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow()
+        row = spark.read.schema(_MODEL_SCHEMA).parquet(f"{folder}/model").toArrow()
         trees = pa.Table.from_struct_array(row["trees"][0].values)
         forest = Forest(tuple(row["features"][0].as_py()), trees)
         return cls(forest, row["contamination"][0].as_py(), row["cutoff"][0].as_py())

@@ -10,6 +10,9 @@ from strayhit.storage import Measured, measure
 
 SALT = "_salt"
 
+# Pieces much smaller than a task even out, although several hash to the same one.
+_SHARES_PER_TASK = 8
+
 
 def lookup_join(
     rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inner"
@@ -22,7 +25,8 @@ def lookup_join(
     """
     if table.is_small:
         return _join(rows, table.frame, on, how, "broadcast")
-    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shuffle_partitions(rows))
+    shares = _SHARES_PER_TASK * shuffle_partitions(rows)
+    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shares)
     return _join(salted_rows, salted_table, [*on, SALT], how, "merge").drop(SALT)
 
 

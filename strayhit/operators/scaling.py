@@ -13,6 +13,7 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from strayhit.operators.frames import aggregate, double_literal, feature_values
 from strayhit.operators.parsing import FEATURES
@@ -81,6 +82,9 @@ class Scaler:
     @classmethod
     def fit(cls, counts: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """Fit on a count table, in which each row stands for `n` rows."""
+        for name in features:
+            if not isinstance(counts.schema[name].dataType, IntegralType):
+                raise TypeError(f"{name} is not an integer column")
         sums = aggregate(counts, [], *(exact_sums(name, "n") for name in features)).first()
         return cls(dict(zip(features, map(Moments.of_sums, sums), strict=True)))
 

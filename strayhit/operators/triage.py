@@ -114,7 +114,7 @@ def rank_clients(labelled: DataFrame) -> DataFrame:
 
 def flagged_paths(detection: Detection, entries: DataFrame) -> DataFrame:
     """List the methods and paths with flagged entries; `lift` compares them with all traffic."""
-    n_flagged = detection.verdicts.where(IS_FLAGGED).frame.agg(F.sum("n")).first()[0]
+    n_flagged = detection.verdicts.frame.where(IS_FLAGGED).agg(F.sum("n")).first()[0]
     overall_share = double_literal(n_flagged and n_flagged / detection.n_rows)
     return aggregate(
         detection.label(entries),
@@ -215,7 +215,7 @@ def explain_anomalies(detection: Detection) -> DataFrame:
 
     effects = {f"{name}_effect": effect(name) for name in features}
     place = f"array_position(array({', '.join(effects)}), array_max(array({', '.join(effects)})))"
-    flagged = detection.verdicts.where(IS_FLAGGED).frame.select(*features, "n", "score")
+    flagged = detection.verdicts.frame.where(IS_FLAGGED).select(*features, "n", "score")
     return flagged.withColumns(effects).selectExpr(
         "*", f"elt(int({place}), {', '.join(map(repr, features))}) AS main_feature"
     )

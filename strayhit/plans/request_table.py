@@ -29,7 +29,7 @@ class RequestTable:
         self._requests = MergedTable(
             journal=PartitionedTable(spark, f"{folder}/journal", _REQUEST_SCHEMA, ("bucket",)),
             current=PartitionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, ("bucket",)),
-            combine=_current_rows,
+            combine=_winners,
         )
 
     def upsert(self, records: DataFrame, run_id: int) -> None:
@@ -41,13 +41,13 @@ class RequestTable:
         rows = classify_fields(records)
         self.quarantine.batch(run_id).overwrite(rows.where("outcome <> 'entry'"))
         bucket = f"int(pmod(request_id DIV {IDS_PER_RANGE}, {BUCKETS})) AS bucket"
-        self._requests.merge(rows.where("outcome = 'entry'").selectExpr("*", bucket))
+        self._requests.merge(_winners(rows.where("outcome = 'entry'").selectExpr("*", bucket)))
 
     def read(self) -> DataFrame:
         """Read the current row of every request."""
         return self._requests.current.read().drop("bucket")
 
 
-def _current_rows(journal: DataFrame) -> DataFrame:
+def _winners(versions: DataFrame) -> DataFrame:
     """The winning versions, in ranges that give each task one or two buckets to write."""
-    return latest_versions(journal, "bucket").repartitionByRange("bucket", "request_id")
+    return latest_versions(versions, "bucket").repartitionByRange("bucket", "request_id")

@@ -10,6 +10,8 @@ from strayhit.filesystem import is_file
 from strayhit.sources.datasets import SCHEMAS
 from strayhit.sources.text_files import SERVER_OF_FILE, TEXT_OPTIONS
 
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Follow a Parquet table of messages, taking at most `max_files` new files per batch."""
@@ -35,5 +37,8 @@ def stream_log_files(spark: SparkSession, folder: str, max_files: int | None = N
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    """A reader that takes a backlog in bounded batches, so that a stop loses little work."""
+    if max_files is not None:
+        return spark.readStream.option("maxFilesPerTrigger", max_files)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)

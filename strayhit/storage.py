@@ -89,8 +89,9 @@ class Measured:
         return replace(self, frame=frame)
 
     def where(self, condition: str) -> "Measured":
-        """Keep the rows that meet a SQL condition."""
-        return self.derive(self.frame.where(condition))
+        """Keep the rows that meet a SQL condition. What is left of a large table may be small."""
+        kept = self.frame.where(condition)
+        return self.derive(kept) if self.is_small else measure(kept)
 
     def select(self, *expressions: str) -> "Measured":
         """Project SQL expressions that add no text."""

@@ -2,5 +2,5 @@
 
 No job drops a message for being late, and none needs the messages in order. Spark's state store
 holds only aggregates whose keys do not grow with time. Whatever is keyed by time is kept in tables
-partitioned by day instead: a batch touches only its own days, and no state has to expire.
+instead, where a batch touches only the days that concern it and nothing has to expire.
 """

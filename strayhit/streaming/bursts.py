@@ -31,6 +31,8 @@ class ErrorBursts(StreamJob):
     gap: int = BURST_GAP_SECONDS
     min_errors: int = BURST_MIN_ERRORS
 
+    DEFAULT_INTERVAL = "5 minutes"
+
     @property
     def _failures(self) -> PartitionedTable:
         schema = "ip STRING, datetime TIMESTAMP, request STRING, n BIGINT"

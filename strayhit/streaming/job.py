@@ -4,11 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strayhit.filesystem import is_complete
 from strayhit.forest import (
     DEFAULT_CONTAMINATION,
     DEFAULT_FOREST,
@@ -40,9 +40,12 @@ class StreamJob(ABC):
     _: KW_ONLY
     options: ParseOptions = DEFAULT_PARSING
 
-    def start(self, messages: DataFrame, interval: str = "10 seconds") -> StreamingQuery:
-        """Process `messages` in the background until the caller stops the returned query."""
-        return self._checkpointed(messages).trigger(processingTime=interval).start()
+    DEFAULT_INTERVAL: ClassVar[str] = "10 seconds"
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Process a batch every `interval`, until the caller stops the returned query."""
+        writer = self._checkpointed(messages)
+        return writer.trigger(processingTime=interval or self.DEFAULT_INTERVAL).start()
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that have arrived so far, stop, and return the result."""
@@ -63,10 +66,6 @@ class StreamJob(ABC):
     def _entries(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages, self.options).drop("payload", "line")
 
-    def _daily_table(self, name: str, schema: str) -> PartitionedTable:
-        path = f"{self.folder}/{name}"
-        return PartitionedTable(self.spark, path, f"{schema}, day DATE", ("day",))
-
     def _daily_journal(self, name: str, schema: str) -> PartitionedTable:
         path, schema = f"{self.folder}/{name}", f"{schema}, day DATE, batch_id BIGINT"
         return PartitionedTable(self.spark, path, schema, ("day", "batch_id"))
@@ -85,7 +84,7 @@ class DetectingJob(StreamJob):
     def detector(self) -> Detector:
         """Fitted and saved on the first run; restarts load it and leave `history` unread."""
         path = f"{self.folder}/detector"
-        if is_complete(self.spark, path):
+        if Detector.is_saved(self.spark, path):
             return Detector.load(self.spark, path)
         detection = Detection.of_rows(self.history, FEATURES, self.contamination, self.settings)
         detection.detector.save(self.spark, path)

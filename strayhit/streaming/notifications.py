@@ -7,80 +7,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.forest.cutoffs import IS_FLAGGED
-from strayhit.functions.times import SECONDS_PER_DAY, utc_date
-from strayhit.operators.frames import aggregate
+from strayhit.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.throttling import QUIET_SECONDS, throttle
 from strayhit.sources.tables import PartitionedTable, with_batch_id
-from strayhit.storage import checkpoint
 from strayhit.streaming.job import AlertHook, DetectingJob, announce
 
 _OPENING_SCHEMA = "message_id BIGINT, ip STRING, received_at TIMESTAMP"
+_COLUMNS = ("message_id", "ip", "received_at", "n_alerts", "max_score")
+_KEY = ["ip", "received_at"]
+_ARRIVAL = "unix_micros(received_at)"
 
 
 @dataclass(kw_only=True)
 class AlertThrottle(DetectingJob):
     """Keeps a table of notifications, at most one per address every `quiet_seconds`.
 
-    Alerts are journalled by day, so quiet periods survive a restart. Each batch works out the
-    notifications again from the first day that its alerts can affect, which is normally today.
-    `on_notification` gets those that an alert of the batch has opened.
+    Alerts and notifications are journalled, so quiet periods survive a restart. A batch can only
+    affect the notifications that open less than a quiet period before its earliest alert, or
+    later, and writes a new version of those. `on_notification` gets each notification once.
     """
 
     quiet_seconds: int = QUIET_SECONDS
     on_notification: AlertHook | None = None
 
+    DEFAULT_INTERVAL = "1 minute"
+
     def __post_init__(self) -> None:
-        if not 0 < self.quiet_seconds <= SECONDS_PER_DAY:
-            raise ValueError("quiet_seconds must be positive and at most a day")
+        if not 0 < 2 * self.quiet_seconds <= SECONDS_PER_DAY:
+            raise ValueError("quiet_seconds must be positive and at most half a day")
 
     @property
     def _alerts(self) -> PartitionedTable:
         return self._daily_journal("alerts", f"{_OPENING_SCHEMA}, score DOUBLE")
 
     @property
-    def _notifications(self) -> PartitionedTable:
-        schema = f"{_OPENING_SCHEMA}, n_alerts BIGINT, max_score DOUBLE"
-        return self._daily_table("notifications", schema)
+    def _versions(self) -> PartitionedTable:
+        schema = f"{_OPENING_SCHEMA}, n_alerts BIGINT, max_score DOUBLE, is_new BOOLEAN"
+        return self._daily_journal("notifications", schema)
 
     def read(self) -> DataFrame:
-        return self._notifications.read().drop("day")
+        latest = "max_by(struct(message_id, n_alerts, max_score), batch_id) AS latest"
+        notifications = aggregate(self._versions.read(), _KEY, latest).select(*_KEY, "latest.*")
+        return notifications.where("n_alerts IS NOT NULL").select(*_COLUMNS)
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         alerts = self._labelled(messages).where(IS_FLAGGED)
-        day = f"{utc_date('received_at')} AS day"
-        alerts = alerts.selectExpr("message_id", "ip", "received_at", "score", day)
+        alerts = alerts.select("message_id", *_KEY, "score")
         return alerts.writeStream.foreachBatch(self._update)
 
     def _update(self, alerts: DataFrame, batch_id: int) -> None:
-        touched = self._alerts.replace(with_batch_id(alerts, batch_id))
+        touched = self._alerts.replace(_for_journal(alerts, batch_id))
         if not touched:
             return
-        earliest = self._alerts.read_partitions(touched[:1]).where(f"batch_id = {batch_id}")
-        first_day = aggregate(earliest, [], f"min({self._date_after(-1)})").first()[0]
-        days = [day for day in self._alerts.days() if day >= first_day]
-
-        # Openings from the evening before stand in for all earlier alerts.
-        still_quiet = (
-            self._notifications.read_partitions([first_day - timedelta(1)])
-            .where(f"{self._date_after(1)} = '{first_day}'")
-            .selectExpr("message_id", "ip", "received_at", "max_score AS score")
+        days = [day for day in self._alerts.days() if day >= touched[0] - timedelta(1)]
+        alerts = self._alerts.read_partitions(days)
+        earliest = aggregate(alerts.where(f"batch_id = {batch_id}"), [], f"min({_ARRIVAL})")
+        quiet = self.quiet_seconds * MICROS_PER_SECOND
+        settled_until = earliest.first()[0] - quiet
+        may_change = f"{_ARRIVAL} > {settled_until}"
+
+        versions = self._versions.read_partitions(days).where(
+            f"batch_id < {batch_id} AND received_at > timestamp_micros({settled_until - quiet})"
+        )
+        known = aggregate(versions, _KEY, "max_by(n_alerts IS NOT NULL, batch_id) AS was_open")
+        # The last settled openings stand in for all earlier alerts.
+        relevant = alerts.where(f"received_at > timestamp_micros({settled_until})").unionByName(
+            known.where(f"was_open AND NOT {may_change}"), allowMissingColumns=True
         )
-        recent = self._alerts.read_partitions(days).select(*still_quiet.columns)
-        notifications = throttle(checkpoint(recent.union(still_quiet)), self.quiet_seconds)
-        notifications = notifications.selectExpr("*", f"{utc_date('received_at')} AS day")
-        self._notifications.replace(notifications.where(f"day >= '{first_day}'"), days)
+        # A known notification that no longer opens gets a version without `n_alerts`.
+        changes = throttle(relevant, self.quiet_seconds).join(known, _KEY, "full").where(may_change)
+        changes = with_columns(changes, is_new="was_open IS NULL")
+        self._versions.replace(_for_journal(changes, batch_id))
 
         if self.on_notification:
-            announce(self.on_notification, self._opened_in(batch_id, touched), batch_id)
-
-    def _date_after(self, quiet_periods: int) -> str:
-        seconds = quiet_periods * self.quiet_seconds
-        return utc_date(f"timestamp_seconds(unix_seconds(received_at) + {seconds})")
-
-    def _opened_in(self, batch_id: int, days: list) -> DataFrame:
-        """The notifications at an instant at which their address first alerted in this batch."""
-        instant = ["ip", "received_at"]
-        instants = aggregate(self._alerts.read_partitions(days), instant, "min(batch_id) AS first")
-        notifications = self._notifications.read_partitions(days).drop("day")
-        new = instants.where(f"first = {batch_id}")
-        return notifications.join(new, instant, "left_semi").select(*notifications.columns)
+            new = self._versions.read_partitions(days).where(f"batch_id = {batch_id} AND is_new")
+            announce(self.on_notification, new.select(*_COLUMNS), batch_id)
+
+
+def _for_journal(rows: DataFrame, batch_id: int) -> DataFrame:
+    return with_batch_id(with_columns(rows, day=utc_date("received_at")), batch_id)

@@ -1,4 +1,7 @@
-"""Monitoring without history: each day's arrivals are judged against each other."""
+"""Monitoring without history: arrivals are judged against each other.
+
+Some entries stand out in any set, however ordinary, so prefer `AlertMonitor` if there is history.
+"""
 
 from dataclasses import dataclass
 
@@ -12,22 +15,18 @@ from strayhit.functions.times import utc_date
 from strayhit.operators.frames import count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
-from strayhit.sources.tables import MergedTable
+from strayhit.plans.reports import Report
+from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
 from strayhit.storage import measure
 from strayhit.streaming.job import FEATURE_SCHEMA, VERDICT_SCHEMA, AlertHook, StreamJob, announce
+from strayhit.streaming.monitors import ALERT_SCHEMA
 
 _ENTRY_SCHEMA = f"message_id BIGINT, ip STRING, {FEATURE_SCHEMA}"
 
 
 @dataclass(kw_only=True)
-class DailyRefitMonitor(StreamJob):
-    """Fits a forest on the entries received on each UTC date, and alerts on their outliers.
-
-    A date is judged again whenever more of its messages arrive, so today's alerts are provisional
-    and no date has to be closed. `on_alert` gets a date's whole current list, with the date as
-    its key. Some entries stand out on any date, however ordinary; `AlertMonitor` does not have
-    this weakness.
-    """
+class _RefitMonitor(StreamJob):
+    """The settings of a monitor that fits its own forests."""
 
     contamination: float = DEFAULT_CONTAMINATION
     settings: ForestSettings = DEFAULT_FOREST
@@ -36,11 +35,47 @@ class DailyRefitMonitor(StreamJob):
     def __post_init__(self) -> None:
         check_contamination(self.contamination)
 
+
+class BatchRefitMonitor(_RefitMonitor):
+    """Fits a forest on whatever has just arrived, and alerts on its outliers at once.
+
+    Unlike the other jobs, its result depends on where the batches end.
+    """
+
+    @property
+    def _alerts(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/alerts", ALERT_SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        entries = self._entries(messages).select("message_id", "received_at", "ip", *FEATURES)
+        return entries.writeStream.foreachBatch(self._refit)
+
+    def _refit(self, entries: DataFrame, batch_id: int) -> None:
+        stored = self._alerts.batch(batch_id)
+        stored.overwrite(Report.of(entries, self.contamination, self.settings).anomalies)
+        if self.on_alert:
+            announce(self.on_alert, stored.read(), batch_id)
+
+
+class DailyRefitMonitor(_RefitMonitor):
+    """Fits a forest on the entries received on each UTC date, and alerts on their outliers.
+
+    A date is judged again whenever more of its messages arrive, so today's alerts are provisional
+    and no date has to be closed. `on_alert` gets a date's whole current list, with the date as
+    its key.
+    """
+
+    DEFAULT_INTERVAL = "1 hour"
+
     @property
     def _alerts(self) -> MergedTable:
+        schema = f"{_ENTRY_SCHEMA}, {VERDICT_SCHEMA}, day DATE"
         return MergedTable(
             journal=self._daily_journal("entries", _ENTRY_SCHEMA),
-            current=self._daily_table("alerts", f"{_ENTRY_SCHEMA}, {VERDICT_SCHEMA}"),
+            current=PartitionedTable(self.spark, f"{self.folder}/alerts", schema, ("day",)),
             combine=self._daily_outliers,
         )
 

@@ -43,7 +43,7 @@ class ModelShelf:
 
     def has(self, version: int | None) -> bool:
         """Whether the version has been published."""
-        return is_complete(self.spark, self._path(version))
+        return Detector.is_saved(self.spark, self._path(version))
 
     def publish(self, detector: Detector, version: int | None) -> None:
         """Save a detector. A version that is already there may be in use, and is left alone."""
@@ -79,6 +79,8 @@ class Retrainer(StreamJob):
     contamination: float = DEFAULT_CONTAMINATION
     settings: ForestSettings = DEFAULT_FOREST
 
+    DEFAULT_INTERVAL = "1 hour"
+
     @property
     def _history_counts(self) -> Table:
         return Table(self.spark, f"{self.folder}/history", f"{FEATURE_SCHEMA}, n BIGINT, day DATE")

@@ -30,6 +30,8 @@ class RetransmitFilter(StreamJob):
 
     seconds: int = RETRANSMIT_SECONDS
 
+    DEFAULT_INTERVAL = "1 minute"
+
     def __post_init__(self) -> None:
         if not 0 < self.seconds <= SECONDS_PER_DAY:
             raise ValueError("seconds must be positive and at most a day")

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.text import IS_CLIENT_ERROR, IS_SERVER_ERROR
-from strayhit.functions.times import utc_date, utc_hour
-from strayhit.operators.frames import aggregate, feature_values
+from strayhit.functions.times import utc_hour
+from strayhit.operators.frames import aggregate, feature_values, with_columns
 from strayhit.operators.parsing import FEATURES
 from strayhit.operators.scaling import exact_sums, with_mean_and_std
-from strayhit.sources.tables import MergedTable, Table
+from strayhit.sources.tables import BatchTable, Table
 from strayhit.streaming.job import DetectingJob, StreamJob
 
 WINDOW_LENGTH = "10 minutes"
@@ -75,90 +75,83 @@ class FeatureStats(_RunningAggregate):
         return with_mean_and_std(state, "sums")
 
 
-class StatusWindows(StreamJob):
-    """Counts each server's requests and errors in sliding windows of logged time.
+class _GrowingSums(StreamJob):
+    """Sums whose keys grow with time, and that a message of any age may still add to.
 
-    Entries that arrive over an hour after that time are counted apart, as `n_late`, where a
-    watermark would drop them.
+    State for them could never expire. Each batch stores its own sums instead, at a cost that
+    does not depend on the past, and reading adds them up.
     """
 
-    _COUNTS: ClassVar = {
-        "n": "NOT is_late",
-        "n_client_errors": f"NOT is_late AND {IS_CLIENT_ERROR}",
-        "n_server_errors": f"NOT is_late AND {IS_SERVER_ERROR}",
-        "n_late": "is_late",
-    }
-    _KEY = ("day", "server_id", "window_start")
+    _KEYS: ClassVar[tuple[str, ...]]
+    _SCHEMA: ClassVar[str]
+
+    @abstractmethod
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        """The stream with the columns of `_SCHEMA`: the keys, and what each row adds."""
 
     @property
-    def _windows(self) -> MergedTable:
-        counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
-        schema = f"server_id BIGINT, window_start TIMESTAMP, {counts}"
-        sums = [f"sum({name}) AS {name}" for name in self._COUNTS]
-        return MergedTable(
-            journal=self._daily_journal("journal", schema),
-            current=self._daily_table("windows", schema),
-            combine=lambda journal: aggregate(journal, self._KEY, *sums),
-        )
+    def _sums(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/sums", self._SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._windows.current.read().drop("day")
+        return self._add_up(self._sums.read())
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        windowed = self._entries(messages).selectExpr(
-            "server_id",
-            "status",
-            f"window(datetime, '{WINDOW_LENGTH}', '{WINDOW_SLIDE}').start AS window_start",
-            f"received_at > timestamp_seconds(unix_seconds(datetime) + {LATE_AFTER_SECONDS})"
-            " AS is_late",
+        return self._terms(messages).writeStream.foreachBatch(
+            lambda terms, batch_id: self._sums.batch(batch_id).overwrite(self._add_up(terms))
         )
-        return windowed.writeStream.foreachBatch(self._merge)
 
-    def _merge(self, windowed: DataFrame, batch_id: int) -> None:
-        counts = aggregate(
-            windowed.selectExpr("*", f"{utc_date('window_start')} AS day"),
-            self._KEY,
-            *(f"count_if({condition}) AS {name}" for name, condition in self._COUNTS.items()),
+    def _add_up(self, terms: DataFrame) -> DataFrame:
+        sums = (f"sum({name}) AS {name}" for name in terms.columns if name not in self._KEYS)
+        return aggregate(terms, self._KEYS, *sums)
+
+
+class StatusWindows(_GrowingSums):
+    """Counts each server's requests and errors in sliding windows of logged time.
+
+    Entries that arrive over an hour after that time are counted apart, as `n_late`, where a
+    watermark would drop them.
+    """
+
+    _KEYS = ("server_id", "window_start")
+    _SCHEMA = (
+        "server_id BIGINT, window_start TIMESTAMP, "
+        "n BIGINT, n_client_errors BIGINT, n_server_errors BIGINT, n_late BIGINT"
+    )
+
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        deadline = f"timestamp_seconds(unix_seconds(datetime) + {LATE_AFTER_SECONDS})"
+        entries = with_columns(self._entries(messages), in_time=f"received_at <= {deadline}")
+        return entries.selectExpr(
+            "server_id",
+            f"window(datetime, '{WINDOW_LENGTH}', '{WINDOW_SLIDE}').start AS window_start",
+            "int(in_time) AS n",
+            f"int(in_time AND {IS_CLIENT_ERROR}) AS n_client_errors",
+            f"int(in_time AND {IS_SERVER_ERROR}) AS n_server_errors",
+            "int(NOT in_time) AS n_late",
         )
-        self._windows.merge_batch(counts, batch_id)
 
 
-class AlertRate(DetectingJob):
+class AlertRate(_GrowingSums, DetectingJob):
     """Tracks the share of requests that alert per UTC hour of arrival.
 
     A jump points to an attack, and a lasting rise to a stale detector.
     """
 
-    @property
-    def _hours(self) -> MergedTable:
-        schema = "hour_start TIMESTAMP, n BIGINT, n_alerts BIGINT"
-        return MergedTable(
-            journal=self._daily_journal("journal", f"{schema}, score_sum DECIMAL(28, 17)"),
-            current=self._daily_table("hours", f"{schema}, alert_share DOUBLE, mean_score DOUBLE"),
-            combine=lambda journal: aggregate(
-                journal,
-                ["day", "hour_start"],
-                "sum(n) AS n",
-                "sum(n_alerts) AS n_alerts",
-                "sum(n_alerts) / sum(n) AS alert_share",
-                "double(sum(score_sum)) / sum(n) AS mean_score",
-            ),
-        )
+    _KEYS = ("hour_start",)
+    _SCHEMA = "hour_start TIMESTAMP, n BIGINT, n_alerts BIGINT, score_sum DECIMAL(32, 17)"
 
     def read(self) -> DataFrame:
-        return self._hours.current.read().drop("day")
-
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        labelled = self._labelled(messages).select("received_at", "score", "cutoff")
-        return labelled.writeStream.foreachBatch(self._merge)
-
-    def _merge(self, labelled: DataFrame, batch_id: int) -> None:
-        sums = aggregate(
-            labelled,
-            [f"{utc_date('received_at')} AS day", f"{utc_hour('received_at')} AS hour_start"],
-            "count(*) AS n",
-            f"count_if({IS_FLAGGED}) AS n_alerts",
+        sums = super().read()
+        return with_columns(
+            sums, alert_share="n_alerts / n", mean_score="double(score_sum) / n"
+        ).drop("score_sum")
+
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        return self._labelled(messages).selectExpr(
+            f"{utc_hour('received_at')} AS hour_start",
+            "1 AS n",
+            f"if({IS_FLAGGED}, 1, 0) AS n_alerts",
             # Decimals add up to the same sum in any order.
-            "sum(CAST(score AS DECIMAL(18, 17))) AS score_sum",
+            "CAST(score AS DECIMAL(22, 17)) AS score_sum",
         )
-        self._hours.merge_batch(sums, batch_id)

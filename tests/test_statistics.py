@@ -59,6 +59,11 @@ def test_standardizing_uses_the_population_deviation(spark, values, expected):
     assert [row.x_z for row in scaled] == pytest.approx(expected, abs=1e-6)
 
 
+def test_fractions_are_refused_rather_than_truncated(spark):
+    with pytest.raises(TypeError, match="x"):
+        Scaler.fit(counts_of(spark, "x", [0.5]), ["x"])
+
+
 @pytest.mark.parametrize("odd_value", [0, 700])
 @pytest.mark.parametrize(("others", "n_outliers"), [(9, 0), (10, 1)])
 def test_exactly_three_deviations_is_no_outlier(spark, odd_value, others, n_outliers):

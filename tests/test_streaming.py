@@ -15,7 +15,7 @@ from strayhit.streaming.bursts import ErrorBursts
 from strayhit.streaming.ingest import MessageDecoder, RequestIngest
 from strayhit.streaming.monitors import AlertMonitor, NoveltyMonitor, ServerLabeller
 from strayhit.streaming.notifications import AlertThrottle
-from strayhit.streaming.refit import DailyRefitMonitor
+from strayhit.streaming.refit import BatchRefitMonitor, DailyRefitMonitor
 from strayhit.streaming.retraining import ModelShelf, Retrainer, SwappingMonitor
 from strayhit.streaming.retransmits import RetransmitFilter
 from strayhit.streaming.statistics import AlertRate, ChartCounts, FeatureStats, StatusWindows
@@ -227,6 +227,17 @@ def test_a_refit_can_withdraw_all_alerts_of_a_date(spark, feed):
     assert hook.calls == [(date(2024, 4, 1), [lone[0]])]
 
 
+def test_each_batch_can_be_judged_on_its_own(spark, feed):
+    hook, odd_one = Hook(), feed.message(ORDINARY)
+    monitor = BatchRefitMonitor(spark, feed.job_folder, on_alert=hook)
+    feed.deliver(feed.message("no entry"))
+    assert feed.run(monitor, feed.message(ALARMING)).count() == 0
+    feed.run(monitor, odd_one, *(feed.message(ALARMING) for _ in range(50)))
+    feed.lose_last_commit()
+    assert [row.message_id for row in monitor.catch_up(feed.stream).collect()] == [odd_one[0]]
+    assert hook.calls == [(2, [odd_one[0]])] * 2
+
+
 def test_quiet_periods_carry_over_restarts_and_midnight(spark, feed, past):
     hook = Hook()
     messages = [feed.message(ALARMING, seconds) for seconds in (-10, 889, 1700, 1800, 2600)]
