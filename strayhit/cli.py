@@ -19,7 +19,7 @@ from strayhit.sources.text_files import read_log_files
 from strayhit.streaming.job import StreamJob
 from strayhit.streaming.monitors import AlertMonitor
 from strayhit.streaming.refit import BatchRefitMonitor
-from strayhit.streaming.retraining import ModelShelf, Retrainer, SwappingMonitor
+from strayhit.streaming.retraining import RetrainingMonitor
 
 GRAMMARS = {"default": DEFAULT_GRAMMAR, "wide": WIDE_GRAMMAR}
 
@@ -33,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.settings = ForestSettings(args.trees, args.sample_size, args.seed)
     except ValueError as error:
         parser.error(str(error))
+    if getattr(args, "retrain", None) and not args.history:
+        parser.error("--retrain needs --history")
     args.run(build_session(), args)
 
 
@@ -53,29 +55,29 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    messages = stream_log_files(spark, args.logs)
-    for job in _monitor_jobs(spark, args):
-        if args.once:
-            job.catch_up(messages)
-        else:
-            job.start(messages, args.retrain if isinstance(job, Retrainer) else args.interval)
-    if not args.once:
-        spark.streams.awaitAnyTermination()
+    monitor, messages = _choose_monitor(spark, args), stream_log_files(spark, args.logs)
+    if args.once:
+        monitor.catch_up(messages)
+    elif isinstance(monitor, RetrainingMonitor):
+        with monitor.running(messages, args.interval, args.retrain):
+            spark.streams.awaitAnyTermination()
+    else:
+        monitor.start(messages, args.interval).awaitTermination()
 
 
-def _monitor_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJob]:
+def _choose_monitor(spark: SparkSession, args: argparse.Namespace) -> StreamJob | RetrainingMonitor:
     options = ParseOptions(args.grammar)
-    fitting = {"options": options, "contamination": args.contamination, "settings": args.settings}
+    common = {
+        "options": options,
+        "contamination": args.contamination,
+        "settings": args.settings,
+        "on_alert": _show_alerts,
+    }
     if not args.history:
-        return [BatchRefitMonitor(spark, args.output, on_alert=_show_alerts, **fitting)]
+        return BatchRefitMonitor(spark, args.output, **common)
     history = parse_lines(read_log_files(spark, args.history), options)
-    if not args.retrain:
-        return [AlertMonitor(spark, args.output, history, on_alert=_show_alerts, **fitting)]
-    shelf = ModelShelf(spark, f"{args.output}/models")
-    return [
-        Retrainer(spark, f"{args.output}/retrainer", shelf, history, **fitting),
-        SwappingMonitor(spark, args.output, shelf, options=options, on_alert=_show_alerts),
-    ]
+    kind = RetrainingMonitor if args.retrain else AlertMonitor
+    return kind(spark, args.output, history, **common)
 
 
 def _publish(report: Report, args: argparse.Namespace) -> None:

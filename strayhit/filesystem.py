@@ -1,4 +1,4 @@
-"""Looking at paths through Hadoop, so that every scheme that Spark can read works."""
+"""Paths are handled through Hadoop, so that every scheme that Spark can read works."""
 
 from typing import Any
 
@@ -30,6 +30,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use, so that all its files appear there at once."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,8 @@ from strayhit.forest.settings import (
     ForestSettings,
     check_contamination,
 )
-from strayhit.operators.frames import count_by, double_literal
+from strayhit.functions.sql_text import double_literal
+from strayhit.operators.frames import count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
 from strayhit.storage import Measured, measure

@@ -18,7 +18,7 @@ from strayhit.forest.settings import (
     check_contamination,
 )
 from strayhit.forest.trees import PackedForest, as_matrix
-from strayhit.operators.frames import double_literal
+from strayhit.functions.sql_text import double_literal
 from strayhit.operators.joins import SALT, lookup_join, split_hot_keys
 from strayhit.operators.parsing import FEATURES
 from strayhit.storage import Measured, checkpoint, measure

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from strayhit.forest.trees import LEAF, TREE_SCHEMA, as_matrix, grow_block
+from strayhit.functions.sql_text import text_list
 
 
 def grow_trees(samples: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +34,6 @@ def grow_trees(samples: DataFrame, features: Sequence[str], keys: Sequence[str]
 
 def node_table(trees: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Spell trees out as one row per node. Values up to `split` go left; leaves have no split."""
-    names = ", ".join(f"'{name}'" for name in features)
     nodes = trees.selectExpr(*keys, "tree_id", "inline(arrays_zip(node_id, size, feature, split))")
     return nodes.selectExpr(
         *keys,
@@ -41,6 +41,6 @@ def node_table(trees: DataFrame, features: Sequence[str], keys: Sequence[str] =
         "node_id",
         "length(bin(node_id)) - 1 AS depth",
         "size",
-        f"if(feature = {LEAF}, NULL, elt(feature + 1, {names})) AS feature",
+        f"if(feature = {LEAF}, NULL, elt(feature + 1, {text_list(features)})) AS feature",
         f"if(feature = {LEAF}, NULL, split) AS split",
     )

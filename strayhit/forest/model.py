@@ -14,7 +14,8 @@ from strayhit.forest.growing import grow_trees
 from strayhit.forest.sampling import sample_vectors
 from strayhit.forest.settings import DEFAULT_FOREST, ForestSettings
 from strayhit.forest.trees import TREE_SCHEMA, PackedForest, as_matrix
-from strayhit.operators.frames import double_literal, evaluate_once
+from strayhit.functions.sql_text import double_literal
+from strayhit.operators.frames import evaluate_once
 from strayhit.storage import Measured
 
 _MODEL_SCHEMA = (

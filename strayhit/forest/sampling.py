@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from strayhit.forest.settings import DEFAULT_FOREST, ForestSettings
-from strayhit.operators.frames import aggregate, count_by, over
+from strayhit.functions.sql_text import over
+from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import with_running_count
 from strayhit.storage import Measured, measure

@@ -1,5 +1,6 @@
 """Log times of the form `D/Mon/YYYY:H:M:S OFFSET`, and UTC calendar arithmetic."""
 
+from strayhit.functions.sql_text import text_list
 from strayhit.functions.text import byte_range
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -95,7 +96,7 @@ def format_utc_time(instant: str) -> str:
             f"{second} % 60",
         )
     )
-    month = f"elt(month({date}), {', '.join(map(repr, MONTHS))})"
+    month = f"elt(month({date}), {text_list(MONTHS)})"
     return (
         f"concat({day}, '/', {month}, '/', string(year({date})), "
         f"':', {hour}, ':', {minute}, ':', {second}, ' +0000')"

@@ -6,6 +6,7 @@ The record with a file's lowest id is its header, and each file is read by its o
 from pyspark.sql import DataFrame
 
 from strayhit.functions import csv_cells
+from strayhit.functions.sql_text import text_list
 from strayhit.functions.text import whole_number
 from strayhit.functions.times import well_shaped_time
 from strayhit.operators.frames import aggregate, evaluate_once, with_columns
@@ -21,6 +22,7 @@ LAYOUTS = {
     "features": ("ip", *FEATURES),
 }
 
+_COLUMNS = sorted({name for names in LAYOUTS.values() for name in names})
 _IS_WELL_FORMED = "(cells IS NOT NULL AND array_size(cells) = width)"
 
 
@@ -30,29 +32,21 @@ def classify_records(records: DataFrame) -> DataFrame:
     `outcome` is `no_layout`, `malformed` (badly quoted, or not as wide as the header),
     `bad_value` or `loaded`. The values are `ip`, `request` and the features.
     """
-    known = sorted({name for names in LAYOUTS.values() for name in names})
-    layout = " ".join(
-        f"WHEN {' AND '.join(f'{name}_at >= 0' for name in names)} THEN '{layout}'"
-        for layout, names in LAYOUTS.items()
-    )
-    headers = _headers(records).selectExpr(
-        "*", *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in known)
-    )
-    rows = _data_records(records, headers.selectExpr("*", f"CASE {layout} END AS layout"))
-
-    def cell(name: str) -> str:
-        users = ", ".join(f"'{layout}'" for layout, names in LAYOUTS.items() if name in names)
-        value = csv_cells.cell_value(f"get(cells, {name}_at)")
-        return f"if(layout IN ({users}) AND {_IS_WELL_FORMED}, {value}, NULL)"
+    cells = {f"{name}_cell": csv_cells.cell_value(f"get(cells, {name}_at)") for name in _COLUMNS}
+    rows = with_columns(_data_records(records, _with_layout(_headers(records))), **cells)
 
     # Each layout joins the path from line to fields to features at its own stage.
-    rows = DEFAULT_GRAMMAR.split_for_typing(with_columns(rows, line=cell("line")))
-    fields = {name: cell(name) for name in REQUIRED_FIELDS}
-    fields["datetime"] = well_shaped_time(fields["datetime"])
-    fields = {name: f"if(layout = 'lines', {name}, {value})" for name, value in fields.items()}
-    rows = type_checked_fields(with_columns(rows, **fields))
+    rows = DEFAULT_GRAMMAR.split_for_typing(rows.withColumnRenamed("line_cell", "line"))
+    rows = with_columns(
+        rows,
+        ip="coalesce(ip, ip_cell)",
+        datetime=f"coalesce(datetime, {well_shaped_time('datetime_cell')})",
+        request="coalesce(request, request_cell)",
+        status="coalesce(status, status_cell)",
+    )
+    rows = type_checked_fields(rows)
     for name in ("hour", "day_of_week"):
-        rows = evaluate_once(rows, name, f"coalesce({name}, {whole_number(cell(name))})")
+        rows = evaluate_once(rows, name, f"coalesce({name}, {whole_number(f'{name}_cell')})")
 
     outcome = f"""CASE
         WHEN layout IS NULL THEN 'no_layout'
@@ -101,7 +95,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     return named.join(found, column, "left").selectExpr(
         *column,
         "column_name",
-        f"array{csv_cells.VALUE_TYPES}[coalesce(type_rank, 0)] AS inferred_type",
+        f"array({text_list(csv_cells.VALUE_TYPES)})[coalesce(type_rank, 0)] AS inferred_type",
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_null, 0) AS n_null",
     )
@@ -120,6 +114,21 @@ def _headers(records: DataFrame) -> DataFrame:
     return named.selectExpr("*", "array_size(names) AS width")
 
 
+def _with_layout(headers: DataFrame) -> DataFrame:
+    """Add the `layout`, and as `COLUMN_at` the index of each column that it uses."""
+
+    def place(name: str) -> str:
+        users = [layout for layout, names in LAYOUTS.items() if name in names]
+        return f"if(layout IN ({text_list(users)}), int(array_position(names, '{name}')) - 1, NULL)"
+
+    cases = (
+        f"WHEN array_size(array_except(array({text_list(names)}), names)) = 0 THEN '{layout}'"
+        for layout, names in LAYOUTS.items()
+    )
+    headers = with_columns(headers, layout=f"CASE {' '.join(cases)} END")
+    return with_columns(headers, **{f"{name}_at": place(name) for name in _COLUMNS})
+
+
 def _data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """The records after the header, with their raw `cells` and what is known of their file."""
     joined = lookup_join(records, measure(headers.drop("names")), ["file_name"])

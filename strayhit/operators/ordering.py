@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strayhit.functions.sql_text import over, over_earlier
 from strayhit.functions.times import floor_to
-from strayhit.operators.frames import aggregate, over, over_earlier, shuffle_partitions
+from strayhit.operators.frames import aggregate, shuffle_partitions
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint, measure
 

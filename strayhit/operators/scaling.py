@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from strayhit.operators.frames import aggregate, double_literal, feature_values
+from strayhit.functions.sql_text import double_literal, feature_values
+from strayhit.operators.frames import aggregate
 from strayhit.operators.parsing import FEATURES
 from strayhit.storage import checkpoint
 

@@ -6,13 +6,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayhit.forest import Detection
 from strayhit.forest.cutoffs import IS_FLAGGED
+from strayhit.functions.sql_text import double_literal, feature_values, over, text_list
 from strayhit.functions.text import IS_ERROR, request_method, request_path
-from strayhit.operators.frames import aggregate, count_by, double_literal, feature_values, over
+from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back, with_running_count, with_session_start
 from strayhit.storage import checkpoint, measure
@@ -209,7 +210,7 @@ def explain_anomalies(detection: Detection) -> DataFrame:
     modes = aggregate(frequencies, ["feature"], "min_by(value, struct(-n, value))")
     usual = dict(modes.collect())
 
-    def effect(feature: str) -> F.Column:
+    def effect(feature: str) -> Column:
         changed = (f"{usual.get(name, 0)}L" if name == feature else name for name in features)
         return F.col("score") - detection.forest.score_of(*changed)["score"]
 
@@ -217,5 +218,5 @@ def explain_anomalies(detection: Detection) -> DataFrame:
     place = f"array_position(array({', '.join(effects)}), array_max(array({', '.join(effects)})))"
     flagged = detection.verdicts.frame.where(IS_FLAGGED).select(*features, "n", "score")
     return flagged.withColumns(effects).selectExpr(
-        "*", f"elt(int({place}), {', '.join(map(repr, features))}) AS main_feature"
+        "*", f"elt(int({place}), {text_list(features)}) AS main_feature"
     )

@@ -9,8 +9,9 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strayhit.functions.sql_text import over
 from strayhit.functions.times import SECONDS_PER_HOUR, utc_hour
-from strayhit.operators.frames import aggregate, count_by, over, with_columns
+from strayhit.operators.frames import aggregate, count_by, with_columns
 from strayhit.operators.scaling import OUTLIER_DEVIATIONS, Moments
 
 BASELINE_HOURS = 168

@@ -14,7 +14,8 @@ from strayhit.forest import (
 )
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.forest.settings import MAX_CONTAMINATION
-from strayhit.operators.frames import aggregate, count_by, over
+from strayhit.functions.sql_text import over
+from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
 from strayhit.storage import Measured, checkpoint, measure

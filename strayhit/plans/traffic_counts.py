@@ -7,7 +7,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strayhit.operators.frames import aggregate, count_by, date_list
+from strayhit.functions.sql_text import date_list
+from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions, parse_lines
 from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
 

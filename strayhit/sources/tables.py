@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strayhit.filesystem import exists, list_folder
+from strayhit.functions.sql_text import text_list
 from strayhit.storage import observed
 
 Partition = date | int
@@ -147,7 +148,7 @@ def write_routed(
     }
 
     def value(column: str) -> str:
-        owners = ", ".join(repr(name) for name in tables if column in tables[name].columns)
+        owners = text_list(name for name in tables if column in tables[name].columns)
         return f"if(destination IN ({owners}), {column}, NULL) AS {column}"
 
     columns = dict.fromkeys(column for table in tables.values() for column in table.columns)

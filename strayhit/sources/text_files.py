@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayhit.functions.csv_cells import BYTE_ORDER_MARK
-from strayhit.operators.frames import over
+from strayhit.functions.sql_text import over
 from strayhit.storage import observed
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strayhit.functions.sql_text import date_list, over_earlier
 from strayhit.functions.text import IS_ERROR
 from strayhit.functions.times import utc_date
-from strayhit.operators.frames import aggregate, count_by, date_list, over_earlier
+from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import with_session_start
 from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id

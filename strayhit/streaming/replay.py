@@ -1,0 +1,50 @@
+"""Playing recorded messages back to running queries, to see how these behave over time."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from strayhit.filesystem import rename
+from strayhit.operators.frames import aggregate
+from strayhit.sources.streams import stream_messages
+
+# Nothing arrives between deliveries, so queries should look for the next one often.
+REPLAY_INTERVAL = "50 milliseconds"
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A stream that is fed by hand, through files in a new `folder`."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def stream(self) -> DataFrame:
+        """The messages as they are delivered."""
+        return stream_messages(self.spark, f"{self.folder}/delivered-*")
+
+    def play(self, recorded: DataFrame, queries: Sequence[StreamingQuery], steps: int) -> None:
+        """Deliver all messages in `steps` equal spans of arrival time, waiting after each."""
+        for step, messages in enumerate(_by_arrival(recorded, steps)):
+            messages.write.parquet(f"{self.folder}/pending-{step}")
+            rename(self.spark, f"{self.folder}/pending-{step}", f"{self.folder}/delivered-{step}")
+            # A first wait can end on a listing from just before the delivery; a second cannot.
+            for query in [*queries, *queries]:
+                query.processAllAvailable()
+
+
+def _by_arrival(messages: DataFrame, steps: int) -> list[DataFrame]:
+    arrival = "unix_micros(received_at)"
+    first, last = aggregate(messages, [], f"min({arrival})", f"max({arrival})").first()
+    if first is None:
+        return []
+    edges = (first + (last + 1 - first) * step // steps for step in range(steps + 1))
+    instants = (f"timestamp_micros({edge})" for edge in edges)
+    return [
+        messages.where(f"received_at >= {start} AND received_at < {end}")
+        for start, end in pairwise(instants)
+    ]

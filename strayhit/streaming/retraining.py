@@ -4,11 +4,14 @@ The two share nothing but a folder of saved detectors, so a slow or failed refit
 an alert, and they may run in separate applications.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strayhit.filesystem import is_complete, list_folder
 from strayhit.forest import (
@@ -21,7 +24,7 @@ from strayhit.forest import (
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.times import utc_date
 from strayhit.operators.frames import aggregate, count_by
-from strayhit.operators.parsing import FEATURES
+from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions
 from strayhit.sources.tables import BatchTable, PartitionedTable, Table, with_batch_id
 from strayhit.streaming.job import FEATURE_SCHEMA, AlertHook, StreamJob, announce
 from strayhit.streaming.monitors import ALERT_SCHEMA
@@ -177,3 +180,51 @@ class SwappingMonitor(StreamJob):
         stored.overwrite(labelled.selectExpr("*", f"{trained_until} AS trained_until"))
         if self.on_alert:
             announce(self.on_alert, stored.read().where(IS_FLAGGED), batch_id)
+
+
+class RetrainingMonitor:
+    """A `SwappingMonitor` and its `Retrainer`, sharing a shelf in `folder`.
+
+    `fitting` holds the retrainer's `days`, `contamination` and `settings`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame,
+        *,
+        options: ParseOptions = DEFAULT_PARSING,
+        on_alert: AlertHook | None = None,
+        **fitting: Any,
+    ) -> None:
+        shelf = ModelShelf(spark, f"{folder}/models")
+        self.retrainer = Retrainer(
+            spark, f"{folder}/retrainer", shelf, history, options=options, **fitting
+        )
+        self.monitor = SwappingMonitor(
+            spark, f"{folder}/monitor", shelf, options=options, on_alert=on_alert
+        )
+
+    @contextmanager
+    def running(
+        self, messages: DataFrame, interval: str | None = None, refit_interval: str | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run both queries on `messages` until the `with` block ends."""
+        queries = []
+        try:
+            queries.append(self.retrainer.start(messages, refit_interval))
+            queries.append(self.monitor.start(messages, interval))
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
+
+    def catch_up(self, messages: DataFrame) -> DataFrame:
+        """Refit on and label the messages that have arrived so far, and return the labels."""
+        self.retrainer.catch_up(messages)
+        return self.monitor.catch_up(messages)
+
+    def read(self) -> DataFrame:
+        """Read the labels of all messages processed so far."""
+        return self.monitor.read()

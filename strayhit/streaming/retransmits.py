@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strayhit.functions.sql_text import over_earlier
 from strayhit.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_to, utc_date
-from strayhit.operators.frames import aggregate, over_earlier, with_columns
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.sources.datasets import SCHEMAS
 from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
 from strayhit.storage import measure

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.forest.cutoffs import IS_FLAGGED
+from strayhit.functions.sql_text import feature_values
 from strayhit.functions.text import IS_CLIENT_ERROR, IS_SERVER_ERROR
 from strayhit.functions.times import utc_hour
-from strayhit.operators.frames import aggregate, feature_values, with_columns
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.parsing import FEATURES
 from strayhit.operators.scaling import exact_sums, with_mean_and_std
 from strayhit.sources.tables import BatchTable, Table

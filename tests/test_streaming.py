@@ -16,7 +16,8 @@ from strayhit.streaming.ingest import MessageDecoder, RequestIngest
 from strayhit.streaming.monitors import AlertMonitor, NoveltyMonitor, ServerLabeller
 from strayhit.streaming.notifications import AlertThrottle
 from strayhit.streaming.refit import BatchRefitMonitor, DailyRefitMonitor
-from strayhit.streaming.retraining import ModelShelf, Retrainer, SwappingMonitor
+from strayhit.streaming.replay import REPLAY_INTERVAL
+from strayhit.streaming.retraining import RetrainingMonitor
 from strayhit.streaming.retransmits import RetransmitFilter
 from strayhit.streaming.statistics import AlertRate, ChartCounts, FeatureStats, StatusWindows
 from tests.support import brute_force, made_up
@@ -304,22 +305,35 @@ def test_without_history_nothing_alerts_and_everything_is_new(spark, tmp_path, a
 
 
 def test_a_running_monitor_swaps_in_a_detector_that_knows_the_new_normal(spark, feed, past):
-    shelf = ModelShelf(spark, str(feed.folder / "models"))
-    retrainer = Retrainer(spark, str(feed.folder / "retrainer"), shelf, past, days=7)
-    monitor = SwappingMonitor(spark, feed.job_folder, shelf)
-    queries = [job.start(feed.stream, "50 milliseconds") for job in (retrainer, monitor)]
-    try:
+    monitor = RetrainingMonitor(spark, feed.job_folder, past, days=7)
+    with monitor.running(feed.stream, REPLAY_INTERVAL, REPLAY_INTERVAL) as queries:
         for seconds in (0, 60):
             feed.deliver(*(feed.message(text, seconds) for text in [ALARMING] * 99 + [ORDINARY]))
             # The first wait may end on a listing from before the delivery.
             for query in queries * 2:
                 query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+    assert not any(query.isActive for query in queries)
 
     labels = rows_of(monitor.read())
     assert len(labels) == 200
     alerts = {(row["trained_until"], row["status"]) for row in flagged(labels)}
     assert alerts == {(None, 599), (LIVE_START, 200)}
-    assert sorted(refit.n for refit in retrainer.read().collect()) == [100, 200]
+    assert sorted(refit.n for refit in monitor.retrainer.read().collect()) == [100, 200]
+
+
+def test_background_retraining_swaps_models_and_labels_each_entry_once(spark, fleet_dir, empty_dir):
+    query = live.stream_background_retrain
+    rows = rows_of(query(spark, fleet_dir))
+    columns = ("message_id", "received_at", "ip", *FEATURES)
+    entries = brute_force.entries_of(fleet_dir, "log_messages")
+    assert_same_rows(pick(rows, *columns), pick(entries, *columns))
+
+    by_model = grouped(rows, "trained_until")
+    assert len(by_model) == len(grouped(rows, "cutoff")) == 3
+    assert all(row["trained_until"] < row["received_at"] for row in rows if row["trained_until"])
+    first_ids = {row["message_id"] for row in by_model[(None,)]}
+    fixed_alerts = rows_of(live.live_monitor_alerts(spark, fleet_dir))
+    expected = [alert for alert in fixed_alerts if alert["message_id"] in first_ids]
+    assert_same_rows(pick(flagged(by_model[(None,)]), *expected[0]), expected)
+    assert_same_rows(query(spark, fleet_dir), rows)
+    assert query(spark, empty_dir).collect() == []
