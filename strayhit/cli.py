@@ -35,7 +35,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     if getattr(args, "retrain", None) and not args.history:
         parser.error("--retrain needs --history")
-    args.run(build_session(), args)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.log_level)
+    args.run(spark, args)
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     common.add_argument("--sample-size", type=int, default=DEFAULT_FOREST.sample_size)
     common.add_argument("--seed", type=int, default=DEFAULT_FOREST.seed)
+    common.add_argument("--log-level", default="ERROR", help="of Spark (default: %(default)s)")
 
     report = argparse.ArgumentParser(add_help=False)
     report.add_argument("--format", choices=FORMATS, default="parquet")

@@ -14,7 +14,9 @@ TREE_SCHEMA = (
     "tree_id INT, node_id ARRAY<INT>, size ARRAY<INT>, feature ARRAY<INT>, split ARRAY<DOUBLE>"
 )
 
+# Keeps these random numbers apart from those that draw the samples.
 _GROWTH_STREAM = 1
+# Few enough that the arrays of one step stay in the processor's cache.
 _VECTORS_PER_STEP = 512
 # Path lengths on this grid add up without rounding, so equal sums are exact ties.
 _PATH_GRID = 2.0**40
@@ -95,10 +97,10 @@ def _choose_splits(
 
 
 class PackedForest(NamedTuple):
-    """A forest as arrays indexed by tree and node number.
+    """A forest padded to complete trees, as arrays with one row per tree.
 
-    Below a leaf every step goes left, so all vectors take the same number of steps, and `path`
-    holds each leaf's path length at its leftmost descendant on the last level.
+    Below a leaf every step goes left, so all vectors take the same number of steps. `feature`
+    and `split` are indexed by node number, and `path` by the place on the last level.
     """
 
     sample_size: int
@@ -114,13 +116,15 @@ class PackedForest(NamedTuple):
         tree = np.repeat(np.arange(len(trees)), lists[0].value_lengths())
         sample_size = int(size.max())
         limit = depth_limit(sample_size)
-        shape = (len(trees), 2 ** (limit + 1))
+        shape = (len(trees), 2**limit)
         features, splits, paths = np.zeros(shape, np.int16), np.full(shape, np.inf), np.zeros(shape)
-        features[tree, node] = np.maximum(feature, 0)
-        splits[tree, node] = split
-        leaf = feature == LEAF
+
+        inner, leaf = feature != LEAF, feature == LEAF
+        features[tree[inner], node[inner]] = feature[inner]
+        splits[tree[inner], node[inner]] = split[inner]
         depth = np.frexp(node[leaf])[1] - 1
-        paths[tree[leaf], node[leaf] << (limit - depth)] = depth + average_path(size[leaf])
+        place = (node[leaf] << (limit - depth)) - 2**limit
+        paths[tree[leaf], place] = depth + average_path(size[leaf])
         return cls(sample_size, features, splits, paths)
 
     def score(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +145,7 @@ class PackedForest(NamedTuple):
             slot = tree_start + node
             value = vectors.take(vector_start + self.feature.take(slot))
             node = 2 * node + (value > self.split.take(slot))
-        return self.path.take(tree_start + node).sum(axis=0) / n_trees
+        return self.path.take(tree_start + node - width).sum(axis=0) / n_trees
 
 
 def _distinct_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

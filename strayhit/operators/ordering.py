@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strayhit.functions.sql_text import over, over_earlier
 from strayhit.functions.times import floor_to
-from strayhit.operators.frames import aggregate, shuffle_partitions
+from strayhit.operators.frames import aggregate, shuffle_partitions, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint, measure
 
@@ -82,19 +82,32 @@ def with_running_count(counts: Measured, keys: Sequence[str], order_by: Sequence
     return joined.withColumn("n_before", F.expr("n_before - _start")).drop("_start")
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
+def with_session_start(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: int, min_size: int = 1, weight: str = "1"
+) -> DataFrame:
     """Add `session_start`. A key's session ends where more than `gap` seconds pass without a row.
 
+    Sessions whose rows have a total `weight` below `min_size` are left out.
+
     Rows within one slot of `gap` seconds always share a session, so only each slot's first and
     last time are put in order. That bounds a key's window by the calendar, whatever its traffic.
     `time` holds whole seconds. `rows` is read more than once, so pass a stored table.
     """
-    slotted = rows.withColumn("_slot", F.expr(floor_to(f"unix_seconds({time})", max(gap, 1))))
+    slotted = with_columns(rows, _slot=floor_to(f"unix_seconds({time})", max(gap, 1)))
+    slots = aggregate(
+        slotted,
+        [*keys, "_slot"],
+        f"min({time}) AS first_at",
+        f"max({time}) AS last_at",
+        f"sum({weight}) AS size",
+    )
     by_slot = over(keys, ["_slot"])
     pause = f"unix_seconds(first_at) - unix_seconds(lag(last_at) {by_slot})"
-    slots = (
-        aggregate(slotted, [*keys, "_slot"], f"min({time}) AS first_at", f"max({time}) AS last_at")
-        .selectExpr(*keys, "_slot", f"if({pause} <= {gap}, NULL, first_at) AS opens_at")
-        .selectExpr(*keys, "_slot", f"max(opens_at) {by_slot} AS session_start")
+    sessions = (
+        slots.selectExpr("*", f"if({pause} <= {gap}, NULL, first_at) AS opens_at")
+        .selectExpr("*", f"max(opens_at) {by_slot} AS session_start")
+        .selectExpr("*", f"sum(size) {over([*keys, 'session_start'])} AS session_size")
+        .where(f"session_size >= {min_size}")
+        .select(*keys, "_slot", "session_start")
     )
-    return lookup_join(slotted, measure(slots), [*keys, "_slot"]).drop("_slot")
+    return lookup_join(slotted, measure(sessions), [*keys, "_slot"]).drop("_slot")

@@ -68,9 +68,12 @@ class ErrorBursts(StreamJob):
             return
         new = self._failures.read_partitions(days).where(f"batch_id = {batch_id}")
         nearby = self._failures.read_partitions(self._days_to_revisit(new))
-        related = lookup_join(nearby, measure(new.select("ip").distinct()), ["ip"], "left_semi")
-        runs = aggregate(
-            with_session_start(related, ["ip"], "datetime", self.gap),
+        # Skipping the other addresses only saves work, so it is not worth a shuffle.
+        addresses = measure(new.select("ip").distinct())
+        if addresses.is_small:
+            nearby = lookup_join(nearby, addresses, ["ip"], "left_semi")
+        bursts = aggregate(
+            with_session_start(nearby, ["ip"], "datetime", self.gap, self.min_errors, weight="n"),
             ["ip", "session_start AS started_at"],
             "max(datetime) AS ended_at",
             "sum(n) AS n",
@@ -79,8 +82,7 @@ class ErrorBursts(StreamJob):
             "max(day) AS last_day",
             "max(batch_id) AS changed_in",
         )
-        bursts = runs.where(f"n >= {self.min_errors} AND changed_in = {batch_id}")
-        self._published.batch(batch_id).overwrite(bursts)
+        self._published.batch(batch_id).overwrite(bursts.where(f"changed_in = {batch_id}"))
 
     def _days_to_revisit(self, new: DataFrame) -> set[date]:
         """The days that hold the whole of every run that the new failures can join.

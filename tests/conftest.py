@@ -17,7 +17,8 @@ from tests.support.compare import Row, rows_of
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a failed task.
+            "spark.master": "local[4, 2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC and with summer time, to expose any dependence on the zone.

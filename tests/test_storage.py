@@ -1,11 +1,16 @@
-"""Intermediate results go to the shared folder."""
+"""Intermediate results go to the shared folder, and survive failed tasks."""
 
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
+from strayhit.plans.reports import analyze_lines
+from strayhit.queries.inputs import access_lines
 from strayhit.storage import CHECKPOINT_SETTING, measure, new_work_folder, shared_folder
+from tests.support.brute_force import flagged
+from tests.support.compare import assert_same_rows, pick
 
 
 def session_without_folder(master):
@@ -42,3 +47,16 @@ def test_measuring_counts_rows_and_bytes_of_text(spark):
     rows = [("é", b"abc", 1), (None, None, 2)]
     measured = measure(spark.createDataFrame(rows, "a STRING, b BINARY, c INT"), "sum(c) AS total")
     assert (measured.n_rows, measured.text_bytes, measured.metrics) == (2, 5, {"total": 3})
+
+
+def test_tasks_that_fail_halfway_change_neither_sizes_nor_verdicts(spark, awkward_dir, labelled):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the executor")
+
+    lines = access_lines(spark, awkward_dir)
+    unreliable = lines.mapInArrow(fail_after_first_attempt, lines.schema)
+    assert measure(unreliable).n_rows == lines.count()
+    anomalies = analyze_lines(spark, unreliable).anomalies
+    assert_same_rows(anomalies, pick(flagged(labelled), *anomalies.columns))
