@@ -23,7 +23,11 @@ FORMATS = {"parquet": Table, "csv": CsvTable}
 
 @dataclass(frozen=True)
 class Report:
-    """Entries together with the detection that was fitted on them."""
+    """Entries together with the detection that was fitted on them.
+
+    The verdicts are those of a forest on standardized features; `grow_trees` tells why no pass is
+    spent on scaling them.
+    """
 
     entries: DataFrame
     detection: Detection
@@ -63,7 +67,8 @@ class Report:
     def write(self, folder: str, file_format: str = "parquet") -> dict[str, Table]:
         """Write `anomalies` and the charts below `folder`, replacing those of an earlier run."""
         spark = self.entries.sparkSession
-        outputs = {"anomalies": self.anomalies, **self.charts}
+        # Each task finds few anomalies, which would make a great many tiny files.
+        outputs = {"anomalies": self.anomalies.hint("rebalance"), **self.charts}
         tables = {
             name: FORMATS[file_format](spark, f"{folder}/{name}", rows.schema.toNullable().toDDL())
             for name, rows in outputs.items()

@@ -59,6 +59,10 @@ class TrafficCounts:
         """Read the counts of all merged deliveries."""
         return self._counts.current.read().drop("log_month")
 
+    def read_feature_counts(self) -> DataFrame:
+        """The count table that `Detection` and the charts take, without reading any line again."""
+        return aggregate(self.read(), FEATURES, "sum(n) AS n")
+
 
 def deliveries(lines: DataFrame) -> list[date]:
     """The distinct `collected_on` dates in rising order: one per calendar day at most."""

@@ -44,12 +44,11 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every `interval`, until the caller stops the returned query."""
-        writer = self._checkpointed(messages)
-        return writer.trigger(processingTime=interval or self.DEFAULT_INTERVAL).start()
+        return self._launch(messages, processingTime=interval or self.DEFAULT_INTERVAL)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that have arrived so far, stop, and return the result."""
-        self._checkpointed(messages).trigger(availableNow=True).start().awaitTermination()
+        self._launch(messages, availableNow=True).awaitTermination()
         return self.read()
 
     @abstractmethod
@@ -60,8 +59,9 @@ class StreamJob(ABC):
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         """Connect the stream to the job's tables."""
 
-    def _checkpointed(self, messages: DataFrame) -> DataStreamWriter:
-        return self._writer(messages).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _launch(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self._writer(messages).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _entries(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages, self.options).drop("payload", "line")

@@ -4,13 +4,13 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.sql_text import feature_values
 from strayhit.functions.text import IS_CLIENT_ERROR, IS_SERVER_ERROR
 from strayhit.functions.times import utc_hour
-from strayhit.operators.frames import aggregate, with_columns
+from strayhit.operators.frames import SHUFFLE_PARTITIONS, aggregate, with_columns
 from strayhit.operators.parsing import FEATURES
 from strayhit.operators.scaling import exact_sums, with_mean_and_std
 from strayhit.sources.tables import BatchTable, Table
@@ -19,6 +19,7 @@ from strayhit.streaming.job import DetectingJob, StreamJob
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
 LATE_AFTER_SECONDS = 3_600
+STATE_PARTITIONS = 4
 
 
 class _RunningAggregate(StreamJob):
@@ -41,6 +42,17 @@ class _RunningAggregate(StreamJob):
         writer = self._aggregate(self._entries(messages)).writeStream.outputMode("complete")
         return writer.foreachBatch(lambda result, _: self._result.overwrite(result))
 
+    def _launch(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        # A query copies its settings as it starts, and every batch commits one state store per
+        # shuffle partition. The thousands that suit a large cluster would nearly all be empty.
+        settings = messages.sparkSession.conf
+        before = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, min(int(before), STATE_PARTITIONS))
+        try:
+            return super()._launch(messages, **trigger)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, before)
+
 
 class ChartCounts(_RunningAggregate):
     """Counts entries per written hour and per written weekday."""

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from strayhit.forest import Detection
 from strayhit.operators.parsing import ParseOptions
 from strayhit.plans.loading import load_lines
 from strayhit.plans.reports import analyze_lines
@@ -74,6 +75,13 @@ def test_counts_survive_any_order_of_deliveries_and_stops(
     assert_same_rows(counts.read(), run_sql(statement("incremental_traffic_counts"), awkward_dir))
 
 
+def test_stored_counts_give_the_detector_of_the_whole_log(spark, tmp_path, lines):
+    counts = TrafficCounts(spark, str(tmp_path))
+    counts.merge(lines)
+    expected = analyze_lines(spark, lines).detection.detector
+    assert Detection(counts.read_feature_counts()).detector == expected
+
+
 def test_a_merged_delivery_is_not_parsed_again(spark, tmp_path):
     def delivery(day, text):
         return spark.createDataFrame([(day, 1, date(2024, 1, day), text)], SCHEMAS["access_lines"])

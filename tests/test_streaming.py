@@ -267,6 +267,13 @@ def test_an_earlier_copy_withdraws_a_kept_message_across_midnight(spark, feed):
     assert [row.message_id for row in feed.run(job, earlier).collect()] == [earlier[0]]
 
 
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, feed, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    feed.run(ChartCounts(spark, feed.job_folder), feed.message(ORDINARY))
+    assert len(list(feed.folder.glob("job/checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_the_quarantine_keeps_raw_payloads(spark, feed):
     decoder = MessageDecoder(spark, feed.job_folder)
     # Made-up payloads that are unusable in each possible way.
