@@ -1,6 +1,7 @@
 """Fitting one forest on a set of rows and judging those same rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from strayhit.operators.parsing import FEATURES
 from strayhit.storage import Measured, measure
 
 
+@dataclass(frozen=True)
 class Detection:
     """A forest fitted on a count table, with its verdict on each vector of that table.
 
@@ -28,18 +30,22 @@ class Detection:
     than those counted, use `detector`.
     """
 
-    def __init__(
-        self,
+    counts: Measured
+    forest: Forest
+    contamination: float
+
+    @classmethod
+    def of_counts(
+        cls,
         counts: DataFrame,
         features: Sequence[str] = FEATURES,
         contamination: float = DEFAULT_CONTAMINATION,
         settings: ForestSettings = DEFAULT_FOREST,
-    ) -> None:
-        self.features = tuple(features)
-        self.contamination = check_contamination(contamination)
-        self.counts = measure(counts.select(*features, "n"), "coalesce(sum(n), 0) AS total")
-        self.n_rows: int = self.counts.metrics["total"]
-        self.forest = Forest.fit(self.counts, features, settings)
+    ) -> "Detection":
+        """Store a count table and fit on it."""
+        check_contamination(contamination)
+        stored = measure(counts.select(*features, "n"), "coalesce(sum(n), 0) AS total")
+        return cls(stored, Forest.fit(stored, features, settings), contamination)
 
     @classmethod
     def of_rows(
@@ -50,7 +56,17 @@ class Detection:
         settings: ForestSettings = DEFAULT_FOREST,
     ) -> "Detection":
         """Count the feature vectors of `rows` and fit on them."""
-        return cls(count_by(rows, features), features, contamination, settings)
+        return cls.of_counts(count_by(rows, features), features, contamination, settings)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns that the forest looks at."""
+        return self.forest.features
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows that were counted."""
+        return self.counts.metrics["total"]
 
     @cached_property
     def scores(self) -> Measured:

@@ -20,6 +20,7 @@ TREES_PER_BLOCK = 25
 _DRAWS = "block INT, tree_ids ARRAY<INT>, ordinals ARRAY<BIGINT>"
 # Keeps these random numbers apart from those that grow the trees.
 _SAMPLING_STREAM = 2
+# A row's ticket is its hashed id as a fraction. Spare ones make a second search very unlikely.
 _TICKETS = 2**52
 _SPARE_TICKETS = 16
 

@@ -11,9 +11,12 @@ from strayhit.operators.frames import aggregate, shuffle_partitions, with_column
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint, measure
 
+MIN_ROWS_PER_RANGE = 40_000
+
 
 def look_back(
     rows: DataFrame,
+    n_rows: int,
     order_by: Sequence[str],
     sums: Mapping[str, str] | None = None,
     latest: Mapping[str, str] | None = None,
@@ -25,16 +28,17 @@ def look_back(
     the second the last non-null value is taken. All rows count, but only those that meet `keep`
     are returned. `order_by` must tell rows apart.
 
-    The table is cut into ranges of equal size, wherever that splits a key. Each range is summed
-    up on its own and then receives the totals of the ranges before it. Finding the ranges reads
-    `rows` an extra time, so pass a stored table.
+    The table is cut into ranges of equal size, wherever that splits a key; its approximate
+    `n_rows` only decides how many. Each range is summed up on its own and then receives the totals
+    of those before it. Finding the ranges reads `rows` an extra time, so pass a stored table.
     """
     sums, latest = sums or {}, latest or {}
+    n_ranges = min(shuffle_partitions(rows), max(n_rows // MIN_ROWS_PER_RANGE, 1))
     in_range = over_earlier(["_range"], order_by)
     local = checkpoint(
-        rows.repartitionByRange(*map(F.expr, order_by))
+        rows.repartitionByRange(n_ranges, *map(F.expr, order_by))
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows), "_range")
+        .repartitionById(n_ranges, "_range")
         .selectExpr(
             "*",
             *(f"coalesce(sum({value}) {in_range}, 0) AS {name}" for name, value in sums.items()),
@@ -44,7 +48,7 @@ def look_back(
         .where(f"({keep}) OR _ends_range")
     )
 
-    # One row per shuffle partition.
+    # One row per range.
     across = over_earlier([], ["_range"])
     carried = local.where("_ends_range").selectExpr(
         "_range",
@@ -73,7 +77,7 @@ def with_running_count(counts: Measured, keys: Sequence[str], order_by: Sequence
             f"coalesce(sum(n) {over_earlier(keys, order_by)}, 0) AS n_before",
             f"sum(n) {over(keys)} AS n_total",
         )
-    running = look_back(counts.frame, [*keys, *order_by], sums={"n_before": "n"})
+    running = look_back(counts.frame, counts.n_rows, [*keys, *order_by], sums={"n_before": "n"})
     if not keys:
         total = counts.frame.agg(F.sum("n")).first()[0]
         return running.withColumn("n_total", F.lit(total).cast("bigint"))

@@ -8,7 +8,7 @@ from strayhit.functions.times import MICROS_PER_SECOND, floor_to
 from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back
-from strayhit.storage import Measured, checkpoint, checkpoint_as_table, measure
+from strayhit.storage import Measured, checkpoint_as_table, measure
 
 QUIET_SECONDS = 900
 
@@ -24,7 +24,7 @@ def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame
     """
     quiet = quiet_seconds * MICROS_PER_SECOND
     timed = alerts.selectExpr("ip", "unix_micros(received_at) AS at", "message_id", "score")
-    openings = _openings(checkpoint(timed.select("ip", "at").distinct()), quiet)
+    openings = _openings(measure(timed.select("ip", "at").distinct()), quiet)
 
     # A quiet period overlaps two slots of its own length, and a slot at most two periods.
     slot = floor_to("at", quiet)
@@ -41,7 +41,7 @@ def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame
     )
 
 
-def _openings(instants: DataFrame, quiet: int) -> DataFrame:
+def _openings(instants: Measured, quiet: int) -> DataFrame:
     """Keep those distinct `(ip, at)` at which a notification opens.
 
     Each opening determines the next, but walking that chain would put all alerts of a busy
@@ -55,16 +55,17 @@ def _openings(instants: DataFrame, quiet: int) -> DataFrame:
     return reduce(DataFrame.union, (step.frame.where(_IS_SETTLED) for step in steps))
 
 
-def _first_links(instants: DataFrame, quiet: int) -> DataFrame:
+def _first_links(instants: Measured, quiet: int) -> DataFrame:
     """Link each instant to the one that would open next if it opened.
 
     An instant after a whole quiet period without alerts opens for certain, so no link needs to
     lead there, and most chains end at once.
     """
     # In falling time, a marker at the end of each quiet period finds the instant that follows.
-    points = instants.selectExpr("ip", "at", f"explode(array(0L, {quiet}L)) AS ahead")
+    points = instants.frame.selectExpr("ip", "at", f"explode(array(0L, {quiet}L)) AS ahead")
     found = look_back(
         points,
+        2 * instants.n_rows,
         ["ip", "-(at + ahead)", "ahead"],
         latest={"following": "if(ahead = 0, struct(ip, at), NULL)"},
     ).selectExpr("ip", "at", "ahead", "if(following.ip = ip, following.at, NULL) AS following")

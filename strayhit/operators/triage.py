@@ -13,7 +13,7 @@ from strayhit.forest import Detection
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.sql_text import double_literal, feature_values, over, text_list
 from strayhit.functions.text import IS_ERROR, request_method, request_path
-from strayhit.operators.frames import aggregate, count_by
+from strayhit.operators.frames import aggregate, count_by, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back, with_running_count, with_session_start
 from strayhit.storage import checkpoint, measure
@@ -157,7 +157,9 @@ def group_incidents(anomalies: DataFrame, gap: int = INCIDENT_GAP_SECONDS) -> Da
     return incidents.selectExpr("first_line_id", "* EXCEPT (first_line_id)")
 
 
-def surrounding_activity(labelled: DataFrame, seconds: int = CONTEXT_SECONDS) -> DataFrame:
+def surrounding_activity(
+    detection: Detection, entries: DataFrame, seconds: int = CONTEXT_SECONDS
+) -> DataFrame:
     """For each flagged entry, count what its address did in the `seconds` before and after it.
 
     Joining anomalies to their neighbours would be quadratic in a flood. Instead each anomaly
@@ -166,7 +168,7 @@ def surrounding_activity(labelled: DataFrame, seconds: int = CONTEXT_SECONDS) ->
     """
     opening, entry, closing = -1, 0, 1
     sides = f"if({IS_FLAGGED}, array({opening}, {entry}, {closing}), array({entry}))"
-    points = labelled.selectExpr("*", f"explode({sides}) AS side").selectExpr(
+    points = with_columns(detection.label(entries), side=f"explode({sides})").selectExpr(
         "ip",
         f"unix_seconds(datetime) + side * {seconds} AS second",
         "side",
@@ -177,6 +179,7 @@ def surrounding_activity(labelled: DataFrame, seconds: int = CONTEXT_SECONDS) ->
     )
     running = look_back(
         points,
+        detection.n_rows,
         ["ip", "second", "side", "line_id"],
         sums={"entries": f"int(side = {entry})", "errors": "error"},
         latest={"previous": f"if(side = {entry}, struct(ip, line_id), NULL)"},

@@ -116,7 +116,7 @@ def detect_with_trimming(
     flagged = []
     for index in range(passes):
         reseeded = replace(settings, seed=settings.seed + index)
-        detection = Detection(remaining, FEATURES, contamination, reseeded)
+        detection = Detection.of_counts(remaining, FEATURES, contamination, reseeded)
         verdicts = detection.verdicts.frame
         flagged.append(
             verdicts.where(IS_FLAGGED).selectExpr(

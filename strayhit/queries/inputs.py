@@ -31,7 +31,7 @@ def history_counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 def history_detection(spark: SparkSession, data_dir: str) -> Detection:
     """The default detection on the collected lines, for uses that need no single entry."""
-    return Detection(history_counts(spark, data_dir))
+    return Detection.of_counts(history_counts(spark, data_dir))
 
 
 def history_report(spark: SparkSession, data_dir: str, *columns: str) -> Report:

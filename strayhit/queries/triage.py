@@ -20,7 +20,7 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's median, 95% and 99% score, to watch where the threshold would lie."""
     daily_counts = checkpoint(history_counts(spark, data_dir, "log_date"))
-    detection = Detection(aggregate(daily_counts, FEATURES, "sum(n) AS n"))
+    detection = Detection.of_counts(aggregate(daily_counts, FEATURES, "sum(n) AS n"))
     return triage.daily_score_quantiles(detection, daily_counts)
 
 
@@ -57,7 +57,7 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same address did in the five minutes around each flagged request."""
     report = history_report(spark, data_dir, "line_id", "ip", "datetime", "request")
-    return triage.surrounding_activity(report.labelled)
+    return triage.surrounding_activity(report.detection, report.entries)
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from strayhit.operators.joins import lookup_join
 from strayhit.operators.ordering import look_back, with_running_count
 from strayhit.sources.tables import Table
 from strayhit.sources.text_files import TEXT_OPTIONS
-from strayhit.storage import checkpoint, measure
+from strayhit.storage import Measured, checkpoint, measure
 
 MAX_RECORD_LINES = 10_000
 
+_HAS_ODD_QUOTES = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
 _OPENS_QUOTE = rf"""text RLIKE r'^(?:{CELL},)*+"{QUOTED_TEXT}\z'"""
 _CLOSES_QUOTE = rf"""text RLIKE r'^{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'"""
 
@@ -53,10 +54,10 @@ def read_csv_records(
     lines counts as a cut record, and the lines after it stay records of their own.
     """
     lines = _numbered_lines(spark, folder)
-    unbalanced = measure(lines.where("""regexp_count(text, '"') % 2 = 1"""))
+    unbalanced = measure(lines.where(_HAS_ODD_QUOTES))
     records = lines.selectExpr("line_no AS record_id", "file_name", "text")
     if unbalanced.n_rows:
-        members = measure(_multi_line_records(unbalanced.frame, max_record_lines))
+        members = measure(_multi_line_records(unbalanced, max_record_lines))
         lines = lookup_join(lines, members, ["line_no"], "left")
         joined = aggregate(
             lines.where("record_id IS NOT NULL"),
@@ -64,7 +65,7 @@ def read_csv_records(
             "array_join(sort_array(collect_list(struct(line_no, text))).text, char(10)) AS text",
         )
         single = lines.where("record_id IS NULL")
-        records = joined.union(single.select("line_no", "file_name", "text"))
+        records = checkpoint(joined).union(single.select("line_no", "file_name", "text"))
     without_ending = "if(endswith(text, char(13)), left(text, length(text) - 1), text)"
     return records.selectExpr("record_id", "file_name", f"{without_ending} AS csv_text")
 
@@ -88,13 +89,14 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _multi_line_records(unbalanced: DataFrame, max_record_lines: int) -> DataFrame:
+def _multi_line_records(unbalanced: Measured, max_record_lines: int) -> DataFrame:
     """Pair up the lines with an odd number of quotes; return `record_id` for each `line_no`."""
-    marks = unbalanced.selectExpr(
+    marks = unbalanced.frame.selectExpr(
         "line_no", "file_name", f"{_OPENS_QUOTE} AS opens", f"{_CLOSES_QUOTE} AS closes"
     )
     marks = look_back(
         marks,
+        unbalanced.n_rows,
         ["line_no"],
         sums={"place": "1"},
         latest={"previous": "struct(line_no, file_name, opens)"},
@@ -104,9 +106,8 @@ def _multi_line_records(unbalanced: DataFrame, max_record_lines: int) -> DataFra
         f" AND line_no - previous.line_no < {max_record_lines}, false)"
     )
     # Some lines could both close a record and open one. In a row of them, the two alternate.
-    closers = look_back(
-        marks, ["line_no"], latest={"row_start": f"if({may_close}, NULL, place)"}, keep=may_close
-    ).where("(place - row_start) % 2 = 1")
-    return closers.selectExpr(
+    row_start = {"row_start": f"if({may_close}, NULL, place)"}
+    closers = look_back(marks, unbalanced.n_rows, ["line_no"], latest=row_start, keep=may_close)
+    return closers.where("(place - row_start) % 2 = 1").selectExpr(
         "previous.line_no AS record_id", "explode(sequence(previous.line_no, line_no)) AS line_no"
     )

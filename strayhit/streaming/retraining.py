@@ -136,7 +136,7 @@ class Retrainer(StreamJob):
 
     def _fit(self, counts: DataFrame) -> Detection:
         totals = aggregate(counts, FEATURES, "sum(n) AS n")
-        return Detection(totals, FEATURES, self.contamination, self.settings)
+        return Detection.of_counts(totals, FEATURES, self.contamination, self.settings)
 
 
 @dataclass

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from strayhit.operators import ordering
 from strayhit.queries.detection import forest_fit
 from strayhit.session import build_session
 from strayhit.storage import SMALL_TABLE_SETTING
@@ -48,8 +49,9 @@ def configure(spark: SparkSession) -> Iterator:
 
 
 @pytest.fixture
-def large_tables(configure) -> None:
+def large_tables(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes every operator take the plan that it takes on large data."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
     configure(
         {
             SMALL_TABLE_SETTING: "-1",

@@ -38,7 +38,7 @@ def random_counts(seed: int, vectors: int = 300) -> dict[tuple, int]:
 
 
 def verdicts(spark, counts, **options):
-    rows = Detection(count_table(spark, counts), **options).verdicts.frame.collect()
+    rows = Detection.of_counts(count_table(spark, counts), **options).verdicts.frame.collect()
     return {row[:3]: (round(row.score, 6), row.anomaly) for row in rows}
 
 
@@ -58,7 +58,7 @@ def test_a_tie_across_the_cutoff_is_not_flagged(spark):
 
 @pytest.mark.parametrize("n", [1, 2, 10**12])
 def test_equal_rows_score_exactly_one_half(spark, n):
-    (row,) = Detection(count_table(spark, {USUAL: n})).verdicts.frame.collect()
+    (row,) = Detection.of_counts(count_table(spark, {USUAL: n})).verdicts.frame.collect()
     assert (row.score, row.anomaly) == (0.5, 1)
 
 
@@ -178,7 +178,7 @@ def test_cutoffs_are_exact_quantiles_with_ties(spark):
 
 def test_a_loaded_detector_labels_like_the_fitted_one(spark, tmp_path):
     counts = count_table(spark, random_counts(4))
-    detection = Detection(counts, contamination=0.1, settings=ForestSettings(30, 100))
+    detection = Detection.of_counts(counts, contamination=0.1, settings=ForestSettings(30, 100))
     detection.detector.save(spark, str(tmp_path))
     loaded = Detector.load(spark, str(tmp_path))
     assert (loaded.forest.features, loaded.forest.sample_size) == (FEATURES, 100)
@@ -194,7 +194,8 @@ def test_each_group_gets_the_detector_that_it_would_get_alone(spark, tmp_path, m
         for site, counts in groups.items()
     ]
     counts = tables[0].union(tables[1]).union(tables[2])
-    expected = Counter(row for table in tables for row in Detection(table).label(table).collect())
+    alone = (Detection.of_counts(table).label(table) for table in tables)
+    expected = Counter(row for labelled in alone for row in labelled.collect())
 
     detector, judged = GroupedDetector.fit(measure(counts), ["site"])
     assert Counter(judged.frame.collect()) == expected

@@ -60,7 +60,7 @@ def test_look_back_carries_results_across_ranges(rows, configure):
     expected = rows.selectExpr(
         "*", f"coalesce(sum(n) {earlier}, 0) AS total", f"last({rare}, true) {earlier} AS seen"
     )
-    actual = look_back(rows, ["key", "-id"], {"total": "n"}, {"seen": rare}, keep="n < 2")
+    actual = look_back(rows, 3_000, ["key", "-id"], {"total": "n"}, {"seen": rare}, keep="n < 2")
     assert_same_rows(actual, rows_of(expected.where("n < 2")))
 
 

@@ -79,7 +79,7 @@ def test_stored_counts_give_the_detector_of_the_whole_log(spark, tmp_path, lines
     counts = TrafficCounts(spark, str(tmp_path))
     counts.merge(lines)
     expected = analyze_lines(spark, lines).detection.detector
-    assert Detection(counts.read_feature_counts()).detector == expected
+    assert Detection.of_counts(counts.read_feature_counts()).detector == expected
 
 
 def test_a_merged_delivery_is_not_parsed_again(spark, tmp_path):
