@@ -20,6 +20,7 @@ def spark() -> SparkSession:
         {
             # Four cores, and a second attempt for a failed task.
             "spark.master": "local[4, 2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC and with summer time, to expose any dependence on the zone.
