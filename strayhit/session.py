@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark delete a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Measured sizes arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # The jobs run many small plans, and the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs several JVM calls each.
