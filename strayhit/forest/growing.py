@@ -29,11 +29,9 @@ def grow_trees(samples: DataFrame, features: Sequence[str], keys: Sequence[str]
             trees = trees.append_column(key, pa.repeat(block[key][0], len(trees)))
         return trees
 
-    blocks = samples.drop("ordinals")
-    if keys:
-        # Blocks are few bytes but much work, and would be coalesced into too few tasks.
-        cores = samples.sparkSession.sparkContext.defaultParallelism
-        blocks = blocks.repartition(cores, *keys, "block")
+    # Blocks are few bytes but much work, and would otherwise be coalesced into too few tasks.
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    blocks = samples.drop("ordinals").repartition(cores, *keys, "block")
     return blocks.groupBy(*keys, "block").applyInArrow(grow, schema)
 
 

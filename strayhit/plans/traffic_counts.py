@@ -52,6 +52,7 @@ class TrafficCounts:
             entries = entries.selectExpr("*", "trunc(log_date, 'month') AS log_month")
             self._counts.merge(count_by(entries, [*_CELL, "collected_on"]))
             dates = self._spark.createDataFrame(pa.table({"collected_on": new}))
+            # The ledger only grows, so its length is a number that no earlier run has used.
             self._ledger.batch(len(merged)).overwrite(dates)
         return new
 
@@ -70,8 +71,9 @@ def deliveries(lines: DataFrame) -> list[date]:
 
 
 def _add_up_deliveries(journal: DataFrame) -> DataFrame:
+    """Count each delivery once, however many interrupted runs have journalled it."""
     return aggregate(
-        journal.distinct(),
+        aggregate(journal, [*_CELL, "collected_on"], "max(n) AS n"),
         _CELL,
         "sum(n) AS n",
         "count(*) AS n_deliveries",

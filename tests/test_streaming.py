@@ -249,6 +249,20 @@ def test_quiet_periods_carry_over_restarts_and_midnight(spark, feed, past):
     assert hook.calls == [(0, [0]), (2, [2]), (4, [4])]
 
 
+def test_late_alerts_move_openings_without_repeating_a_notification(spark, feed, past):
+    hook = Hook()
+    job = AlertThrottle(spark, feed.job_folder, past, on_notification=hook)
+    first, earlier, earliest = (feed.message(ALARMING, seconds) for seconds in (0, -500, -1000))
+
+    def notifications_after(message):
+        return sorted(feed.run(job, message).select("message_id", "n_alerts").collect())
+
+    assert notifications_after(first) == [(0, 1)]
+    assert notifications_after(earlier) == [(1, 2)]
+    assert notifications_after(earliest) == [(0, 1), (2, 2)]
+    assert [ids for _, ids in hook.calls] == [[0], [1], [2]]
+
+
 def test_a_late_failure_joins_runs_that_span_several_days(spark, feed):
     def failures(*hours):
         texts = (line(LIVE_START + timedelta(hours=h), 404, request=f"/{h % 5}") for h in hours)
