@@ -178,7 +178,7 @@ def surrounding_activity(
         f"if(side = {entry} AND {IS_FLAGGED}, request, NULL) AS request",
     )
     running = look_back(
-        points,
+        checkpoint(points),
         detection.n_rows,
         ["ip", "second", "side", "line_id"],
         sums={"entries": f"int(side = {entry})", "errors": "error"},

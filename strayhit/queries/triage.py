@@ -1,4 +1,8 @@
-"""Working through the anomalies of the batch report: who, where, when and why."""
+"""Working through the anomalies of the batch report: who, where, when and why.
+
+Most queries store a few narrow columns between fitting and labelling. Those that need the request
+text parse the lines a second time instead, which costs less than storing most of the log again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +10,7 @@ from strayhit.forest import Detection
 from strayhit.operators import triage
 from strayhit.operators.frames import aggregate
 from strayhit.operators.parsing import FEATURES
-from strayhit.queries.inputs import history_counts, history_detection, history_report
+from strayhit.queries.inputs import history, history_counts, history_detection, history_report
 from strayhit.sources.datasets import read_table
 from strayhit.storage import checkpoint
 
@@ -39,8 +43,8 @@ def anomalous_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods and paths that the flagged requests aim at."""
-    report = history_report(spark, data_dir, "ip", "request")
-    return triage.flagged_paths(report.detection, report.entries)
+    entries = history(spark, data_dir, "ip", "request")
+    return triage.flagged_paths(history_detection(spark, data_dir), entries)
 
 
 def anomaly_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +60,8 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same address did in the five minutes around each flagged request."""
-    report = history_report(spark, data_dir, "line_id", "ip", "datetime", "request")
-    return triage.surrounding_activity(report.detection, report.entries)
+    entries = history(spark, data_dir, "line_id", "ip", "datetime", "request")
+    return triage.surrounding_activity(history_detection(spark, data_dir), entries)
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
