@@ -28,23 +28,32 @@ CONTEXT_SECONDS = 300
 def sweep_contamination(
     detection: Detection, entries: DataFrame, per_mille: Sequence[int] = SWEEP_PER_MILLE
 ) -> DataFrame:
-    """Count the entries and addresses that each contamination, in thousandths, would flag."""
+    """Count the entries and addresses that each contamination, in thousandths, would flag.
+
+    Entries are counted from the scored vectors, and an address by its highest score.
+    """
     cutoffs = detection.cutoffs([level / 1000 for level in per_mille])
-    cutoff = {level: double_literal(cutoffs.get(level / 1000)) for level in per_mille}
-    clients = aggregate(
-        detection.score(entries).where(f"score > {cutoff[max(per_mille)]}"),
-        ["ip"],
-        *(f"count_if(score > {cutoff[level]}) AS n_{level}" for level in per_mille),
+    lowest = double_literal(min(cutoffs.values(), default=None))
+    candidates = detection.score(entries).where(f"score > {lowest}")
+    clients = aggregate(candidates, ["ip"], "max(score) AS score")
+    scores = detection.scores.frame.selectExpr("score", "n", "false AS is_client").union(
+        clients.selectExpr("score", "0L", "true")
     )
-    n = detection.n_rows
-    levels = (
-        f"named_struct('per_mille', {level}, 'n', {n}L,"
-        f" 'max_flagged', {-(level * (1 - n) // 1000)}L, 'cutoff', {cutoff[level]},"
-        f" 'n_flagged', coalesce(sum(n_{level}), 0), 'n_clients', count_if(n_{level} > 0))"
-        for level in per_mille
+    levels = (f"({level}, {double_literal(cutoffs.get(level / 1000))})" for level in per_mille)
+    return aggregate(
+        scores.selectExpr("*", f"inline(array({', '.join(levels)})) AS (per_mille, cutoff)"),
+        ["per_mille"],
+        "sum(n) AS n",
+        f"{_thousandths_rounded_up('sum(n) - 1')} AS max_flagged",
+        "max(cutoff) AS cutoff",
+        f"sum(if({IS_FLAGGED}, n, 0)) AS n_flagged",
+        f"count_if(is_client AND {IS_FLAGGED}) AS n_clients",
     )
-    totals = aggregate(clients, [], f"array({', '.join(levels)}) AS levels")
-    return totals.selectExpr("inline(levels)").where("n > 0")
+
+
+def _thousandths_rounded_up(count: str) -> str:
+    """`per_mille` thousandths of a count, in exact integer arithmetic."""
+    return f"(({count}) * per_mille + 999) DIV 1000"
 
 
 def daily_score_quantiles(
@@ -56,7 +65,7 @@ def daily_score_quantiles(
     be, and has no error.
     """
     scores = measure(detection.score(daily_counts))
-    rank = "(n_total * per_mille + 999) DIV 1000"
+    rank = _thousandths_rounded_up("n_total")
     return (
         with_running_count(scores, ["log_date"], ["score", *detection.features])
         .selectExpr("*", f"explode(array({', '.join(map(str, per_mille))})) AS per_mille")
@@ -70,8 +79,8 @@ def daily_review_list(
 ) -> DataFrame:
     """List each date's highest-scoring entries by `place`; lower line ids win ties.
 
-    They all lie in the date's `length` highest-scoring vectors, so the join drops nearly
-    every entry, and each task then passes on at most `length` per date.
+    They all lie in the date's `length` highest-scoring vectors, so the join drops nearly every
+    entry, and each task then passes on at most `length` per date.
     """
     key = ["log_date", *detection.features]
     leading_vectors = (
@@ -116,7 +125,7 @@ def rank_clients(labelled: DataFrame) -> DataFrame:
 def flagged_paths(detection: Detection, entries: DataFrame) -> DataFrame:
     """List the methods and paths with flagged entries; `lift` compares them with all traffic."""
     n_flagged = detection.verdicts.frame.where(IS_FLAGGED).agg(F.sum("n")).first()[0]
-    overall_share = double_literal(n_flagged and n_flagged / detection.n_rows)
+    overall_share = double_literal(n_flagged / detection.n_rows if n_flagged else None)
     return aggregate(
         detection.label(entries),
         [f"{request_method('request')} AS method", f"{request_path('request')} AS path"],
@@ -129,12 +138,12 @@ def flagged_paths(detection: Detection, entries: DataFrame) -> DataFrame:
 
 def time_grid(detection: Detection) -> DataFrame:
     """Count all and flagged entries in each of the week's 168 hours, empty ones included."""
-    vectors = detection.verdicts.frame.select("day_of_week", "hour", "n", "score", "cutoff")
+    vectors = detection.verdicts.frame
     empty_cells = vectors.sparkSession.range(0, 7 * 24, numPartitions=1).selectExpr(
-        "int(id DIV 24)", "int(id % 24)", "0L", "NULL", "NULL"
+        "int(id DIV 24) AS day_of_week", "int(id % 24) AS hour", "0L AS n"
     )
     return aggregate(
-        vectors.union(empty_cells),
+        vectors.unionByName(empty_cells, allowMissingColumns=True),
         ["day_of_week", "hour"],
         "sum(n) AS n",
         f"sum(if({IS_FLAGGED}, n, 0)) AS n_flagged",
