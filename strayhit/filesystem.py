@@ -37,6 +37,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+class OwnFolders:
+    """Creates folders, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def __contains__(self, path: str) -> bool:
+        return path in self._made
+
+    def create(self, path: str) -> str:
+        """Make an empty folder at a path that is not in use."""
+        file_system, location = _locate(self._spark, path)
+        if file_system.exists(location) or not file_system.mkdirs(location):
+            raise FileExistsError(path)
+        self._made.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Delete a folder that `create` made, with all that was written to it."""
+        self._made.remove(path)
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

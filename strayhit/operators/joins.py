@@ -15,23 +15,32 @@ _SHARES_PER_TASK = 8
 
 
 def lookup_join(
-    rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with a few rows per key at most. Null keys match each other.
 
     A small table is broadcast, so `rows` is not shuffled. Otherwise `rows` is read twice: once
-    to find its hot keys, and once for a shuffle join in which those keys are salted.
+    to find its hot keys, and once for a shuffle join in which those keys are salted. If `rows` is
+    costly, pass a cheaper table with the same keys as `hot_in`.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if table.is_small:
         return _join(rows, table.frame, on, how, "broadcast")
     shares = _SHARES_PER_TASK * shuffle_partitions(rows)
-    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shares)
+    salted_rows, salted_table = split_hot_keys(rows, table.frame, on, shares, hot_in)
     return _join(salted_rows, salted_table, [*on, SALT], how, "merge").drop(SALT)
 
 
 def split_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], shares: int
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    shares: int,
+    hot_in: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, so that no key and salt holds much over 1/`shares` of `rows`.
 
@@ -41,7 +50,7 @@ def split_hot_keys(
     """
     if shares <= 1:
         return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
-    sizes = measure(count_by(rows, on), "sum(n) AS total")
+    sizes = measure(count_by(rows if hot_in is None else hot_in, on), "sum(n) AS total")
     share = (sizes.metrics["total"] or 0) // shares + 1
     hot = sizes.frame.where(f"n > {share}").selectExpr(*on, f"int(ceil(n / {share})) AS _salts")
 

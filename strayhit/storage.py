@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strayhit.filesystem import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_SETTING = "spark.strayhit.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
@@ -51,10 +54,34 @@ def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits Spark's size estimate, which each join multiplies, until the arithmetic
     on it stalls the planner. Files start again from their real size.
     """
-    spark = frame.sparkSession
-    path = new_work_folder(spark, "table")
+    return _through_files(frame, new_work_folder(frame.sparkSession, "table"))
+
+
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, and free the shuffle files behind it.
+
+    Spark would keep them until its next garbage collection, so the shuffles of a job's successive
+    steps would add up on the executors' disks.
+    """
+    stored = checkpoint(frame)
+    frame._jdf.queryExecution().executedPlan().execute().cleanShuffleDependencies(True)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a `checkpoint_as_table` whose files are deleted when the block ends."""
+    folders = OwnFolders(spark)
+    root = folders.create(new_work_folder(spark, "scratch"))
+    try:
+        yield lambda frame: _through_files(frame, f"{root}/{uuid.uuid4().hex}")
+    finally:
+        folders.remove(root)
+
+
+def _through_files(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
