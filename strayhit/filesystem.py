@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder `path` has been committed."""
     return exists(spark, f"{path}/_SUCCESS")
