@@ -26,8 +26,13 @@ _LEGAL_WORD = (
     r"(?:(?:sub|un)?licen[sc]|copyright|rights|permission|redistribut|warrant|disclaim|public domain)"
 )
 _LEGAL_LINE = rf"[^\n]*?{_LEGAL_WORD}[^\n]*+"
-# Legal lines with at most three others between one and the next.
-_NOTICE = rf"(?imd)^{_LEGAL_LINE}(?:\n(?:[^\n]*+\n){{0,3}}?{_LEGAL_LINE})*+"
+# Legal lines with at most three others between one and the next, and the two lines after them.
+_NOTICE = rf"(?imd)^{_LEGAL_LINE}(?:\n(?:[^\n]*+\n){{0,3}}?{_LEGAL_LINE})*+(?:\n[^\n]*+){{0,2}}"
+# Those two may or may not belong to the notice, so it is tried with and without each.
+_ENDINGS = (
+    "transform(array(1, 0, -1),"
+    r" more -> substring_index(notice, '\n', greatest(regexp_count(notice, '\n') + more, 1)))"
+)
 _HOLDER = r"(?i)(?:copyright\s*(?:\(c\)|©|\d{4})|©)[^\n]*?(?=all rights|licen[sc]|released|\n|$)"
 _TERM = r"\d+(?:\.\d+)?|\p{L}[\p{L}\p{N}]*"
 
@@ -95,7 +100,8 @@ def _find_notices(files: DataFrame, id_col: str, path_col: str, text_col: str) -
         is_license_file=f"coalesce(path RLIKE r'{_LICENSE_FILE}', false)",
     )
     parts = r"if(is_license_file, array(text) || split(text, r'\n[ \t\r]*+\n'), array())"
-    found = f"regexp_extract_all(text, r'{_NOTICE}', 0) || {parts}"
+    runs = f"regexp_extract_all(text, r'{_NOTICE}', 0)"
+    found = f"flatten(transform({runs}, notice -> {_ENDINGS})) || {parts}"
     # Holders and years differ from file to file and say nothing about the licence.
     notices = f"array_distinct(transform({found}, part -> regexp_replace(part, r'{_HOLDER}', '')))"
     with_notices = evaluate_once(located, "notices", notices).drop("text")
