@@ -1,27 +1,28 @@
 """Token ids from any `tokenizer.json` of the `tokenizers` library.
 
-That library encodes a megabyte or two per second. A byte-level tokenizer never joins a word with
-the white space after it, so for those the texts are cut there, and each distinct word is encoded
-only once. The ids are the same.
+That library tracks offsets and encodes about a megabyte per second. Where the file describes plain
+byte-level BPE, `tiktoken` gets the same ids from the same vocabulary several times as fast.
 """
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from strayhit.llm.batches import binary_array, bytes_of, join_parts, map_texts
+from strayhit.llm.batches import map_texts
+from strayhit.llm.bpe import SPLIT_PATTERN
 from strayhit.llm.columns import text_of
-from strayhit.llm.tokens import TOKEN_ID, EncodingMemo
+from strayhit.llm.tokens import TOKEN_ID
 
-# The last two UTF-8 bytes of each white space character beyond ASCII; U+3000 is the highest.
-_WIDE_BLANK_ENDINGS = [
-    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
-]
-_STRINGS_PER_CALL = 4096
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_VISIBLE = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+_HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), start=256))
 
 
 def tokenize(
@@ -35,54 +36,54 @@ def tokenize(
     No special tokens are added, and nothing is padded or truncated. A null text counts as empty.
     The file is read once, where the job is submitted.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = _keeps_words_apart(json.loads(tokenizer.to_str()))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    memo = EncodingMemo(docs.sparkSession)
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        data, offsets = bytes_of(texts)
-        cuts = _word_ends(data, offsets) if by_word else np.unique(offsets)
-        parts = binary_array(data, cuts).dictionary_encode()
-        ids = memo.encode(parts.dictionary.to_pylist(), lambda new: _encode(shared.value, new))
-        in_order = pa.array(ids, pa.binary()).take(parts.indices)
-        return [join_parts(in_order, np.searchsorted(cuts, offsets))]
-
-    return map_texts(docs, [text_of(text_col)], encode, "token_ids BINARY", keep)
-
-
-def _encode(tokenizer: Tokenizer, strings: list[bytes]) -> list[bytes]:
-    packed = []
-    for start in range(0, len(strings), _STRINGS_PER_CALL):
-        texts = [string.decode() for string in strings[start : start + _STRINGS_PER_CALL]]
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        packed += [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-    return packed
-
-
-def _keeps_words_apart(config: dict) -> bool:
-    splitter = config["pre_tokenizer"] or {}
-    return (
-        config["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not config["model"].get("dropout")
-        and not any(
-            added["rstrip"] or any(map(str.isspace, added["content"]))
-            for added in config["added_tokens"]
+    encoder = _Encoder(tokenizer_path)
+    return map_texts(docs, [text_of(text_col)], encoder.encode, "token_ids BINARY", keep)
+
+
+class _Encoder:
+    """Carries either the tokenizer or its plain ranks to the tasks."""
+
+    def __init__(self, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ranks = plain_ranks(tokenizer)
+        self._tokenizer = None if self._ranks else tokenizer
+        self._added = {t.content: key for key, t in tokenizer.get_added_tokens_decoder().items()}
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        ids = (np.asarray(self._ids(text), TOKEN_ID).tobytes() for text in texts.to_pylist())
+        return [pa.array(ids, pa.binary())]
+
+    def _ids(self, text: str) -> Sequence[int]:
+        if self._tokenizer:
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._by_rank.encode_to_numpy(text, allowed_special="all")
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
         )
-    )
-
-
-def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' `offsets`, and the places where a space or line feed surely follows a word."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    unsure = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    endings = data[unsure - 2].astype(np.uint16) << 8 | data[unsure - 1]
-    is_cut[unsure[np.isin(endings, _WIDE_BLANK_ENDINGS)]] = False
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+
+
+def plain_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Each token's id, if merging the pair with the lowest id first is all the tokenizer does."""
+    config = json.loads(tokenizer.to_str())
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
+    options = [config["normalizer"], splitter.get("add_prefix_space")]
+    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    for added in config["added_tokens"]:
+        options += map(added.get, ("lstrip", "rstrip", "single_word"))
+    kind = (splitter.get("type"), splitter.get("use_regex"), model["type"])
+    if kind != ("ByteLevel", True, "BPE") or any(options):
+        return None
+    merged = ["".join(pair) for pair in model["merges"]]
+    letters = map(chr, [*_VISIBLE, *_HIDDEN])
+    ids = {token: model["vocab"].get(token) for token in [*letters, *merged]}
+    split = tokenizer.model.tokenize
+    in_order = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+    reachable = all([part.id for part in split(token)] == [key] for token, key in ids.items())
+    if not (in_order and reachable):
+        return None
+    return {token.translate(_HIDDEN).encode("latin-1"): key for token, key in ids.items()}
