@@ -1,5 +1,6 @@
 """Paths are handled through Hadoop, so that every scheme that Spark can read works."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,26 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not in use, so that all its files appear there at once."""
+    """Give a file or folder a name that is not in use, so that it appears there at once."""
     file_system, location = _locate(spark, source)
     if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 class OwnFolders:
     """Creates folders, and can remove those and no others."""
 
@@ -50,9 +65,6 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
-    def __contains__(self, path: str) -> bool:
-        return path in self._made
-
     def create(self, path: str) -> str:
         """Make an empty folder at a path that is not in use."""
         file_system, location = _locate(self._spark, path)

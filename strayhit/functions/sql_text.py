@@ -19,6 +19,18 @@ def date_list(dates: Iterable[date]) -> str:
     return ", ".join(f"DATE '{day}'" for day in dates)
 
 
+def long_array(numbers: Iterable[int]) -> str:
+    """An array literal of 64-bit integers."""
+    return f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS ARRAY<BIGINT>)"
+
+
+def count_below(bounds: str, max_size: int, value: str) -> str:
+    """How many elements of the ascending array `bounds` lie below `value`, by binary search."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
+    step = f"if(get({bounds}, _found + _step - 1) < {value}, _found + _step, _found)"
+    return f"aggregate(array({steps}), 0, (_found, _step) -> {step})"
+
+
 def over(keys: Sequence[str], order_by: Sequence[str] = (), frame: str = "") -> str:
     """The `OVER` clause of a window."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

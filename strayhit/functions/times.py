@@ -77,10 +77,14 @@ def utc_hour(instant: str) -> str:
     return f"timestamp_seconds({floor_to(f'unix_seconds({instant})', SECONDS_PER_HOUR)})"
 
 
+def utc_day_number(instant: str) -> str:
+    """The UTC date, as days since 1970."""
+    return f"({floor_to(f'unix_seconds({instant})', SECONDS_PER_DAY)} DIV {SECONDS_PER_DAY})"
+
+
 def utc_date(instant: str) -> str:
     """The UTC date."""
-    midnight = floor_to(f"unix_seconds({instant})", SECONDS_PER_DAY)
-    return f"date_from_unix_date(int({midnight} DIV {SECONDS_PER_DAY}))"
+    return f"date_from_unix_date(int({utc_day_number(instant)}))"
 
 
 def format_utc_time(instant: str) -> str:

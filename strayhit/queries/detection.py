@@ -18,7 +18,7 @@ from strayhit.queries.inputs import (
     history_report,
 )
 from strayhit.sources.datasets import read_table
-from strayhit.storage import checkpoint, measure, new_work_folder
+from strayhit.storage import checkpoint, measure, new_output_folder
 
 CLIENT_DAY_FEATURES = ("n_requests", "n_hours", "n_statuses", "error_share")
 
@@ -26,13 +26,13 @@ CLIENT_DAY_FEATURES = ("n_requests", "n_hours", "n_statuses", "error_share")
 def batch_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the most unusual 1% of requests and the traffic charts; return the requests."""
     report = analyze_lines(spark, access_lines(spark, data_dir))
-    return report.write(new_work_folder(spark, "line-report"))["anomalies"].read()
+    return report.write(new_output_folder(spark, "line-report"))["anomalies"].read()
 
 
 def csv_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report for CSV exports of any known layout, itself written as CSV."""
     report = analyze_csv(spark, csv_records(spark, data_dir))
-    return report.write(new_work_folder(spark, "csv-report"), "csv")["anomalies"].read()
+    return report.write(new_output_folder(spark, "csv-report"), "csv")["anomalies"].read()
 
 
 def forest_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def contamination_labels(
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the detector of history, then label the gateway exports from the saved copy alone."""
-    path = new_work_folder(spark, "detector")
+    path = new_output_folder(spark, "detector")
     history_detection(spark, data_dir).detector.save(spark, path)
 
     exports = parse_fields(read_table(spark, data_dir, "request_records"))

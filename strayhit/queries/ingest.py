@@ -13,7 +13,7 @@ from strayhit.plans.request_table import RequestTable
 from strayhit.plans.traffic_counts import TrafficCounts, count_across_sources, deliveries
 from strayhit.queries.inputs import access_lines, csv_records, history, received_entries
 from strayhit.sources.datasets import read_table
-from strayhit.storage import new_work_folder
+from strayhit.storage import new_output_folder
 
 
 def extract_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines into a request table and a quarantine, and list each line's fate."""
-    load = load_lines(access_lines(spark, data_dir), new_work_folder(spark, "line-load"))
+    load = load_lines(access_lines(spark, data_dir), new_output_folder(spark, "line-load"))
     return load.read_all().select(
         "line_id",
         "server_id",
@@ -87,7 +87,7 @@ def load_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a feature table and a quarantine, and list each record's fate."""
-    load = load_csv(spark, csv_records(spark, data_dir), new_work_folder(spark, "csv-load"))
+    load = load_csv(spark, csv_records(spark, data_dir), new_output_folder(spark, "csv-load"))
     return load.read_all().select(
         "record_id", "file_name", "layout", "outcome", "ip", "request", *FEATURES
     )
@@ -99,7 +99,7 @@ def incremental_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The second run is offered everything, and picks out what it has not merged yet.
     """
     lines = access_lines(spark, data_dir)
-    counts = TrafficCounts(spark, new_work_folder(spark, "traffic-counts"))
+    counts = TrafficCounts(spark, new_output_folder(spark, "traffic-counts"))
     for newest in deliveries(read_table(spark, data_dir, "access_lines"))[-1:]:
         counts.merge(lines.where(f"collected_on < DATE '{newest}'"))
     counts.merge(lines)
@@ -110,7 +110,7 @@ def upsert_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the earlier and then the later exports into one current row per request."""
     records = read_table(spark, data_dir, "request_records")
     middle = aggregate(records, [], "bigint(avg(unix_seconds(exported_at)))").first()[0] or 0
-    table = RequestTable(spark, new_work_folder(spark, "request-table"))
+    table = RequestTable(spark, new_output_folder(spark, "request-table"))
     table.upsert(records.where(f"exported_at < timestamp_seconds({middle})"), run_id=1)
     table.upsert(records.where(f"exported_at >= timestamp_seconds({middle})"), run_id=2)
     return table.read()

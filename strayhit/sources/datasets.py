@@ -6,6 +6,7 @@ SCHEMAS = {
     "access_lines": "line_id BIGINT, server_id BIGINT, collected_on DATE, line STRING",
     "log_messages": "message_id BIGINT, received_at TIMESTAMP, server_id BIGINT, payload BINARY",
     "csv_records": "record_id BIGINT, file_name STRING, csv_text STRING",
+    "csv_file_lines": "line_id BIGINT, file_id BIGINT, line STRING",
     "request_records": (
         "request_id BIGINT, exported_at TIMESTAMP, "
         "ip STRING, datetime STRING, request STRING, status STRING"

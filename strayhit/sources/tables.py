@@ -12,7 +12,7 @@ from strayhit.filesystem import exists, list_folder
 from strayhit.functions.sql_text import text_list
 from strayhit.storage import observed
 
-Partition = date | int
+Partition = date | int | str
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """Read all rows."""
-        return self._read([self.path] if exists(self.spark, self.path) else [])
+        return self.read_folders([self.path] if exists(self.spark, self.path) else [])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self.path)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """Read the rows in some of the table's folders."""
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self.path)
@@ -68,7 +69,7 @@ class PartitionedTable(Table):
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """Read the given partitions, without listing the files of any other."""
-        return self._read(self._folders_of(partitions))
+        return self.read_folders(self._folders_of(partitions))
 
     def append(self, rows: DataFrame) -> list[Partition]:
         """Add `rows`, and return their partitions."""
@@ -81,7 +82,7 @@ class PartitionedTable(Table):
         """
         written = self._write(rows, "overwrite")
         for folder in self._folders_of(set(partitions) - set(written)):
-            self._read([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+            self.read_folders([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
         return written
 
     def _write(self, rows: DataFrame, mode: str) -> list[Partition]:
@@ -118,13 +119,7 @@ class MergedTable:
 
     def merge(self, rows: DataFrame) -> list[Partition]:
         """Merge `rows` in and return their partitions. `combine` must ignore exact copies."""
-        return self._rebuild(self.journal.append(rows))
-
-    def merge_batch(self, rows: DataFrame, batch_id: int) -> list[Partition]:
-        """Like `merge`, for a journal in which a batch replaces the rows of its `batch_id`."""
-        return self._rebuild(self.journal.replace(with_batch_id(rows, batch_id)))
-
-    def _rebuild(self, partitions: list[Partition]) -> list[Partition]:
+        partitions = self.journal.append(rows)
         if partitions:
             self.current.replace(self.combine(self.journal.read_partitions(partitions)), partitions)
         return partitions

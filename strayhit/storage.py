@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from strayhit.filesystem import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.strayhit.outputDir"
 SMALL_TABLE_SETTING = "spark.strayhit.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 
@@ -23,7 +25,7 @@ _BYTES_PER_FIELD = 8
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strayhit-"))
+    temporary = tempfile.TemporaryDirectory(prefix="strayhit-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -40,6 +44,29 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_output_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path for results that must outlast the expiry of the shared folder.
+
+    It lies below `OUTPUT_SETTING`. Without that, a cluster uses its SQL warehouse, and a local
+    session its shared folder.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        return new_work_folder(spark, purpose)
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin_partitions(frame: DataFrame) -> DataFrame:
+    """Plan `frame` now and store nothing, so that every later pass sees the very same partitions.
+
+    Spark cuts files anew for each action, by the number of cores that it has at that moment.
+    """
+    spark, plan = frame.sparkSession, frame._jdf
+    rows = plan.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and cut its lineage."""
     spark = frame.sparkSession

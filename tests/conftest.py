@@ -62,6 +62,12 @@ def large_tables(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     )
 
 
+@pytest.fixture
+def tiny_splits(configure) -> None:
+    """Cuts files into many splits, in the middle of lines and records."""
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request: pytest.FixtureRequest) -> None:
     """Runs a test with the plans for small data, and again with those for large data."""

@@ -55,6 +55,25 @@ def typed(ip: str | None, time: str | None, request: str | None, status: str | N
     return None
 
 
+def csv_records_of(lines: list[str]) -> dict[int, str]:
+    """A file's records by the number of their first line, read from top to bottom."""
+
+    def width(text: str) -> int | None:
+        cell = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+),'
+        return len(re.findall(cell, f"{text},")) if re.fullmatch(f"(?:{cell})++", f"{text},") else None
+
+    records, first = {}, 0
+    is_odd = [text.count('"') % 2 for text in lines]
+    while first < len(lines):
+        later = (place for place in range(first + 1, len(lines)) if is_odd[place])
+        last = next(later, first) if is_odd[first] else first
+        joined = "\n".join(lines[first : last + 1]).removesuffix("\r")
+        if not width(joined) or width(joined) != width(records.get(1, joined)):
+            last, joined = first, lines[first].removesuffix("\r")
+        records[first + 1], first = joined, last + 1
+    return records
+
+
 def entries_of(data_dir: str, table: str = "access_lines") -> list[Row]:
     """The valid rows of a table, with their own columns and their typed fields."""
     entries = []

@@ -23,6 +23,7 @@ COLUMNS = {
         "payload": pa.binary(),
     },
     "csv_records": {"record_id": pa.int64(), "file_name": pa.string(), "csv_text": pa.string()},
+    "csv_file_lines": {"line_id": pa.int64(), "file_id": pa.int64(), "line": pa.string()},
     "request_records": {
         "request_id": pa.int64(),
         "exported_at": INSTANT,

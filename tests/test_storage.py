@@ -6,9 +6,18 @@ from unittest.mock import Mock
 import pytest
 from pyspark import TaskContext
 
+from strayhit.filesystem import OwnFolders, exists
 from strayhit.plans.reports import analyze_lines
 from strayhit.queries.inputs import access_lines
-from strayhit.storage import CHECKPOINT_SETTING, measure, new_work_folder, shared_folder
+from strayhit.storage import (
+    CHECKPOINT_SETTING,
+    OUTPUT_SETTING,
+    measure,
+    new_output_folder,
+    new_work_folder,
+    scratch_tables,
+    shared_folder,
+)
 from tests.support.brute_force import flagged
 from tests.support.compare import assert_same_rows, pick
 
@@ -32,6 +41,24 @@ def test_work_folders_are_new_and_lie_in_the_configured_folder():
     assert first != second and first.startswith("hdfs://cluster.example/shared/job-")
 
 
+def test_the_outputs_of_a_cluster_lie_outside_the_folder_that_expires():
+    settings = {CHECKPOINT_SETTING: "hdfs:///shared", "spark.sql.warehouse.dir": "hdfs:///tables"}
+    session = Mock(conf=settings, sparkContext=Mock(master="yarn"))
+    assert new_output_folder(session, "job").startswith("hdfs:///tables/job-")
+    settings[OUTPUT_SETTING] = "hdfs:///results/"
+    assert new_output_folder(session, "job").startswith("hdfs:///results/job-")
+
+
+def test_only_folders_made_for_the_purpose_can_be_removed(spark, tmp_path):
+    with scratch_tables(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+    with pytest.raises(FileExistsError):
+        OwnFolders(spark).create(str(tmp_path))
+    with pytest.raises(KeyError):
+        OwnFolders(spark).remove(str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_folder("yarn"))
