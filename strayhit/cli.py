@@ -12,7 +12,7 @@ from strayhit.operators.grammars import DEFAULT_GRAMMAR, WIDE_GRAMMAR, LineGramm
 from strayhit.operators.parsing import ParseOptions, parse_lines
 from strayhit.plans.reports import FORMATS, Report, analyze_csv, analyze_lines, analyze_synthetic
 from strayhit.session import build_session
-from strayhit.sources.streams import stream_log_files
+from strayhit.sources.streams import BATCH_BYTES, stream_log_files
 from strayhit.sources.synthetic import DEFAULT_LINE_COUNT
 from strayhit.sources.tables import Partition
 from strayhit.sources.text_files import read_log_files
@@ -57,7 +57,8 @@ def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    monitor, messages = _choose_monitor(spark, args), stream_log_files(spark, args.logs)
+    monitor = _choose_monitor(spark, args)
+    messages = stream_log_files(spark, args.logs, max_bytes=args.batch_bytes)
     if args.once:
         monitor.catch_up(messages)
     elif isinstance(monitor, RetrainingMonitor):
@@ -145,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--history", help="log files to fit on (default: refit on each batch)")
     monitor.add_argument("--retrain", help="with --history: time between refits, e.g. '1 hour'")
     monitor.add_argument("--interval", default="10 seconds", help="time between batches")
+    monitor.add_argument(
+        "--batch-bytes",
+        type=int,
+        default=BATCH_BYTES,
+        help="most bytes of files in one batch (default: %(default)s)",
+    )
     monitor.add_argument("--once", action="store_true", help="stop after catching up")
     monitor.set_defaults(run=_monitor)
     return parser

@@ -96,8 +96,8 @@ def classify_lines(lines: DataFrame, options: ParseOptions = DEFAULT_PARSING) ->
     )
     if not options.strict:
         return rows
-    place = "concat('in line ', line_id, ':')" if "line_id" in lines.columns else "'in line:'"
-    complaint = f"concat_ws(' ', outcome, {place}, line)"
+    place = [name for name in ("line_id", "line_no", "file_path") if name in lines.columns]
+    complaint = f"concat_ws(' ', {', '.join(['outcome', repr('in line'), *place])}) || ': ' || line"
     checked = f"if(outcome IN ('entry', 'unmatched'), outcome, raise_error({complaint}))"
     return evaluate_once(rows, "outcome", checked)
 

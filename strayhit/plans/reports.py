@@ -15,10 +15,11 @@ from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions,
 from strayhit.sources.csv_files import CsvTable, read_csv_records
 from strayhit.sources.synthetic import DEFAULT_LINE_COUNT, synthetic_lines
 from strayhit.sources.tables import Table
-from strayhit.sources.text_files import read_log_files
-from strayhit.storage import checkpoint
+from strayhit.sources.text_files import number_lines, read_log_files
+from strayhit.storage import checkpoint_as_table
 
 FORMATS = {"parquet": Table, "csv": CsvTable}
+TRACE = ("file_path", "server_id", "line_no", "line", "ip", "datetime", "request")
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Report:
     ) -> "Report":
         """Analyse entries. They are stored so as to be parsed once, so pass only needed columns."""
         check_contamination(contamination)
-        stored = checkpoint(entries)
+        stored = checkpoint_as_table(entries)
         return cls(stored, Detection.of_rows(stored, FEATURES, contamination, settings))
 
     @property
@@ -86,10 +87,18 @@ def analyze_lines(
     settings: ForestSettings = DEFAULT_FOREST,
     options: ParseOptions = DEFAULT_PARSING,
 ) -> Report:
-    """Analyse a table of `line_id` and `line`, or a folder of log files."""
-    lines = source if isinstance(source, DataFrame) else read_log_files(spark, source)
-    entries = parse_lines(lines, options).select("line_id", "ip", *FEATURES)
-    return Report.of(entries, contamination, settings)
+    """Analyse a table of `line_id` and `line`, or a folder of plain or gzip log files.
+
+    Files have no ids, so their anomalies come with `file_path`, `line_no` and the `line` itself.
+    They are parsed twice for that, which costs less than storing every line.
+    """
+    if isinstance(source, DataFrame):
+        entries = parse_lines(source, options).select("line_id", "ip", *FEATURES)
+        return Report.of(entries, contamination, settings)
+    check_contamination(contamination)
+    entries = parse_lines(number_lines(read_log_files(spark, source)), options)
+    traced = entries.select(*TRACE, *FEATURES)
+    return Report(traced, Detection.of_rows(traced, FEATURES, contamination, settings))
 
 
 def analyze_csv(

@@ -8,37 +8,52 @@ from pyspark.sql.streaming import DataStreamReader
 
 from strayhit.filesystem import is_file
 from strayhit.sources.datasets import SCHEMAS
-from strayhit.sources.text_files import SERVER_OF_FILE, TEXT_OPTIONS
+from strayhit.sources.text_files import PLACE_OF_LINE, SERVER_OF_FILE, TEXT_OPTIONS, number_lines
 
-_BATCH_BYTES_PER_CORE = 2**30
+# A backlog is taken in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 64 * 2**30
 
 
-def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow a Parquet table of messages, taking at most `max_files` new files per batch."""
+def stream_messages(
+    spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Follow a Parquet table of messages. A batch takes `max_files` files, or else `max_bytes`."""
     if is_file(spark, path):
         # Spark follows only folders and patterns, so name the file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return _reader(spark, max_files).schema(SCHEMAS["log_messages"]).parquet(path)
+    return _reader(spark, max_files, max_bytes).schema(SCHEMAS["log_messages"]).parquet(path)
 
 
-def stream_log_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_log_files(
+    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Watch a folder for complete, new text files, and take each line as a message.
 
-    A line counts as received when its file was last changed. It has no `message_id`.
+    A line counts as received when its file was last changed. A stream cannot number its rows, so
+    lines get their `message_id` batch by batch, from `identify`.
     """
-    files = _reader(spark, max_files).schema("value STRING").options(**TEXT_OPTIONS).text(folder)
-    return files.selectExpr(
-        "bigint(NULL) AS message_id",
+    reader = _reader(spark, max_files, max_bytes).schema("value STRING").options(**TEXT_OPTIONS)
+    return reader.text(folder).selectExpr(
+        *PLACE_OF_LINE,
         "_metadata.file_modification_time AS received_at",
         f"{SERVER_OF_FILE} AS server_id",
         "binary(value) AS payload",
     )
 
 
-def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    """A reader that takes a backlog in bounded batches, so that a stop loses little work."""
+def identify(batch: DataFrame) -> DataFrame:
+    """Make sure that a whole batch of messages has `message_id`, `file_path` and `line_no`.
+
+    A line's id follows from its file and number alone, so it is the same after any restart. Other
+    messages keep their ids, and have no file.
+    """
+    if "message_id" in batch.columns:
+        return batch.selectExpr("*", "string(NULL) AS file_path", "bigint(NULL) AS line_no")
+    return number_lines(batch).selectExpr("*", "(xxhash64(file_path) >> 1) + line_no AS message_id")
+
+
+def _reader(spark: SparkSession, max_files: int | None, max_bytes: int) -> DataStreamReader:
     if max_files is not None:
         return spark.readStream.option("maxFilesPerTrigger", max_files)
-    cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes)

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from strayhit.functions.csv_cells import BYTE_ORDER_MARK
 from strayhit.functions.sql_text import over
-from strayhit.storage import observed
+from strayhit.operators.frames import aggregate
+from strayhit.operators.joins import lookup_join
+from strayhit.operators.ordering import with_running_count
+from strayhit.storage import Measured, measure, observed, pin_partitions
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+PLACE_OF_LINE = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS split")
 
+_SPLIT = ("file_path", "split")
 _SERVER_NAME = "substring_index(substring_index(_metadata.file_path, '/server_id=', -1), '/', 1)"
 # A cast that fails is slow, and here it would fail for every line of a file.
 SERVER_OF_FILE = (
@@ -17,16 +22,43 @@ SERVER_OF_FILE = (
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file below `folder` in one scan, as `line_id`, `server_id` and `line`.
+    """Read every file below `folder` in one scan: `file_path`, `split`, `server_id` and `line`.
 
-    A file's extension tells its compression. `server_id` comes from a folder `server_id=N` on
-    its path, and is null without one. `line_id` is unique, and the same whenever the same files
-    are read with the same split size.
+    A file's extension tells its compression, and `split` is the byte at which the piece of it that
+    holds the line was cut. `server_id` comes from a folder `server_id=N` on its path, and is null
+    without one. Filters on it or on `file_path` skip the other files unread.
     """
     files = spark.read.options(**TEXT_OPTIONS).text(folder)
-    return files.selectExpr(f"{SERVER_OF_FILE} AS server_id", "value AS line").selectExpr(
-        "monotonically_increasing_id() AS line_id", "*"
-    )
+    return files.selectExpr(*PLACE_OF_LINE, f"{SERVER_OF_FILE} AS server_id", "value AS line")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace `split` by `line_no`, which counts all of a file's lines from 1.
+
+    `lines` are whole files, straight from their scan. They are neither stored nor shuffled: a first
+    pass counts the lines of each split. The numbers do not depend on how files are split.
+    """
+    scanned = in_read_order(lines)
+    return with_line_numbers(scanned, line_offsets(scanned))
+
+
+def in_read_order(lines: DataFrame) -> DataFrame:
+    """Add `read_order`, which rises by one within a split and is the same in every pass."""
+    return pin_partitions(lines.withColumn("read_order", F.monotonically_increasing_id()))
+
+
+def line_offsets(scanned: DataFrame) -> Measured:
+    """For each split, the `line_offset` that turns `read_order` into a line number."""
+    splits = measure(aggregate(scanned, _SPLIT, "count(*) AS n", "min(read_order) AS first"))
+    counted = with_running_count(splits, ["file_path"], ["split"])
+    return splits.derive(counted.selectExpr(*_SPLIT, "n_before + 1 - first AS line_offset"))
+
+
+def with_line_numbers(scanned: DataFrame, offsets: Measured) -> DataFrame:
+    """Replace `split` and `read_order` by `line_no`, in any of the rows that were counted."""
+    numbered = lookup_join(scanned, offsets, _SPLIT)
+    others = "* EXCEPT (split, read_order, line_offset)"
+    return numbered.selectExpr(others, "read_order + line_offset AS line_no")
 
 
 def append_log_files(lines: DataFrame, folder: str, compression: str = "none") -> None:
