@@ -1,6 +1,7 @@
 """CSV log exports, given as raw records: `record_id`, `file_name` and `csv_text`.
 
-The record with a file's lowest id is its header, and each file is read by its own header.
+The record with a file's lowest id is its header, and each file is read by its own header. A
+source that already knows the headers can say so in a column `is_header`, which saves two passes.
 """
 
 from pyspark.sql import DataFrame
@@ -103,12 +104,14 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
 def _headers(records: DataFrame) -> DataFrame:
     """One row per file: its `header_id`, its column `names` and their number as `width`."""
-    first = aggregate(
-        records,
-        ["file_name"],
-        "min(record_id) AS header_id",
-        f"{csv_cells.without_byte_order_mark('min_by(csv_text, record_id)')} AS header",
-    )
+    if "is_header" in records.columns:
+        headers = records.where("is_header")
+    else:
+        # Taking the text along in the aggregate would make Spark sort all records.
+        lowest = measure(aggregate(records, ["file_name"], "min(record_id) AS record_id"))
+        headers = lookup_join(records, lowest, ["file_name", "record_id"], "left_semi")
+    header = f"{csv_cells.without_byte_order_mark('csv_text')} AS header"
+    first = headers.selectExpr("file_name", "record_id AS header_id", header)
     names = f"transform({csv_cells.raw_cells('header')}, raw -> {csv_cells.cell_value('raw')})"
     named = first.selectExpr("file_name", "header_id", f"{names} AS names")
     return named.selectExpr("*", "array_size(names) AS width")

@@ -6,18 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from strayhit.functions.csv_cells import CELL, QUOTED_TEXT
-from strayhit.operators.frames import aggregate
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
-from strayhit.operators.ordering import look_back, with_running_count
+from strayhit.operators.ordering import look_back
+from strayhit.sources import text_files
 from strayhit.sources.tables import Table
-from strayhit.sources.text_files import TEXT_OPTIONS
-from strayhit.storage import Measured, checkpoint, measure
+from strayhit.storage import Measured, checkpoint, measure, scratch_tables
 
-MAX_RECORD_LINES = 10_000
+_LINE = ["file_path", "line_no"]
+_LINES_PER_STEP = 4_096
 
-_HAS_ODD_QUOTES = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
-_OPENS_QUOTE = rf"""text RLIKE r'^(?:{CELL},)*+"{QUOTED_TEXT}\z'"""
-_CLOSES_QUOTE = rf"""text RLIKE r'^{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'"""
+# Well-formed lines that leave a quoted cell open, that lie within one, and that end its record.
+_OPENS = rf"""line RLIKE r'^(?:{CELL},)*+"{QUOTED_TEXT}\z'"""
+_CONTINUES = rf"""line RLIKE r'^{QUOTED_TEXT}(?:",(?:{CELL},)*+"{QUOTED_TEXT})?\z'"""
+_CLOSES = rf"""line RLIKE r'^{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'"""
 
 # Keeps every text exactly: doubled quotes, outer spaces and line breaks inside cells.
 _EXACT_CSV = {
@@ -37,77 +39,111 @@ class CsvTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         rows.selectExpr(*self.columns).write.mode("overwrite").options(**_EXACT_CSV).csv(self.path)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def read_folders(self, folders: list[str]) -> DataFrame:
         # By default Spark also reads a quoted empty cell as null, as that equals its null marker.
         marker = uuid.uuid4().hex
         return self.spark.read.options(**_EXACT_CSV).csv(folders, self.schema, nullValue=marker)
 
 
-def read_csv_records(
-    spark: SparkSession, folder: str, max_record_lines: int = MAX_RECORD_LINES
-) -> DataFrame:
-    """Read every file below `folder` as raw records: `record_id`, `file_name` and `csv_text`.
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file below `folder` as `record_id`, `file_name`, `csv_text` and `is_header`.
 
-    Spark's CSV reader applies one header to all files, and reads a file in one task if cells
-    may hold line feeds. Here files are split like any text, and the few lines that belong
-    together are joined afterwards. A quote that is not closed properly within `max_record_lines`
-    lines counts as a cut record, and the lines after it stay records of their own.
+    `record_id` is the number of the record's first line in its file.
+
+    Spark's CSV reader applies one header to all files, and reads a file in one task if cells may
+    hold line feeds. Here files are split like any text, and lines are joined by their content
+    alone, however many they are: if together they are one correctly quoted record, as wide as the
+    header. Any other line is a record of its own, so a cut record or a stray quote costs only
+    itself. Of the text, only headers and joined records are stored.
     """
-    lines = _numbered_lines(spark, folder)
-    unbalanced = measure(lines.where(_HAS_ODD_QUOTES))
-    records = lines.selectExpr("line_no AS record_id", "file_name", "text")
-    if unbalanced.n_rows:
-        members = measure(_multi_line_records(unbalanced, max_record_lines))
-        lines = lookup_join(lines, members, ["line_no"], "left")
-        joined = aggregate(
-            lines.where("record_id IS NOT NULL"),
-            ["record_id", "file_name"],
-            "array_join(sort_array(collect_list(struct(line_no, text))).text, char(10)) AS text",
-        )
-        single = lines.where("record_id IS NULL")
-        records = checkpoint(joined).union(single.select("line_no", "file_name", "text"))
-    without_ending = "if(endswith(text, char(13)), left(text, length(text) - 1), text)"
-    return records.selectExpr("record_id", "file_name", f"{without_ending} AS csv_text")
-
-
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines, with a `line_no` that runs through the files without gaps."""
-    files = spark.read.options(**TEXT_OPTIONS).text(folder)
-    split = ["file_name", "split_start"]
-    lines = checkpoint(
-        files.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "value AS text",
-            "monotonically_increasing_id() AS read_order",
-        )
-    )
-    splits = measure(aggregate(lines, split, "count(*) AS n", "min(read_order) AS first_read"))
-    starts = splits.derive(with_running_count(splits, [], split))
-    return lookup_join(lines, starts, split).selectExpr(
-        "n_before + read_order - first_read AS line_no", "file_name", "text"
+    scanned = text_files.in_read_order(text_files.read_log_files(spark, folder).drop("server_id"))
+    with scratch_tables(spark) as store:
+        marks = store(_quote_marks(scanned))
+        offsets = text_files.line_offsets(marks)
+        members = measure(_gathered_lines(text_files.with_line_numbers(marks, offsets)))
+
+    lines = text_files.with_line_numbers(scanned, offsets)
+    gathered = aggregate(
+        lookup_join(lines, members, _LINE),
+        ["first AS line_no", "file_path"],
+        "array_join(sort_array(collect_list(struct(line_no, line))).line, char(10)) AS line",
     )
+    without_ending = "if(endswith(line, char(13)), left(line, length(line) - 1), line)"
+    record = ("line_no AS record_id", "file_path AS file_name", f"{without_ending} AS csv_text")
+    single = lookup_join(lines, members, _LINE, "left_anti").selectExpr(*record, "false")
+    return checkpoint(gathered).selectExpr(*record, "line_no = 1 AS is_header").union(single)
 
 
-def _multi_line_records(unbalanced: Measured, max_record_lines: int) -> DataFrame:
-    """Pair up the lines with an odd number of quotes; return `record_id` for each `line_no`."""
-    marks = unbalanced.frame.selectExpr(
-        "line_no", "file_name", f"{_OPENS_QUOTE} AS opens", f"{_CLOSES_QUOTE} AS closes"
-    )
-    marks = look_back(
-        marks,
-        unbalanced.n_rows,
-        ["line_no"],
-        sums={"place": "1"},
-        latest={"previous": "struct(line_no, file_name, opens)"},
+def _quote_marks(lines: DataFrame) -> DataFrame:
+    """What each line could be, and its separators if it starts outside or inside a quoted cell."""
+
+    def count(text: str, sign: str) -> str:
+        return f"(octet_length({text}) - octet_length(replace({text}, '{sign}')))"
+
+    def separators(text: str) -> str:
+        return count(f"""regexp_replace({text}, '"[^"]*+"?', '')""", ",")
+
+    quotes = with_columns(lines, n_quotes=count("line", '"'))
+    roles = quotes.selectExpr(
+        "*",
+        "n_quotes % 2 = 1 AS is_odd",
+        f"is_odd AND {_OPENS} AS opens",
+        f"is_odd AND {_CLOSES} AS closes",
+        f"n_quotes = 0 OR NOT is_odd AND {_CONTINUES} AS continues",
     )
-    may_close = (
-        "coalesce(closes AND previous.opens AND previous.file_name = file_name"
-        f" AND line_no - previous.line_no < {max_record_lines}, false)"
+    return with_columns(
+        roles,
+        outside=f"if(opens OR split = 0, {separators('line')}, 0)",
+        inside=f"if(closes OR continues AND n_quotes > 0, {separators('char(34) || line')}, 0)",
+    ).drop("line", "n_quotes")
+
+
+def _gathered_lines(marks: DataFrame) -> DataFrame:
+    """The lines of headers and of records with several lines, each with its record's `first`."""
+    first_lines = marks.where("line_no = 1")
+    gathered = first_lines.selectExpr(*_LINE, "line_no AS first")
+    odd = measure(marks.where("is_odd").select(*_LINE, "opens", "closes"))
+    if not odd.n_rows:
+        return gathered
+
+    # A record of several lines runs from one line with an odd number of quotes to the next.
+    previous = {"previous": "struct(file_path, line_no, opens)"}
+    ends = look_back(odd.frame, odd.n_rows, _LINE, {"place": "1"}, previous).selectExpr(
+        "file_path",
+        "place",
+        "previous.line_no AS first",
+        "line_no AS last",
+        "closes AND previous.opens AND previous.file_path = file_path AS is_pair",
     )
+    fitting = _well_formed(ends.where("is_pair"), marks, first_lines)
+    ends = lookup_join(ends, fitting, ["place"], "left")
+
     # Some lines could both close a record and open one. In a row of them, the two alternate.
-    row_start = {"row_start": f"if({may_close}, NULL, place)"}
-    closers = look_back(marks, unbalanced.n_rows, ["line_no"], latest=row_start, keep=may_close)
-    return closers.where("(place - row_start) % 2 = 1").selectExpr(
-        "previous.line_no AS record_id", "explode(sequence(previous.line_no, line_no)) AS line_no"
+    row_start = {"row_start": "if(fits, NULL, place)"}
+    records = look_back(ends, odd.n_rows, ["place"], latest=row_start, keep="fits")
+    spanned = _lines_of(records.where("(place - row_start) % 2 = 1")).where("line_no > 1")
+    return gathered.union(spanned.select(*gathered.columns))
+
+
+def _well_formed(spans: DataFrame, marks: DataFrame, first_lines: DataFrame) -> Measured:
+    """The `place` of the spans that are quoted correctly throughout and have the header's width."""
+    judged = aggregate(
+        lookup_join(marks, measure(_lines_of(spans)), _LINE),
+        ["file_path", "place", "first"],
+        "bool_and(is_odd OR continues) AS is_unbroken",
+        "sum(if(line_no = first, outside, inside)) AS separators",
+    )
+    unbroken = checkpoint(judged.where("is_unbroken"))
+    headers = first_lines.selectExpr("file_path", "false AS is_span", "outside AS separators").union(
+        unbroken.where("first = 1").selectExpr("file_path", "true", "separators")
     )
+    widths = measure(aggregate(headers, ["file_path"], "max_by(separators, is_span) AS separators"))
+    fitting = lookup_join(unbroken, widths, ["file_path", "separators"])
+    return measure(fitting.selectExpr("place", "true AS fits"))
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    """A row for each line of each span, counted in two steps so that no array grows large."""
+    steps = with_columns(spans, step=f"explode(sequence(first, last, {_LINES_PER_STEP}))")
+    line_no = f"explode(sequence(step, least(step + {_LINES_PER_STEP - 1}, last))) AS line_no"
+    return steps.selectExpr("file_path", line_no, "place", "first")

@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from strayhit.plans.loading import load_csv
+from strayhit.plans.reports import analyze_lines
 from strayhit.sources.csv_files import CsvTable, read_csv_records
 from strayhit.sources.synthetic import synthetic_lines
-from strayhit.sources.text_files import append_log_files, read_log_files
+from strayhit.sources.text_files import append_log_files, number_lines, read_log_files
 from tests.support import brute_force
 from tests.support.made_up import ODD_LINES, TIME, line, quoted
 
@@ -17,12 +18,6 @@ ODD_TEXTS = [" a ", "a,b", '"', 'a"b', "\\", '\\"', "#", "\x00", "é\t"]
 ODD_TEXTS += ["a\nb", "a\r\nb", "a\r", "\n"]
 
 
-@pytest.fixture
-def tiny_splits(configure):
-    """Cuts files into many splits, in the middle of lines and records."""
-    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
-
-
 def test_lines_come_back_exactly_from_plain_and_gzip_files(spark, tmp_path):
     rows = [(server, text) for server in (7, -1, None) for text in ODD_LINES]
     rows += [(8, "\ufeff"), (8, "\ufeff\ufeffx")]
@@ -30,15 +25,44 @@ def test_lines_come_back_exactly_from_plain_and_gzip_files(spark, tmp_path):
     append_log_files(lines, str(tmp_path))
     append_log_files(lines, str(tmp_path), compression="gzip")
 
-    scanned = read_log_files(spark, str(tmp_path)).collect()
+    scanned = number_lines(read_log_files(spark, str(tmp_path))).collect()
     pieces = [(s, piece) for s, text in rows if text is not None for piece in text.split("\n")]
     assert Counter((row.server_id, row.line) for row in scanned) == Counter(pieces * 2)
-    assert len({row.line_id for row in scanned}) == len(scanned)
+    assert len({(row.file_path, row.line_no) for row in scanned}) == len(scanned)
 
 
-def records_by_file(spark, folder, **options):
+@pytest.mark.usefixtures("tiny_splits", "any_size")
+def test_line_numbers_depend_on_neither_splits_nor_compression(spark, tmp_path, configure):
+    texts = ["x" * (n * 7 % 300 // 9) + "\r" * (n % 2) for n in range(200)]
+    content = ("\ufeff" + "\n".join(texts)).encode()
+    (tmp_path / "a.log").write_bytes(content)
+    (tmp_path / "b.log.gz").write_bytes(gzip.compress(content))
+    numbered = number_lines(read_log_files(spark, str(tmp_path)))
+    configure({"spark.sql.files.maxPartitionBytes": "333"})
+    assert sorted(numbered.select("line_no", "line").collect()) == sorted([*enumerate(texts, 1)] * 2)
+
+
+def test_asking_for_one_server_reads_only_its_files(spark, tmp_path):
+    # The other server's file is corrupted on purpose, so reading it would fail.
+    for name in ("server_id=1/a.log", "server_id=2/a.log.gz"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("not compressed")
+    own = read_log_files(spark, str(tmp_path)).where("server_id = 1")
+    assert number_lines(own).select("line_no", "line").collect() == [(1, "not compressed")]
+
+
+def test_anomalies_of_a_folder_lead_back_to_their_lines(spark, tmp_path):
+    odd_one = line(status=500) + " trailing\r"
+    (tmp_path / "a.log").write_text("\n".join([line()] * 150))
+    (tmp_path / "b.log.gz").write_bytes(gzip.compress(f"junk\n\n{odd_one}\n{line()}\n".encode()))
+    (anomaly,) = analyze_lines(spark, str(tmp_path)).anomalies.collect()
+    assert anomaly.file_path.endswith("/b.log.gz")
+    assert (anomaly.line_no, anomaly.line) == (3, odd_one)
+
+
+def records_by_file(spark, folder):
     files = {}
-    for row in read_csv_records(spark, str(folder), **options).orderBy("record_id").collect():
+    for row in read_csv_records(spark, str(folder)).orderBy("record_id").collect():
         files.setdefault(row.file_name.rpartition("/")[2], []).append(row.csv_text)
     return files
 
@@ -47,17 +71,34 @@ def records_by_file(spark, folder, **options):
 def test_records_with_line_feeds_are_rejoined_across_splits(spark, tmp_path):
     cells = [*ODD_TEXTS, "\n\n", ',\n"', "x" * 300 + "\n" + "y" * 300]
     records = ["a,b", *(f"{quoted(a)},{quoted(b)}" for a in cells for b in ("\n", "", ",\n"))]
-    records += ["", 'stray"quote,1', "2,3", '4,"cut', "5,6", '"7","8\n"', *[quoted("\n")] * 3]
+    records += ["", 'stray"quote,1', "2,3", '4,"cut', "5,6", '"7","8\n"']
+    narrow = ["a", *[quoted("\n")] * 3]
+    (tmp_path / "narrow.csv").write_bytes("\n".join(narrow).encode())
     (tmp_path / "unix.csv").write_bytes("\n".join(records).encode())
     (tmp_path / "dos.csv.gz").write_bytes(gzip.compress("\r\n".join([*records, ""]).encode()))
-    assert records_by_file(spark, tmp_path) == {"unix.csv": records, "dos.csv.gz": records}
+    expected = {"unix.csv": records, "dos.csv.gz": records, "narrow.csv": narrow}
+    assert records_by_file(spark, tmp_path) == expected
 
 
-def test_an_open_quote_reaches_neither_the_next_file_nor_a_distant_line(spark, tmp_path):
-    files = {"a.csv": ["h", '"open', "1", "2", 'far"', '"open'], "b.csv": ['h"', "3"]}
+@pytest.mark.parametrize("split_bytes", [5_000, 2**27])
+def test_records_end_by_their_content_and_never_by_their_length(
+    spark, tmp_path, configure, split_bytes
+):
+    bare, in_quotes = ["1,2,3"] * 5_000, ['1,"2",3'] * 5_000
+    long_cell = quoted("\n".join(["", "1,2,3", 'a "b"', "é"] * 5_000))
+    # All but the first file are corrupted on purpose.
+    files = {
+        "long cell": ["a,b,c", f"1,{long_cell},{long_cell}", "4,5,6"],
+        "too narrow": ["a,b,c", '1,"cut', *bare, '4,5,6"', '7,"8\n",9'],
+        "quotes between": ["a,b,c", '1,2,"cut', *in_quotes, '4,5,6"'],
+        "header of two lines": ['"a\n",b,c', '1,"x', 'y"', '1,"x\ny",3', '1,2,"cut'],
+        "header ends in a quote": ['a,b,c"', "3"],
+    }
+    files = {name.replace(" ", "-"): records for name, records in files.items()}
     for name, records in files.items():
-        (tmp_path / name).write_text("\n".join(records))
-    assert records_by_file(spark, tmp_path, max_record_lines=3) == files
+        (tmp_path / name).write_bytes("\n".join(records).encode())
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    assert records_by_file(spark, tmp_path) == files
 
 
 def test_each_file_of_a_folder_is_loaded_by_its_own_header(spark, tmp_path):
