@@ -1,19 +1,24 @@
 """A stored table with the current version of every exported request."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from strayhit.functions.sql_text import count_below, long_array
 from strayhit.operators.exports import latest_versions
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.parsing import classify_fields
-from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
+from strayhit.sources.tables import BatchTable
+from strayhit.sources.versioned import VersionedTable
+from strayhit.storage import measure, scratch_tables
 
-# Neighbouring ids share a bucket, so a run of recent requests rewrites few buckets, while the
-# number of buckets stays fixed however the ids are spread.
-IDS_PER_RANGE = 2**22
-BUCKETS = 251
+ROWS_PER_RANGE = 2_000_000
 
+_HIGHEST_ID = 2**63 - 1
+_IS_USABLE = "outcome = 'entry'"
 _REQUEST_SCHEMA = (
     "request_id BIGINT, exported_at TIMESTAMP, ip STRING, datetime TIMESTAMP, "
-    "local_time TIMESTAMP_NTZ, request STRING, status BIGINT, bucket INT"
+    "local_time TIMESTAMP_NTZ, request STRING, status BIGINT"
 )
 _QUARANTINE_SCHEMA = (
     "request_id BIGINT, exported_at TIMESTAMP, ip STRING, raw_datetime STRING, "
@@ -22,32 +27,51 @@ _QUARANTINE_SCHEMA = (
 
 
 class RequestTable:
-    """Inserts new requests and updates known ones, rewriting only the buckets that they touch."""
+    """Inserts new requests and updates known ones, rewriting only the id ranges that they touch.
+
+    A range is named by its highest possible id, and is split when it outgrows `rows_per_range`.
+    The number of ranges thus follows the number of rows, whether ids are dense or scattered. Each
+    range keeps its previous version for running readers, and no older one.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rows_per_range: int = ROWS_PER_RANGE):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
-        self._requests = MergedTable(
-            journal=PartitionedTable(spark, f"{folder}/journal", _REQUEST_SCHEMA, ("bucket",)),
-            current=PartitionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, ("bucket",)),
-            combine=_winners,
-        )
+        self._requests = VersionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, slots=2)
+        self._rows_per_range = rows_per_range
 
     def upsert(self, records: DataFrame, run_id: int) -> None:
         """Merge one run of raw export records; those with a bad time or status are quarantined.
 
         Give each run its own `run_id`, and the same one when repeating it after a stop.
         """
+        ends = {*self._requests.version().parts, _HIGHEST_ID}
         records = records.selectExpr("*", "datetime AS raw_datetime", "status AS raw_status")
-        rows = classify_fields(records)
-        self.quarantine.batch(run_id).overwrite(rows.where("outcome <> 'entry'"))
-        bucket = f"int(pmod(request_id DIV {IDS_PER_RANGE}, {BUCKETS})) AS bucket"
-        self._requests.merge(_winners(rows.where("outcome = 'entry'").selectExpr("*", bucket)))
+        touched = f"collect_set(if({_IS_USABLE}, part, NULL)) AS ranges"
+        with scratch_tables(records.sparkSession) as store:
+            run = measure(_in_ranges(classify_fields(records), ends), touched, store=store)
+            self.quarantine.batch(run_id).overwrite(run.frame.where(f"NOT {_IS_USABLE}"))
+            if ranges := run.metrics["ranges"]:
+                stored = self._requests.read(ranges)
+                versions = stored.union(run.frame.where(_IS_USABLE).select(*stored.columns))
+                winners = _in_ranges(latest_versions(versions), ends | self._new_ends(versions))
+                self._requests.commit(winners, ranges)
 
     def read(self) -> DataFrame:
         """Read the current row of every request."""
-        return self._requests.current.read().drop("bucket")
+        return self._requests.read().drop("part")
+
+    def _new_ends(self, versions: DataFrame) -> set[int]:
+        """Where to cut the ranges that have grown too large into half-full ones."""
+        sizes = aggregate(versions, ["part"], "approx_count_distinct(request_id) AS n")
+        large = dict(sizes.where(f"n > {self._rows_per_range}").collect())
+        if not large:
+            return set()
+        n_ranges = 2 * sum(large.values()) // self._rows_per_range
+        shares = ", ".join(f"{step / n_ranges}D" for step in range(1, n_ranges))
+        cuts = f"percentile_approx(request_id, array({shares}), {20 * n_ranges})"
+        return set(aggregate(versions.where(versions.part.isin(*large)), [], cuts).first()[0])
 
 
-def _winners(versions: DataFrame) -> DataFrame:
-    """The winning versions, in ranges that give each task one or two buckets to write."""
-    return latest_versions(versions, "bucket").repartitionByRange("bucket", "request_id")
+def _in_ranges(requests: DataFrame, ends: Collection[int]) -> DataFrame:
+    listed = long_array(sorted(ends))
+    return with_columns(requests, part=f"{listed}[{count_below(listed, len(ends), 'request_id')}]")

@@ -1,7 +1,8 @@
 """Batch jobs that write tables can be rerun, regrouped and interrupted."""
 
+from collections import Counter
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from strayhit.sources.datasets import SCHEMAS, read_table
 from strayhit.sources.tables import PartitionedTable, Table
 from tests.support.brute_force import entries_of, flagged
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.made_up import line
+from tests.support.made_up import TIME, line
 
 
 @contextmanager
@@ -108,6 +109,36 @@ def test_upserts_survive_older_exports_repeats_and_stops(spark, tmp_path, monkey
     assert table.quarantine.read().count() == records.count() - n_usable
 
 
+@pytest.mark.parametrize("step", [1, 251 * 2**22, 2**53])
+def test_an_upsert_rewrites_only_the_range_it_touches(spark, tmp_path, step):
+    def exports(numbers, status):
+        rows = [(n * step, datetime(2024, 4, 1), "a", TIME, "b", str(status)) for n in numbers]
+        return spark.createDataFrame(rows, SCHEMAS["request_records"])
+
+    table = RequestTable(spark, str(tmp_path), rows_per_range=100)
+    table.upsert(exports(range(-200, 200), 200), run_id=1)
+    table.upsert(exports(range(200, 400), 200), run_id=2)
+    before = set(table.read().inputFiles())
+    for status in (301, 302, 303):
+        table.upsert(exports([399, 400], status), run_id=status)
+    assert len(before) > 8 and len(before - set(table.read().inputFiles())) == 1
+    assert max(len(list(part.glob("slot=*"))) for part in tmp_path.glob("requests/parts/*")) == 2
+    assert Counter(row.status for row in table.read().collect()) == {200: 599, 303: 2}
+
+
+def test_an_upsert_reads_its_input_once(spark, tmp_path, awkward_dir):
+    records = read_table(spark, awkward_dir, "request_records")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    RequestTable(spark, str(tmp_path)).upsert(records.mapInArrow(counting, records.schema), 1)
+    assert n_read.value == records.count()
+
+
 def test_only_the_named_and_the_written_partitions_are_replaced(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), "part INT, text STRING", ("part",))
     table.replace(spark.createDataFrame([(1, "old"), (2, "old"), (3, "old")], table.schema))
