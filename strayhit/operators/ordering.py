@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayhit.functions.sql_text import over, over_earlier
+from strayhit.functions.sql_text import count_below, over, over_earlier
 from strayhit.functions.times import floor_to
 from strayhit.operators.frames import aggregate, shuffle_partitions, with_columns
 from strayhit.operators.joins import lookup_join
@@ -13,6 +13,8 @@ from strayhit.storage import Measured, checkpoint, measure
 
 MIN_ROWS_PER_RANGE = 40_000
 
+_SAMPLES_PER_RANGE = 64
+
 
 def look_back(
     rows: DataFrame,
@@ -36,8 +38,7 @@ def look_back(
     n_ranges = min(shuffle_partitions(rows), max(n_rows // MIN_ROWS_PER_RANGE, 1))
     in_range = over_earlier(["_range"], order_by)
     local = checkpoint(
-        rows.repartitionByRange(n_ranges, *map(F.expr, order_by))
-        .withColumn("_range", F.spark_partition_id())
+        _with_range(rows, n_rows, n_ranges, order_by)
         .repartitionById(n_ranges, "_range")
         .selectExpr(
             "*",
@@ -69,6 +70,24 @@ def look_back(
     )
 
 
+def _with_range(rows: DataFrame, n_rows: int, n_ranges: int, order_by: Sequence[str]) -> DataFrame:
+    """Number each row's `_range` from sampled bounds.
+
+    Spark's range partitioning would do the same, but a window on its partition ids shuffles again.
+    """
+    if n_ranges == 1:
+        return with_columns(rows, _range="explode(array(0))")
+    key = f"struct({', '.join(f'{value} AS _{i}' for i, value in enumerate(order_by))})"
+    n_samples = _SAMPLES_PER_RANGE * n_ranges
+    keys = rows.selectExpr(f"{key} AS key")
+    sample = keys.sample(min(n_samples / n_rows, 1.0), seed=0).limit(8 * n_samples)
+    cuts = f"transform(sequence(1, {n_ranges - 1}), i -> get(keys, int(i / {n_ranges} * size(keys))))"
+    ordered = aggregate(sample, [], "sort_array(collect_list(key)) AS keys")
+    listed = F.lit(ordered.selectExpr(f"to_json({cuts})").first()[0])
+    bounded = rows.withColumn("_bounds", F.from_json(listed, ordered.schema["keys"].dataType))
+    return with_columns(bounded, _range=count_below("_bounds", n_ranges - 1, key)).drop("_bounds")
+
+
 def with_running_count(counts: Measured, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add `n_before`, the sum of `n` over a group's earlier rows, and the group's `n_total`."""
     if counts.is_small:

@@ -34,7 +34,9 @@ def sweep_contamination(
     """
     cutoffs = detection.cutoffs([level / 1000 for level in per_mille])
     lowest = double_literal(min(cutoffs.values(), default=None))
-    candidates = detection.score(entries).where(f"score > {lowest}")
+    # Salting cannot part equal rows, and a busy address has a great many of them.
+    visits = entries.select("ip", *detection.features).distinct()
+    candidates = detection.score(visits).where(f"score > {lowest}")
     clients = aggregate(candidates, ["ip"], "max(score) AS score")
     scores = detection.scores.frame.selectExpr("score", "n", "false AS is_client").union(
         clients.selectExpr("score", "0L", "true")
@@ -167,28 +169,35 @@ def group_incidents(anomalies: DataFrame, gap: int = INCIDENT_GAP_SECONDS) -> Da
 
 
 def surrounding_activity(
-    detection: Detection, entries: DataFrame, seconds: int = CONTEXT_SECONDS
+    detection: Detection,
+    entries: DataFrame,
+    seconds: int = CONTEXT_SECONDS,
+    carry: Sequence[str] = ("request",),
 ) -> DataFrame:
     """For each flagged entry, count what its address did in the `seconds` before and after it.
 
     Joining anomalies to their neighbours would be quadratic in a flood. Instead each anomaly
     puts a marker at either end of its window into the ordered entries, and the answers are
-    differences of running counts.
+    differences of running counts. Only the entries of addresses with an anomaly are shuffled, and
+    only once. `entries` is read several times, so pass a stored table. The flagged entries
+    keep their columns `carry`.
     """
+    addresses = measure(detection.anomalies(entries).select("ip").distinct())
+    theirs = lookup_join(entries, addresses, ["ip"], "left_semi")
     opening, entry, closing = -1, 0, 1
     sides = f"if({IS_FLAGGED}, array({opening}, {entry}, {closing}), array({entry}))"
-    points = with_columns(detection.label(entries), side=f"explode({sides})").selectExpr(
+    points = with_columns(detection.label(theirs), side=f"explode({sides})").selectExpr(
         "ip",
         f"unix_seconds(datetime) + side * {seconds} AS second",
         "side",
         "line_id",
         f"{IS_FLAGGED} AS flagged",
         f"int(side = {entry} AND {IS_ERROR}) AS error",
-        f"if(side = {entry} AND {IS_FLAGGED}, request, NULL) AS request",
+        *(f"if(side = {entry} AND {IS_FLAGGED}, {name}, NULL) AS {name}" for name in carry),
     )
     running = look_back(
-        checkpoint(points),
-        detection.n_rows,
+        points,
+        theirs.count(),
         ["ip", "second", "side", "line_id"],
         sums={"entries": f"int(side = {entry})", "errors": "error"},
         latest={"previous": f"if(side = {entry}, struct(ip, line_id), NULL)"},
@@ -202,7 +211,7 @@ def surrounding_activity(
         running,
         ["line_id", "ip"],
         f"timestamp_seconds({at(entry, 'second')}) AS datetime",
-        "max(request) AS request",
+        *(f"max({name}) AS {name}" for name in carry),
         f"{at(entry, 'entries')} - {at(opening, 'entries')} AS n_before",
         f"{at(closing, 'entries')} - {at(entry, 'entries')} - 1 AS n_after",
         f"{at(closing, 'errors')} - {at(opening, 'errors')} - max(error) AS n_errors",

@@ -2,8 +2,11 @@
 
 import pytest
 
-from strayhit.operators.triage import daily_review_list
+from strayhit.operators import ordering
+from strayhit.operators.csv_logs import _headers
+from strayhit.operators.triage import daily_review_list, surrounding_activity
 from strayhit.queries import detection, ingest, inputs, traffic
+from tests.support.made_up import BUSY_CLIENT
 
 SLOW_OPERATORS = ("Python", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -53,3 +56,23 @@ def test_the_review_list_is_cut_before_the_shuffle(plan_of):
 
     plan = plan_of(review_list)
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 20, Partial")
+
+
+def test_context_shuffles_only_flagged_clients_once_and_splits_a_busy_one(
+    spark, awkward_dir, monkeypatch
+):
+    ordered = []
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: ordered.append(rows) or rows)
+    report = inputs.history_report(spark, awkward_dir, "line_id", "ip", "datetime")
+    surrounding_activity(report.detection, report.entries, carry=())
+
+    (points,) = ordered
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange") == 1 and plan.index("- Exchange") < plan.index("LeftSemi")
+    assert points.where(f"ip = '{BUSY_CLIENT}'").select("_range").distinct().count() > 1
+
+
+def test_csv_headers_are_found_without_sorting_the_records(plan_of):
+    plan = plan_of(lambda spark, data_dir: _headers(inputs.csv_records(spark, data_dir)))
+    assert "Sort" not in plan
