@@ -22,6 +22,8 @@ from strayhit.storage import checkpoint
 
 OUTLIER_DEVIATIONS = 3
 
+_N_SUMS = 6
+
 
 def exact_sums(value: str, weight: str = "1") -> str:
     """An aggregate with what `Moments.of_sums` needs. Halving the value keeps squares in range."""
@@ -32,6 +34,11 @@ def exact_sums(value: str, weight: str = "1") -> str:
     return f"array({', '.join(sums)})"
 
 
+def merged_sums(sums: str) -> str:
+    """An aggregate that adds up results of `exact_sums`."""
+    return f"array({', '.join(f'sum({sums}[{place}])' for place in range(_N_SUMS))})"
+
+
 @dataclass(frozen=True)
 class Moments:
     """The number, sum and sum of squares of some integers."""

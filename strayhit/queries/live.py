@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from strayhit.queries.inputs import history
 from strayhit.sources.datasets import read_table, table_path
 from strayhit.sources.streams import stream_messages
-from strayhit.storage import new_work_folder
+from strayhit.storage import new_output_folder
 from strayhit.streaming.bursts import ErrorBursts
 from strayhit.streaming.ingest import MessageDecoder, RequestIngest
 from strayhit.streaming.job import StreamJob
 from strayhit.streaming.monitors import AlertMonitor, NoveltyMonitor, ServerLabeller
 from strayhit.streaming.notifications import AlertThrottle
 from strayhit.streaming.refit import DailyRefitMonitor
-from strayhit.streaming.replay import REPLAY_INTERVAL, Replay
-from strayhit.streaming.retraining import RetrainingMonitor
 from strayhit.streaming.retransmits import RetransmitFilter
 from strayhit.streaming.statistics import AlertRate, ChartCounts, FeatureStats, StatusWindows
 
@@ -86,21 +84,8 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, AlertThrottle, history(spark, data_dir))
 
 
-def stream_background_retrain(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
-    """Every live request as labelled by a monitor that takes up new detectors while it runs.
-
-    The messages are played back in `steps`, and the refit on each serves the next.
-    """
-    past = history(spark, data_dir, "log_date")
-    monitor = RetrainingMonitor(spark, new_work_folder(spark, "retraining"), past)
-    replay = Replay(spark, new_work_folder(spark, "replay"))
-    with monitor.running(replay.stream, REPLAY_INTERVAL, REPLAY_INTERVAL) as queries:
-        replay.play(read_table(spark, data_dir, "log_messages"), queries, steps)
-    return monitor.read()
-
-
 def _catch_up(
     spark: SparkSession, data_dir: str, job: type[StreamJob], *inputs: DataFrame
 ) -> DataFrame:
     messages = stream_messages(spark, table_path(data_dir, "log_messages"))
-    return job(spark, new_work_folder(spark, job.__name__), *inputs).catch_up(messages)
+    return job(spark, new_output_folder(spark, job.__name__), *inputs).catch_up(messages)

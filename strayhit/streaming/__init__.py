@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live messages.
 
-No job drops a message for being late, and none needs the messages in order. Spark's state store
-holds only aggregates whose keys do not grow with time. Whatever is keyed by time is kept in tables
-instead, where a batch touches only the days that concern it and nothing has to expire.
+No job drops a message for being late, and none needs the messages in order. What a job remembers
+is kept in tables rather than in Spark's state store: there a batch touches only the days that
+concern it, nothing has to expire, and results can be read while the job runs.
 """

@@ -1,32 +1,35 @@
 """Rapid runs of failed requests from one address, such as probes and password guessing."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from strayhit.functions.sql_text import date_list, over_earlier
+from strayhit.functions.sql_text import over, over_earlier
 from strayhit.functions.text import IS_ERROR
-from strayhit.functions.times import utc_date
-from strayhit.operators.frames import aggregate, count_by
+from strayhit.functions.times import floor_to, utc_day_number
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
-from strayhit.operators.ordering import with_session_start
-from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
+from strayhit.sources.tables import BatchTable
+from strayhit.sources.versioned import VersionedTable
 from strayhit.storage import measure
 from strayhit.streaming.job import StreamJob
 
 BURST_GAP_SECONDS = 60
 BURST_MIN_ERRORS = 5
 
+_RUN = ("min(first) AS first", "max(last) AS last", "sum(n) AS n")
+
 
 @dataclass(kw_only=True)
 class ErrorBursts(StreamJob):
     """Finds runs of at least `min_errors` failures, each within `gap` logged seconds of the last.
 
-    Failures are journalled by day, so open runs survive a restart and a late failure can still
-    extend or join old runs. Each batch publishes the bursts that it has started or changed.
-    Bursts only grow, so a published one is out of date exactly if another contains it.
+    Runs are stored as summaries (first second, last second, count) that are cut at midnight. A
+    batch merges into the summaries of its own addresses and days, so open runs survive a restart, a
+    late failure can join two old runs, and a run that lasts for months costs a batch no more than
+    a new one. Digests of the requests are only appended. Reading joins the days and counts those.
     """
 
     gap: int = BURST_GAP_SECONDS
@@ -35,74 +38,65 @@ class ErrorBursts(StreamJob):
     DEFAULT_INTERVAL = "5 minutes"
 
     @property
-    def _failures(self) -> PartitionedTable:
-        schema = "ip STRING, datetime TIMESTAMP, request STRING, n BIGINT"
-        return self._daily_journal("failures", schema)
+    def _runs(self) -> VersionedTable:
+        schema = "ip STRING, first BIGINT, last BIGINT, n BIGINT"
+        return VersionedTable(self.spark, f"{self.folder}/runs", schema)
+
+    @property
+    def _digests(self) -> BatchTable:
+        schema = "ip STRING, tick BIGINT, digest BINARY"
+        return BatchTable(self.spark, f"{self.folder}/digests", schema)
 
     @property
-    def _published(self) -> BatchTable:
-        return BatchTable(
-            self.spark,
-            f"{self.folder}/bursts",
-            "ip STRING, started_at TIMESTAMP, ended_at TIMESTAMP, n BIGINT, "
-            "n_distinct_requests BIGINT, first_day DATE, last_day DATE",
-        )
+    def _tick(self) -> int:
+        """Failures within one tick of this many seconds always share a run."""
+        return max(self.gap, 1)
+
+    def read_summaries(self) -> DataFrame:
+        """The bursts without `n_distinct_requests`, which is the cheap way to watch them."""
+        runs = self._join_runs(self._runs.read(), ["ip"]).where(f"n >= {self.min_errors}")
+        times = ("timestamp_seconds(first) AS started_at", "timestamp_seconds(last) AS ended_at")
+        return runs.selectExpr("ip", *times, "n")
 
     def read(self) -> DataFrame:
-        covered_until = f"max(ended_at) {over_earlier(['ip'], ['started_at', 'n DESC'])}"
-        return (
-            self._published.read()
-            .selectExpr("*", f"coalesce(ended_at > {covered_until}, true) AS is_current")
-            .where("is_current")
-            .drop("is_current", "first_day", "last_day")
-        )
+        bursts = self.read_summaries()
+        first_tick = floor_to("unix_seconds(started_at)", self._tick)
+        every_tick = f"explode(sequence({first_tick}, unix_seconds(ended_at), {self._tick}))"
+        ticks = measure(with_columns(bursts, tick=every_tick))
+        digests = lookup_join(self._digests.read(), ticks, ["ip", "tick"])
+        return aggregate(digests, bursts.columns, "count(DISTINCT digest) AS n_distinct_requests")
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        failures = self._entries(messages).where(IS_ERROR).select("ip", "datetime", "request")
-        return failures.writeStream.foreachBatch(self._update)
+        failures = self._entries(messages).where(IS_ERROR)
+        return failures.selectExpr(
+            "ip",
+            f"{utc_day_number('datetime')} AS part",
+            f"{floor_to('unix_seconds(datetime)', self._tick)} AS tick",
+            "unhex(sha2(request, 224)) AS digest",
+            "unix_seconds(datetime) AS first",
+            "unix_seconds(datetime) AS last",
+            "1 AS n",
+        ).writeStream.foreachBatch(self._update)
 
     def _update(self, failures: DataFrame, batch_id: int) -> None:
-        counted = count_by(failures, [*failures.columns, f"{utc_date('datetime')} AS day"])
-        days = self._failures.replace(with_batch_id(counted, batch_id))
-        if not days:
+        if self._runs.has_batch(batch_id):
+            return
+        by_request = aggregate(failures, ["ip", "part", "tick", "digest"], *_RUN)
+        new = measure(by_request, "collect_set(part) AS days")
+        if not (days := new.metrics["days"]):
             return
-        new = self._failures.read_partitions(days).where(f"batch_id = {batch_id}")
-        nearby = self._failures.read_partitions(self._days_to_revisit(new))
-        # Skipping the other addresses only saves work, so it is not worth a shuffle.
-        addresses = measure(new.select("ip").distinct())
-        if addresses.is_small:
-            nearby = lookup_join(nearby, addresses, ["ip"], "left_semi")
-        bursts = aggregate(
-            with_session_start(nearby, ["ip"], "datetime", self.gap, self.min_errors, weight="n"),
-            ["ip", "session_start AS started_at"],
-            "max(datetime) AS ended_at",
-            "sum(n) AS n",
-            "count(DISTINCT request) AS n_distinct_requests",
-            "min(day) AS first_day",
-            "max(day) AS last_day",
-            "max(batch_id) AS changed_in",
-        )
-        self._published.batch(batch_id).overwrite(bursts.where(f"changed_in = {batch_id}"))
-
-    def _days_to_revisit(self, new: DataFrame) -> set[date]:
-        """The days that hold the whole of every run that the new failures can join.
-
-        A run too short to be a burst lies close to them; any other has been published.
-        """
-        reach = self.gap * max(self.min_errors - 1, 1)
-        start, end = (
-            utc_date(f"timestamp_seconds(unix_seconds(datetime) + {step})")
-            for step in (-reach, reach)
-        )
-        close = _days_between(new, start, end)
-        touching = self._published.read().where(
-            f"last_day >= '{min(close)}'"
-            f" AND exists(array({date_list(close)}), day -> day BETWEEN first_day AND last_day)"
-        )
-        return close | _days_between(touching, "first_day", "last_day")
-
-
-def _days_between(rows: DataFrame, start: str, end: str) -> set[date]:
-    """All dates in any row's range; the calendar bounds their number."""
-    days = rows.selectExpr(f"explode(sequence(unix_date({start}), unix_date({end}))) AS day")
-    return {row[0] for row in days.distinct().selectExpr("date_from_unix_date(day)").collect()}
+        self._digests.batch(batch_id).overwrite(new.frame)
+
+        stored, addresses = self._runs.read(days), new.derive(new.frame.select("ip").distinct())
+        own, others = (lookup_join(stored, addresses, ["ip"], how) for how in ("semi", "anti"))
+        ticks = aggregate(new.frame, ["ip", "part", "tick"], *_RUN).drop("tick")
+        merged = self._join_runs(own.unionByName(ticks), ["ip", "part"])
+        self._runs.commit(others.unionByName(merged), days, batch_id=batch_id)
+
+    def _join_runs(self, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join the runs that overlap or nearly meet. A key has at most two per tick."""
+        order = ["first", "last"]
+        reached = f"max(last) {over_earlier(keys, order)}"
+        marked = with_columns(runs, opens=f"if(first - {reached} <= {self.gap}, NULL, first)")
+        numbered = with_columns(marked, run=f"max(opens) {over(keys, order)}")
+        return aggregate(numbered, [*keys, "run"], *_RUN).drop("run")

@@ -1,19 +1,19 @@
-"""From raw messages to stored lines and requests. Spark's file sink writes each exactly once."""
+"""From raw messages to stored lines and requests. A replayed batch replaces its own rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.operators.parsing import classify_lines, decode_messages
-from strayhit.sources.tables import Table
-from strayhit.streaming.job import StreamJob
+from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
+from strayhit.streaming.job import StreamJob, each_batch
 
 
 class RequestIngest(StreamJob):
     """Appends every entry of the stream to a typed request table."""
 
     @property
-    def _requests(self) -> Table:
-        return Table(
+    def _requests(self) -> BatchTable:
+        return BatchTable(
             self.spark,
             f"{self.folder}/requests",
             "message_id BIGINT, received_at TIMESTAMP, server_id BIGINT, ip STRING, "
@@ -24,30 +24,36 @@ class RequestIngest(StreamJob):
         return self._requests.read()
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        requests = self._entries(messages).selectExpr(*self._requests.columns)
-        return requests.writeStream.format("parquet").option("path", self._requests.path)
+        return each_batch(messages, self._append)
+
+    def _append(self, messages: DataFrame, batch_id: int) -> None:
+        self._requests.batch(batch_id).overwrite(self._entries(messages))
 
 
 class MessageDecoder(StreamJob):
     """Decodes every message and records its outcome; unusable ones also keep their payload."""
 
     @property
-    def _messages(self) -> Table:
-        return Table(
+    def _messages(self) -> PartitionedTable:
+        return PartitionedTable(
             self.spark,
             f"{self.folder}/messages",
             "message_id BIGINT, n_bytes INT, line STRING, outcome STRING, payload BINARY, "
-            "destination STRING",
+            "destination STRING, batch_id BIGINT",
+            ("destination", "batch_id"),
         )
 
     def read(self) -> DataFrame:
-        return self._messages.read().drop("payload", "destination")
+        return self._messages.read().drop("payload", *self._messages.partition_by)
 
     def read_quarantine(self) -> DataFrame:
         """Read the unusable messages, each with its raw payload and its outcome as the reason."""
-        return self._messages.read().where("destination = 'quarantine'").drop("destination")
+        return self._messages.read_partitions(["quarantine"]).drop(*self._messages.partition_by)
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        return each_batch(messages, self._append)
+
+    def _append(self, messages: DataFrame, batch_id: int) -> None:
         rows = classify_lines(decode_messages(messages), self.options).selectExpr(
             "message_id",
             "octet_length(payload) AS n_bytes",
@@ -56,5 +62,4 @@ class MessageDecoder(StreamJob):
             "if(outcome = 'entry', NULL, payload) AS payload",
             "if(outcome = 'entry', 'usable', 'quarantine') AS destination",
         )
-        writer = rows.writeStream.format("parquet").partitionBy("destination")
-        return writer.option("path", self._messages.path)
+        self._messages.replace(with_batch_id(rows, batch_id))

@@ -2,8 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass
-from functools import cached_property
+from dataclasses import KW_ONLY, dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from strayhit.forest import (
     ForestSettings,
 )
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions, parse_messages
+from strayhit.sources.streams import identify
 from strayhit.sources.tables import Partition, PartitionedTable
 
 FEATURE_SCHEMA = "hour INT, day_of_week INT, status BIGINT"
@@ -64,7 +64,7 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _entries(self, messages: DataFrame) -> DataFrame:
-        return parse_messages(messages, self.options).drop("payload", "line")
+        return parse_messages(messages, self.options).drop("payload")
 
     def _daily_journal(self, name: str, schema: str) -> PartitionedTable:
         path, schema = f"{self.folder}/{name}", f"{schema}, day DATE, batch_id BIGINT"
@@ -79,9 +79,13 @@ class DetectingJob(StreamJob):
     _: KW_ONLY
     contamination: float = DEFAULT_CONTAMINATION
     settings: ForestSettings = DEFAULT_FOREST
+    detector: Detector = field(init=False, repr=False)
 
-    @cached_property
-    def detector(self) -> Detector:
+    def _launch(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        self.detector = self._load_or_fit()
+        return super()._launch(messages, **trigger)
+
+    def _load_or_fit(self) -> Detector:
         """Fitted and saved on the first run; restarts load it and leave `history` unread."""
         path = f"{self.folder}/detector"
         if Detector.is_saved(self.spark, path):
@@ -94,6 +98,11 @@ class DetectingJob(StreamJob):
         return self.detector.label(self._entries(messages))
 
 
+def each_batch(messages: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass each batch to `process` with its id, once its messages are identified."""
+    return messages.writeStream.foreachBatch(lambda batch, key: process(identify(batch), key))
+
+
 def announce(hook: AlertHook, alerts: DataFrame, key: Partition) -> None:
     """Call the hook unless there is nothing to tell."""
     if not alerts.isEmpty():

@@ -1,17 +1,21 @@
 """Judging each live request against what history looked like."""
 
-from dataclasses import KW_ONLY, dataclass
+from abc import abstractmethod
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strayhit.filesystem import is_complete
 from strayhit.forest import DEFAULT_FOREST, ForestSettings, GroupedDetector
 from strayhit.forest.cutoffs import IS_FLAGGED
+from strayhit.operators.frames import with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
 from strayhit.plans.multi_model import fit_server_detectors
-from strayhit.sources.tables import BatchTable
+from strayhit.sources.tables import BatchTable, Table
 from strayhit.storage import checkpoint, measure
 from strayhit.streaming.job import (
     FEATURE_SCHEMA,
@@ -20,34 +24,63 @@ from strayhit.streaming.job import (
     DetectingJob,
     StreamJob,
     announce,
+    each_batch,
 )
 
 ALERT_SCHEMA = (
     f"message_id BIGINT, received_at TIMESTAMP, ip STRING, {FEATURE_SCHEMA}, {VERDICT_SCHEMA}"
 )
+TRACE_SCHEMA = (
+    "server_id BIGINT, file_path STRING, line_no BIGINT, line STRING, datetime TIMESTAMP, "
+    "request STRING"
+)
 
 
 @dataclass(kw_only=True)
-class AlertMonitor(DetectingJob):
-    """Stores an alert for each unusual request, and passes each batch's alerts to `on_alert`."""
+class AlertingJob(StreamJob):
+    """A job that stores each batch's verdicts, and passes the alerts among them to `on_alert`.
+
+    An alert is stored and passed on with its raw line, and with its file and line number if it
+    came from a watched folder.
+    """
 
     on_alert: AlertHook | None = None
 
+    _SCHEMA: ClassVar[str] = ALERT_SCHEMA
+
+    @abstractmethod
+    def _judge(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """The labelled entries to store."""
+
     @property
-    def _alerts(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/alerts", ALERT_SCHEMA)
+    def _verdicts(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/alerts", f"{self._SCHEMA}, {TRACE_SCHEMA}")
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return replace(self._verdicts, schema=self._SCHEMA).read()
+
+    def read_traced(self) -> DataFrame:
+        """Read the alerts, each with the way back to its line."""
+        return self._verdicts.read().where(IS_FLAGGED)
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._labelled(messages).where(IS_FLAGGED).writeStream.foreachBatch(self._raise)
+        return each_batch(messages, self._raise)
 
-    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
-        stored = self._alerts.batch(batch_id)
-        stored.overwrite(alerts)
+    def _raise(self, messages: DataFrame, batch_id: int) -> None:
+        judged = self._judge(self._entries(messages), batch_id)
+        texts = {name: f"if({IS_FLAGGED}, {name}, NULL)" for name in ("line", "request")}
+        stored = self._verdicts.batch(batch_id)
+        stored.overwrite(with_columns(judged, **texts))
         if self.on_alert:
-            announce(self.on_alert, stored.read(), batch_id)
+            announce(self.on_alert, stored.read().where(IS_FLAGGED), batch_id)
+
+
+@dataclass
+class AlertMonitor(AlertingJob, DetectingJob):
+    """Raises an alert for each request that the detector of history finds unusual."""
+
+    def _judge(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        return self.detector.label(entries).where(IS_FLAGGED)
 
 
 @dataclass
@@ -80,11 +113,11 @@ class ServerLabeller(StreamJob):
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         detectors = self.detectors
 
-        def label(entries: DataFrame, batch_id: int) -> None:
+        def label(batch: DataFrame, batch_id: int) -> None:
+            entries = self._entries(batch).select("message_id", "server_id", *FEATURES)
             self._labels.batch(batch_id).overwrite(detectors.label(checkpoint(entries)))
 
-        entries = self._entries(messages).select("message_id", "server_id", *FEATURES)
-        return entries.writeStream.foreachBatch(label)
+        return each_batch(messages, label)
 
 
 @dataclass
@@ -92,6 +125,7 @@ class NoveltyMonitor(StreamJob):
     """Stores the requests whose features never occurred together in `history`.
 
     A forest gives a new vector the score of its nearest known neighbours, and so can miss it.
+    The known vectors are saved on the first run; restarts leave `history` unread.
     """
 
     history: DataFrame
@@ -105,14 +139,17 @@ class NoveltyMonitor(StreamJob):
         return self._novelties.read()
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        vectors = measure(self.history.select(*FEATURES).distinct())
+        saved = Table(self.spark, f"{self.folder}/vectors", FEATURE_SCHEMA)
+        if not is_complete(self.spark, saved.path):
+            saved.overwrite(self.history.select(*FEATURES).distinct())
+        vectors = measure(saved.read())
         statuses = vectors.derive(vectors.frame.selectExpr("status", "true AS known").distinct())
 
-        def keep_unseen(entries: DataFrame, batch_id: int) -> None:
+        def keep_unseen(batch: DataFrame, batch_id: int) -> None:
+            entries = self._entries(batch).select("message_id", "ip", *FEATURES)
             unseen = lookup_join(entries, vectors, FEATURES, "left_anti")
             unseen = lookup_join(unseen, statuses, ["status"], "left")
             novelties = unseen.selectExpr("*", "known IS NULL AS new_status")
             self._novelties.batch(batch_id).overwrite(novelties)
 
-        entries = self._entries(messages).select("message_id", "ip", *FEATURES)
-        return entries.writeStream.foreachBatch(keep_unseen)
+        return each_batch(messages, keep_unseen)

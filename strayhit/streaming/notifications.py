@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.forest.cutoffs import IS_FLAGGED
+from strayhit.functions.sql_text import over
 from strayhit.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date
 from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.throttling import QUIET_SECONDS, throttle
 from strayhit.sources.tables import PartitionedTable, with_batch_id
-from strayhit.streaming.job import AlertHook, DetectingJob, announce
+from strayhit.streaming.job import AlertHook, DetectingJob, announce, each_batch
 
 _OPENING_SCHEMA = "message_id BIGINT, ip STRING, received_at TIMESTAMP"
 _COLUMNS = ("message_id", "ip", "received_at", "n_alerts", "max_score")
@@ -25,7 +26,9 @@ class AlertThrottle(DetectingJob):
 
     Alerts and notifications are journalled, so quiet periods survive a restart. A batch can only
     affect the notifications that open less than a quiet period before its earliest alert, or
-    later, and writes a new version of those. `on_notification` gets each notification once.
+    later, and writes a new version of those. A late alert can thus move an opening that was sent
+    already. The table follows, but `on_notification` gets no opening within a quiet period of one
+    that it has had.
     """
 
     quiet_seconds: int = QUIET_SECONDS
@@ -43,7 +46,7 @@ class AlertThrottle(DetectingJob):
 
     @property
     def _versions(self) -> PartitionedTable:
-        schema = f"{_OPENING_SCHEMA}, n_alerts BIGINT, max_score DOUBLE, is_new BOOLEAN"
+        schema = f"{_OPENING_SCHEMA}, n_alerts BIGINT, max_score DOUBLE, is_sent BOOLEAN"
         return self._daily_journal("notifications", schema)
 
     def read(self) -> DataFrame:
@@ -52,11 +55,10 @@ class AlertThrottle(DetectingJob):
         return notifications.where("n_alerts IS NOT NULL").select(*_COLUMNS)
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        alerts = self._labelled(messages).where(IS_FLAGGED)
-        alerts = alerts.select("message_id", *_KEY, "score")
-        return alerts.writeStream.foreachBatch(self._update)
+        return each_batch(messages, self._update)
 
-    def _update(self, alerts: DataFrame, batch_id: int) -> None:
+    def _update(self, messages: DataFrame, batch_id: int) -> None:
+        alerts = self._labelled(messages).where(IS_FLAGGED)
         touched = self._alerts.replace(_for_journal(alerts, batch_id))
         if not touched:
             return
@@ -70,18 +72,21 @@ class AlertThrottle(DetectingJob):
         versions = self._versions.read_partitions(days).where(
             f"batch_id < {batch_id} AND received_at > timestamp_micros({settled_until - quiet})"
         )
-        known = aggregate(versions, _KEY, "max_by(n_alerts IS NOT NULL, batch_id) AS was_open")
+        was_open = "max_by(n_alerts IS NOT NULL, batch_id) AS was_open"
+        known = aggregate(versions, _KEY, was_open, "bool_or(is_sent) AS was_sent")
         # The last settled openings stand in for all earlier alerts.
         relevant = alerts.where(f"received_at > timestamp_micros({settled_until})").unionByName(
             known.where(f"was_open AND NOT {may_change}"), allowMissingColumns=True
         )
         # A known notification that no longer opens gets a version without `n_alerts`.
-        changes = throttle(relevant, self.quiet_seconds).join(known, _KEY, "full").where(may_change)
-        changes = with_columns(changes, is_new="was_open IS NULL")
-        self._versions.replace(_for_journal(changes, batch_id))
+        changes = throttle(relevant, self.quiet_seconds).join(known, _KEY, "full")
+        reach = f"RANGE BETWEEN {quiet - 1} PRECEDING AND {quiet - 1} FOLLOWING"
+        is_muted = f"count_if(was_sent) {over(['ip'], [_ARRIVAL], reach)} > 0"
+        changes = with_columns(changes, is_sent=f"n_alerts IS NOT NULL AND NOT {is_muted}")
+        self._versions.replace(_for_journal(changes.where(may_change), batch_id))
 
         if self.on_notification:
-            new = self._versions.read_partitions(days).where(f"batch_id = {batch_id} AND is_new")
+            new = self._versions.read_partitions(days).where(f"batch_id = {batch_id} AND is_sent")
             announce(self.on_notification, new.select(*_COLUMNS), batch_id)
 
 

@@ -3,25 +3,42 @@
 Some entries stand out in any set, however ordinary, so prefer `AlertMonitor` if there is history.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from strayhit.forest import DEFAULT_CONTAMINATION, DEFAULT_FOREST, ForestSettings, GroupedDetector
+from strayhit.forest import (
+    DEFAULT_CONTAMINATION,
+    DEFAULT_FOREST,
+    Detection,
+    ForestSettings,
+    GroupedDetector,
+)
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.forest.settings import check_contamination
 from strayhit.functions.times import utc_date
-from strayhit.operators.frames import count_by
+from strayhit.operators.frames import aggregate, count_by, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.operators.parsing import FEATURES
-from strayhit.plans.reports import Report
-from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
-from strayhit.storage import measure
-from strayhit.streaming.job import FEATURE_SCHEMA, VERDICT_SCHEMA, AlertHook, StreamJob, announce
-from strayhit.streaming.monitors import ALERT_SCHEMA
+from strayhit.sources.tables import PartitionedTable, with_batch_id
+from strayhit.sources.versioned import VersionedTable
+from strayhit.storage import measure, observed
+from strayhit.streaming.job import (
+    FEATURE_SCHEMA,
+    VERDICT_SCHEMA,
+    AlertHook,
+    StreamJob,
+    announce,
+    each_batch,
+)
+from strayhit.streaming.monitors import AlertingJob
 
 _ENTRY_SCHEMA = f"message_id BIGINT, ip STRING, {FEATURE_SCHEMA}"
+_DAY_NUMBER = "bigint(unix_date(day)) AS part"
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(kw_only=True)
@@ -36,67 +53,105 @@ class _RefitMonitor(StreamJob):
         check_contamination(self.contamination)
 
 
-class BatchRefitMonitor(_RefitMonitor):
+class BatchRefitMonitor(_RefitMonitor, AlertingJob):
     """Fits a forest on whatever has just arrived, and alerts on its outliers at once.
 
     Unlike the other jobs, its result depends on where the batches end.
     """
 
-    @property
-    def _alerts(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/alerts", ALERT_SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        entries = self._entries(messages).select("message_id", "received_at", "ip", *FEATURES)
-        return entries.writeStream.foreachBatch(self._refit)
-
-    def _refit(self, entries: DataFrame, batch_id: int) -> None:
-        stored = self._alerts.batch(batch_id)
-        stored.overwrite(Report.of(entries, self.contamination, self.settings).anomalies)
-        if self.on_alert:
-            announce(self.on_alert, stored.read(), batch_id)
+    def _judge(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        detection = Detection.of_rows(entries, FEATURES, self.contamination, self.settings)
+        return detection.anomalies(entries)
 
 
 class DailyRefitMonitor(_RefitMonitor):
     """Fits a forest on the entries received on each UTC date, and alerts on their outliers.
 
-    A date is judged again whenever more of its messages arrive, so today's alerts are provisional
-    and no date has to be closed. `on_alert` gets a date's whole current list, with the date as
-    its key.
+    A batch only journals its entries and adds to their dates' counts. Dates are judged, from those
+    counts, when they close: when most of a batch was received on a new date, or when `catch_up`
+    ends. `on_alert` then gets the alerts that it has not had yet, with the date as their key. A late
+    entry opens its date again. `read` judges the open dates as they stand.
     """
 
-    DEFAULT_INTERVAL = "1 hour"
+    DEFAULT_INTERVAL = "5 minutes"
 
     @property
-    def _alerts(self) -> MergedTable:
-        schema = f"{_ENTRY_SCHEMA}, {VERDICT_SCHEMA}, day DATE"
-        return MergedTable(
-            journal=self._daily_journal("entries", _ENTRY_SCHEMA),
-            current=PartitionedTable(self.spark, f"{self.folder}/alerts", schema, ("day",)),
-            combine=self._daily_outliers,
-        )
+    def _journal(self) -> PartitionedTable:
+        return self._daily_journal("entries", _ENTRY_SCHEMA)
+
+    @property
+    def _counts(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/counts", f"{FEATURE_SCHEMA}, n BIGINT")
+
+    @property
+    def _alerts(self) -> VersionedTable:
+        """`found_in` is a version of the counts. A withdrawn alert keeps it, and loses the rest."""
+        schema = f"{_ENTRY_SCHEMA}, {VERDICT_SCHEMA}, found_in BIGINT"
+        return VersionedTable(self.spark, f"{self.folder}/alerts", schema)
+
+    def catch_up(self, messages: DataFrame) -> DataFrame:
+        self._launch(messages, availableNow=True).awaitTermination()
+        self._close(self._open_days())
+        return self.read()
 
     def read(self) -> DataFrame:
-        alerts = self._alerts.current.read()
-        return alerts.selectExpr("message_id", "day AS batch_date", "* EXCEPT (message_id, day)")
+        open_days = self._open_days()
+        alerts = _dated(self._alerts.read(self._alerts.version().parts.keys() - open_days))
+        return alerts.union(_dated(self._outliers(open_days))) if open_days else alerts
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        day = f"{utc_date('received_at')} AS day"
-        entries = self._entries(messages).selectExpr("message_id", "ip", *FEATURES, day)
-        return entries.writeStream.foreachBatch(self._refit)
-
-    def _refit(self, entries: DataFrame, batch_id: int) -> None:
-        days = self._alerts.merge_batch(entries, batch_id)
-        if self.on_alert:
-            for day in days:
-                announce(self.on_alert, self._alerts.current.read_partitions([day]), day)
-
-    def _daily_outliers(self, entries: DataFrame) -> DataFrame:
-        key = ["day", *FEATURES]
+        return each_batch(messages, self._record)
+
+    def _record(self, messages: DataFrame, batch_id: int) -> None:
+        if not self._counts.has_batch(batch_id):
+            self._count(with_columns(self._entries(messages), day=utc_date("received_at")), batch_id)
+        today = self._counts.version().notes.get("today")
+        if today != self._alerts.version().notes.get("today"):
+            self._close({day for day in self._open_days() if day < today})
+            self._alerts.commit(None, today=today)
+
+    def _count(self, entries: DataFrame, batch_id: int) -> None:
+        entries, middle = observed(entries, "percentile_approx(unix_date(day), 0.5) AS day")
+        dates = self._journal.replace(with_batch_id(entries, batch_id))
+        if not dates:
+            return
+        folders = [f"{self._journal.path}/day={day}/batch_id={batch_id}" for day in dates]
+        new = count_by(self._journal.read_folders(folders), [_DAY_NUMBER, *FEATURES])
+        days = [(day - _EPOCH).days for day in dates]
+        both = self._counts.read(days).unionByName(new)
+        totals = aggregate(both, ["part", *FEATURES], "sum(n) AS n")
+        self._counts.commit(totals, days, batch_id=batch_id, today=middle.get["day"])
+
+    def _closed_in(self) -> dict[int, int]:
+        """The version of the counts at which each day was last closed."""
+        return dict(self._alerts.version().notes.get("closed_in", ()))
+
+    def _open_days(self) -> set[int]:
+        closed_in, parts = self._closed_in(), self._counts.version().parts
+        return {day for day, part in parts.items() if part.version > closed_in.get(day, 0)}
+
+    def _close(self, days: Collection[int]) -> None:
+        if not days:
+            return
+        version, closed_in = self._counts.version().number, self._closed_in()
+        known = self._alerts.read(days).select("part", "message_id", "found_in")
+        alerts = self._outliers(days).join(known, ["part", "message_id"], "full")
+        self._alerts.commit(with_columns(alerts, found_in=f"coalesce(found_in, {version})"), days)
+        for day in sorted(days) if self.on_alert else ():
+            unsent = self._alerts.read([day]).where(f"found_in > {closed_in.get(day, 0)}")
+            announce(self.on_alert, _dated(unsent), _EPOCH + timedelta(day))
+        self._alerts.commit(None, closed_in=[*(closed_in | dict.fromkeys(days, version)).items()])
+
+    def _outliers(self, days: Collection[int]) -> DataFrame:
         _, verdicts = GroupedDetector.fit(
-            measure(count_by(entries, key)), ["day"], FEATURES, self.contamination, self.settings
+            measure(self._counts.read(days)), ["part"], FEATURES, self.contamination, self.settings
         )
-        return lookup_join(entries, verdicts.where(IS_FLAGGED), key)
+        entries = self._journal.read_partitions([_EPOCH + timedelta(day) for day in days])
+        flagged = verdicts.where(IS_FLAGGED)
+        return lookup_join(entries.selectExpr("*", _DAY_NUMBER), flagged, ["part", *FEATURES])
+
+
+def _dated(alerts: DataFrame) -> DataFrame:
+    batch_date = "date_from_unix_date(int(part)) AS batch_date"
+    verdict = ("score", "cutoff", "anomaly")
+    return alerts.where(IS_FLAGGED).selectExpr("message_id", batch_date, "ip", *FEATURES, *verdict)

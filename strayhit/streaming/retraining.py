@@ -4,16 +4,17 @@ The two share nothing but a folder of saved detectors, so a slow or failed refit
 an alert, and they may run in separate applications.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field
-from datetime import timedelta
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strayhit.filesystem import is_complete, list_folder
+from strayhit.filesystem import exists, is_complete, list_folder, read_text, write_text
 from strayhit.forest import (
     DEFAULT_CONTAMINATION,
     DEFAULT_FOREST,
@@ -21,56 +22,56 @@ from strayhit.forest import (
     Detector,
     ForestSettings,
 )
-from strayhit.forest.cutoffs import IS_FLAGGED
-from strayhit.functions.times import utc_date
-from strayhit.operators.frames import aggregate, count_by
+from strayhit.functions.times import utc_day_number
+from strayhit.operators.frames import aggregate, count_by, with_columns
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions
-from strayhit.sources.tables import BatchTable, PartitionedTable, Table, with_batch_id
-from strayhit.streaming.job import FEATURE_SCHEMA, AlertHook, StreamJob, announce
-from strayhit.streaming.monitors import ALERT_SCHEMA
+from strayhit.sources.tables import BatchTable, Table
+from strayhit.sources.versioned import VersionedTable
+from strayhit.storage import checkpoint
+from strayhit.streaming.job import FEATURE_SCHEMA, AlertHook, StreamJob
+from strayhit.streaming.monitors import ALERT_SCHEMA, AlertingJob
 
 # Whole weeks keep every weekday equally familiar.
 TRAINING_DAYS = 14
+MIN_TRAINING_ENTRIES = 100
+RECENT_ENTRIES = 1_000
+INITIAL_MODEL = 0
 
 
 @dataclass(frozen=True)
 class ModelShelf:
-    """A folder of detectors.
-
-    A detector's *version* is the arrival of the newest message that it was fitted on, in
-    microseconds. The initial detector, fitted on history alone, has the version `None`.
-    """
+    """A folder of detectors, numbered in the order of their refits from `INITIAL_MODEL` on."""
 
     spark: SparkSession
     folder: str
 
-    def has(self, version: int | None) -> bool:
-        """Whether the version has been published."""
-        return Detector.is_saved(self.spark, self._path(version))
-
-    def publish(self, detector: Detector, version: int | None) -> None:
-        """Save a detector. A version that is already there may be in use, and is left alone."""
-        if not self.has(version):
-            detector.save(self.spark, self._path(version))
+    def has(self, number: int) -> bool:
+        """Whether the detector has been published."""
+        return Detector.is_saved(self.spark, f"{self.folder}/{number}")
 
-    def load(self, version: int | None) -> Detector:
-        """Read a published version."""
-        return Detector.load(self.spark, self._path(version))
+    def publish(self, detector: Detector, number: int) -> None:
+        """Save a detector. One that is already there may be in use, and is left alone."""
+        if not self.has(number):
+            detector.save(self.spark, f"{self.folder}/{number}")
 
-    def newest_before(self, arrival: int) -> int | None:
-        """The newest version that has seen no message from `arrival` on."""
-        names = set(list_folder(self.spark, self.folder)) - {"initial"}
-        earlier = (version for version in map(int, names) if version < arrival)
-        return next(filter(self.has, sorted(earlier, reverse=True)), None)
+    def load(self, number: int) -> Detector:
+        """Read a published detector."""
+        return Detector.load(self.spark, f"{self.folder}/{number}")
 
-    def _path(self, version: int | None) -> str:
-        return f"{self.folder}/{'initial' if version is None else version}"
+    def newest(self) -> int:
+        """The number of the last detector that was published."""
+        numbers = sorted(map(int, list_folder(self.spark, self.folder)), reverse=True)
+        return next(filter(self.has, numbers))
 
 
 @dataclass
 class Retrainer(StreamJob):
     """After each batch, fits a detector on the last `days` days and puts it on the shelf.
 
+    The window ends on the median day of arrival of the latest entries, so a message with a wrong
+    time cannot move it, and it recovers from a whole batch of them with the next. A window with
+    fewer than `min_entries` gives no detector.
+
     Only counts are kept. The entries in `history` provide the initial detector, and fill the
     window until live traffic has displaced them. The result has one row per refit.
     """
@@ -79,6 +80,7 @@ class Retrainer(StreamJob):
     history: DataFrame
     _: KW_ONLY
     days: int = TRAINING_DAYS
+    min_entries: int = MIN_TRAINING_ENTRIES
     contamination: float = DEFAULT_CONTAMINATION
     settings: ForestSettings = DEFAULT_FOREST
 
@@ -89,103 +91,114 @@ class Retrainer(StreamJob):
         return Table(self.spark, f"{self.folder}/history", f"{FEATURE_SCHEMA}, n BIGINT, day DATE")
 
     @property
-    def _live_counts(self) -> PartitionedTable:
-        return self._daily_journal("counts", f"{FEATURE_SCHEMA}, n BIGINT, newest BIGINT")
+    def _live_counts(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/counts", f"{FEATURE_SCHEMA}, n BIGINT")
 
     @property
     def _refits(self) -> BatchTable:
-        schema = "trained_until TIMESTAMP, n BIGINT, cutoff DOUBLE"
+        schema = "model BIGINT, last_day DATE, n BIGINT, cutoff DOUBLE"
         return BatchTable(self.spark, f"{self.folder}/refits", schema)
 
     def read(self) -> DataFrame:
         return self._refits.read()
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+    def publish_initial(self) -> None:
+        """Count the history and publish its detector, unless an earlier run has."""
         if not is_complete(self.spark, self._history_counts.path):
             self._history_counts.overwrite(count_by(self.history, ["log_date AS day", *FEATURES]))
-        if not self.shelf.has(None):
-            self.shelf.publish(self._fit(self._history_counts.read()).detector, None)
-        entries = self._entries(messages).select("received_at", *FEATURES)
-        return entries.writeStream.foreachBatch(self._refit)
+        if not self.shelf.has(INITIAL_MODEL):
+            self.shelf.publish(self._fit(self._history_counts.read()).detector, INITIAL_MODEL)
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        self.publish_initial()
+        entries = with_columns(self._entries(messages), part=utc_day_number("received_at"))
+        return entries.select("part", *FEATURES).writeStream.foreachBatch(self._refit)
 
     def _refit(self, entries: DataFrame, batch_id: int) -> None:
-        counts = aggregate(
-            entries,
-            [f"{utc_date('received_at')} AS day", *FEATURES],
-            "count(*) AS n",
-            "max(unix_micros(received_at)) AS newest",
-        )
-        if not self._live_counts.replace(with_batch_id(counts, batch_id)):
+        if not (self._live_counts.has_batch(batch_id) or self._count(entries, batch_id)):
             return
-        today = max(self._live_counts.days())
-        window = [today - timedelta(age) for age in range(self.days)]
-        live = self._live_counts.read_partitions(window)
-        past = self._history_counts.read().where(f"day BETWEEN '{window[-1]}' AND '{today}'")
+        today = _median(dict(self._live_counts.version().notes["recent"]))
+        window = range(today - self.days + 1, today + 1)
+        past = self._history_counts.read().where(f"unix_date(day) BETWEEN {window[0]} AND {today}")
+        live = self._live_counts.read(window)
         detection = self._fit(live.unionByName(past, allowMissingColumns=True))
+        if detection.n_rows < self.min_entries:
+            return
 
-        version = aggregate(live, [], "max(newest)").first()[0]
-        self.shelf.publish(detection.detector, version)
-        summary = aggregate(
-            detection.verdicts.frame,
-            [],
-            f"timestamp_micros({version}L) AS trained_until",
-            "sum(n) AS n",
-            "max(cutoff) AS cutoff",
-        )
+        model = INITIAL_MODEL + 1 + batch_id
+        self.shelf.publish(detection.detector, model)
+        summary = aggregate(detection.verdicts.frame, [], "sum(n) AS n", "max(cutoff) AS cutoff")
+        summary = with_columns(summary, model=f"{model}L", last_day=f"date_from_unix_date({today})")
         self._refits.batch(batch_id).overwrite(summary)
 
+    def _count(self, entries: DataFrame, batch_id: int) -> bool:
+        """Add a batch to the stored counts, and tell whether it had any entries."""
+        new = checkpoint(count_by(entries, entries.columns))
+        arrivals = dict(aggregate(new, ["part"], "sum(n)").collect())
+        if arrivals:
+            stored = self._live_counts
+            recent = _latest_arrivals(dict(stored.version().notes.get("recent", ())), arrivals)
+            totals = aggregate(stored.read(arrivals).unionByName(new), entries.columns, "sum(n) AS n")
+            stored.commit(totals, list(arrivals), batch_id=batch_id, recent=list(recent.items()))
+        return bool(arrivals)
+
     def _fit(self, counts: DataFrame) -> Detection:
         totals = aggregate(counts, FEATURES, "sum(n) AS n")
         return Detection.of_counts(totals, FEATURES, self.contamination, self.settings)
 
 
+def _latest_arrivals(earlier: Mapping[int, int], batch: Mapping[int, int]) -> Counter:
+    """A batch's entries per day, topped up to `RECENT_ENTRIES` with a share of earlier ones."""
+    missing = max(RECENT_ENTRIES - sum(batch.values()), 0)
+    share = min(missing / max(sum(earlier.values()), 1), 1)
+    return Counter(batch) + Counter({day: int(n * share) for day, n in earlier.items()})
+
+
+def _median(counts: Mapping[int, int]) -> int:
+    values, total = sorted(counts), sum(counts.values())
+    reached = accumulate(counts[value] for value in values)
+    return next(value for value, n in zip(values, reached, strict=True) if 2 * n >= total)
+
+
 @dataclass
-class SwappingMonitor(StreamJob):
-    """Labels each batch by the newest detector on the shelf that has seen none of its messages.
+class SwappingMonitor(AlertingJob):
+    """Labels each batch by the newest detector that is on the shelf when the batch starts.
 
-    An attack therefore cannot pass for normal by being part of its own training data. Each row
-    records its detector as `trained_until`, which is null for the initial one. Start the
-    `Retrainer` first, as it provides that one.
+    Each row records that detector's number as `model`, and a replayed batch keeps it. Start the
+    `Retrainer` first, as it provides the initial one.
     """
 
     shelf: ModelShelf
-    _: KW_ONLY
-    on_alert: AlertHook | None = None
-    _in_use: dict[int | None, Detector] = field(default_factory=dict, init=False, repr=False)
+    _in_use: dict[int, Detector] = field(default_factory=dict, init=False, repr=False)
 
-    @property
-    def _labels(self) -> BatchTable:
-        schema = f"{ALERT_SCHEMA}, trained_until TIMESTAMP"
-        return BatchTable(self.spark, f"{self.folder}/labels", schema)
-
-    def read(self) -> DataFrame:
-        return self._labels.read()
+    _SCHEMA = f"{ALERT_SCHEMA}, model BIGINT"
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        if not self.shelf.has(None):
+        if not self.shelf.has(INITIAL_MODEL):
             raise RuntimeError(f"there is no initial detector in {self.shelf.folder}")
-        return messages.writeStream.foreachBatch(self._label)
+        return super()._writer(messages)
 
-    def _label(self, messages: DataFrame, batch_id: int) -> None:
-        arrival = aggregate(messages, [], "min(unix_micros(received_at))").first()[0]
-        if arrival is None:
-            return
-        version = self.shelf.newest_before(arrival)
-        if version not in self._in_use:
-            self._in_use = {version: self.shelf.load(version)}
+    def _judge(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        model = self._choose_model(batch_id)
+        if model not in self._in_use:
+            self._in_use = {model: self.shelf.load(model)}
+        return with_columns(self._in_use[model].label(entries), model=f"{model}L")
 
-        labelled = self._in_use[version].label(self._entries(messages))
-        trained_until = "timestamp(NULL)" if version is None else f"timestamp_micros({version}L)"
-        stored = self._labels.batch(batch_id)
-        stored.overwrite(labelled.selectExpr("*", f"{trained_until} AS trained_until"))
-        if self.on_alert:
-            announce(self.on_alert, stored.read().where(IS_FLAGGED), batch_id)
+    def _choose_model(self, batch_id: int) -> int:
+        """Only the last batch can be replayed, so only its choice is kept."""
+        path = f"{self.folder}/last-choice"
+        noted = read_text(self.spark, path) if exists(self.spark, path) else ""
+        noted_batch, _, model = noted.partition(" ")
+        if noted_batch != str(batch_id):
+            model = self.shelf.newest()
+            write_text(self.spark, path, f"{batch_id} {model}")
+        return int(model)
 
 
 class RetrainingMonitor:
     """A `SwappingMonitor` and its `Retrainer`, sharing a shelf in `folder`.
 
-    `fitting` holds the retrainer's `days`, `contamination` and `settings`.
+    `fitting` holds the retrainer's `days`, `min_entries`, `contamination` and `settings`.
     """
 
     def __init__(
@@ -221,9 +234,14 @@ class RetrainingMonitor:
                 query.stop()
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Refit on and label the messages that have arrived so far, and return the labels."""
+        """Label the messages that have arrived so far, then refit on them for the next run.
+
+        In this order, an attack cannot pass for normal by being part of its own training data.
+        """
+        self.retrainer.publish_initial()
+        labels = self.monitor.catch_up(messages)
         self.retrainer.catch_up(messages)
-        return self.monitor.catch_up(messages)
+        return labels
 
     def read(self) -> DataFrame:
         """Read the labels of all messages processed so far."""

@@ -12,7 +12,7 @@ from strayhit.operators.frames import aggregate, with_columns
 from strayhit.sources.datasets import SCHEMAS
 from strayhit.sources.tables import BatchTable, PartitionedTable, with_batch_id
 from strayhit.storage import measure
-from strayhit.streaming.job import StreamJob
+from strayhit.streaming.job import StreamJob, each_batch
 
 RETRANSMIT_SECONDS = 60
 
@@ -22,7 +22,7 @@ class RetransmitFilter(StreamJob):
     """Drops a message if its server sent the same bytes at most `seconds` before.
 
     The copy before counts whether or not it was kept, so a steady repetition leaves one message.
-    Null payloads are dropped. Messages need unique ids.
+    Null payloads are dropped. Messages need unique ids, and a null one is refused.
 
     Copies within one slot of `seconds` collapse, before any shuffle, into their first message
     and their last arrival. A batch is compared with the stored slots near it in time. If it
@@ -57,11 +57,14 @@ class RetransmitFilter(StreamJob):
         return self._kept.read().join(self._withdrawn.read(), "message_id", "left_anti")
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.where("payload IS NOT NULL").writeStream.foreachBatch(self._filter)
+        return each_batch(messages, self._filter)
 
     def _filter(self, messages: DataFrame, batch_id: int) -> None:
         messages = with_columns(
-            messages, arrival="unix_micros(received_at)", day=utc_date("received_at")
+            messages.where("payload IS NOT NULL"),
+            message_id="coalesce(message_id, raise_error('every message needs a message_id'))",
+            arrival="unix_micros(received_at)",
+            day=utc_date("received_at"),
         )
         span = aggregate(messages, [], "collect_set(day)", "min(arrival)", "max(arrival)")
         days, first, last = span.first()

@@ -1,125 +1,115 @@
 """Running statistics of the live traffic."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from strayhit.forest.cutoffs import IS_FLAGGED
 from strayhit.functions.sql_text import feature_values
 from strayhit.functions.text import IS_CLIENT_ERROR, IS_SERVER_ERROR
-from strayhit.functions.times import utc_hour
-from strayhit.operators.frames import SHUFFLE_PARTITIONS, aggregate, with_columns
+from strayhit.functions.times import utc_day_number, utc_hour
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.parsing import FEATURES
-from strayhit.operators.scaling import exact_sums, with_mean_and_std
-from strayhit.sources.tables import BatchTable, Table
+from strayhit.operators.scaling import exact_sums, merged_sums, with_mean_and_std
+from strayhit.sources.versioned import VersionedTable
 from strayhit.streaming.job import DetectingJob, StreamJob
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
 LATE_AFTER_SECONDS = 3_600
-STATE_PARTITIONS = 4
+
+# These tables are small and change often, so readers get more time than usual.
+SNAPSHOTS = 8
 
 
 class _RunningAggregate(StreamJob):
-    """An aggregate in Spark's state store, with so few keys that each batch writes them all."""
+    """Aggregates that each batch merges into, and that a message of any age may still change.
+
+    Streaming state for them could never expire, and could not be read from outside. They live in a
+    versioned table instead, which readers always find whole. If a key is a time, the table has a
+    part per day, and a batch rewrites only the days that it adds to.
+    """
 
+    _KEYS: ClassVar[tuple[str, ...]]
+    _TIME_KEY: ClassVar[str | None] = None
     _SCHEMA: ClassVar[str]
+    # How to merge the columns that are not plain sums.
+    _MERGES: ClassVar[Mapping[str, str]] = {}
 
     @abstractmethod
-    def _aggregate(self, entries: DataFrame) -> DataFrame:
-        """Aggregate the stream of entries."""
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        """A batch as rows with the columns of `_SCHEMA`: the keys, and what each row adds."""
 
     @property
-    def _result(self) -> Table:
-        return Table(self.spark, f"{self.folder}/result", self._SCHEMA)
+    def _totals(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/totals", self._SCHEMA, SNAPSHOTS)
 
     def read(self) -> DataFrame:
-        return self._result.read()
+        return self._totals.read().drop("part")
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self._aggregate(self._entries(messages)).writeStream.outputMode("complete")
-        return writer.foreachBatch(lambda result, _: self._result.overwrite(result))
+        return messages.writeStream.foreachBatch(self._update)
+
+    def _update(self, messages: DataFrame, batch_id: int) -> None:
+        part = utc_day_number(self._TIME_KEY) if self._TIME_KEY else "0L"
+        terms = with_columns(self._terms(messages), part=part)
+        self._totals.merge_batch(self._merge(terms), batch_id, self._merge)
 
-    def _launch(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        # A query copies its settings as it starts, and every batch commits one state store per
-        # shuffle partition. The thousands that suit a large cluster would nearly all be empty.
-        settings = messages.sparkSession.conf
-        before = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, min(int(before), STATE_PARTITIONS))
-        try:
-            return super()._launch(messages, **trigger)
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, before)
+    def _merge(self, terms: DataFrame) -> DataFrame:
+        keys = ["part", *self._KEYS]
+        values = (name for name in terms.columns if name not in keys)
+        merged = (f"{self._MERGES.get(name, f'sum({name})')} AS {name}" for name in values)
+        return aggregate(terms, keys, *merged)
 
 
 class ChartCounts(_RunningAggregate):
     """Counts entries per written hour and per written weekday."""
 
+    _KEYS = ("chart", "bucket")
     _SCHEMA = "chart STRING, bucket INT, n BIGINT, last_received_at TIMESTAMP"
+    _MERGES: ClassVar = {"last_received_at": "max(last_received_at)"}
 
-    def _aggregate(self, entries: DataFrame) -> DataFrame:
-        return aggregate(
-            entries.selectExpr("received_at", feature_values(["hour", "day_of_week"])),
-            ["feature AS chart", "int(value) AS bucket"],
-            "count(*) AS n",
-            "max(received_at) AS last_received_at",
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        charted = feature_values(["hour", "day_of_week"])
+        values = self._entries(messages).selectExpr("received_at", charted)
+        return values.selectExpr(
+            "feature AS chart", "int(value) AS bucket", "1 AS n", "received_at AS last_received_at"
         )
 
 
 class FeatureStats(_RunningAggregate):
     """Tracks the mean, population deviation and range of each feature on each server."""
 
+    _KEYS = ("server_id", "feature")
     _SCHEMA = (
-        "server_id BIGINT, feature STRING, n BIGINT, mean DOUBLE, std DOUBLE, "
+        "server_id BIGINT, feature STRING, n BIGINT, sums ARRAY<DECIMAL(38, 0)>, "
         "min_value BIGINT, max_value BIGINT"
     )
+    _MERGES: ClassVar = {
+        "sums": merged_sums("sums"),
+        "min_value": "min(min_value)",
+        "max_value": "max(max_value)",
+    }
+
+    def read(self) -> DataFrame:
+        moments = with_mean_and_std(super().read(), "sums")
+        return moments.select(*self._KEYS, "n", "mean", "std", "min_value", "max_value")
 
-    def _aggregate(self, entries: DataFrame) -> DataFrame:
-        state = aggregate(
-            entries.selectExpr("server_id", feature_values(FEATURES)),
-            ["server_id", "feature"],
+    def _terms(self, messages: DataFrame) -> DataFrame:
+        return aggregate(
+            self._entries(messages).selectExpr("server_id", feature_values(FEATURES)),
+            self._KEYS,
             "count(*) AS n",
             f"{exact_sums('value')} AS sums",
             "min(value) AS min_value",
             "max(value) AS max_value",
         )
-        return with_mean_and_std(state, "sums")
-
-
-class _GrowingSums(StreamJob):
-    """Sums whose keys grow with time, and that a message of any age may still add to.
-
-    State for them could never expire. Each batch stores its own sums instead, at a cost that
-    does not depend on the past, and reading adds them up.
-    """
-
-    _KEYS: ClassVar[tuple[str, ...]]
-    _SCHEMA: ClassVar[str]
-
-    @abstractmethod
-    def _terms(self, messages: DataFrame) -> DataFrame:
-        """The stream with the columns of `_SCHEMA`: the keys, and what each row adds."""
-
-    @property
-    def _sums(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/sums", self._SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self._add_up(self._sums.read())
-
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._terms(messages).writeStream.foreachBatch(
-            lambda terms, batch_id: self._sums.batch(batch_id).overwrite(self._add_up(terms))
-        )
-
-    def _add_up(self, terms: DataFrame) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in terms.columns if name not in self._KEYS)
-        return aggregate(terms, self._KEYS, *sums)
 
 
-class StatusWindows(_GrowingSums):
+class StatusWindows(_RunningAggregate):
     """Counts each server's requests and errors in sliding windows of logged time.
 
     Entries that arrive over an hour after that time are counted apart, as `n_late`, where a
@@ -127,6 +117,7 @@ class StatusWindows(_GrowingSums):
     """
 
     _KEYS = ("server_id", "window_start")
+    _TIME_KEY = "window_start"
     _SCHEMA = (
         "server_id BIGINT, window_start TIMESTAMP, "
         "n BIGINT, n_client_errors BIGINT, n_server_errors BIGINT, n_late BIGINT"
@@ -145,14 +136,15 @@ class StatusWindows(_GrowingSums):
         )
 
 
-class AlertRate(_GrowingSums, DetectingJob):
+class AlertRate(_RunningAggregate, DetectingJob):
     """Tracks the share of requests that alert per UTC hour of arrival.
 
     A jump points to an attack, and a lasting rise to a stale detector.
     """
 
     _KEYS = ("hour_start",)
-    _SCHEMA = "hour_start TIMESTAMP, n BIGINT, n_alerts BIGINT, score_sum DECIMAL(32, 17)"
+    _TIME_KEY = "hour_start"
+    _SCHEMA = "hour_start TIMESTAMP, n BIGINT, n_alerts BIGINT, score_sum DECIMAL(38, 17)"
 
     def read(self) -> DataFrame:
         sums = super().read()

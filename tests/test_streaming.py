@@ -1,11 +1,15 @@
 """Every streaming job gives the same result however its input is cut, ordered and interrupted."""
 
+import os
 import random
+from contextlib import contextmanager
 from datetime import date, timedelta
 from itertools import count
 from statistics import fmean
+from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strayhit.queries import inputs, live
 from strayhit.queries.sql import statement
@@ -16,10 +20,15 @@ from strayhit.streaming.ingest import MessageDecoder, RequestIngest
 from strayhit.streaming.monitors import AlertMonitor, NoveltyMonitor, ServerLabeller
 from strayhit.streaming.notifications import AlertThrottle
 from strayhit.streaming.refit import BatchRefitMonitor, DailyRefitMonitor
-from strayhit.streaming.replay import REPLAY_INTERVAL
-from strayhit.streaming.retraining import RetrainingMonitor
+from strayhit.streaming.retraining import Retrainer, RetrainingMonitor
 from strayhit.streaming.retransmits import RetransmitFilter
-from strayhit.streaming.statistics import AlertRate, ChartCounts, FeatureStats, StatusWindows
+from strayhit.streaming.statistics import (
+    SNAPSHOTS,
+    AlertRate,
+    ChartCounts,
+    FeatureStats,
+    StatusWindows,
+)
 from tests.support import brute_force, made_up
 from tests.support.brute_force import FEATURES, flagged, grouped
 from tests.support.compare import assert_same_rows, pick, rows_of, run_sql
@@ -57,9 +66,9 @@ class Feed:
         self.deliver(*messages)
         return job.catch_up(self.stream)
 
-    def lose_last_commit(self):
+    def lose_last_commit(self, job="job"):
         """As if the job had stopped after writing its tables, so that the batch is replayed."""
-        commits = self.folder / "job" / "checkpoint" / "commits"
+        commits = self.folder / job / "checkpoint" / "commits"
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -87,6 +96,24 @@ class Hook:
         self.calls.append((key, sorted(row.message_id for row in alerts.collect())))
 
 
+def wait_for(*queries):
+    """The first wait may end on a listing from before the last delivery."""
+    for query in queries * 2:
+        query.processAllAvailable()
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupts files on purpose for a while, so that a job fails if it reads them."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
@@ -134,8 +161,8 @@ def test_retransmits(spark, feed, awkward_dir):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_novelties(spark, feed, awkward_dir, past):
-    result = feed.run_roughly(lambda: NoveltyMonitor(spark, feed.job_folder, past))
+def test_novelties(spark, feed, awkward_dir, past_once):
+    result = feed.run_roughly(lambda: NoveltyMonitor(spark, feed.job_folder, past_once()))
     assert_same_rows(result, run_sql(statement("stream_unseen_features"), awkward_dir))
 
 
@@ -228,6 +255,43 @@ def test_a_refit_can_withdraw_all_alerts_of_a_date(spark, feed):
     assert hook.calls == [(date(2024, 4, 1), [lone[0]])]
 
 
+def test_a_date_is_announced_when_it_closes_and_each_alert_only_once(spark, feed):
+    def crowd(day):
+        return [feed.message(ORDINARY, day * 86_400) for _ in range(50)]
+
+    hook, lone = Hook(), feed.message(ALARMING)
+    # On the second date, the first alarming entry stands out only until another ties with it.
+    batches = [[lone, *crowd(0)], crowd(0), crowd(0)]
+    batches += [[feed.message(ALARMING, 86_400), *crowd(1)], [feed.message(ALARMING, 86_400)]]
+    for batch in batches:
+        feed.deliver(*batch)
+    monitor = DailyRefitMonitor(spark, feed.job_folder, on_alert=hook)
+    query = monitor.start(feed.stream, "0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert hook.calls == [(date(2024, 4, 1), [lone[0]])]
+
+    late = feed.message(line("06/Apr/2024:01:00:00 +0000", 404))
+    assert feed.run(monitor, late).count() == 2
+    assert hook.calls == [(date(2024, 4, 1), [lone[0]]), (date(2024, 4, 1), [late[0]])]
+
+
+def test_batches_of_an_open_date_reread_none_of_its_entries(spark, feed):
+    monitor = DailyRefitMonitor(spark, feed.job_folder)
+    feed.deliver(feed.message(ALARMING), *(feed.message(ORDINARY) for _ in range(50)))
+    query = monitor.start(feed.stream, "0 seconds")
+    try:
+        wait_for(query)
+        with unreadable(feed.folder.glob("job/entries/*/*/*.parquet")):
+            feed.deliver(feed.message(ORDINARY))
+            wait_for(query)
+    finally:
+        query.stop()
+    assert [row.status for row in monitor.read().collect()] == [599]
+
+
 def test_each_batch_can_be_judged_on_its_own(spark, feed):
     hook, odd_one = Hook(), feed.message(ORDINARY)
     monitor = BatchRefitMonitor(spark, feed.job_folder, on_alert=hook)
@@ -249,7 +313,7 @@ def test_quiet_periods_carry_over_restarts_and_midnight(spark, feed, past):
     assert hook.calls == [(0, [0]), (2, [2]), (4, [4])]
 
 
-def test_late_alerts_move_openings_without_repeating_a_notification(spark, feed, past):
+def test_late_alerts_move_openings_but_those_sent_stay_a_quiet_period_apart(spark, feed, past):
     hook = Hook()
     job = AlertThrottle(spark, feed.job_folder, past, on_notification=hook)
     first, earlier, earliest = (feed.message(ALARMING, seconds) for seconds in (0, -500, -1000))
@@ -260,7 +324,7 @@ def test_late_alerts_move_openings_without_repeating_a_notification(spark, feed,
     assert notifications_after(first) == [(0, 1)]
     assert notifications_after(earlier) == [(1, 2)]
     assert notifications_after(earliest) == [(0, 1), (2, 2)]
-    assert [ids for _, ids in hook.calls] == [[0], [1], [2]]
+    assert [ids for _, ids in hook.calls] == [[0], [2]]
 
 
 def test_a_late_failure_joins_runs_that_span_several_days(spark, feed):
@@ -274,6 +338,32 @@ def test_a_late_failure_joins_runs_that_span_several_days(spark, feed):
     assert (burst.n, burst.n_distinct_requests) == (120, 5)
 
 
+def test_a_batch_reads_no_old_day_of_a_month_long_burst(spark, feed):
+    def failure(hour, request):
+        return feed.message(line(LIVE_START + timedelta(hours=hour), 404, request=request))
+
+    job = ErrorBursts(spark, feed.job_folder, gap=3_600)
+    feed.run(job, *(failure(hour, f"/{hour % 7}") for hour in range(30 * 24)))
+    feed.deliver(failure(30 * 24, "/0"), failure(30 * 24, "/new"))
+    with unreadable(feed.folder.glob("job/**/*.parquet")):
+        query = job.start(feed.stream, "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    assert [row[-2:] for row in job.read().collect()] == [(30 * 24 + 2, 8)]
+
+
+def test_lines_of_files_are_withdrawn_too_and_messages_without_ids_refused(spark, tmp_path, feed):
+    (tmp_path / "logs").mkdir()
+    job = RetransmitFilter(spark, str(tmp_path / "files"))
+    for name, seconds in (("later", 1_030), ("earlier", 1_000)):
+        (tmp_path / "logs" / name).write_text("same")
+        os.utime(tmp_path / "logs" / name, (seconds, seconds))
+        kept = job.catch_up(stream_log_files(spark, str(tmp_path / "logs")))
+    assert kept.selectExpr("unix_seconds(received_at)").collect() == [(1_000,)]
+    with pytest.raises(StreamingQueryException, match="needs a message_id"):
+        feed.run(RetransmitFilter(spark, feed.job_folder), (None, LIVE_START, 1, b"x"))
+
+
 def test_an_earlier_copy_withdraws_a_kept_message_across_midnight(spark, feed):
     job = RetransmitFilter(spark, feed.job_folder)
     later, earlier = feed.message("same", 30), feed.message("same", -30)
@@ -281,11 +371,35 @@ def test_an_earlier_copy_withdraws_a_kept_message_across_midnight(spark, feed):
     assert [row.message_id for row in feed.run(job, earlier).collect()] == [earlier[0]]
 
 
-def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, feed, configure):
-    configure({"spark.sql.shuffle.partitions": "500"})
-    feed.run(ChartCounts(spark, feed.job_folder), feed.message(ORDINARY))
-    assert len(list(feed.folder.glob("job/checkpoint/state/0/[0-9]*"))) == 4
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+def test_a_reader_always_finds_whole_counts_in_a_bounded_number_of_folders(spark, feed):
+    job, settings = ChartCounts(spark, feed.job_folder), spark.conf.getAll
+    feed.run(job, feed.message(ORDINARY))
+    for _ in range(SNAPSHOTS + 4):
+        feed.deliver(feed.message(ORDINARY))
+    query, seen = job.start(feed.stream, "0 seconds"), [1]
+    try:
+        while query.isActive and seen[-1] < SNAPSHOTS + 5:
+            by_hour, by_weekday = (row.n for row in job.read().collect())
+            assert by_hour == by_weekday >= seen[-1] and spark.conf.getAll == settings
+            seen.append(by_hour)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list(feed.folder.glob("job/totals/parts/*/slot=*"))) == SNAPSHOTS
+
+
+def test_a_stop_in_the_middle_of_a_merge_counts_nothing_twice(spark, feed, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    job = StatusWindows(spark, feed.job_folder)
+    feed.run(job, feed.message(ORDINARY), feed.message(ALARMING))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("strayhit.sources.versioned.rename", stop)
+        feed.run(job, feed.message(ORDINARY))
+    assert [row.n for row in job.read().collect()] == [1, 1, 1, 1]
+    assert sorted(row.n for row in job.catch_up(feed.stream).collect()) == [1, 1, 2, 2]
+    assert len(list(feed.folder.glob("job/totals/parts/*/slot=*"))) == 3
 
 
 def test_the_quarantine_keeps_raw_payloads(spark, feed):
@@ -311,6 +425,27 @@ def test_ingest_watches_a_folder_of_text_files(spark, tmp_path):
         stream = stream_log_files(spark, str(tmp_path / "logs"))
         requests = RequestIngest(spark, str(tmp_path / "job")).catch_up(stream)
     assert sorted((row.server_id, row.status) for row in requests.collect()) == [(3, 200), (3, 404)]
+    assert len({row.message_id for row in requests.collect()} - {None}) == 2
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_alerts_of_a_watched_folder_name_their_lines_once(spark, tmp_path):
+    def traces(alerts):
+        return sorted((row.file_path[-1], row.line_no, row.line) for row in alerts.collect())
+
+    past = spark.createDataFrame([(13, 2, 200)] * 300 + [(23, 6, 599)], FEATURES)
+    (tmp_path / "logs").mkdir()
+    calls = []
+    for name, n_alarming in (("a", 2), ("b", 0), ("c", 1)):
+        # The first line is corrupted on purpose.
+        texts = [f"{ALARMING}\xff", "", *[ORDINARY] * 20, *[ALARMING] * n_alarming]
+        (tmp_path / "logs" / name).write_bytes("\n".join(texts).encode("latin-1"))
+        monitor = AlertMonitor(
+            spark, str(tmp_path / "job"), past, on_alert=lambda rows, _: calls.append(traces(rows))
+        )
+        monitor.catch_up(stream_log_files(spark, str(tmp_path / "logs")))
+    assert calls == [[("a", 23, ALARMING), ("a", 24, ALARMING)], [("c", 23, ALARMING)]]
+    assert traces(monitor.read_traced()) == calls[0] + calls[1]
 
 
 def test_without_history_nothing_alerts_and_everything_is_new(spark, tmp_path, arrivals):
@@ -325,36 +460,46 @@ def test_without_history_nothing_alerts_and_everything_is_new(spark, tmp_path, a
     assert live.stream_unseen_features(spark, data_dir).where("new_status").count() == len(arrivals)
 
 
-def test_a_running_monitor_swaps_in_a_detector_that_knows_the_new_normal(spark, feed, past):
+def test_a_blocked_refit_delays_no_label_and_its_detector_is_swapped_in(
+    spark, feed, past, monkeypatch
+):
+    def deliver_and_label():
+        feed.deliver(*map(feed.message, [ALARMING] * 99 + [ORDINARY]))
+        wait_for(labelling)
+
+    may_refit, refit = Event(), Retrainer._refit
+    monkeypatch.setattr(Retrainer, "_refit", lambda *args: may_refit.wait(300) and refit(*args))
     monitor = RetrainingMonitor(spark, feed.job_folder, past, days=7)
-    with monitor.running(feed.stream, REPLAY_INTERVAL, REPLAY_INTERVAL) as queries:
-        for seconds in (0, 60):
-            feed.deliver(*(feed.message(text, seconds) for text in [ALARMING] * 99 + [ORDINARY]))
-            # The first wait may end on a listing from before the delivery.
-            for query in queries * 2:
-                query.processAllAvailable()
+    with monitor.running(feed.stream, "50 milliseconds", "50 milliseconds") as queries:
+        refitting, labelling = queries
+        deliver_and_label()
+        deliver_and_label()
+        may_refit.set()
+        wait_for(refitting)
+        may_refit.clear()
+        deliver_and_label()
+        may_refit.set()
+        wait_for(refitting)
     assert not any(query.isActive for query in queries)
 
     labels = rows_of(monitor.read())
-    assert len(labels) == 200
-    alerts = {(row["trained_until"], row["status"]) for row in flagged(labels)}
-    assert alerts == {(None, 599), (LIVE_START, 200)}
-    assert sorted(refit.n for refit in monitor.retrainer.read().collect()) == [100, 200]
-
-
-def test_background_retraining_swaps_models_and_labels_each_entry_once(spark, fleet_dir, empty_dir):
-    query = live.stream_background_retrain
-    rows = rows_of(query(spark, fleet_dir))
-    columns = ("message_id", "received_at", "ip", *FEATURES)
-    entries = brute_force.entries_of(fleet_dir, "log_messages")
-    assert_same_rows(pick(rows, *columns), pick(entries, *columns))
-
-    by_model = grouped(rows, "trained_until")
-    assert len(by_model) == len(grouped(rows, "cutoff")) == 3
-    assert all(row["trained_until"] < row["received_at"] for row in rows if row["trained_until"])
-    first_ids = {row["message_id"] for row in by_model[(None,)]}
-    fixed_alerts = rows_of(live.live_monitor_alerts(spark, fleet_dir))
-    expected = [alert for alert in fixed_alerts if alert["message_id"] in first_ids]
-    assert_same_rows(pick(flagged(by_model[(None,)]), *expected[0]), expected)
-    assert_same_rows(query(spark, fleet_dir), rows)
-    assert query(spark, empty_dir).collect() == []
+    assert sorted(row["model"] for row in labels) == [0] * 200 + [2] * 100
+    assert {(row["model"], row["status"]) for row in flagged(labels)} == {(0, 599), (2, 200)}
+    assert sorted(refit.n for refit in monitor.retrainer.read().collect()) == [100, 200, 300]
+
+
+def test_wrong_arrival_times_halt_no_refit_and_a_replay_keeps_its_detector(spark, feed, past):
+    def crowd(seconds):
+        return [feed.message(ORDINARY, seconds) for _ in range(100)]
+
+    far_future, far_past = (feed.message(ORDINARY, seconds) for seconds in (10**9, -(10**9)))
+    monitor = RetrainingMonitor(spark, feed.job_folder, past, days=7)
+    for batch in (crowd(0), [far_future], [far_past, *crowd(60)], crowd(120)):
+        labels = rows_of(feed.run(monitor, *batch))
+    assert sorted(row["model"] for row in labels) == [0] * 100 + [1] + [2] * 101 + [3] * 100
+    refits = sorted(monitor.retrainer.read().collect())
+    assert [(refit.last_day, refit.n) for refit in refits] == [
+        (LIVE_START.date(), n) for n in (100, 100, 200, 300)
+    ]
+    feed.lose_last_commit("job/monitor")
+    assert_same_rows(monitor.catch_up(feed.stream), labels)
