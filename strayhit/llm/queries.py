@@ -26,6 +26,30 @@ URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/fr/"),
 )
 
+# What `repeated_passages` returns, in plain DuckDB SQL.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead = 35 AS is_whole
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, place, word, is_whole AND count(*) OVER (PARTITION BY phrase) > 1 AS repeated
+    FROM windows
+), marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
