@@ -10,11 +10,12 @@
 
 A bucket is never expanded into all its pairs. Its members are compared with one pivot, then with
 ever more pivots, and only with those outside their group so far. A family of a million near copies
-thus takes about a million comparisons, and the groups are those that all pairs would give.
+thus takes about a million comparisons. Texts that just miss a family are told from its members by an
+upper bound on their shared weight, inside the join. The groups are those that all pairs would give.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, pairwise
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strayhit.llm.batches import map_texts, offsets_of
 from strayhit.llm.blocks import Blocks, Keys, Totals
@@ -30,7 +32,7 @@ from strayhit.llm.components import connected_components
 from strayhit.llm.hashing import RollingHash
 from strayhit.llm.weighted_minhash import WeightedSampler, band_hashes, shared_weight
 from strayhit.llm.words import Words, concatenated_ranges
-from strayhit.operators.frames import aggregate
+from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint_and_release, measure, scratch_tables
 
@@ -39,8 +41,16 @@ Store = Callable[[DataFrame], DataFrame]
 _PIVOT_GROWTH = 32
 _ROUNDING = 1e-9
 _SHINGLE = np.dtype([("key", "<u8"), ("weight", "<f4")])
-_SKETCH = "id LONG, total DOUBLE, private DOUBLE, buckets ARRAY<LONG>, shingles BINARY"
-_SKETCH_TYPES = (pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.binary())
+# A text's shared weight, divided by shingle hash. Two texts share at most the smaller of each.
+_BINS = [f"bin{number}" for number in range(32)]
+_SKETCH = pa.schema(
+    {
+        "id": pa.int64(),
+        "buckets": pa.list_(pa.int64()),
+        "shingles": pa.binary(),
+        **dict.fromkeys(("total", "private", *_BINS), pa.float64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -154,16 +164,17 @@ def _sketch(blocks: Blocks, n_texts: int, similarity: Similarity) -> Measured:
             own = slice(offsets[row], offsets[row + 1])
             samples = sampler.sample(keys[own], shingles["weight"][own])
             buckets = band_hashes(samples, similarity.bands)
-            shared = shingles[own][df[own] > 1].tobytes()
-            yield ids[row].as_py(), totals[row], privates[row], buckets, shared
+            shared = shingles[own][df[own] > 1]
+            bins = np.bincount((shared["key"] % len(_BINS)).astype(int), shared["weight"], len(_BINS))
+            yield ids[row].as_py(), buckets, shared.tobytes(), totals[row], privates[row], *bins
 
     def sketch_block(block: pa.Table, frequencies: Totals) -> pa.Table:
-        rows = list(sketch_rows(block, frequencies))
-        arrays = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_SKETCH_TYPES)]
-        return pa.table(arrays, ["id", "total", "private", "buckets", "shingles"])
+        rows = [dict(zip(_SKETCH.names, row)) for row in sketch_rows(block, frequencies)]
+        return pa.Table.from_pylist(rows, _SKETCH)
 
     frequencies = blocks.count(shingle_keys, check_bytes=5)
-    return measure(blocks.apply(sketch_block, _SKETCH, [frequencies]), store=checkpoint_and_release)
+    sketches = blocks.apply(sketch_block, from_arrow_schema(_SKETCH), [frequencies])
+    return measure(sketches, store=checkpoint_and_release)
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,16 +197,16 @@ def _link_buckets(sketches: Measured, threshold: float, store: Store) -> DataFra
     )
     groups = sketches.frame.selectExpr("id AS node", "id AS root").limit(0)
     for turn in count():
-        unsettled = measure(_unsettled(store(members), threshold, turn, store), store=store)
+        unsettled = measure(_unsettled(members, threshold, turn, store), store=store)
         if not unsettled.n_rows:
             return groups
-        links = _verify(_pivot_pairs(unsettled, threshold, store), sketches, threshold)
-        roots = connected_components(groups.union(links), store)
-        groups = roots.frame
-        waiting = unsettled.frame.where("NOT is_pivot")
-        members = lookup_join(waiting, roots.select("node AS id", "root"), ["id"], "left").selectExpr(
-            "bucket", "id", "total", "private", "coalesce(root, id) AS label"
-        )
+        members = unsettled.frame.where("NOT is_pivot").drop("is_pivot")
+        pairs = measure(_pivot_pairs(unsettled, sketches, threshold, store), store=store)
+        if pairs.n_rows and (links := _verify(pairs, sketches, threshold)).n_rows:
+            roots = connected_components(groups.union(links.frame), store)
+            groups = roots.frame
+            rooted = lookup_join(members, roots.select("node AS id", "root"), ["id"], "left")
+            members = store(with_columns(rooted, label="coalesce(root, id)").drop("root"))
 
 
 def _unsettled(members: DataFrame, threshold: float, turn: int, store: Store) -> DataFrame:
@@ -223,21 +234,27 @@ def _unsettled(members: DataFrame, threshold: float, turn: int, store: Store) ->
     )
 
 
-def _pivot_pairs(members: Measured, threshold: float, store: Store) -> Measured:
-    """Each pivot with its bucket's members of other groups, unless their weights rule a link out."""
-    described = (f"{name} AS pivot_{name}" for name in ("id", "total", "private", "label"))
-    pivots = members.where("is_pivot").select("bucket", *described)
-    most_shared = "least(total - private, pivot_total - pivot_private)"
-    pairs = (
-        lookup_join(members.frame, pivots, ["bucket"])
-        .where("label != pivot_label")
-        .where(f"{most_shared} >= {threshold}D * (total + pivot_total - {most_shared})")
+def _pivot_pairs(members: Measured, sketches: Measured, threshold: float, store: Store) -> DataFrame:
+    """Each pivot with its bucket's members of other groups, unless their bins rule a link out."""
+    bins = replace(sketches.select("id", "total", *_BINS), text_bytes=0)
+    described = lookup_join(members.frame, bins, ["id", "total"])
+    renamed = (f"{name} AS pivot_{name}" for name in ("id", "total", "label", *_BINS))
+    pivots = measure(described.where("is_pivot").selectExpr("bucket", *renamed), store=store)
+    most_shared = " + ".join(f"least({name}, pivot_{name})" for name in _BINS)
+    return (
+        lookup_join(described, pivots, ["bucket"], hot_in=members.frame)
+        .where(f"label != pivot_label AND {_is_enough(most_shared, 'total + pivot_total', threshold)}")
         .selectExpr("least(id, pivot_id) AS a", "greatest(id, pivot_id) AS b")
+        .distinct()
     )
-    return measure(pairs.distinct(), store=store)
 
 
-def _verify(pairs: Measured, sketches: Measured, threshold: float) -> DataFrame:
+def _is_enough(shared: str, both_totals: str, threshold: float) -> str:
+    """SQL for `shared / (both_totals - shared) >= threshold`."""
+    return f"{shared} >= {threshold / (1 + threshold)}D * ({both_totals})"
+
+
+def _verify(pairs: Measured, sketches: Measured, threshold: float) -> Measured:
     """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
 
     def overlap(left: pa.Array, right: pa.Array) -> list[pa.Array]:
@@ -257,5 +274,5 @@ def _verify(pairs: Measured, sketches: Measured, threshold: float) -> DataFrame:
     shingles = [F.col("shingles_a"), F.col("shingles_b")]
     keep = ["a", "b", "total_a", "total_b"]
     compared = map_texts(joined, shingles, overlap, "shared DOUBLE", keep)
-    links = compared.where(f"shared >= {threshold}D * (total_a + total_b - shared)")
-    return checkpoint_and_release(links.select("a", "b"))
+    links = compared.where(_is_enough("shared", "total_a + total_b", threshold))
+    return measure(links.select("a", "b"), store=checkpoint_and_release)
