@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strayhit.functions.sql_text import count_below, over, over_earlier
 from strayhit.functions.times import floor_to
-from strayhit.operators.frames import aggregate, shuffle_partitions, with_columns
+from strayhit.operators.frames import aggregate, evaluate_once, shuffle_partitions, with_columns
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, checkpoint, measure
 
@@ -76,12 +76,13 @@ def _with_range(rows: DataFrame, n_rows: int, n_ranges: int, order_by: Sequence[
     Spark's range partitioning would do the same, but a window on its partition ids shuffles again.
     """
     if n_ranges == 1:
-        return with_columns(rows, _range="explode(array(0))")
+        return evaluate_once(rows, "_range", "0")
     key = f"struct({', '.join(f'{value} AS _{i}' for i, value in enumerate(order_by))})"
     n_samples = _SAMPLES_PER_RANGE * n_ranges
     keys = rows.selectExpr(f"{key} AS key")
     sample = keys.sample(min(n_samples / n_rows, 1.0), seed=0).limit(8 * n_samples)
-    cuts = f"transform(sequence(1, {n_ranges - 1}), i -> get(keys, int(i / {n_ranges} * size(keys))))"
+    cut = f"get(keys, int(i / {n_ranges} * size(keys)))"
+    cuts = f"transform(sequence(1, {n_ranges - 1}), i -> {cut})"
     ordered = aggregate(sample, [], "sort_array(collect_list(key)) AS keys")
     listed = F.lit(ordered.selectExpr(f"to_json({cuts})").first()[0])
     bounded = rows.withColumn("_bounds", F.from_json(listed, ordered.schema["keys"].dataType))

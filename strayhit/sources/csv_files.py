@@ -134,9 +134,9 @@ def _well_formed(spans: DataFrame, marks: DataFrame, first_lines: DataFrame) ->
         "sum(if(line_no = first, outside, inside)) AS separators",
     )
     unbroken = checkpoint(judged.where("is_unbroken"))
-    headers = first_lines.selectExpr("file_path", "false AS is_span", "outside AS separators").union(
-        unbroken.where("first = 1").selectExpr("file_path", "true", "separators")
-    )
+    single = first_lines.selectExpr("file_path", "false AS is_span", "outside AS separators")
+    spanning = unbroken.where("first = 1").selectExpr("file_path", "true", "separators")
+    headers = single.union(spanning)
     widths = measure(aggregate(headers, ["file_path"], "max_by(separators, is_span) AS separators"))
     fitting = lookup_join(unbroken, widths, ["file_path", "separators"])
     return measure(fitting.selectExpr("place", "true AS fits"))

@@ -18,6 +18,9 @@ OUTPUT_SETTING = "spark.strayhit.outputDir"
 SMALL_TABLE_SETTING = "spark.strayhit.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 
+# Computes a table once, keeps it in the shared folder, and returns it as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -64,7 +67,8 @@ def pin_partitions(frame: DataFrame) -> DataFrame:
     """
     spark, plan = frame.sparkSession, frame._jdf
     rows = plan.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False), spark)
+    pinned = spark._jsparkSession.internalCreateDataFrame(rows, plan.schema(), False)
+    return DataFrame(pinned, spark)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def checkpoint_and_release(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Provide a `checkpoint_as_table` whose files are deleted when the block ends."""
     folders = OwnFolders(spark)
     root = folders.create(new_work_folder(spark, "scratch"))
@@ -152,9 +156,7 @@ class Measured:
         return self.derive(self.frame.selectExpr(*expressions))
 
 
-def measure(
-    frame: DataFrame, *aggregates: str, store: Callable[[DataFrame], DataFrame] = checkpoint
-) -> Measured:
+def measure(frame: DataFrame, *aggregates: str, store: Store = checkpoint) -> Measured:
     """Checkpoint `frame`, taking its size and any further named aggregates in the same pass."""
     text_lengths = [
         f"coalesce(octet_length(`{name}`), 0)"

@@ -69,8 +69,8 @@ class DailyRefitMonitor(_RefitMonitor):
 
     A batch only journals its entries and adds to their dates' counts. Dates are judged, from those
     counts, when they close: when most of a batch was received on a new date, or when `catch_up`
-    ends. `on_alert` then gets the alerts that it has not had yet, with the date as their key. A late
-    entry opens its date again. `read` judges the open dates as they stand.
+    ends. `on_alert` then gets the alerts that it has not had yet, with the date as their key. A
+    late entry opens its date again. `read` judges the open dates as they stand.
     """
 
     DEFAULT_INTERVAL = "5 minutes"
@@ -104,7 +104,8 @@ class DailyRefitMonitor(_RefitMonitor):
 
     def _record(self, messages: DataFrame, batch_id: int) -> None:
         if not self._counts.has_batch(batch_id):
-            self._count(with_columns(self._entries(messages), day=utc_date("received_at")), batch_id)
+            entries = with_columns(self._entries(messages), day=utc_date("received_at"))
+            self._count(entries, batch_id)
         today = self._counts.version().notes.get("today")
         if today != self._alerts.version().notes.get("today"):
             self._close({day for day in self._open_days() if day < today})

@@ -138,7 +138,8 @@ class Retrainer(StreamJob):
         if arrivals:
             stored = self._live_counts
             recent = _latest_arrivals(dict(stored.version().notes.get("recent", ())), arrivals)
-            totals = aggregate(stored.read(arrivals).unionByName(new), entries.columns, "sum(n) AS n")
+            both = stored.read(arrivals).unionByName(new)
+            totals = aggregate(both, entries.columns, "sum(n) AS n")
             stored.commit(totals, list(arrivals), batch_id=batch_id, recent=list(recent.items()))
         return bool(arrivals)
 

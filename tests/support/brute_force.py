@@ -60,7 +60,8 @@ def csv_records_of(lines: list[str]) -> dict[int, str]:
 
     def width(text: str) -> int | None:
         cell = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+),'
-        return len(re.findall(cell, f"{text},")) if re.fullmatch(f"(?:{cell})++", f"{text},") else None
+        text += ","
+        return len(re.findall(cell, text)) if re.fullmatch(f"(?:{cell})++", text) else None
 
     records, first = {}, 0
     is_odd = [text.count('"') % 2 for text in lines]

@@ -39,7 +39,8 @@ def test_line_numbers_depend_on_neither_splits_nor_compression(spark, tmp_path,
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(content))
     numbered = number_lines(read_log_files(spark, str(tmp_path)))
     configure({"spark.sql.files.maxPartitionBytes": "333"})
-    assert sorted(numbered.select("line_no", "line").collect()) == sorted([*enumerate(texts, 1)] * 2)
+    expected = sorted([*enumerate(texts, 1)] * 2)
+    assert sorted(numbered.select("line_no", "line").collect()) == expected
 
 
 def test_asking_for_one_server_reads_only_its_files(spark, tmp_path):
