@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from strayhit.llm.batches import binary_array, bytes_of, join_parts, map_texts, offsets_of
 from strayhit.llm.columns import column, text_of
@@ -27,6 +29,8 @@ from strayhit.llm.tokens import TOKEN_ID, EncodingMemo
 # The pre-token pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
 
 class Vocabulary:
     """Tokens and their ranks, which are also their ids. Every single byte must be a token."""
@@ -52,7 +56,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, memo: EncodingMemo) -> pa.Array:
         """The packed ids of each text."""
-        split = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
+        is_unusual = pc.match_substring_regex(texts, _UNASSIGNED).to_pylist()
+        split = pa.array(map(self._split, texts.to_pylist(), is_unusual), pa.list_(pa.string()))
         pre_tokens = split.values.view(pa.binary()).dictionary_encode()
         ids, missed = self.look_up(pre_tokens.dictionary)
         misses = pre_tokens.dictionary.filter(missed).to_pylist()
@@ -101,6 +106,13 @@ class Vocabulary:
             start = following[start]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _split(self, text: str, is_unusual: bool) -> list[str]:
+        """`regex` is faster, but knows newer letters than the tokenizer libraries do."""
+        if not is_unusual:
+            return self._pattern.findall(text)
+        matches = Split(Regex(self._pattern.pattern), "removed", invert=True)
+        return [match for match, _ in matches.pre_tokenize_str(text)]
+
 
 def encode_texts(
     docs: DataFrame,

@@ -6,6 +6,7 @@ byte-level BPE, `tiktoken` gets the same ids from the same vocabulary several ti
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property
 from itertools import pairwise
 
@@ -41,14 +42,14 @@ def tokenize(
 
 
 class _Encoder:
-    """Carries either the tokenizer or its plain ranks to the tasks."""
+    """Carries a tokenizer to the tasks, which build only the form that they need."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._ranks = plain_ranks(tokenizer)
-        self._tokenizer = None if self._ranks else tokenizer
+        self._config = tokenizer.to_str()
         self._added = {t.content: key for key, t in tokenizer.get_added_tokens_decoder().items()}
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
@@ -56,9 +57,15 @@ class _Encoder:
         return [pa.array(ids, pa.binary())]
 
     def _ids(self, text: str) -> Sequence[int]:
-        if self._tokenizer:
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-        return self._by_rank.encode_to_numpy(text, allowed_special="all")
+        if self._ranks:
+            # Its regular expression gives up on a run of about a million blanks.
+            with suppress(ValueError):
+                return self._by_rank.encode_to_numpy(text, allowed_special="all")
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._config)
 
     @cached_property
     def _by_rank(self) -> tiktoken.Encoding:

@@ -62,6 +62,12 @@ def test_any_text_gets_the_expected_ids(vocabulary, expected_ids, memo, texts):
     assert vocabulary.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_expected(vocabulary, expected_ids, memo):
+    codes = [code for code in range(0x12000) if not 0xD800 <= code < 0xE000]
+    texts = [f" {chr(code)}'s" for code in [*codes, *range(0x12000, 0x34000, 7)]]
+    assert vocabulary.encode(pa.array(texts), memo).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, vocabulary, expected_ids):
     encoded = encode_texts(odd_docs, vocabulary, keep=odd_docs.columns)
     rows = decode_tokens(encoded, vocabulary, keep=encoded.columns).collect()

@@ -59,6 +59,7 @@ def sequences_of(rows):
 def test_ids_are_those_of_the_tokenizer(spark, name):
     signs = [*" \n\t\x1c\x85\xa0\u1680\u2009\u2028\u205f\u3000aé1.,ß", " ", "'s", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(Random(n).choices(signs, k=n % 40)) for n in range(2_000))]
+    texts.append(" " * 1_100_000 + "x")
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     assert bool(plain_ranks(tokenizer)) == (name == PACKING_TOKENIZER)
     for key, packed in tokenize(documents(spark, texts), tokenizer_file(name)).collect():
@@ -103,7 +104,8 @@ def test_impossible_lengths_are_refused(spark, length):
 
 def test_the_query_packs_the_whole_corpus_tightly(spark, corpus_dir, corpus_texts):
     rows = packed_sequences(spark, corpus_dir).collect()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(corpus_texts.items(), 2048)]
+    pieces = plain_pieces(corpus_texts.items(), 2048)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     sequences = sequences_of(rows)
     assert sequences == plain_best_two_fit([row.length for row in rows], 2048)
