@@ -1,9 +1,9 @@
 """Tells the licence of every file in a set of directory trees. Built-in SQL only.
 
 A file's *notices* are its runs of lines that use legal words, wherever in the text they stand. A
-licence file (LICENSE, COPYING and the like) also counts whole and by paragraph. Each distinct notice
-becomes a sparse TF-IDF vector, and a join on terms gives its cosine with the templates. A file that
-declares nothing inherits from the licence file of its nearest ancestor directory.
+licence file (LICENSE, COPYING and the like) also counts whole and by paragraph. Each distinct
+notice becomes a sparse TF-IDF vector, and a join on terms gives its cosine with the templates. A
+file that declares nothing inherits from the licence file of its nearest ancestor directory.
 """
 
 import json
@@ -22,8 +22,8 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*)?(\.(txt|md|rst|lesser))?$"
 _LEGAL_WORD = (
-    r"(?<![a-z])(?=[cdlprsuw])"
-    r"(?:(?:sub|un)?licen[sc]|copyright|rights|permission|redistribut|warrant|disclaim|public domain)"
+    r"(?<![a-z])(?=[cdlprsuw])(?:(?:sub|un)?licen[sc]|copyright|rights"
+    r"|permission|redistribut|warrant|disclaim|public domain)"
 )
 _LEGAL_LINE = rf"[^\n]*?{_LEGAL_WORD}[^\n]*+"
 # Legal lines with at most three others between one and the next, and the two lines after them.
@@ -34,6 +34,7 @@ _ENDINGS = (
     r" more -> substring_index(notice, '\n', greatest(regexp_count(notice, '\n') + more, 1)))"
 )
 _HOLDER = r"(?i)(?:copyright\s*(?:\(c\)|©|\d{4})|©)[^\n]*?(?=all rights|licen[sc]|released|\n|$)"
+_RESERVATION = "(?i)all rights reserved"
 _TERM = r"\d+(?:\.\d+)?|\p{L}[\p{L}\p{N}]*"
 
 
@@ -102,8 +103,10 @@ def _find_notices(files: DataFrame, id_col: str, path_col: str, text_col: str) -
     parts = r"if(is_license_file, array(text) || split(text, r'\n[ \t\r]*+\n'), array())"
     runs = f"regexp_extract_all(text, r'{_NOTICE}', 0)"
     found = f"flatten(transform({runs}, notice -> {_ENDINGS})) || {parts}"
-    # Holders and years differ from file to file and say nothing about the licence.
-    notices = f"array_distinct(transform({found}, part -> regexp_replace(part, r'{_HOLDER}', '')))"
+    # Holders and years say nothing about the licence, and a reservation is a notice of its own.
+    bare = f"regexp_replace(part, r'{_HOLDER}|{_RESERVATION}', '')"
+    apart = f"array({bare}) || regexp_extract_all(part, r'{_RESERVATION}', 0)"
+    notices = f"array_distinct(flatten(transform({found}, part -> {apart})))"
     with_notices = evaluate_once(located, "notices", notices).drop("text")
     return with_columns(with_notices, key="unhex(md5(to_json(notices)))")
 

@@ -33,7 +33,7 @@ def test_notices_are_recognized_anywhere_in_a_text(spark):
         ("GPL-2.0", "# Licensed under the GNU General Public License version 2"),
         ("LGPL-3.0", f"{prose(99)}\n// SPDX-License-Identifier: LGPL-3.0\n{prose(99)}"),
         ("CC-BY-NC-4.0", "© 2021 Some One, licensed under CC BY-NC 4.0"),
-        (None, "The driver lost her licence and had no rights to the car."),
+        (None, "The pub lost its licence and had no rights to the garden."),
         (None, "Licensed under the Frobnitz License."),
         (None, prose(200)),
     ]
@@ -48,7 +48,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     def vector(text):
         counts = Counter(re.findall(r"\w+", text))
         df = {term: sum(term in known.split() for _, known in templates) for term in counts}
-        weights = {t: (1 + math.log(n)) * (1 + math.log(3 / (df[t] + 1))) for t, n in counts.items()}
+        idf = {term: 1 + math.log(3 / (n + 1)) for term, n in df.items()}
+        weights = {term: (1 + math.log(n)) * idf[term] for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(w * vector(templates[0][1]).get(term, 0) for term, w in vector(notice).items())
@@ -80,7 +81,8 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
 
 def test_odd_rows(spark):
     rows = [(1, "LICENSE", FULL_TEXTS["MIT"])] * 2 + [(None, "a/b", text) for text in ODD_TEXTS]
-    rows += [(2, None, "x"), (3, "", "x"), (4, None, FULL_TEXTS["ISC"]), (5, "c", "rights\n" * 20_000)]
+    rows += [(2, None, "x"), (3, "", "x"), (4, None, FULL_TEXTS["ISC"])]
+    rows.append((5, "c", "rights\n" * 20_000))
     found = scan_licenses(with_clashing_columns(spark.createDataFrame(rows, SCHEMA))).collect()
     expected = {(1, "MIT"): 2, (None, "MIT"): len(ODD_TEXTS)}
     expected |= dict.fromkeys([(2, None), (3, "MIT"), (4, "ISC"), (5, "MIT")], 1)
