@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strayhit.llm.batches import binary_array, bytes_of
+from strayhit.llm.columns import row_hash
 
 BLOCK_BYTES = 4 * 2**20
 MIN_BLOCKS = 16
@@ -62,7 +63,7 @@ class Blocks:
     def deal(docs: DataFrame, n_rows: int, text_bytes: int) -> "Blocks":
         """Deal rows with a `text` by all their columns, so that copies of a text spread out."""
         n_blocks = max(MIN_BLOCKS, (text_bytes + _BYTES_PER_ROW * n_rows) // BLOCK_BYTES + 1)
-        rows = docs.withColumn("block", F.expr(f"pmod(xxhash64(*), {n_blocks})"))
+        rows = docs.withColumn("block", F.pmod(row_hash(docs), n_blocks))
         return Blocks(rows.repartition("block"), n_blocks // _BLOCKS_PER_BUCKET)
 
     def count(

@@ -1,8 +1,8 @@
 """Gradient-boosted trees for yes/no labels, on a small matrix or on a table of any size.
 
 The trees are *oblivious*: all nodes of a level ask the same question. A tree is then a few
-comparisons and a table of leaves, which is as easy to apply in SQL as in NumPy. Fitting takes Newton
-steps on the logistic loss (Friedman, 2001), and sees the data only through histograms.
+comparisons and a table of leaves, which is as easy to apply in SQL as in NumPy. Fitting takes
+Newton steps on the logistic loss (Friedman, 2001), and sees the data only through histograms.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,8 +17,6 @@ from strayhit.storage import checkpoint
 
 Split = tuple[int, float]
 
-_SKETCH_ACCURACY = 10_000
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -52,11 +50,11 @@ class BoostedTrees:
 
     def log_odds_sql(self, features: Sequence[str]) -> str:
         """The model as a SQL expression over these columns."""
-        values = (
-            f"array({', '.join(map(double_literal, tree.leaves))})[{_leaf_sql(tree.splits, features)}]"
-            for tree in self.trees
-        )
-        return " + ".join(["0D", *values])
+        values = ["0D"]
+        for tree in self.trees:
+            leaves = ", ".join(map(double_literal, tree.leaves))
+            values.append(f"array({leaves})[{_leaf_sql(tree.splits, features)}]")
+        return " + ".join(values)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -82,14 +80,16 @@ def fit_matrix(matrix: np.ndarray, labels: np.ndarray, settings: Boosting) -> Bo
     return _boost(edges, histograms, settings)
 
 
-def fit_table(rows: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> BoostedTrees:
+def fit_table(
+    rows: DataFrame, features: Sequence[str], label: str, settings: Boosting
+) -> BoostedTrees:
     """Fit all rows of a stored table without nulls, with one SQL aggregation per tree level.
 
     Rows with the same binned features are counted once beforehand. Only histograms, whose size the
     settings fix, leave the executors. A table without rows gives a model without trees.
     """
     shares = f"array({', '.join(map(double_literal, _shares(settings)))})"
-    sketches = (f"percentile_approx(double({name}), {shares}, {_SKETCH_ACCURACY})" for name in features)
+    sketches = (f"percentile_approx(double({name}), {shares})" for name in features)
     quantiles = rows.selectExpr(*sketches).first()
     if quantiles[0] is None:
         return BoostedTrees()
@@ -107,7 +107,8 @@ def fit_table(rows: DataFrame, features: Sequence[str], label: str, settings: Bo
             f"1 / (1 + exp(-({model.log_odds_sql(features)}))) AS p",
             f"{_leaf_sql(splits, features)} AS leaf",
         ).selectExpr("*", f"posexplode(array({', '.join(features)})) AS (feature, bin)")
-        found = aggregate(cells, ["leaf", "feature", "bin"], "sum(n_yes - n * p)", "sum(n * p * (1 - p))")
+        derivatives = ("sum(n_yes - n * p)", "sum(n * p * (1 - p))")
+        found = aggregate(cells, ["leaf", "feature", "bin"], *derivatives)
         for *cell, gradient, curvature in found.collect():
             sums[:, *cell] = gradient, curvature
 

@@ -30,6 +30,12 @@ def as_row(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
     return F.struct(*map(column, without(rows.columns, replaced))).alias("row")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*map(column, hashable))
+
+
 def rewrite_text(
     docs: DataFrame, text_col: str, rewrite: Callable[[DataFrame], DataFrame], added: Sequence[str]
 ) -> DataFrame:
@@ -45,20 +51,11 @@ def rewrite_text(
         column(text_col).isNotNull().alias("_has_text"),
         *(column(name).alias(alias) for name, alias in carried.items()),
     )
-    restored = (F.expr(carried.get(name, "if(_has_text, text, NULL)")).alias(name) for name in names)
+    text = "if(_has_text, text, NULL)"
+    restored = (F.expr(carried.get(name, text)).alias(name) for name in names)
     return rewrite(given).select(*restored, *added)
 
 
 def let(name: str, value: str, body: str) -> str:
     """SQL for `body` with `name` bound to `value`, which is computed once even inside lambdas."""
     return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def count_below(bounds: Sequence[int], value: str) -> str:
-    """SQL for the number of the ascending `bounds` that lie below `value`, by binary search."""
-    if not bounds:
-        return "0"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    listed = ", ".join(f"{bound}L" for bound in bounds)
-    probe = f"get(array({listed}), found + step - 1) < {value}"
-    return f"aggregate(array({steps}), 0, (found, step) -> if({probe}, found + step, found))"

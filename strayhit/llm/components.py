@@ -1,6 +1,6 @@
 """Connected components of a graph that may have huge stars and long chains."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from strayhit.operators.frames import aggregate
 from strayhit.operators.joins import lookup_join
-from strayhit.storage import Measured, measure
+from strayhit.storage import Measured, Store, measure
 
 EDGES_PER_GROUP = 500_000
 _EDGE = "node LONG, root LONG"
 
 
-def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Measured:
+def connected_components(edges: DataFrame, store: Store) -> Measured:
     """Give each `node` the `root`, the smallest id of its component. Roots have no row themselves.
 
     `edges` has two columns of non-null long ids, in any direction. `store` keeps each step.

@@ -10,11 +10,11 @@
 
 A bucket is never expanded into all its pairs. Its members are compared with one pivot, then with
 ever more pivots, and only with those outside their group so far. A family of a million near copies
-thus takes about a million comparisons. Texts that just miss a family are told from its members by an
-upper bound on their shared weight, inside the join. The groups are those that all pairs would give.
+thus takes about a million comparisons. Texts that just miss a family are told from its members
+inside the join, by an upper bound on their shared weight. The groups are those of all pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count, pairwise
 
@@ -34,9 +34,7 @@ from strayhit.llm.weighted_minhash import WeightedSampler, band_hashes, shared_w
 from strayhit.llm.words import Words, concatenated_ranges
 from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
-from strayhit.storage import Measured, checkpoint_and_release, measure, scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from strayhit.storage import Measured, Store, checkpoint_and_release, measure, scratch_tables
 
 _PIVOT_GROWTH = 32
 _ROUNDING = 1e-9
@@ -99,8 +97,8 @@ def find_near_duplicates(
         near = _link_buckets(sketches, similarity.threshold - _ROUNDING, store)
         groups = connected_components(near.union(copies), store).frame.toDF("id", "root")
         labelled = digests.select("id").distinct().join(groups, "id", "left")
-        result = labelled.selectExpr("id", "coalesce(root, id) AS cluster_id", "root IS NULL AS kept")
-        return checkpoint_and_release(result.withColumnRenamed("id", id_col))
+        result = with_columns(labelled, cluster_id="coalesce(root, id)", kept="root IS NULL")
+        return checkpoint_and_release(result.drop("root").withColumnRenamed("id", id_col))
 
 
 def drop_near_duplicates(
@@ -124,11 +122,9 @@ def _set_copies_aside(
     texts: DataFrame, digests: DataFrame, store: Store
 ) -> tuple[DataFrame, tuple[Blocks, int]]:
     """Links from exact copies to their original; the originals in blocks, and their number."""
-    originals = measure(
-        aggregate(digests, ["digest"], "min(id) AS original", "max(id) AS last", "max(size) AS size"),
-        "coalesce(sum(size), 0) AS size",
-        store=store,
-    )
+    summary = ("min(id) AS original", "max(id) AS last", "max(size) AS size")
+    total = "coalesce(sum(size), 0) AS size"
+    originals = measure(aggregate(digests, ["digest"], *summary), total, store=store)
     copied = measure(originals.frame.where("last > original").drop("last", "size"), store=store)
     copies = lookup_join(digests, copied, ["digest"]).where("id > original")
     copies = measure(copies.select("id", "original", "digest"), store=store)
@@ -165,7 +161,8 @@ def _sketch(blocks: Blocks, n_texts: int, similarity: Similarity) -> Measured:
             samples = sampler.sample(keys[own], shingles["weight"][own])
             buckets = band_hashes(samples, similarity.bands)
             shared = shingles[own][df[own] > 1]
-            bins = np.bincount((shared["key"] % len(_BINS)).astype(int), shared["weight"], len(_BINS))
+            bin_of = (shared["key"] % len(_BINS)).astype(np.int64)
+            bins = np.bincount(bin_of, shared["weight"], len(_BINS))
             yield ids[row].as_py(), buckets, shared.tobytes(), totals[row], privates[row], *bins
 
     def sketch_block(block: pa.Table, frequencies: Totals) -> pa.Table:
@@ -201,7 +198,7 @@ def _link_buckets(sketches: Measured, threshold: float, store: Store) -> DataFra
         if not unsettled.n_rows:
             return groups
         members = unsettled.frame.where("NOT is_pivot").drop("is_pivot")
-        pairs = measure(_pivot_pairs(unsettled, sketches, threshold, store), store=store)
+        pairs = _pivot_pairs(unsettled, sketches, threshold, store)
         if pairs.n_rows and (links := _verify(pairs, sketches, threshold)).n_rows:
             roots = connected_components(groups.union(links.frame), store)
             groups = roots.frame
@@ -226,27 +223,28 @@ def _unsettled(members: DataFrame, threshold: float, turn: int, store: Store) ->
         "bucket", "n", *(f"lead.{name} AS lead_{name}" for name in ("private", "id", "label"))
     )
     n_pivots = _PIVOT_GROWTH**turn if turn else 0
-    is_drawn = f"pmod(xxhash64(id), {2**32}) / {2**32} * n < {n_pivots}"
+    is_drawn = f"label != lead_label AND pmod(xxhash64(id), {2**32}) / {2**32} * n < {n_pivots}"
     return (
         lookup_join(members, measure(mixed, store=store), ["bucket"])
         .where(f"total - private >= {threshold}D * (total + lead_private)")
-        .selectExpr(*members.columns, f"id = lead_id OR label != lead_label AND {is_drawn} AS is_pivot")
+        .selectExpr(*members.columns, f"id = lead_id OR {is_drawn} AS is_pivot")
     )
 
 
-def _pivot_pairs(members: Measured, sketches: Measured, threshold: float, store: Store) -> DataFrame:
+def _pivot_pairs(members: Measured, sketches: Measured, threshold: float, store: Store) -> Measured:
     """Each pivot with its bucket's members of other groups, unless their bins rule a link out."""
     bins = replace(sketches.select("id", "total", *_BINS), text_bytes=0)
     described = lookup_join(members.frame, bins, ["id", "total"])
     renamed = (f"{name} AS pivot_{name}" for name in ("id", "total", "label", *_BINS))
     pivots = measure(described.where("is_pivot").selectExpr("bucket", *renamed), store=store)
     most_shared = " + ".join(f"least({name}, pivot_{name})" for name in _BINS)
-    return (
+    pairs = (
         lookup_join(described, pivots, ["bucket"], hot_in=members.frame)
-        .where(f"label != pivot_label AND {_is_enough(most_shared, 'total + pivot_total', threshold)}")
+        .where("label != pivot_label")
+        .where(_is_enough(most_shared, "total + pivot_total", threshold))
         .selectExpr("least(id, pivot_id) AS a", "greatest(id, pivot_id) AS b")
-        .distinct()
     )
+    return measure(pairs.distinct(), store=store)
 
 
 def _is_enough(shared: str, both_totals: str, threshold: float) -> str:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayhit.llm.columns import as_row, column
+from strayhit.llm.columns import as_row, row_hash
 from strayhit.llm.running import with_total_before
 from strayhit.llm.tokenizing import tokenize
 from strayhit.llm.tokens import TOKEN_ID
@@ -63,19 +63,16 @@ def cut_documents(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id` (gapless from 0) and its `offset` there.
 
-    `pieces` needs the id, `piece` and a `length` from 1 to `capacity`. Its other columns are
+    `pieces` needs a `length` from 1 to `capacity`. Its other columns are
     carried along, except those that the new ones replace. Pieces of equal length are placed in a
     repeatable order, repeated rows each get a place, and an empty table stays empty. Sequences are
     numbered by their longest piece, so shuffle them before training.
     """
-    stored = checkpoint(
-        pieces.select(
-            column(id_col).alias("id"), "piece", "length", as_row(pieces, ["sequence_id", "offset"])
-        )
-    )
+    row = as_row(pieces, ["sequence_id", "offset"])
+    stored = checkpoint(pieces.select("length", row_hash(pieces).alias("draw"), row))
     valid_length = f"if(length BETWEEN 1 AND {capacity}, length, NULL) AS length"
     histogram = dict(count_by(stored, [valid_length]).collect())
     if None in histogram:
@@ -85,8 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_
     schema = pa.schema((name, pa.int64()) for name in _PLACE_FIELDS)
     listed = [dict(zip(_PLACE_FIELDS, place)) for place in _places(histogram, capacity)]
     places = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(listed, schema))
-    identity = ["id", "piece", "xxhash64(row)"]
-    ranked = with_total_before(stored, sum(histogram.values()), ["length"], "1", identity)
+    ranked = with_total_before(stored, sum(histogram.values()), ["length"], "1", ["draw"])
     fits = F.expr("length = size AND before >= first_rank AND before < end_rank")
     return ranked.join(F.broadcast(places), fits).selectExpr(
         "row.*",

@@ -54,15 +54,16 @@ class PiiDetector:
         """Learn from rows of `text` and `spans`, an array of `kind`, `start` and `end`.
 
         A candidate is right if it equals a true span. The fit uses a repeatable sample of at most
-        `max_candidates` of them: three quarters grow the trees, and the rest calibrates them (Platt,
-        1999) and sets the thresholds, counting a miss as `miss_cost` needless redactions.
+        `max_candidates` of them: three quarters grow the trees, and the rest calibrates them
+        (Platt, 1999) and sets the thresholds, counting a miss as `miss_cost` needless redactions.
         """
         features, kinds, labels = _sample_candidates(labelled, max_candidates)
         held_out = np.arange(len(labels)) % _HELD_OUT_EVERY == 0
         if len(set(labels[held_out])) < 2:
             raise ValueError("the examples need both true and false candidates")
         trees = fit_matrix(features[~held_out], labels[~held_out], settings)
-        log_odds, kinds, labels = trees.log_odds(features[held_out]), kinds[held_out], labels[held_out]
+        kinds, labels = kinds[held_out], labels[held_out]
+        log_odds = trees.log_odds(features[held_out])
         calibration = _calibrate(log_odds, labels)
         probability = sigmoid(np.polyval(calibration, log_odds))
         thresholds = {
@@ -81,7 +82,8 @@ class PiiDetector:
             for line in searched_lines(text):
                 base = set(base_spans(text, *line))
                 found += (Finding(*span, True, 1.0) for span in base)
-                candidates += ((text, span, found) for span in set(candidate_spans(text, *line)) - base)
+                others = set(candidate_spans(text, *line)) - base
+                candidates += ((text, span, found) for span in others)
         for first in range(0, len(candidates), _CANDIDATES_PER_STEP):
             step = candidates[first : first + _CANDIDATES_PER_STEP]
             features = np.array([describe(text, span) for text, span, _ in step], np.float64)
@@ -96,8 +98,11 @@ class PiiDetector:
 
 
 def _without_covered(findings: Iterable[Finding]) -> list[Finding]:
+    def widest_and_surest(found: Finding) -> tuple:
+        return found.start, -found.end, not found.is_base, -found.probability, found.kind
+
     kept, reach = [], 0
-    for found in sorted(findings, key=lambda f: (f.start, -f.end, not f.is_base, -f.probability, f)):
+    for found in sorted(findings, key=widest_and_surest):
         if found.is_base or found.end > reach:
             kept.append(found)
             reach = max(reach, found.end)
@@ -119,7 +124,8 @@ def _sample_candidates(labelled: DataFrame, limit: int) -> tuple[np.ndarray, ...
     sample = (
         map_texts(texts, [text_of("text")], propose, _CANDIDATES, ["spans", "draw"])
         .selectExpr("spans", "draw", "inline(found)")
-        .selectExpr("xxhash64(draw, kind, start, end) AS draw", "features", "kind", f"{is_true} AS label")
+        .withColumn("draw", F.xxhash64("draw", "kind", "start", "end"))
+        .selectExpr("draw", "features", "kind", f"{is_true} AS label")
         .orderBy("draw")
         .limit(limit)
         .toArrow()

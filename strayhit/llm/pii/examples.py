@@ -50,6 +50,7 @@ def _with_check_sum(iban: str) -> str:
 
 
 _CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####")
+_NATIONAL_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##", "0###/#######")
 _IBANS = ("DE00" + "#" * 18, "FR00" + " ####" * 5 + " ###", "GB00 ^^^^ #### #### #### ##")
 _FORMATS = (
     _Format("email", ("~.~@~.com", "~##@~.~.org", "~ @ ~.net", "~_~@~.de")),
@@ -62,7 +63,7 @@ _FORMATS = (
     _Format("card", ("#" * 13, "#" * 14, "#" * 18, "#" * 19), alone=False, can_be_harmless=True),
     _Format("phone", ("(###) ###-####", "+1 (###) ###-####", "+1-###-###-####", "1-###-###-####")),
     _Format("phone", ("+## ## #### ####", "+### #########", "00## ### #######", "(0##) ### ####")),
-    _Format("phone", ("###-###-####", "###.###.####", "0# ## ## ## ##", "0###/#######"), True, True),
+    _Format("phone", _NATIONAL_PHONES, can_be_harmless=True),
     _Format("phone", ("#" * 10, "0" + "#" * 10, "### ### ####"), alone=False, can_be_harmless=True),
     _Format("ssn", ("###-##-####",), can_be_harmless=True),
     _Format("ssn", ("#" * 9, "### ## ####"), alone=False, can_be_harmless=True),
@@ -70,7 +71,7 @@ _FORMATS = (
     _Format("iban", ("^^##" + "#" * 12, "^^## ^^^^ #### ####"), alone=False, can_be_harmless=True),
     _Format("secret", tuple(prefix + "#" + "*" * 27 for prefix in SECRET_PREFIXES)),
     _Format("secret", ("%" * 32, "%" * 40, "%" * 64), alone=False, can_be_harmless=True),
-    _Format("secret", ("%" * 32, "%" * 40), False, True, finish=str.upper),
+    _Format("secret", ("%" * 32, "%" * 40), alone=False, can_be_harmless=True, finish=str.upper),
     _Format("secret", ("#" + "*" * 23, "#" + "*" * 42 + "="), alone=False, can_be_harmless=True),
     _Format("secret", ("~##!**", "^~####", "#" + "*" * 11), alone=False, can_be_harmless=True),
     _Format(None, ("##:##:##", "%%:%%:%%:%%:%%:%%", "9##.#.#.###", "#.##.7##.#", "0#/##/20##")),
@@ -129,5 +130,6 @@ def _word(random: Random) -> str:
 
 
 def _filler(random: Random) -> str:
-    words = (random.choice((_word(random), random.choice(_FILLER))) for _ in range(random.randrange(7)))
+    n_words = random.randrange(7)
+    words = (random.choice((_word(random), random.choice(_FILLER))) for _ in range(n_words))
     return "".join(f"{word} " for word in words)

@@ -11,7 +11,7 @@ from strayhit.llm.columns import rewrite_text, text_of
 from strayhit.llm.pii.detector import Finding, PiiDetector
 from strayhit.llm.pii.spans import TRIGGER
 
-_SPANS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, is_base: BOOLEAN, probability: DOUBLE>>"
+_SPAN = "STRUCT<kind: STRING, start: LONG, end: LONG, is_base: BOOLEAN, probability: DOUBLE>"
 _FINDING = pa.struct(
     zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.float64()))
 )
@@ -37,7 +37,7 @@ def find_pii(
         spans = [next(found) if is_suspect else [] for is_suspect in suspect.to_pylist()]
         return [pa.array(spans, pa.list_(_FINDING))]
 
-    return map_texts(docs, [text_of(text_col)], find, f"spans {_SPANS}", keep)
+    return map_texts(docs, [text_of(text_col)], find, f"spans ARRAY<{_SPAN}>", keep)
 
 
 def redact_pii(docs: DataFrame, detector: PiiDetector, text_col: str = "text") -> DataFrame:

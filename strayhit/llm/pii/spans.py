@@ -21,10 +21,11 @@ _NOT_DIGIT = re.compile(r"[^0-9]")
 
 _AT = r"(?:@| ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )"
 _DOT = r"(?:\.| ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) )"
+_LABEL = r"[\w-]{1,63}+"
 _GENERATORS = tuple(
     (kind, re.compile(rf"(?<![\w+]){prefix}(?P<span>{pattern})(?!\w)"))
     for kind, prefix, pattern in (
-        ("email", r"(?<![.%-])", rf"[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}"),
+        ("email", r"(?<![.%-])", rf"[\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}"),
         ("ip", "", rf"[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}"),
         ("ip", "(?<!:)", r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"),
         ("card", "", r"[0-9]{13,19}"),

@@ -84,15 +84,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that occur twice."""
-    cut = substrings.remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    cut = substrings.remove_repeated_passages(docs)
     words = rf"trim(regexp_replace(text, r'[{BLANKS}]{{2,}}|[\x09-\x0D]', ' '))"
     return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({words}, 256) AS kept_sha256")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = packing.cut_documents(read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    docs = read_documents(spark, data_dir)
+    pieces = packing.cut_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    return packing.pack_pieces(with_columns(pieces, ids_crc32="crc32(token_ids)").drop("token_ids"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +108,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     docs = checkpoint(described)
     placed = sharding.assign_shards(docs.drop("digest"), sharding.link_equal_values(docs, "digest"))
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

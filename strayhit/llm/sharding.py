@@ -7,19 +7,18 @@ can swap, and beyond that what the target has room for. Documents without links
 they go, so they come last and level the shards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayhit.llm.columns import as_row, column, count_below
+from strayhit.functions.sql_text import count_below, long_array
+from strayhit.llm.columns import as_row, column, row_hash
 from strayhit.llm.running import with_total_before
 from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
-from strayhit.storage import Measured, checkpoint_and_release, measure, scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from strayhit.storage import Measured, Store, checkpoint_and_release, measure, scratch_tables
 
 
 def assign_shards(
@@ -44,14 +43,15 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     size = F.greatest(column(size_col).cast("long"), F.lit(1)).alias("size")
-    given = docs.select(column(id_col).alias("id"), size, as_row(docs, ["shard", "slot"]))
+    row = as_row(docs, ["shard", "slot"])
+    given = docs.select(column(id_col).alias("id"), size, row_hash(docs).alias("draw"), row)
     with scratch_tables(docs.sparkSession) as store:
         rows = measure(given, "coalesce(sum(size), 0) AS size", store=store)
         shards = _Shards(n_shards, rows.metrics["size"], rows.n_rows, store)
         placed = shards.propagate(rows.frame, links, max_steps)
         partly = store(rows.frame.join(placed.select("id", "shard"), "id", "left"))
         levelled = store(shards.fill(partly))
-        slotted = with_total_before(levelled, rows.n_rows, ["shard"], "1", ["xxhash64(row)"])
+        slotted = with_total_before(levelled, rows.n_rows, ["shard"], "1", ["draw"])
         return checkpoint_and_release(slotted.selectExpr("row.*", "shard", "before AS slot"))
 
 
@@ -99,18 +99,17 @@ class _Shards:
         return self._trim(placed.frame)
 
     def fill(self, rows: DataFrame) -> DataFrame:
-        """Give the rows without a `shard` one: large rows first, so that small ones can even out."""
+        """Place the rows without a `shard`: large ones first, so that small ones can even out."""
         tier = f"size > {self.mean_size}"
         loose = with_columns(rows.where("shard IS NULL"), is_large=tier)
-        queue = with_total_before(loose, self.n_rows, ["is_large"], "size", ["xxhash64(row)"])
+        queue = with_total_before(loose, self.n_rows, ["is_large"], "size", ["draw"])
         queue, filled = self.store(queue), rows.where("shard IS NOT NULL")
         amounts = aggregate(queue, ["is_large"], "sum(size)").collect()
         for is_large, amount in sorted(amounts, reverse=True):
             ends = list(accumulate(max(room, 0) for room in self._room(filled)))
-            cuts = [amount * end // ends[-1] for end in ends[:-1]]
-            poured = with_columns(
-                queue.where(f"is_large = {is_large}"), shard=count_below(cuts, "before + size / 2")
-            )
+            cuts = long_array(amount * end // ends[-1] for end in ends[:-1])
+            shard = count_below(cuts, self.n_shards, "before + size / 2")
+            poured = with_columns(queue.where(f"is_large = {is_large}"), shard=shard)
             filled = filled.union(poured.select(*rows.columns))
         return filled
 
@@ -130,15 +129,14 @@ class _Shards:
         options = aggregate(votes, ["id"], f"collect_list({option}) AS options")
         at_home = "coalesce(get(filter(options, option -> option.shard = shard), 0).n, 0)"
         best = with_columns(placed.frame.join(options, "id"), best="array_max(options)")
-        return best.selectExpr(
-            "id", "size", "shard", "best.shard AS target", "best.may_move", f"best.n - {at_home} AS gain"
-        ).where("gain > 0")
+        wish = ("best.shard AS target", "best.may_move", f"best.n - {at_home} AS gain")
+        return best.selectExpr("id", "size", "shard", *wish).where("gain > 0")
 
     def _admit(self, wishes: DataFrame, room: Sequence[int]) -> DataFrame:
         """The `id` and `target` of the wishes that fit the quota between their two shards."""
         route = ["shard", "target"]
         both_ways = "OVER (PARTITION BY least(shard, target), greatest(shard, target))"
-        free = f"array({', '.join(f'{max(size, 0)}L' for size in room)})[target]"
+        free = f"greatest({long_array(room)}[target], 0)"
         arriving = "greatest(sum(wanted - swapped) OVER (PARTITION BY target), 1)"
         quotas = (
             aggregate(wishes, route, "sum(size) AS wanted")

@@ -40,7 +40,8 @@ def remove_repeated_passages(
     Returns every row with its columns, the text cut, and `n_words` (before) and `n_removed`, which
     replace columns of those names. A null text stays null, and like an empty one has no words.
     Texts may have any length. Ids may be null or repeated: every row is a document of its own, so
-    repeated rows remove each other's text. An empty table gives an empty table.
+    repeated rows remove each other's text. An empty table gives an empty table. Rows are spread
+    over tasks by all their columns, so give copies of a text different ids.
     """
     finder = _RepeatFinder(window, period)
 

@@ -89,15 +89,16 @@ class UrlModel:
         own label would leak into them, and the trees would trust rare suffixes too much.
         """
         urls = _split(labelled.where("blocked IS NOT NULL"), "blocked", "url")
-        known = measure(
-            _describe(urls).selectExpr(
-                "id AS blocked", f"pmod(xxhash64(url), {_FOLDS}) AS fold", *_TRAITS, *_LEXICAL_FEATURES
-            ),
-            "coalesce(avg(int(blocked)), 0) AS block_rate",
-        )
+        fold = f"pmod(xxhash64(url), {_FOLDS}) AS fold"
+        described = _describe(urls).selectExpr("id AS blocked", fold, *_TRAITS, *_LEXICAL_FEATURES)
+        known = measure(described, "coalesce(avg(int(blocked)), 0) AS block_rate")
         traits = ", ".join(f"'{trait}', {trait}" for trait in _TRAITS)
-        long = known.frame.selectExpr("blocked", "fold", f"explode(map({traits})) AS (trait, value)")
-        counted = aggregate(long, ["trait", "value", "fold"], "count(*) AS n", "count_if(blocked) AS k")
+        counted = aggregate(
+            known.frame.selectExpr("*", f"explode(map({traits})) AS (trait, value)"),
+            ["trait", "value", "fold"],
+            "count(*) AS n",
+            "count_if(blocked) AS k",
+        )
         totals = (f"sum({name}) OVER (PARTITION BY trait, value) AS all_{name}" for name in "nk")
         folds = measure(counted.selectExpr("*", *totals))
 
@@ -182,7 +183,8 @@ def _with_statistics(
     rate = f"(coalesce(k, 0) + {_PRIOR_WEIGHT * block_rate}D) / (coalesce(n, 0) + {_PRIOR_WEIGHT})"
     rows = urls
     for trait in _TRAITS:
-        own = statistics.where(f"trait = '{trait}'").select(f"value AS {trait}", *keys, "all_n", "n", "k")
+        columns = (f"value AS {trait}", *keys, "all_n", "n", "k")
+        own = statistics.where(f"trait = '{trait}'").select(*columns)
         joined = lookup_join(rows, own, [trait, *keys], "left", hot_in=urls)
         rows = joined.selectExpr(
             *rows.columns, f"{rate} AS {trait}_block_rate", f"coalesce(all_n, 0) AS {trait}_count"

@@ -85,7 +85,7 @@ def test_components_of_chains_and_stars_spread_over_many_groups(spark, monkeypat
 
 @pytest.mark.usefixtures("any_size")
 def test_no_link_is_lost_in_families_chains_and_boilerplate(spark):
-    texts = [edited(prose(200, family), n % 6, 100 * family + n) for family in (1, 2) for n in range(40)]
+    texts = [edited(prose(200, n // 40), n % 6, n) for n in range(80)]
     texts.append(prose(300, "chain"))
     for step in range(12):
         texts.append(edited(texts[-1], 4, step))

@@ -53,7 +53,8 @@ def test_base_spans_equal_the_plain_patterns(detector):
     signs = [*"@@..- +(\né🙂a", "b.c", "1.2", "0255", "256", "4242", "42424242", "+49 30"]
     texts = ["".join(Random(n).choices(signs, k=n % 50)) for n in range(6_000)]
     expected = list(map(plain_base_spans, texts))
-    assert min(Counter(kind for spans in expected for kind, _, _ in spans)[k] for k in BASE_KINDS) > 20
+    kinds = Counter(kind for spans in expected for kind, _, _ in spans)
+    assert all(kinds[kind] > 20 for kind in BASE_KINDS)
     assert [[f[:3] for f in found if f.is_base] for found in detector.find(texts)] == expected
 
 

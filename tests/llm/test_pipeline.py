@@ -23,8 +23,9 @@ def unpack(pieces):
 def test_junk_copies_passages_and_personal_data_are_gone(spark, tmp_path):
     clean, passage = [prose(300, seed) for seed in range(8)], prose(55, "passage")
     # The address is made up.
-    texts = [f"{passage} {clean[0]}", f"{passage}\n{clean[1]}", f"{clean[2]} jo@example.com", *clean[3:]]
-    texts += [clean[3], f"{clean[4]} postscript", "too short", None, prose(99).replace(" ", "$$$ ")]
+    texts = [f"{passage} {clean[0]}", f"{passage}\n{clean[1]}", f"{clean[2]} jo@example.com"]
+    texts += [*clean[3:], clean[3], f"{clean[4]} postscript"]
+    texts += ["too short", None, prose(99).replace(" ", "$$$ ")]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     expected = dict(enumerate(clean)) | {2: f"{clean[2]} <EMAIL>"}
     assert unpack(corpus_pipeline.run(spark, str(tmp_path))) == expected

@@ -46,7 +46,8 @@ def tagged(text):
 
 
 def test_counts_equal_a_plain_count(spark, odd_docs, no_docs):
-    assert counts_of(judge_quality(odd_docs)) == Counter((r[0], *plain_counts(r[1])) for r in ODD_ROWS)
+    expected = Counter((key, *plain_counts(text)) for key, text, *_ in ODD_ROWS)
+    assert counts_of(judge_quality(odd_docs)) == expected
     assert judge_quality(no_docs).collect() == []
 
     texts = ["".join(Random(n).choices(["a ", "#\t", "a\n", "\r\n"], k=n)) for n in range(120)]
@@ -58,9 +59,10 @@ def test_counts_equal_a_plain_count(spark, odd_docs, no_docs):
 
 def test_sketches_merge_and_are_accurate(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 3_000)
-    rows = spark.createDataFrame([(0, i % 3, float(v)) for i, v in enumerate(values)], ["k", "part", "v"])
+    rows = [(0, place % 3, value) for place, value in enumerate(values.tolist())]
+    parts = quantiles.sketch(spark.createDataFrame(rows, ["k", "part", "v"]), ["k", "part"], "v")
     wanted = {"low": 0.01, "middle": 0.5, "top": 1.0}
-    (merged,) = quantiles.quantiles(quantiles.sketch(rows, ["k", "part"], "v"), ["k"], wanted).collect()
+    (merged,) = quantiles.quantiles(parts, ["k"], wanted).collect()
     exact = np.quantile(values, list(wanted.values()), method="lower")
     assert merged.n == 3_000 and merged[2:] == pytest.approx(exact, rel=quantiles.RELATIVE_ERROR)
 

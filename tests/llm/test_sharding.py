@@ -15,12 +15,12 @@ SCHEMA = "doc_id LONG, size LONG, family LONG"
 
 def check_shards(rows, n_shards, tolerance):
     """Check balance and slots, and return each id's shard."""
-    sizes = [max(row.size or 1, 1) for row in rows]
+    mean = sum(max(row.size or 1, 1) for row in rows) / n_shards
     assert {row.shard for row in rows} <= set(range(n_shards))
     for shard in range(n_shards):
-        own = [(row.slot, size) for row, size in zip(rows, sizes, strict=True) if row.shard == shard]
-        assert sorted(slot for slot, _ in own) == list(range(len(own)))
-        assert abs(sum(size for _, size in own) - sum(sizes) / n_shards) <= tolerance
+        own = [row for row in rows if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert abs(sum(max(row.size or 1, 1) for row in own) - mean) <= tolerance
     return {row.doc_id: row.shard for row in rows}
 
 
@@ -45,7 +45,7 @@ def test_a_group_larger_than_a_shard_is_split_and_small_ones_are_not(spark):
 
 
 def test_odd_rows_and_links(spark):
-    rows = [(1, 5, 0), (1, 5, 0), (None, 5, 0), (None, None, None), (2, 0, 0), (3, -4, 0), (4, 9, 0)]
+    rows = [(1, 5, 0)] * 2 + [(None, 5, 0), (None, None, None), (2, 0, 0), (3, -4, 0), (4, 9, 0)]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     links = spark.createDataFrame([(2, 3), (3, 2), (2, 2), (None, 4), (4, 77)], "a LONG, b LONG")
     placed = assign_shards(docs, links, n_shards=2).collect()
@@ -62,4 +62,4 @@ def test_the_query_keeps_equal_texts_together(spark, corpus_dir, corpus_texts):
     assert sorted(row[:4] for row in rows) == sorted(expected)
     shard = check_shards(rows, 16, tolerance=max(row.size for row in rows))
     n_texts = len(set(encoded.values()))
-    assert n_texts < len(rows) and len({(data, shard[key]) for key, data in encoded.items()}) == n_texts
+    assert len({(data, shard[key]) for key, data in encoded.items()}) == n_texts < len(rows)

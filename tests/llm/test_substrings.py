@@ -30,7 +30,7 @@ def plainly_cut(texts, window=35):
 
 
 def results_of(cut):
-    return [row[1:] for row in sorted(cut.select("doc_id", "text", "n_words", "n_removed").collect())]
+    return [(row.text, row.n_words, row.n_removed) for row in sorted(cut.collect())]
 
 
 @pytest.mark.parametrize("period", [1, 2, 7, 13, 21, 33, 50, 99, 1_000])
@@ -42,7 +42,7 @@ def test_a_cover_gives_every_difference(period):
 
 def test_a_window_is_found_at_every_alignment_and_one_word_less_never(spark):
     texts = [
-        f"{prose(shift, (side, a, b, n), 9)} {prose(n, (a, b, n))} {prose(b % 3, (side, a, n, b), 9)}"
+        f"{prose(shift, (side, a, b, n), 9)} {prose(n, (a, b, n))} {f'end{side} ' * (b % 3)}"
         for a in range(21)
         for b in range(21)
         for n in (34, 35)
@@ -55,18 +55,19 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_never(spark):
 
 @pytest.mark.parametrize(("window", "period"), [(1, 1), (9, 7), (13, 13)])
 def test_overlapping_repeats_of_a_tiny_vocabulary(spark, window, period):
-    texts = ["".join(Random(n).choices([" a", "\n b", "\tb"], k=n % 70)) + " " * (n % 2) for n in range(99)]
+    words = [" a", "\n b", "\tb"]
+    texts = ["".join(Random(n).choices(words, k=n % 70)) + " " * (n % 2) for n in range(99)]
     cut = remove_repeated_passages(documents(spark, texts), window, period)
     assert results_of(cut) == list(plainly_cut(texts, window))
 
 
 def test_odd_rows_keep_their_other_columns(odd_docs, no_docs):
-    rows = remove_repeated_passages(odd_docs).collect()
+    rows = remove_repeated_passages(odd_docs.selectExpr("*", "map(1, 2) AS nested")).collect()
     expected = zip(ODD_ROWS, plainly_cut([row[1] for row in ODD_ROWS]), strict=True)
     assert Counter((r.doc_id, r.lang, r.text, r.n_words, r.n_removed) for r in rows) == Counter(
         (row[0], row[2], *result) for row, result in expected
     )
-    assert {(row["block"], row["a`b"], row["_carried0"]) for row in rows} == {("block", "a`b", "_carried0")}
+    assert all(row[name] == name for row in rows for name in ("block", "a`b", "_carried0"))
     assert remove_repeated_passages(no_docs).collect() == []
 
 

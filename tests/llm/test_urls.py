@@ -40,7 +40,8 @@ ODD_URLS = [
 def plain_verdict(url):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    on_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
@@ -79,7 +80,8 @@ def test_fitting_in_sql_and_in_memory_give_the_same_trees(spark):
 def test_held_out_urls_are_judged_by_spelling_and_suffix(spark):
     model = UrlModel.fit(spark.createDataFrame(labelled_urls(range(600)), SCHEMA))
     judged = filter_urls(spark.createDataFrame(labelled_urls(range(600, 900)), SCHEMA), [], model)
-    assert np.mean([(r.verdict == "block") == (r.page_id % 2 == 0) for r in judged.collect()]) > 0.97
+    is_right = [(row.verdict == "block") == (row.page_id % 2 == 0) for row in judged.collect()]
+    assert np.mean(is_right) > 0.97
     assert not re.search("Python|Arrow", plan_of(judged))
 
 

@@ -47,8 +47,9 @@ def test_a_match_of_the_guaranteed_length_is_located(seed):
 
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(2_000, 1), prose(2_000, 2)
-    pairs = [(text, text), (text, text[:6_000] + other[:6_000]), (text, other), (text, None), ("", None)]
-    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], ["doc_id", "text", "old"])
+    versions = [text, text[:6_000] + other[:6_000], other, None]
+    pairs = [(key, text, old) for key, old in enumerate(versions)] + [(9, "", None)]
+    rows = spark.createDataFrame(pairs, ["doc_id", "text", "old"])
     compared = sorted(fingerprint_texts(rows, compare_with=["old"]).collect())
     assert [row.old_likeness for row in compared] == pytest.approx([1, 1 / 3, 0, 0, 1], abs=0.05)
     assert compared[0].fingerprint == compared[0].old_fingerprint == compared[2].fingerprint
