@@ -3,10 +3,15 @@
 A row per n-gram, counted and joined back, would shuffle several times the text and send every
 occurrence of a common phrase to one task. Here documents are dealt into blocks of a few megabytes.
 Each block sends its *distinct* keys with their local counts to hash buckets, packed into one row
-per bucket. A bucket adds up and answers each row with the totals, in the same order. A phrase
-thus costs a few bytes per block that has it, however many documents repeat it.
+per bucket. A bucket adds up and answers each row with the totals, in the same order.
+
+With more than `MAX_FAN_OUT` blocks, the rows would get too thin and a common phrase would again
+crowd its bucket. The counts are then added up in several levels, and the totals return the same
+way; two levels serve a quarter of a petabyte. At any size, a group in a task has at most
+`MAX_FAN_OUT` rows and about as many keys as one block.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,12 +26,16 @@ from pyspark.sql.types import StructType
 
 from strayhit.llm.batches import binary_array, bytes_of
 from strayhit.llm.columns import row_hash
+from strayhit.llm.hashing import mix
 
 BLOCK_BYTES = 4 * 2**20
 MIN_BLOCKS = 16
-_BLOCKS_PER_BUCKET = 2
+MAX_FAN_OUT = 8_192
+
 _BYTES_PER_ROW = 64
-_MAX_COUNT = np.iinfo(np.uint32).max
+_COUNT = np.dtype(np.uint32)
+_ANSWER = "bucket LONG, sender LONG, counts BINARY"
+_REQUEST = f"{_ANSWER}, checks BINARY, routes BINARY"
 
 
 class Keys(NamedTuple):
@@ -43,13 +52,14 @@ class Keys(NamedTuple):
 
 @dataclass(frozen=True)
 class Totals:
-    """The corpus-wide counts of one block's distinct keys. They stop at 2^32 - 1."""
+    """The corpus-wide counts of one sender's distinct keys. They stop at 2^32 - 1."""
 
-    counts: np.ndarray
+    answers: pa.Table
 
     def of(self, route: np.ndarray) -> np.ndarray:
-        """The count for each occurrence, given the same occurrences that the block sent."""
-        return self.counts[np.unique(route, return_inverse=True)[1]]
+        """The count for each occurrence, given the same occurrences that were sent."""
+        counts = _unpack(self.answers.sort_by("bucket"), "counts", _COUNT)
+        return counts[np.unique(route, return_inverse=True)[1]]
 
 
 @dataclass(frozen=True)
@@ -57,14 +67,14 @@ class Blocks:
     """Documents dealt into blocks. All steps of one plan read the same shuffle of them."""
 
     rows: DataFrame
-    n_buckets: int
+    n_blocks: int
 
     @staticmethod
     def deal(docs: DataFrame, n_rows: int, text_bytes: int) -> "Blocks":
         """Deal rows with a `text` by all their columns, so that copies of a text spread out."""
         n_blocks = max(MIN_BLOCKS, (text_bytes + _BYTES_PER_ROW * n_rows) // BLOCK_BYTES + 1)
         rows = docs.withColumn("block", F.pmod(row_hash(docs), n_blocks))
-        return Blocks(rows.repartition("block"), n_blocks // _BLOCKS_PER_BUCKET)
+        return Blocks(rows.repartition("block"), n_blocks)
 
     def count(
         self, keys_of: Callable[..., Keys], check_bytes: int, given: Sequence[DataFrame] = ()
@@ -74,16 +84,14 @@ class Blocks:
         With `check_bytes` 5, about one key in a million shares its count with another, and with 8
         one in 10^13.
         """
-        n_buckets = self.n_buckets
+        n_levels = math.ceil(math.log(self.n_blocks, MAX_FAN_OUT))
+        level = _Level(0, n_levels, math.ceil(self.n_blocks ** (1 / n_levels)), check_bytes)
 
         def send(block: pa.Table, *totals: Totals) -> pa.Table:
             keys = keys_of(block["text"].combine_chunks(), *totals)
-            return _requests(block["block"][0], keys, n_buckets, check_bytes)
+            return level.requests(block["block"][0].as_py(), keys, np.ones(len(keys.route), _COUNT))
 
-        requests = self.apply(send, "bucket LONG, sender LONG, checks BINARY, counts BINARY", given)
-        return requests.groupBy("bucket").applyInArrow(
-            lambda bucket: _answers(bucket, check_bytes), "bucket LONG, sender LONG, counts BINARY"
-        )
+        return level.answers(self.apply(send, _REQUEST, given))
 
     def apply(
         self,
@@ -97,43 +105,95 @@ class Blocks:
             return blocks.applyInArrow(lambda block: function(block), schema)
 
         def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return function(block, *(_totals(answers, step) for step in range(n_steps)))
+            by_step = (answers.filter(pc.equal(answers["step"], step)) for step in range(n_steps))
+            return function(block, *map(Totals, by_step))
 
         steps = (answers.withColumn("step", F.lit(step)) for step, answers in enumerate(given))
         by_block = reduce(DataFrame.union, steps).groupBy("sender")
         return blocks.cogroup(by_block).applyInArrow(run, schema)
 
 
-def _requests(block: pa.Scalar, keys: Keys, n_buckets: int, check_bytes: int) -> pa.Table:
-    order = np.argsort(keys.route)
-    runs = _run_offsets(keys.route[order])
-    distinct = order[runs[:-1]]
-    buckets = ((keys.route[distinct] >> 32) * n_buckets >> 32).astype(np.int64)
-    offsets = _run_offsets(buckets)
-    checks = keys.check[distinct].view(np.uint8).reshape(-1, 8)[:, :check_bytes].ravel()
-    return pa.table(
-        {
-            "bucket": buckets[offsets[:-1]],
-            "sender": pa.repeat(block, len(offsets) - 1),
-            "checks": binary_array(checks, offsets * check_bytes),
-            "counts": binary_array(np.diff(runs).astype(np.uint32), offsets),
-        }
-    )
-
-
-def _answers(requests: pa.Table, check_bytes: int) -> pa.Table:
-    counts, offsets = bytes_of(requests["counts"].combine_chunks())
-    packed = bytes_of(requests["checks"].combine_chunks())[0].reshape(-1, check_bytes)
-    checks = np.pad(packed, [(0, 0), (0, 8 - check_bytes)]).view(np.uint64).ravel()
-    key = np.unique(checks, return_inverse=True)[1]
-    totals = np.bincount(key, counts.view(np.uint32)).clip(max=_MAX_COUNT).astype(np.uint32)
-    answers = binary_array(totals[key], offsets // totals.itemsize)
-    return requests.select(["bucket", "sender"]).append_column("counts", answers)
-
-
-def _totals(answers: pa.Table, step: int) -> Totals:
-    in_order = answers.filter(pc.equal(answers["step"], step)).sort_by("bucket")
-    return Totals(bytes_of(in_order["counts"].combine_chunks())[0].view(np.uint32))
+@dataclass(frozen=True)
+class _Level:
+    """One level of buckets.
+
+    Blocks and buckets are numbered with `n_levels` digits to the base `fan_out`. A key's bucket is
+    its sender with this level's digit drawn from the key, so in the end the key alone decides.
+    """
+
+    number: int
+    n_levels: int
+    fan_out: int
+    check_bytes: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.n_levels - 1
+
+    def requests(self, sender: int, keys: Keys, counts: np.ndarray) -> pa.Table:
+        """A row for each bucket, with the sender's distinct keys that belong there."""
+        order = np.argsort(keys.route)
+        starts = _run_offsets(keys.route[order])[:-1]
+        routes, checks = keys.route[order[starts]] >> 32, keys.check[order[starts]]
+        digits = (routes * self.fan_out >> 32).astype(np.int64)
+        offsets, unit = _run_offsets(digits), self.fan_out**self.number
+        buckets = sender + (digits[offsets[:-1]] - sender // unit % self.fan_out) * unit
+        sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        short_checks = checks.view(np.uint8).reshape(-1, 8)[:, : self.check_bytes].ravel()
+        return pa.table(
+            {
+                "bucket": buckets,
+                "sender": np.full(len(buckets), sender),
+                "counts": binary_array(_as_counts(sums), offsets),
+                "checks": binary_array(short_checks, offsets * self.check_bytes),
+                "routes": pa.nulls(len(buckets), pa.binary())
+                if self.is_last
+                else binary_array(routes.astype(np.uint32), offsets),
+            }
+        )
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """For each row of requests, a row with the totals of its keys."""
+        if self.is_last:
+            return requests.groupBy("bucket").applyInArrow(lambda rows: self._add_up(rows), _ANSWER)
+        above = _Level(self.number + 1, self.n_levels, self.fan_out, self.check_bytes)
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            counts = _unpack(rows, "counts", _COUNT)
+            return above.requests(rows["bucket"][0].as_py(), self._rerouted(rows), counts)
+
+        def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return _answer(rows, Totals(answers).of(self._rerouted(rows).route))
+
+        buckets = requests.repartition("bucket").groupBy("bucket")
+        totals = above.answers(buckets.applyInArrow(pass_on, _REQUEST))
+        return buckets.cogroup(totals.groupBy("sender")).applyInArrow(pass_back, _ANSWER)
+
+    def _add_up(self, rows: pa.Table) -> pa.Table:
+        key = np.unique(self._checks(rows), return_inverse=True)[1]
+        return _answer(rows, _as_counts(np.bincount(key, _unpack(rows, "counts", _COUNT)))[key])
+
+    def _rerouted(self, rows: pa.Table) -> Keys:
+        checks = self._checks(rows)
+        return Keys(mix(mix(checks) + _unpack(rows, "routes", np.dtype(np.uint32))), checks)
+
+    def _checks(self, rows: pa.Table) -> np.ndarray:
+        short = _unpack(rows, "checks", np.dtype(np.uint8)).reshape(-1, self.check_bytes)
+        return np.pad(short, [(0, 0), (0, 8 - self.check_bytes)]).view(np.uint64).ravel()
+
+
+def _answer(requests: pa.Table, totals: np.ndarray) -> pa.Table:
+    offsets = bytes_of(requests["counts"].combine_chunks())[1] // _COUNT.itemsize
+    addresses = requests.select(["bucket", "sender"])
+    return addresses.append_column("counts", binary_array(totals, offsets))
+
+
+def _unpack(rows: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
+    return bytes_of(rows[name].combine_chunks())[0].view(dtype)
+
+
+def _as_counts(sums: np.ndarray) -> np.ndarray:
+    return sums.clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
 
 
 def _run_offsets(ordered: np.ndarray) -> np.ndarray:

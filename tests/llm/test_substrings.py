@@ -53,8 +53,9 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_never(spark):
     assert results == list(plainly_cut(texts))
 
 
-@pytest.mark.parametrize(("window", "period"), [(1, 1), (9, 7), (13, 13)])
-def test_overlapping_repeats_of_a_tiny_vocabulary(spark, window, period):
+@pytest.mark.parametrize(("window", "period", "fan_out"), [(1, 1, 99), (9, 7, 99), (13, 13, 4)])
+def test_overlapping_repeats_of_a_tiny_vocabulary(spark, monkeypatch, window, period, fan_out):
+    monkeypatch.setattr("strayhit.llm.blocks.MAX_FAN_OUT", fan_out)
     words = [" a", "\n b", "\tb"]
     texts = ["".join(Random(n).choices(words, k=n % 70)) + " " * (n % 2) for n in range(99)]
     cut = remove_repeated_passages(documents(spark, texts), window, period)
