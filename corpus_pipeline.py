@@ -13,11 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayhit.filesystem import is_complete
 from strayhit.llm import near_duplicates, packing, pii, quality, substrings
 from strayhit.llm.columns import rewrite_text
 from strayhit.llm.queries import PACKING_TOKENIZER, read_documents
 from strayhit.llm.tokens import tokenizer_file
-from strayhit.storage import checkpoint_as_table
+from strayhit.storage import new_output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`; the tables between go to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` in `sf_dir`, keeping each result in `folder/STAGE`.
+
+    Without a `folder`, a new one is taken. A run on an earlier one skips the finished stages.
+    """
+    folder = folder or new_output_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not is_complete(spark, path):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
