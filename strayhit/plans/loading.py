@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from strayhit.operators.csv_logs import classify_records
+from strayhit.operators.frames import with_columns
 from strayhit.operators.parsing import DEFAULT_PARSING, ParseOptions, classify_lines
 from strayhit.sources.csv_files import read_csv_records
 from strayhit.sources.tables import Table, write_routed
@@ -12,7 +13,7 @@ from strayhit.sources.tables import Table, write_routed
 LINE_TABLES = {
     "requests": (
         "line_id BIGINT, server_id BIGINT, ip STRING, datetime TIMESTAMP, "
-        "local_time TIMESTAMP_NTZ, log_date DATE, request STRING, status BIGINT"
+        "local_time TIMESTAMP_NTZ, log_date DATE, request STRING, status BIGINT, log_month DATE"
     ),
     "quarantine": "line_id BIGINT, server_id BIGINT, outcome STRING, raw_line STRING",
 }
@@ -40,10 +41,14 @@ class Load(NamedTuple):
 
 
 def load_lines(lines: DataFrame, folder: str, options: ParseOptions = DEFAULT_PARSING) -> Load:
-    """Parse `lines` once into both outputs below `folder`, replacing an earlier load."""
-    rows = classify_lines(lines, options).withColumnRenamed("line", "raw_line")
+    """Parse `lines` once into both outputs below `folder`, replacing an earlier load.
+
+    The requests are partitioned by `log_month`, so that a reader of one period skips the others.
+    """
+    classified = classify_lines(lines, options).withColumnRenamed("line", "raw_line")
+    rows = with_columns(classified, log_month="trunc(log_date, 'month')")
     route = "if(outcome = 'entry', 'requests', 'quarantine')"
-    return Load(**write_routed(rows, f"{folder}/access_logs", route, LINE_TABLES))
+    return Load(**write_routed(rows, f"{folder}/access_logs", route, LINE_TABLES, "log_month"))
 
 
 def load_csv(spark: SparkSession, source: DataFrame | str, folder: str) -> Load:

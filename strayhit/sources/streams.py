@@ -50,7 +50,8 @@ def identify(batch: DataFrame) -> DataFrame:
     """
     if "message_id" in batch.columns:
         return batch.selectExpr("*", "string(NULL) AS file_path", "bigint(NULL) AS line_no")
-    return number_lines(batch).selectExpr("*", "(xxhash64(file_path) >> 1) + line_no AS message_id")
+    message_id = "shiftright(xxhash64(file_path), 1) + line_no AS message_id"
+    return number_lines(batch).selectExpr("*", message_id)
 
 
 def _reader(spark: SparkSession, max_files: int | None, max_bytes: int) -> DataStreamReader:

@@ -131,7 +131,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def write_routed(
-    rows: DataFrame, folder: str, route: str, schemas: Mapping[str, str]
+    rows: DataFrame, folder: str, route: str, schemas: Mapping[str, str], *partition_by: str
 ) -> dict[str, Table]:
     """Replace several tables, each in `folder/destination=NAME`, in one pass and one commit.
 
@@ -148,6 +148,7 @@ def write_routed(
 
     columns = dict.fromkeys(column for table in tables.values() for column in table.columns)
     routed = rows.selectExpr("*", f"{route} AS destination")
-    writer = routed.selectExpr(*map(value, columns), "destination").write.partitionBy("destination")
+    values = routed.selectExpr(*map(value, columns), "destination")
+    writer = values.write.partitionBy("destination", *partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return tables

@@ -57,6 +57,7 @@ def test_a_report_replaces_its_own_outputs_and_nothing_else(
 def test_a_reload_replaces_both_outputs(tmp_path, lines, history):
     load = load_lines(lines, str(tmp_path))
     assert load.requests.read().count() == len(history)
+    assert any("/log_month=2024-03-01/" in path for path in load.requests.read().inputFiles())
     assert load.quarantine.read().count() == lines.count() - len(history)
     load_lines(lines.where("server_id = 4"), str(tmp_path))
     assert (load.requests.read().count(), load.quarantine.read().count()) == (1, 0)
