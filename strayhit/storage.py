@@ -50,13 +50,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path for results that must outlast the expiry of the shared folder.
 
-    It lies below `OUTPUT_SETTING`. Without that, a cluster uses its SQL warehouse, and a local
-    session its shared folder.
+    It lies below `OUTPUT_SETTING`, or else in the SQL warehouse. If that is only a machine's own
+    folder, as it is by default, the shared folder has to do.
     """
     root = spark.conf.get(OUTPUT_SETTING, None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and (root := spark.conf.get("spark.sql.warehouse.dir")).startswith("file:"):
         return new_work_folder(spark, purpose)
-    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 

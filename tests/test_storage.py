@@ -43,8 +43,10 @@ def test_work_folders_are_new_and_lie_in_the_configured_folder():
 
 def test_the_outputs_of_a_cluster_lie_outside_the_folder_that_expires():
     settings = {CHECKPOINT_SETTING: "hdfs:///shared", "spark.sql.warehouse.dir": "hdfs:///tables"}
-    session = Mock(conf=settings, sparkContext=Mock(master="yarn"))
+    session = Mock(conf=settings)
     assert new_output_folder(session, "job").startswith("hdfs:///tables/job-")
+    settings["spark.sql.warehouse.dir"] = "file:/home/me/spark-warehouse"
+    assert new_output_folder(session, "job").startswith("hdfs:///shared/job-")
     settings[OUTPUT_SETTING] = "hdfs:///results/"
     assert new_output_folder(session, "job").startswith("hdfs:///results/job-")
 
