@@ -115,7 +115,8 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
     """The `license` and `similarity` of each key that has a notice like some template.
 
     The templates are the collection being searched, so the IDF is counted over them: a term weighs
-    the more, the fewer licences use it. A term that none uses weighs most.
+    the more, the fewer licences use it. A term that none uses, such as a project's name, gets a
+    middling weight.
     """
     texts = templates.dropna(subset=["license", "text"]).select("license", "text").distinct()
     terms = _term_counts(with_columns(texts, template="xxhash64(text)"), ["license", "template"])
@@ -124,7 +125,7 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
     frequencies = measure(aggregate(terms, ["term"], "count(DISTINCT license) AS df"))
 
     def weigh(counts: DataFrame) -> DataFrame:
-        idf = f"1 + ln({n_licenses + 1} / (coalesce(df, 0) + 1))"
+        idf = f"1 + ln({n_licenses + 1} / (coalesce(df, {n_licenses} / 3) + 1))"
         joined = lookup_join(counts, frequencies, ["term"], "left")
         return with_columns(joined, weight=f"(1 + ln(n)) * ({idf})")
 
@@ -136,7 +137,13 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
     )
     parts = notices.selectExpr("key", "posexplode(notices) AS (part, text)")
     counts = checkpoint(_term_counts(parts, ["key", "part"]))
-    vectors = weigh(counts).selectExpr("key", "part", "term", f"{unit('key, part')} AS weight")
+    # No cosine exceeds the length of a vector's known terms, which rules out most ordinary prose.
+    known = "sqrt(sum(if(df IS NULL, 0, weight * weight)) OVER (PARTITION BY key, part))"
+    vectors = (
+        with_columns(weigh(counts), weight=unit("key, part"))
+        .selectExpr("key", "part", "term", "weight", f"round({known}, 9) AS known")
+        .where(f"known >= {min_similarity}D")
+    )
     cosines = aggregate(
         lookup_join(vectors, measure(postings), ["term"], hot_in=counts),
         ["key", "part", "license", "template"],

@@ -48,7 +48,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     def vector(text):
         counts = Counter(re.findall(r"\w+", text))
         df = {term: sum(term in known.split() for _, known in templates) for term in counts}
-        idf = {term: 1 + math.log(3 / (n + 1)) for term, n in df.items()}
+        idf = {term: 1 + math.log(3 / ((n or 2 / 3) + 1)) for term, n in df.items()}
         weights = {term: (1 + math.log(n)) * idf[term] for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
