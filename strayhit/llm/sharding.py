@@ -18,7 +18,7 @@ from strayhit.llm.columns import as_row, column, row_hash
 from strayhit.llm.running import with_total_before
 from strayhit.operators.frames import aggregate, with_columns
 from strayhit.operators.joins import lookup_join
-from strayhit.storage import Measured, Store, checkpoint_and_release, measure, scratch_tables
+from strayhit.storage import Measured, Store, checkpoint, measure, scratch_tables
 
 
 def assign_shards(
@@ -52,7 +52,7 @@ def assign_shards(
         partly = store(rows.frame.join(placed.select("id", "shard"), "id", "left"))
         levelled = store(shards.fill(partly))
         slotted = with_total_before(levelled, rows.n_rows, ["shard"], "1", ["draw"])
-        return checkpoint_and_release(slotted.selectExpr("row.*", "shard", "before AS slot"))
+        return checkpoint(slotted.selectExpr("row.*", "shard", "before AS slot"))
 
 
 def link_equal_values(docs: DataFrame, value_col: str, id_col: str = "doc_id") -> DataFrame:
