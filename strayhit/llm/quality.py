@@ -176,17 +176,32 @@ def _identity() -> list[Column]:
 
 
 def _repeated_words(words: str) -> str:
-    """SQL that sorts a text's windows to find equal ones, unless their hashes all differ."""
+    """SQL that sorts the suspect windows of a text to find equal ones, and counts their words."""
     members = ", ".join(f"{words}[i + {step}]" for step in range(REPEAT_WINDOW))
-    starts = f"sequence(0, size({words}) - {REPEAT_WINDOW})"
-    n_hashes = f"size(array_distinct(transform({starts}, i -> xxhash64({members}))))"
-    windows = f"transform({starts}, i -> struct(concat_ws(' ', {members}) AS phrase, i AS start))"
-    has_twin = "w.phrase = get(sorted, j - 1).phrase OR w.phrase = get(sorted, j + 1).phrase"
-    twins = f"transform(filter(sorted, (w, j) -> {has_twin}), w -> w.start)"
-    repeated = let("sorted", f"sort_array({windows})", f"sort_array({twins})")
+    window = f"struct(concat_ws(' ', {members}) AS phrase, i AS start)"
+    twins = _with_twin(f"transform({_suspect_windows(words)}, i -> {window})", "{}.phrase")
     up_to_next = f"transform(found, (at, j) -> least({REPEAT_WINDOW}, get(found, j + 1) - at))"
-    covered = let("found", repeated, f"aggregate({up_to_next}, 0, (total, n) -> total + n)")
-    return (
-        f"CASE WHEN size({words}) <= {REPEAT_WINDOW} THEN 0"
-        f" WHEN {n_hashes} = size({words}) - {REPEAT_WINDOW - 1} THEN 0 ELSE {covered} END"
-    )
+    covered = f"aggregate({up_to_next}, 0, (total, n) -> total + n)"
+    counted = let("found", f"sort_array({twins}.start)", covered)
+    return f"if(size({words}) > {REPEAT_WINDOW}, {counted}, 0)"
+
+
+def _suspect_windows(words: str) -> str:
+    """SQL for the starts of the windows whose hash occurs twice. Most texts have none."""
+    hashes = f"transform({words}, word -> xxhash64(word))"
+    for width in (1, 2, 4):
+        later = f"slice(runs, {width + 1}, size(runs))"
+        hashes = let("runs", hashes, f"zip_with(runs, {later}, (a, b) -> a ^ shiftleft(b, {width}))")
+    n_windows = f"size({words}) - {REPEAT_WINDOW - 1}"
+    # Each start rides in the low half of its hash, so that plain numbers are sorted.
+    placed = f"transform(hashes, (h, i) -> h & {-(2**32)} | i)"
+    starts = f"transform({_with_twin(placed, 'shiftright({}, 32)')}, h -> int(h & {2**32 - 1}))"
+    suspects = f"if(size(array_distinct(hashes)) = size(hashes), array(), {starts})"
+    return let("hashes", f"slice({hashes}, 1, {n_windows})", suspects)
+
+
+def _with_twin(values: str, key: str) -> str:
+    """SQL for those of the `values` whose `key`, a format of one value, another one shares."""
+    own, before, after = map(key.format, ("v", "get(sorted, j - 1)", "get(sorted, j + 1)"))
+    twins = f"filter(sorted, (v, j) -> {own} = {before} OR {own} = {after})"
+    return let("sorted", f"sort_array({values})", twins)
