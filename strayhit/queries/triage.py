@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strayhit.forest import Detection
 from strayhit.operators import triage
 from strayhit.operators.frames import aggregate
-from strayhit.operators.parsing import FEATURES, extract_fields
+from strayhit.operators.parsing import FEATURES, parse_lines
 from strayhit.queries.inputs import history, history_counts, history_detection, history_report
 from strayhit.sources.datasets import read_table
 from strayhit.storage import checkpoint
@@ -63,7 +63,7 @@ def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     report = history_report(spark, data_dir, "line_id", "ip", "datetime")
     context = triage.surrounding_activity(report.detection, report.entries, carry=())
     listed = triage.with_raw_lines(context, read_table(spark, data_dir, "access_lines"))
-    return extract_fields(listed).select(*context.columns[:3], "request", *context.columns[3:])
+    return parse_lines(listed).select(*context.columns[:3], "request", *context.columns[3:])
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
