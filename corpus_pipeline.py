@@ -3,9 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`. Its result is written as Parquet and read again by the
 next one, so no failure repeats an earlier stage. All but the last return the columns of `docs`.
 
-Null and empty texts go at the first stage, and repeated rows at the second. Each stage also stands
-alone on such rows, on nulls in any column, on very long texts and on empty tables, as its operator
-describes, and carries extra columns along whatever their names.
+Every stage can also run alone. All of them take texts whole, however long, and turn an empty table
+into an empty one. All but the last carry extra columns along, whatever their names, and nulls in
+them.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayhit.filesystem import is_complete
+from strayhit.filesystem import is_complete, list_folder
 from strayhit.llm import near_duplicates, packing, pii, quality, substrings
 from strayhit.llm.columns import rewrite_text
 from strayhit.llm.queries import PACKING_TOKENIZER, read_documents
@@ -22,17 +22,27 @@ from strayhit.storage import new_output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, among them all null and empty texts.
+
+    A value on a threshold passes, repeated rows share their verdict, and a null id, language or
+    source is a value like any other.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group. Of repeated rows one stays, and rows without an id go.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur twice. A document goes if that takes all the words it had."""
+    """Cut out passages that occur twice. A document goes if that takes all the words it had.
+
+    No occurrence is preferred, so repeated rows cut each other. Null and empty texts stay.
+    """
 
     def cut(texts: DataFrame) -> DataFrame:
         return substrings.remove_repeated_passages(texts).where("n_removed < greatest(n_words, 1)")
@@ -41,13 +51,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders."""
+    """Replace personal data and secrets by placeholders; overlapping spans share one.
+
+    Every row stays, also a repeated one, and null and empty texts stay as they are.
+    """
     detector = pii.PiiDetector.fit(pii.synthetic_examples(spark))
     return _with_new_text(docs, lambda texts: pii.redact_pii(texts, detector))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece's tokens, their checksum, and their place in sequences of 2,048."""
+    """Return each piece's tokens, their checksum, and their place in sequences of 2,048.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is its end
+    token alone. Pieces of equal length are placed in a repeatable order.
+    """
     pieces = packing.cut_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     packed = packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("token_ids"))
     return packed.select(
@@ -65,16 +82,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`, keeping each result in `folder/STAGE`.
+    """Apply all stages to the `documents` in `sf_dir`, keeping each result below `folder/STAGE`.
 
-    Without a `folder`, a new one is taken. A run on an earlier one skips the finished stages.
+    Without a `folder`, a new one is taken. A run on an earlier one skips the finished stages, and
+    overwrites nothing.
     """
     folder = folder or new_output_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
+        n_attempts = len(list_folder(spark, f"{folder}/{name}"))
+        path = f"{folder}/{name}/attempt-{n_attempts}"
         if not is_complete(spark, path):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+            path = f"{folder}/{name}/attempt-{n_attempts + 1}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
