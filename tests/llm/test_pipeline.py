@@ -3,6 +3,9 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,6 +46,25 @@ def test_every_stage_stands_odd_rows_and_keeps_the_columns(spark, odd_docs):
     assert pack(spark, docs, "").where("piece = 0").count() == docs.count()
 
 
+def test_a_second_run_resumes_after_the_finished_stages(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def shout(_, docs, __):
+        calls.append("shout")
+        return docs.withColumn("text", F.upper("text"))
+
+    def fail_once(_, docs, __):
+        calls.append("fail")
+        return docs.where(F.assert_true(F.col("doc_id") > 2 - len(calls)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", shout), ("b", fail_once)])
+    documents(spark, ["text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).first().text == "TEXT"
+    assert calls == ["shout", "fail", "fail"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, no_docs):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
