@@ -20,13 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strayhit.llm.batches import binary_array, bytes_of
 from strayhit.llm.columns import row_hash
 from strayhit.llm.hashing import mix
+from strayhit.operators.frames import shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
 MIN_BLOCKS = 16
@@ -34,7 +35,7 @@ MAX_FAN_OUT = 8_192
 
 _BYTES_PER_ROW = 64
 _COUNT = np.dtype(np.uint32)
-_ANSWER = "bucket LONG, sender LONG, counts BINARY"
+_ANSWER = "bucket INT, sender INT, counts BINARY"
 _REQUEST = f"{_ANSWER}, checks BINARY, routes BINARY"
 
 
@@ -73,8 +74,8 @@ class Blocks:
     def deal(docs: DataFrame, n_rows: int, text_bytes: int) -> "Blocks":
         """Deal rows with a `text` by all their columns, so that copies of a text spread out."""
         n_blocks = max(MIN_BLOCKS, (text_bytes + _BYTES_PER_ROW * n_rows) // BLOCK_BYTES + 1)
-        rows = docs.withColumn("block", F.pmod(row_hash(docs), n_blocks))
-        return Blocks(rows.repartition("block"), n_blocks)
+        block = F.pmod(row_hash(docs), n_blocks).cast("int")
+        return Blocks(docs.withColumn("block", block), n_blocks)
 
     def count(
         self, keys_of: Callable[..., Keys], check_bytes: int, given: Sequence[DataFrame] = ()
@@ -100,7 +101,7 @@ class Blocks:
         given: Sequence[DataFrame] = (),
     ) -> DataFrame:
         """Call `function(block, *totals)`, with the block's `Totals` from each `given` count."""
-        blocks, n_steps = self.rows.groupBy("block"), len(given)
+        blocks, n_steps = _grouped(self.rows, "block"), len(given)
         if not given:
             return blocks.applyInArrow(lambda block: function(block), schema)
 
@@ -109,7 +110,7 @@ class Blocks:
             return function(block, *map(Totals, by_step))
 
         steps = (answers.withColumn("step", F.lit(step)) for step, answers in enumerate(given))
-        by_block = reduce(DataFrame.union, steps).groupBy("sender")
+        by_block = _grouped(reduce(DataFrame.union, steps), "sender")
         return blocks.cogroup(by_block).applyInArrow(run, schema)
 
 
@@ -142,8 +143,8 @@ class _Level:
         short_checks = checks.view(np.uint8).reshape(-1, 8)[:, : self.check_bytes].ravel()
         return pa.table(
             {
-                "bucket": buckets,
-                "sender": np.full(len(buckets), sender),
+                "bucket": buckets.astype(np.int32),
+                "sender": np.full(len(buckets), sender, np.int32),
                 "counts": binary_array(_as_counts(sums), offsets),
                 "checks": binary_array(short_checks, offsets * self.check_bytes),
                 "routes": pa.nulls(len(buckets), pa.binary())
@@ -154,8 +155,9 @@ class _Level:
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """For each row of requests, a row with the totals of its keys."""
+        buckets = _grouped(requests, "bucket")
         if self.is_last:
-            return requests.groupBy("bucket").applyInArrow(lambda rows: self._add_up(rows), _ANSWER)
+            return buckets.applyInArrow(lambda rows: self._add_up(rows), _ANSWER)
         above = _Level(self.number + 1, self.n_levels, self.fan_out, self.check_bytes)
 
         def pass_on(rows: pa.Table) -> pa.Table:
@@ -165,9 +167,8 @@ class _Level:
         def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
             return _answer(rows, Totals(answers).of(self._rerouted(rows).route))
 
-        buckets = requests.repartition("bucket").groupBy("bucket")
         totals = above.answers(buckets.applyInArrow(pass_on, _REQUEST))
-        return buckets.cogroup(totals.groupBy("sender")).applyInArrow(pass_back, _ANSWER)
+        return buckets.cogroup(_grouped(totals, "sender")).applyInArrow(pass_back, _ANSWER)
 
     def _add_up(self, rows: pa.Table) -> pa.Table:
         key = np.unique(self._checks(rows), return_inverse=True)[1]
@@ -182,6 +183,11 @@ class _Level:
         return np.pad(short, [(0, 0), (0, 8 - self.check_bytes)]).view(np.uint64).ravel()
 
 
+def _grouped(rows: DataFrame, number: str) -> GroupedData:
+    """The groups are equally large, so dealing them out in turn is more even than hashing."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def _answer(requests: pa.Table, totals: np.ndarray) -> pa.Table:
     offsets = bytes_of(requests["counts"].combine_chunks())[1] // _COUNT.itemsize
     addresses = requests.select(["bucket", "sender"])

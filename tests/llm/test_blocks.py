@@ -1,5 +1,6 @@
 """Every block learns the corpus-wide count of each of its words, through any number of levels."""
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -28,4 +29,4 @@ def test_counts_come_back_exactly(spark, monkeypatch, fan_out, n_levels):
         counted = dealt.apply(list_counts, "word STRING, n LONG", [dealt.count(word_keys, 5)])
         expected = Counter(" ".join(chosen).split())
         assert Counter(counted.collect()) == {(word, n): n for word, n in expected.items()}
-        assert plan_of(counted).count("- Exchange hashpartitioning(bucket") == n_levels
+        assert len(re.findall(r"- Exchange \S*\(bucket", plan_of(counted))) == n_levels

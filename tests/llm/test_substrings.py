@@ -75,7 +75,7 @@ def test_odd_rows_keep_their_other_columns(odd_docs, no_docs):
 def test_the_texts_are_shuffled_once(spark, corpus_dir):
     cut = remove_repeated_passages(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
     cut.collect()
-    assert len(re.findall(r"- Exchange hashpartitioning\(block", plan_of(cut))) == 1
+    assert len(re.findall(r"- Exchange \S*\(block", plan_of(cut))) == 1
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
