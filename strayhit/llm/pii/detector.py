@@ -13,7 +13,7 @@ from strayhit.llm.batches import map_texts
 from strayhit.llm.boosting import BoostedTrees, Boosting, fit_matrix, sigmoid
 from strayhit.llm.columns import text_of
 from strayhit.llm.pii.features import describe
-from strayhit.llm.pii.spans import KINDS, Span, base_spans, candidate_spans, searched_lines
+from strayhit.llm.pii.spans import KINDS, base_spans, candidate_spans, searched_lines
 
 BOOSTING = Boosting(n_trees=60, depth=5, learning_rate=0.5)
 

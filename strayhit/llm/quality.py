@@ -191,7 +191,8 @@ def _suspect_windows(words: str) -> str:
     hashes = f"transform({words}, word -> xxhash64(word))"
     for width in (1, 2, 4):
         later = f"slice(runs, {width + 1}, size(runs))"
-        hashes = let("runs", hashes, f"zip_with(runs, {later}, (a, b) -> a ^ shiftleft(b, {width}))")
+        doubled = f"zip_with(runs, {later}, (a, b) -> a ^ shiftleft(b, {width}))"
+        hashes = let("runs", hashes, doubled)
     n_windows = f"size({words}) - {REPEAT_WINDOW - 1}"
     # Each start rides in the low half of its hash, so that plain numbers are sorted.
     placed = f"transform(hashes, (h, i) -> h & {-(2**32)} | i)"

@@ -6,7 +6,6 @@ digests, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strayhit.filesystem import file_size, is_file
 from strayhit.llm import bpe, near_duplicates, packing, pii, quality, sharding, substrings, urls

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from strayhit.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from strayhit.llm.license_templates import TEMPLATES
 from strayhit.llm.licenses import UNRECOGNIZED, builtin_templates, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
