@@ -57,8 +57,11 @@ class Similarity:
 
     Shingles are runs of `shingle_words` lower-cased words; a shorter text is one shingle. Among N
     distinct texts, one that `df` texts have and this one `tf` times weighs
-    `(1 + ln tf) * (1 + ln(N / df)) ** idf_power`. The power damps the IDF: undamped, a large family
-    of near copies would make its own shared text look like boilerplate, and so escape.
+    `(1 + ln tf) * (1 + ln(N / max(df, rare_share * N))) ** idf_power`.
+
+    Every edit makes shingles that no other text has. Without `rare_share`, their weight would grow
+    with the corpus, and the same two texts would drift apart. The power damps the IDF: undamped, a
+    large family of near copies would make its own shared text look like boilerplate, and so escape.
 
     With 20 bands of 5 samples, a pair right at 0.8 shares a bucket with probability 0.9996.
     """
@@ -69,10 +72,18 @@ class Similarity:
     bands: int = 20
     band_size: int = 5
     seed: int = 42
+    rare_share: float = 0.01
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size) < 1:
             raise ValueError("threshold must be in (0, 1], and all sizes positive")
+        if not 0 <= self.rare_share <= 1:
+            raise ValueError("rare_share must be between 0 and 1")
+
+    def weights(self, tf: np.ndarray, df: np.ndarray, n_texts: int) -> np.ndarray:
+        """The weights of shingles that a text has `tf` times and that `df` texts have."""
+        share = np.clip(df / n_texts, self.rare_share, 1)
+        return (1 + np.log(tf)) * (1 - np.log(share)) ** self.idf_power
 
 
 def find_near_duplicates(
@@ -148,10 +159,10 @@ def _sketch(blocks: Blocks, n_texts: int, similarity: Similarity) -> Measured:
         texts = pc.unique(block["text"])
         ids = block["id"].take(pc.index_in(texts, block["text"].combine_chunks()))
         keys, tf, offsets = _shingles(texts, similarity.shingle_words)
-        df = np.minimum(frequencies.of(keys).astype(np.int64), n_texts)
+        df = frequencies.of(keys)
         shingles = np.empty(len(keys), _SHINGLE)
         shingles["key"] = keys
-        shingles["weight"] = (1 + np.log(tf)) * (1 + np.log(n_texts / df)) ** similarity.idf_power
+        shingles["weight"] = similarity.weights(tf, df, n_texts)
         totals, privates = (
             np.add.reduceat(weights, offsets[:-1], dtype=np.float64)
             for weights in (shingles["weight"], shingles["weight"] * (df == 1))

@@ -32,11 +32,10 @@ def all_pairs_groups(texts, similarity=Similarity()):
 
     counts = {text: shingles(text) for text in texts.values()}
     df = Counter(shingle for own in counts.values() for shingle in own)
+    least_df = similarity.rare_share * len(counts)
+    idf = {s: 1 + math.log(len(counts) / max(n, least_df)) for s, n in df.items()}
     weights = {
-        text: {
-            s: (1 + math.log(tf)) * (1 + math.log(len(counts) / df[s])) ** similarity.idf_power
-            for s, tf in own.items()
-        }
+        text: {s: (1 + math.log(tf)) * idf[s] ** similarity.idf_power for s, tf in own.items()}
         for text, own in counts.items()
     }
 
@@ -115,6 +114,22 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
     assert groups_of(find_near_duplicates(docs, Similarity(idf_power=0))) == {0: 0, 1: 0, 2: 2}
 
 
+@pytest.mark.parametrize("n_others", [1_000, 5_000])
+def test_edits_weigh_no_more_than_the_rare_text_around_them(spark, n_others):
+    # 100 shingles and 25 new ones are right at 0.8; one more is below it.
+    original = prose(104)
+    texts = [original, *(f"{original} {prose(25, ('end', n))}" for n in range(8))]
+    texts += [f"{original} {prose(26, 'end')}", *(prose(8, ("other", n)) for n in range(n_others))]
+    expected = {doc_id: 0 if doc_id < 9 else doc_id for doc_id in range(len(texts))}
+    assert groups_of(find_near_duplicates(documents(spark, texts))) == expected
+
+
+def test_common_boilerplate_alone_links_nothing(spark):
+    docs = documents(spark, [f"{prose(104, 'footer')} {prose(12, n)}" for n in range(200)])
+    assert len(set(groups_of(find_near_duplicates(docs)).values())) == 200
+    assert set(groups_of(find_near_duplicates(docs, Similarity(idf_power=0))).values()) == {0}
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     rows = [(1, prose(30, 1)), (2, prose(30, 1)), (2, prose(30, 2)), (3, prose(30, 2).upper())]
     docs = spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA)
