@@ -4,61 +4,47 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strayhit.functions.sql_text import date_list
 from strayhit.operators.frames import aggregate, count_by
 from strayhit.operators.parsing import DEFAULT_PARSING, FEATURES, ParseOptions, parse_lines
-from strayhit.sources.tables import BatchTable, MergedTable, PartitionedTable
+from strayhit.sources.versioned import VersionedTable
 
-_CELL = ("log_month", "log_date", "hour", "status", "day_of_week")
-_CELL_SCHEMA = "log_month DATE, log_date DATE, hour INT, status BIGINT, day_of_week INT, n BIGINT"
+_CELL = ("log_date", "hour", "status", "day_of_week")
+_COUNT_SCHEMA = (
+    "log_date DATE, hour INT, status BIGINT, day_of_week INT,"
+    " n BIGINT, n_deliveries BIGINT, last_collected_on DATE"
+)
 
 
 class TrafficCounts:
     """Stored counts per date, hour and status, from which charts and forests can be made.
 
-    A *delivery* is all lines with one `collected_on`. The journal keeps its counts apart, so
-    merging it twice cannot count it twice. It enters the ledger last, and is never parsed again
-    after that.
+    A *delivery* is all lines with one `collected_on`. A merge rewrites the months that it touches,
+    and commits them together with the list of merged deliveries. So a delivery counts exactly once
+    wherever a run stops, and a reader sees all of a merge or nothing of it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, options: ParseOptions = DEFAULT_PARSING
     ) -> None:
-        self._spark = spark
         self._options = options
-        self._ledger = BatchTable(spark, f"{folder}/ledger", "collected_on DATE")
-        self._counts = MergedTable(
-            journal=PartitionedTable(
-                spark, f"{folder}/journal", f"{_CELL_SCHEMA}, collected_on DATE", ("log_month",)
-            ),
-            current=PartitionedTable(
-                spark,
-                f"{folder}/counts",
-                f"{_CELL_SCHEMA}, n_deliveries BIGINT, last_collected_on DATE",
-                ("log_month",),
-            ),
-            combine=_add_up_deliveries,
-        )
+        self._counts = VersionedTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
 
     def merge(self, lines: DataFrame) -> list[date]:
         """Merge those whole deliveries in `lines` that are new, and return their dates."""
-        merged = deliveries(self._ledger.read())
-        new = sorted(set(deliveries(lines)) - set(merged))
+        merged = set(self._counts.version().notes.get("deliveries", ()))
+        new = [day for day in deliveries(lines) if str(day) not in merged]
         if new:
             entries = parse_lines(lines.where(f"collected_on IN ({date_list(new)})"), self._options)
-            entries = entries.selectExpr("*", "trunc(log_date, 'month') AS log_month")
-            self._counts.merge(count_by(entries, [*_CELL, "collected_on"]))
-            dates = self._spark.createDataFrame(pa.table({"collected_on": new}))
-            # The ledger only grows, so its length is a number that no earlier run has used.
-            self._ledger.batch(len(merged)).overwrite(dates)
+            merged.update(map(str, new))
+            self._counts.merge(_count_deliveries(entries), _add_up, deliveries=sorted(merged))
         return new
 
     def read(self) -> DataFrame:
         """Read the counts of all merged deliveries."""
-        return self._counts.current.read().drop("log_month")
+        return self._counts.read().drop("part")
 
     def read_feature_counts(self) -> DataFrame:
         """The count table that `Detection` and the charts take, without reading any line again."""
@@ -70,14 +56,23 @@ def deliveries(lines: DataFrame) -> list[date]:
     return sorted(row.collected_on for row in lines.select("collected_on").distinct().collect())
 
 
-def _add_up_deliveries(journal: DataFrame) -> DataFrame:
-    """Count each delivery once, however many interrupted runs have journalled it."""
+def _count_deliveries(entries: DataFrame) -> DataFrame:
+    return count_by(entries, [*_CELL, "collected_on"]).selectExpr(
+        *_CELL,
+        "n",
+        "1L AS n_deliveries",
+        "collected_on AS last_collected_on",
+        "year(log_date) * 100L + month(log_date) AS part",
+    )
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
     return aggregate(
-        aggregate(journal, [*_CELL, "collected_on"], "max(n) AS n"),
-        _CELL,
+        counts,
+        [*_CELL, "part"],
         "sum(n) AS n",
-        "count(*) AS n_deliveries",
-        "max(collected_on) AS last_collected_on",
+        "sum(n_deliveries) AS n_deliveries",
+        "max(last_collected_on) AS last_collected_on",
     )
 
 

@@ -1,6 +1,6 @@
 """Parquet output tables that a repeated or resumed job can write again without harm."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -71,27 +71,20 @@ class PartitionedTable(Table):
         """Read the given partitions, without listing the files of any other."""
         return self.read_folders(self._folders_of(partitions))
 
-    def append(self, rows: DataFrame) -> list[Partition]:
-        """Add `rows`, and return their partitions."""
-        return self._write(rows, "append")
-
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> list[Partition]:
         """Replace the innermost folders that `rows` fall into, and return their partitions.
 
         Those of `partitions` that get no rows are emptied.
         """
-        written = self._write(rows, "overwrite")
+        seen = f"collect_set({self.partition_by[0]}) AS partitions"
+        rows, observation = observed(rows.selectExpr(*self.columns), seen)
+        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        written = sorted(observation.get["partitions"])
         for folder in self._folders_of(set(partitions) - set(written)):
             self.read_folders([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
         return written
 
-    def _write(self, rows: DataFrame, mode: str) -> list[Partition]:
-        partitions = f"collect_set({self.partition_by[0]}) AS partitions"
-        rows, observation = observed(rows.selectExpr(*self.columns), partitions)
-        writer = rows.write.partitionBy(*self.partition_by).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return sorted(observation.get["partitions"])
-
     def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
         folders = self._folders() if partitions else {}
         return [folders[value] for value in map(str, partitions) if value in folders]
@@ -103,28 +96,6 @@ class PartitionedTable(Table):
         return {name.removeprefix(prefix): f"{self.path}/{name}" for name in names}
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A table that new rows are merged into, by way of a journal with the same partitions.
-
-    Parquet folders have no transactions, so rewriting a partition from itself would lose it if
-    the job stopped in between. New rows go to the journal first, and the partitions that they
-    touch are then rebuilt from there by `combine`. Repeating a merge repairs whatever an
-    interrupted one left behind.
-    """
-
-    journal: PartitionedTable
-    current: PartitionedTable
-    combine: Callable[[DataFrame], DataFrame]
-
-    def merge(self, rows: DataFrame) -> list[Partition]:
-        """Merge `rows` in and return their partitions. `combine` must ignore exact copies."""
-        partitions = self.journal.append(rows)
-        if partitions:
-            self.current.replace(self.combine(self.journal.read_partitions(partitions)), partitions)
-        return partitions
-
-
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     """Mark rows with their batch, which gives them their own place in a journal."""
     return rows.selectExpr("*", f"{batch_id:d}L AS batch_id")

@@ -12,6 +12,8 @@ from strayhit.filesystem import list_folder, read_text, rename, write_text
 from strayhit.sources.tables import PartitionedTable
 from strayhit.storage import measure
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _POINTER = "_version-"
 _MANIFEST = "_manifest-"
 _LISTING_ATTEMPTS = 5
@@ -88,15 +90,17 @@ class VersionedTable:
         write_text(self.spark, self._manifest(number), json.dumps(manifest))
         rename(self.spark, previous, f"{self.path}/{_POINTER}{number}")
 
-    def merge_batch(
-        self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the parts that `rows` touch by `combine` of both, unless the batch is in."""
+    def merge(self, rows: DataFrame, combine: Combine, **notes: Any) -> None:
+        """Replace the parts that `rows` touch by `combine` of both, and update the notes."""
+        new = measure(rows, "collect_set(part) AS parts")
+        parts = new.metrics["parts"]
+        merged = combine(self.read(parts).unionByName(new.frame)) if parts else None
+        self.commit(merged, parts, **notes)
+
+    def merge_batch(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
+        """Like `merge`, unless the batch is already in."""
         if not self.has_batch(batch_id):
-            new = measure(rows, "collect_set(part) AS parts")
-            if parts := new.metrics["parts"]:
-                merged = combine(self.read(parts).unionByName(new.frame))
-                self.commit(merged, parts, batch_id=batch_id)
+            self.merge(rows, combine, batch_id=batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed, so that a replay must not add it again."""

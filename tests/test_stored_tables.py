@@ -14,8 +14,9 @@ from strayhit.plans.reports import analyze_lines
 from strayhit.plans.request_table import RequestTable
 from strayhit.plans.traffic_counts import TrafficCounts
 from strayhit.queries.sql import statement
+from strayhit.sources import versioned
 from strayhit.sources.datasets import SCHEMAS, read_table
-from strayhit.sources.tables import PartitionedTable, Table
+from strayhit.sources.tables import PartitionedTable
 from tests.support.brute_force import entries_of, flagged
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.made_up import TIME, line
@@ -36,6 +37,18 @@ def stopped_before(monkeypatch, table_class, method, folder_name):
         yield
 
 
+@contextmanager
+def stopped_before_publishing(monkeypatch):
+    """Expects the enclosed job to be cut off when its files are written but not yet current."""
+
+    def fail(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versioned, "rename", fail)
+        yield
+
+
 @pytest.fixture
 def lines(spark, awkward_dir):
     return read_table(spark, awkward_dir, "access_lines")
@@ -68,10 +81,12 @@ def test_counts_survive_any_order_of_deliveries_and_stops(
 ):
     counts = TrafficCounts(spark, str(tmp_path))
     assert counts.merge(lines.where("day(collected_on) = 27")) == [date(2024, 3, 27)]
+    committed = sorted(counts.read().collect())
     with stopped_before(monkeypatch, PartitionedTable, "replace", "counts"):
         counts.merge(lines.where("day(collected_on) IN (26, 28)"))
-    with stopped_before(monkeypatch, Table, "overwrite", "ledger"):
+    with stopped_before_publishing(monkeypatch):
         counts.merge(lines.where("day(collected_on) < 27"))
+    assert sorted(counts.read().collect()) == committed
     assert [day.day for day in counts.merge(lines)] == [25, 26, 28]
     assert counts.merge(lines) == []
     assert_same_rows(counts.read(), run_sql(statement("incremental_traffic_counts"), awkward_dir))
@@ -95,6 +110,13 @@ def test_a_merged_delivery_is_not_parsed_again(spark, tmp_path):
     assert [(row.n, row.n_deliveries) for row in counts.read().collect()] == [(2, 2)]
 
 
+def test_a_delivery_without_entries_counts_as_merged(spark, tmp_path):
+    noise = spark.createDataFrame([(1, 1, date(2024, 1, 1), "noise")], SCHEMAS["access_lines"])
+    counts = TrafficCounts(spark, str(tmp_path))
+    assert (counts.merge(noise), counts.merge(noise)) == ([date(2024, 1, 1)], [])
+    assert counts.read().collect() == []
+
+
 def test_upserts_survive_older_exports_repeats_and_stops(spark, tmp_path, monkeypatch, awkward_dir):
     records = read_table(spark, awkward_dir, "request_records")
     is_older = "exported_at = TIMESTAMP '2024-04-01 00:00:00Z'"
