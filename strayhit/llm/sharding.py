@@ -55,6 +55,17 @@ def assign_shards(
         return checkpoint(slotted.selectExpr("row.*", "shard", "before AS slot"))
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write rows with a `shard` and a `slot` as Parquet files in `path/shard=N`.
+
+    A shard's files, taken by name, hold its rows in the order of their slots, with all other
+    columns unchanged. Many tasks write one shard, each a range of slots. `path` must not exist
+    yet, and an empty table leaves it without shards.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+
 def link_equal_values(docs: DataFrame, value_col: str, id_col: str = "doc_id") -> DataFrame:
     """Link each document to the smallest id that has the same value: one link each, never pairs.
 

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from strayhit.llm.queries import balanced_shards
-from strayhit.llm.sharding import assign_shards, link_equal_values
+from strayhit.llm.sharding import assign_shards, link_equal_values, write_shards
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "doc_id LONG, size LONG, family LONG"
@@ -55,6 +57,21 @@ def test_odd_rows_and_links(spark):
     assert assign_shards(docs.limit(0), links.limit(0)).collect() == []
 
 
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path, large_tables):
+    rows = [(f"text {slot}", shard, slot) for shard, n in enumerate([300, 40]) for slot in range(n)]
+    placed = spark.createDataFrame(Random(1).sample(rows, len(rows)), ["text", "shard", "slot"])
+    write_shards(with_clashing_columns(placed), str(tmp_path / "shards"), rows_per_file=30)
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    parts = [pq.ParquetFile(path).read()["text"].to_pylist() for path in files]
+    assert [text for part in parts for text in part] == [row[0] for row in rows]
+    assert max(map(len, parts)) == 30
+    assert len({path.name.split("-")[1] for path in files if path.parent.name == "shard=0"}) > 1
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, str(tmp_path / "shards"))
+    write_shards(placed.limit(0), str(tmp_path / "empty"))
+    assert not list(tmp_path.glob("empty/shard=*"))
+
+
 def test_the_query_keeps_equal_texts_together(spark, corpus_dir, corpus_texts):
     rows = balanced_shards(spark, corpus_dir).collect()
     encoded = {key: text.encode() for key, text in corpus_texts.items()}
