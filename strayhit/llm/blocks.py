@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 from strayhit.llm.batches import binary_array, bytes_of
 from strayhit.llm.columns import row_hash
 from strayhit.llm.hashing import mix
-from strayhit.operators.frames import shuffle_partitions
+from strayhit.operators.frames import aggregate, shuffle_partitions
+from strayhit.storage import Measured, measure
 
 BLOCK_BYTES = 4 * 2**20
 MIN_BLOCKS = 16
@@ -72,7 +73,10 @@ class Blocks:
 
     @staticmethod
     def deal(docs: DataFrame, n_rows: int, text_bytes: int) -> "Blocks":
-        """Deal rows with a `text` by all their columns, so that copies of a text spread out."""
+        """Deal rows with a `text` by all their columns, so that copies of a text spread out.
+
+        Identical rows share a block, so set those of `find_crowds` aside first.
+        """
         n_blocks = max(MIN_BLOCKS, (text_bytes + _BYTES_PER_ROW * n_rows) // BLOCK_BYTES + 1)
         block = F.pmod(row_hash(docs), n_blocks).cast("int")
         return Blocks(docs.withColumn("block", block), n_blocks)
@@ -114,6 +118,15 @@ class Blocks:
         return blocks.cogroup(by_block).applyInArrow(run, schema)
 
 
+def find_crowds(sizes: DataFrame, keys: Sequence[str]) -> Measured:
+    """The `keys` of rows that repeat so often that they alone would overfill a block.
+
+    `sizes` has each row's keys and the `size` of its text.
+    """
+    groups = aggregate(sizes, keys, "count(*) AS n", f"sum(size + {_BYTES_PER_ROW}L) AS size")
+    return measure(groups.where(f"n > 1 AND size > {BLOCK_BYTES}").select(*keys))
+
+
 @dataclass(frozen=True)
 class _Level:
     """One level of buckets.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strayhit.llm.batches import map_texts, offsets_of
-from strayhit.llm.blocks import Blocks, Keys, Totals
+from strayhit.llm.blocks import Blocks, Keys, Totals, find_crowds
 from strayhit.llm.columns import as_row, column, text_of
 from strayhit.llm.components import connected_components
 from strayhit.llm.hashing import RollingHash
@@ -139,8 +139,12 @@ def _set_copies_aside(
     copied = measure(originals.frame.where("last > original").drop("last", "size"), store=store)
     copies = lookup_join(digests, copied, ["digest"]).where("id > original")
     copies = measure(copies.select("id", "original", "digest"), store=store)
-    distinct = lookup_join(texts, copies, ["id", "digest"], "left_anti").select("id", "text")
-    blocks = Blocks.deal(distinct, originals.n_rows, originals.metrics["size"])
+    row = ["id", "digest"]
+    distinct = lookup_join(texts, copies, row, "left_anti", hot_in=digests)
+    if (crowds := find_crowds(digests, row)).n_rows:
+        stand_ins = lookup_join(distinct, crowds, row, "left_semi", hot_in=digests).distinct()
+        distinct = lookup_join(distinct, crowds, row, "left_anti", hot_in=digests).union(stand_ins)
+    blocks = Blocks.deal(distinct.select("id", "text"), originals.n_rows, originals.metrics["size"])
     return copies.frame.select("id", "original"), (blocks, originals.n_rows)
 
 

@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from strayhit.llm.batches import binary_array, offsets_of
-from strayhit.llm.blocks import Blocks, Keys, Totals
-from strayhit.llm.columns import rewrite_text
+from strayhit.llm.batches import binary_array, map_texts, offsets_of
+from strayhit.llm.blocks import Blocks, Keys, Totals, find_crowds
+from strayhit.llm.columns import rewrite_text, row_hash
 from strayhit.llm.hashing import RollingHash
 from strayhit.llm.words import Words, concatenated_ranges
+from strayhit.operators.joins import lookup_join
+from strayhit.storage import measure
 
+_COUNTS = "n_words LONG, n_removed LONG"
 _LONGEST_SEARCHED_PERIOD = 32
 
 
@@ -40,19 +43,28 @@ def remove_repeated_passages(
     Returns every row with its columns, the text cut, and `n_words` (before) and `n_removed`, which
     replace columns of those names. A null text stays null, and like an empty one has no words.
     Texts may have any length. Ids may be null or repeated: every row is a document of its own, so
-    repeated rows remove each other's text. An empty table gives an empty table. Rows are spread
-    over tasks by all their columns, so give copies of a text different ids.
+    repeated rows remove each other's text, and may be any share of the table. An empty table gives
+    an empty table.
     """
     finder = _RepeatFinder(window, period)
 
     def cut(given: DataFrame) -> DataFrame:
-        n_rows, text_bytes = given.selectExpr("count(*)", "sum(octet_length(text))").first()
-        blocks = Blocks.deal(given, n_rows, text_bytes or 0)
-        # An anchor that is confused with another only adds candidates, so its key may be short.
-        anchors = blocks.count(finder.anchor_keys, check_bytes=5)
-        windows = blocks.count(finder.window_keys, check_bytes=8, given=[anchors])
-        schema = StructType([*given.schema, *StructType.fromDDL("n_words LONG, n_removed LONG")])
-        return blocks.apply(finder.cut, schema, given=[anchors, windows])
+        keyed = given.withColumn("row", row_hash(given))
+        sizes = keyed.selectExpr("row", "octet_length(text) AS size")
+        sizes = measure(sizes, "coalesce(sum(size), 0) AS size")
+        extent = sizes.n_rows, sizes.metrics["size"]
+        crowds = find_crowds(sizes.frame, ["row"])
+        if not crowds.n_rows:
+            return finder.search(Blocks.deal(given, *extent))
+
+        # All windows of a repeated row repeat. One stand-in tells the other rows about them.
+        crowded = lookup_join(keyed, crowds, ["row"], "left_semi", sizes.frame).drop("row")
+        others = lookup_join(keyed, crowds, ["row"], "left_anti", sizes.frame)
+        searched = others.unionByName(crowded.select("text").distinct(), allowMissingColumns=True)
+        found = finder.search(Blocks.deal(searched, *extent)).where("row IS NOT NULL").drop("row")
+        fields = f"text STRING, {_COUNTS}"
+        emptied = map_texts(crowded, [crowded["text"]], finder.cut_whole, fields, given.columns)
+        return found.unionByName(emptied)
 
     return rewrite_text(docs, text_col, cut, ["n_words", "n_removed"])
 
@@ -78,6 +90,13 @@ class _RepeatFinder:
         self.window, self.period = window, period
         self.in_cover = np.isin(np.arange(period), difference_cover(period))
 
+    def search(self, blocks: Blocks) -> DataFrame:
+        # An anchor that is confused with another only adds candidates, so its key may be short.
+        anchors = blocks.count(self.anchor_keys, check_bytes=5)
+        windows = blocks.count(self.window_keys, check_bytes=8, given=[anchors])
+        schema = StructType([*blocks.rows.drop("block").schema, *StructType.fromDDL(_COUNTS)])
+        return blocks.apply(self.cut, schema, given=[anchors, windows])
+
     def anchor_keys(self, texts: pa.Array) -> Keys:
         _, hashes = self._anchors(Words.of(texts))
         return Keys(hashes, hashes)
@@ -99,6 +118,12 @@ class _RepeatFinder:
             .append_column("n_removed", pa.array(np.diff(np.searchsorted(removed, words.bounds))))
         )
 
+    def cut_whole(self, texts: pa.Array) -> list[pa.Array]:
+        words = Words.of(texts)
+        n_removed = np.where(words.counts >= self.window, words.counts, 0)
+        rest = _omit(words, concatenated_ranges(words.bounds[:-1], n_removed))
+        return [rest, pa.array(words.counts), pa.array(n_removed)]
+
     def _anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         length = self.window - self.period + 1
         n_places = np.maximum(words.counts - length + 1, 0)

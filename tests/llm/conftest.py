@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from strayhit.llm import blocks
 from tests.llm.corpus import ODD_ROWS, SCHEMA, with_clashing_columns
 
 
@@ -31,3 +32,18 @@ def odd_docs(spark):
 def no_docs(spark):
     """A table without rows."""
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture
+def fullest_blocks(monkeypatch):
+    """Makes blocks small, and lists the rows of the fullest one each time that rows are dealt."""
+    sizes, deal = [], blocks.Blocks.deal
+
+    def measuring(*arguments):
+        dealt = deal(*arguments)
+        sizes.append(max(n for _, n in dealt.rows.groupBy("block").count().collect()))
+        return dealt
+
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(blocks.Blocks, "deal", measuring)
+    return sizes

@@ -136,6 +136,13 @@ def test_rows_that_share_an_id_are_one_document(spark):
     assert groups_of(find_near_duplicates(docs)) == {1: 1, 2: 1, 3: 1}
 
 
+def test_crowds_of_identical_rows_fill_no_block(spark, fullest_blocks):
+    rows = [(2, prose(99)), (3, prose(99))] * 200 + [(1, prose(100)), (4, prose(99, "other"))]
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA)
+    assert groups_of(find_near_duplicates(docs)) == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert max(fullest_blocks) < 10
+
+
 def test_one_unchanged_row_of_each_odd_group_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     rows = kept.collect()

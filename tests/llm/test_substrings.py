@@ -10,7 +10,7 @@ import pytest
 from strayhit.llm.columns import BLANKS, WORD
 from strayhit.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from strayhit.llm.substrings import difference_cover, remove_repeated_passages
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose
+from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, plan_of, prose
 
 
 def plainly_cut(texts, window=35):
@@ -72,6 +72,18 @@ def test_odd_rows_keep_their_other_columns(odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
 
 
+def test_crowds_of_identical_rows_fill_no_block(spark, fullest_blocks):
+    crowds = [(None, f" {prose(50)} "), (1, prose(34, "short")), (2, None), (3, prose(35, "alone"))]
+    rows = crowds * 200 + [(4, f"{prose(9, 4)} {prose(40)}"), (5, prose(60, 5))]
+    docs = spark.createDataFrame([(*row, "en", None) for row in rows], SCHEMA)
+    cut = remove_repeated_passages(docs.selectExpr("*", "map(1, 2) AS row")).collect()
+    expected = zip(rows, plainly_cut([text for _, text in rows]), strict=True)
+    assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in cut) == Counter(
+        (row[0], *result) for row, result in expected
+    )
+    assert all((r.lang, r.row) == ("en", {1: 2}) for r in cut) and max(fullest_blocks) < 10
+
+
 def test_the_texts_are_shuffled_once(spark, corpus_dir):
     cut = remove_repeated_passages(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
     cut.collect()
