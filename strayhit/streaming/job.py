@@ -60,7 +60,9 @@ class StreamJob(ABC):
         """Connect the stream to the job's tables."""
 
     def _launch(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = self._writer(messages).trigger(**trigger)
+        return self._resume(self._writer(messages).trigger(**trigger))
+
+    def _resume(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _entries(self, messages: DataFrame) -> DataFrame:

@@ -68,9 +68,10 @@ class DailyRefitMonitor(_RefitMonitor):
     """Fits a forest on the entries received on each UTC date, and alerts on their outliers.
 
     A batch only journals its entries and adds to their dates' counts. Dates are judged, from those
-    counts, when they close: when most of a batch was received on a new date, or when `catch_up`
-    ends. `on_alert` then gets the alerts that it has not had yet, with the date as their key. A
-    late entry opens its date again. `read` judges the open dates as they stand.
+    counts, when they close. A running job closes them when most of a batch was received on a new
+    date; `catch_up` takes in its whole backlog first, and closes them all at once. `on_alert` then
+    gets the alerts that it has not had yet, with the date as their key. A late entry opens its date
+    again. `read` judges the open dates as they stand.
     """
 
     DEFAULT_INTERVAL = "5 minutes"
@@ -90,7 +91,8 @@ class DailyRefitMonitor(_RefitMonitor):
         return VersionedTable(self.spark, f"{self.folder}/alerts", schema)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
-        self._launch(messages, availableNow=True).awaitTermination()
+        backlog = each_batch(messages, self._count).trigger(availableNow=True)
+        self._resume(backlog).awaitTermination()
         self._close(self._open_days())
         return self.read()
 
@@ -103,15 +105,16 @@ class DailyRefitMonitor(_RefitMonitor):
         return each_batch(messages, self._record)
 
     def _record(self, messages: DataFrame, batch_id: int) -> None:
-        if not self._counts.has_batch(batch_id):
-            entries = with_columns(self._entries(messages), day=utc_date("received_at"))
-            self._count(entries, batch_id)
+        self._count(messages, batch_id)
         today = self._counts.version().notes.get("today")
         if today != self._alerts.version().notes.get("today"):
             self._close({day for day in self._open_days() if day < today})
             self._alerts.commit(None, today=today)
 
-    def _count(self, entries: DataFrame, batch_id: int) -> None:
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        if self._counts.has_batch(batch_id):
+            return
+        entries = with_columns(self._entries(messages), day=utc_date("received_at"))
         entries, middle = observed(entries, "percentile_approx(unix_date(day), 0.5) AS day")
         dates = self._journal.replace(with_batch_id(entries, batch_id))
         if not dates:

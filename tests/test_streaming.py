@@ -278,6 +278,15 @@ def test_a_date_is_announced_when_it_closes_and_each_alert_only_once(spark, feed
     assert hook.calls == [(date(2024, 4, 1), [lone[0]]), (date(2024, 4, 1), [late[0]])]
 
 
+def test_catching_up_sends_no_alert_that_the_backlog_itself_withdraws(spark, feed):
+    feed.deliver(feed.message(ALARMING), *(feed.message(ORDINARY) for _ in range(50)))
+    feed.deliver(feed.message(ORDINARY, 86_400))
+    feed.deliver(feed.message(ALARMING))
+    hook = Hook()
+    monitor = DailyRefitMonitor(spark, feed.job_folder, on_alert=hook)
+    assert (monitor.catch_up(feed.stream).count(), hook.calls) == (0, [])
+
+
 def test_batches_of_an_open_date_reread_none_of_its_entries(spark, feed):
     monitor = DailyRefitMonitor(spark, feed.job_folder)
     feed.deliver(feed.message(ALARMING), *(feed.message(ORDINARY) for _ in range(50)))
