@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from strayhit.llm.columns import column, without
+from strayhit.llm.memory import release_memory
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -34,12 +35,16 @@ def map_texts(
     schema = StructType([*given.schema[n_texts:], *added])
     names = schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch, n_texts):
                 results = compute(*chunk.columns[:n_texts])
                 yield pa.RecordBatch.from_arrays([*chunk.columns[n_texts:], *results], names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute_chunks(batches)
+        release_memory()
+
     return given.mapInArrow(run, schema).toDF(*keep, *added.names)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from strayhit.llm.batches import binary_array, bytes_of
 from strayhit.llm.columns import row_hash
 from strayhit.llm.hashing import mix
+from strayhit.llm.memory import call_and_release
 from strayhit.operators.frames import aggregate, shuffle_partitions
 from strayhit.storage import Measured, measure
 
@@ -107,11 +108,11 @@ class Blocks:
         """Call `function(block, *totals)`, with the block's `Totals` from each `given` count."""
         blocks, n_steps = _grouped(self.rows, "block"), len(given)
         if not given:
-            return blocks.applyInArrow(lambda block: function(block), schema)
+            return blocks.applyInArrow(lambda block: call_and_release(function, block), schema)
 
         def run(block: pa.Table, answers: pa.Table) -> pa.Table:
             by_step = (answers.filter(pc.equal(answers["step"], step)) for step in range(n_steps))
-            return function(block, *map(Totals, by_step))
+            return call_and_release(function, block, *map(Totals, by_step))
 
         steps = (answers.withColumn("step", F.lit(step)) for step, answers in enumerate(given))
         by_block = _grouped(reduce(DataFrame.union, steps), "sender")
@@ -170,7 +171,7 @@ class _Level:
         """For each row of requests, a row with the totals of its keys."""
         buckets = _grouped(requests, "bucket")
         if self.is_last:
-            return buckets.applyInArrow(lambda rows: self._add_up(rows), _ANSWER)
+            return buckets.applyInArrow(lambda rows: call_and_release(self._add_up, rows), _ANSWER)
         above = _Level(self.number + 1, self.n_levels, self.fan_out, self.check_bytes)
 
         def pass_on(rows: pa.Table) -> pa.Table:
@@ -180,8 +181,10 @@ class _Level:
         def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
             return _answer(rows, Totals(answers).of(self._rerouted(rows).route))
 
-        totals = above.answers(buckets.applyInArrow(pass_on, _REQUEST))
-        return buckets.cogroup(_grouped(totals, "sender")).applyInArrow(pass_back, _ANSWER)
+        passed_on = buckets.applyInArrow(lambda rows: call_and_release(pass_on, rows), _REQUEST)
+        return buckets.cogroup(_grouped(above.answers(passed_on), "sender")).applyInArrow(
+            lambda rows, answers: call_and_release(pass_back, rows, answers), _ANSWER
+        )
 
     def _add_up(self, rows: pa.Table) -> pa.Table:
         key = np.unique(self._checks(rows), return_inverse=True)[1]

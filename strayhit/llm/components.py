@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strayhit.llm.memory import call_and_release
 from strayhit.operators.frames import aggregate
 from strayhit.operators.joins import lookup_join
 from strayhit.storage import Measured, Store, measure
@@ -34,7 +35,8 @@ def connected_components(edges: DataFrame, store: Store) -> Measured:
     while True:
         group = F.expr(f"pmod(xxhash64(node), {links.n_rows // EDGES_PER_GROUP + 1})")
         grouped = links.frame.withColumn("group", group).groupBy("group")
-        stars = measure(grouped.applyInArrow(_stars, _EDGE), store=store)
+        contracted = grouped.applyInArrow(lambda part: call_and_release(_stars, part), _EDGE)
+        stars = measure(contracted, store=store)
         lowest = aggregate(stars.frame, ["node"], "min(root) AS above").toDF("root", "above")
         parents = measure(lowest, store=store)
         skipped = lookup_join(stars.frame, parents, ["root"], "left").selectExpr(

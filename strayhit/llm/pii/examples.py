@@ -96,7 +96,10 @@ def synthetic_examples(spark: SparkSession, n: int = 12_000, seed: int = 42) ->
             yield pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])
 
     schema = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>"
-    return spark.range(n).mapInArrow(generate, schema)
+    examples = spark.range(n).mapInArrow(generate, schema)
+    # Without a shuffle, the Python step that reads them would run in the same task. Each core would
+    # then start a second worker, and keep it for the rest of the session.
+    return examples.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:

@@ -16,7 +16,7 @@ from strayhit.llm.pii import BASE_KINDS, PiiDetector, find_pii, redact_pii, synt
 from strayhit.llm.pii.features import describe
 from strayhit.llm.pii.spans import candidate_spans
 from strayhit.llm.queries import personal_data
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, plan_of, prose
 
 HASH = "9f2c41d07be85a3c6d10f4e7a2b98c5d3e6f7a10"
 
@@ -130,3 +130,8 @@ def test_the_query_lists_base_and_added_spans(spark, corpus_dir, corpus_texts):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(base or re.search("[0-9]{13}|(?i:token) =", text))
+
+
+def test_examples_are_made_and_searched_in_separate_tasks(spark, detector):
+    plan = plan_of(find_pii(synthetic_examples(spark, 10), detector, keep=[]))
+    assert re.findall("MapInArrow|Exchange", plan) == ["MapInArrow", "Exchange", "MapInArrow"]
