client_profiles: shuffle counts and times with the hour rows only

Symptom: client_profiles wrote and read 193 MB of shuffle for 0.06 GB of access lines.
Evidence: The first shuffle took 160 MB for 3.66 million rows and the second 32 MB; grouping sets put two counts and two timestamps on every request, date and server row, which only need to be told apart.
Fix: Stack each entry into one row per facet and give status and time to the hour row alone, keeping the single scan and the partial aggregation that spreads a busy client over tasks.
Effect: at 1 GB of input CPU 609 -> 497 s, shuffle 2.28 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2552 -> 2406 s, shuffle 15.58 -> 10.35 GB, spill 6.55 -> 5.29 GB, read 3.27 -> 3.27 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 524 -> 426 s, shuffle 2.28 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,15 +19,25 @@ _TRACKED_CLIENTS = 10_000
 _SKETCH_ERROR = 3.5 / _TRACKED_CLIENTS
 _SKETCHES_PER_MERGE = 512
 
+# One row for each facet of an entry. Requests, dates and servers only need to be told apart, so
+# counts and instants travel with the hour alone, of which a client has at most 24.
+_FACET_ROWS = """stack(4,
+    request, NULL,     NULL,      NULL, NULL,   NULL,
+    NULL,    log_date, NULL,      NULL, NULL,   NULL,
+    NULL,    NULL,     server_id, NULL, NULL,   NULL,
+    NULL,    NULL,     NULL,      hour, status, datetime
+) AS (request, log_date, server_id, hour, status, datetime)"""
+
 
 def profile_clients(entries: DataFrame) -> DataFrame:
     """Summarize each address: its volume, errors, reach and most frequent hour."""
-    facets = ("hour", "log_date", "server_id", "request")
-    by_facet = entries.groupingSets([["ip", facet] for facet in facets], "ip", *facets).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"count_if({IS_ERROR}) AS n_errors"),
-        F.expr("min(datetime) AS first_seen"),
-        F.expr("max(datetime) AS last_seen"),
+    by_facet = aggregate(
+        entries.selectExpr("ip", _FACET_ROWS),
+        ["ip", "request", "log_date", "server_id", "hour"],
+        "count(hour) AS n",
+        f"count_if({IS_ERROR}) AS n_errors",
+        "min(datetime) AS first_seen",
+        "max(datetime) AS last_seen",
     )
     return aggregate(
         by_facet,
